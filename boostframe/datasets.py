@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from boostframe.functions.vectors import assemble, element
 from boostframe.operators.dictionaries import Dictionary, dictionaries_in, encode
 from boostframe.plans.lineage import materialize, scratch_path
-from boostframe.sources.tables import read_table
+from boostframe.sources.tables import in_several_files, read_table
 from boostframe.stages.encoders import CategoryIndexerModel, FeatureAssembler
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -41,7 +41,7 @@ HELD_OUT_SHARE = 0.2
 def export_csv(spark: SparkSession, data_dir: str, table: str, least_files: int = 1) -> str:
     """Restore a table of archived CSV lines, unchanged, to files in the shared folder and return their path."""
     lines, path = read_table(spark, data_dir, table).select("line_text"), scratch_path(spark, table)
-    (lines.repartition(least_files) if len(lines.inputFiles()) < least_files else lines).write.text(path)
+    in_several_files(lines, least_files).text(path)
     return path
 
 
@@ -59,11 +59,6 @@ def classed_flowers(spark: SparkSession, data_dir: str, unknown: str = "skip") -
     return encode(flower_vectors(spark, data_dir), "species", saved_species(spark, data_dir), "class_index", unknown)
 
 
-def distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each passenger once. The long name is left behind before the shuffle."""
-    return read_table(spark, data_dir, "passengers").drop("full_name").distinct()
-
-
 def distinct_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_bags").dropDuplicates(["bag_id"])
 
@@ -75,15 +70,30 @@ def passenger_encoder(spark: SparkSession, data_dir: str) -> PipelineModel:
     return PipelineModel([indexer, FeatureAssembler(inputCols=PASSENGER_SLOTS)])
 
 
-def passenger_vectors(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    rows = distinct_passengers(spark, data_dir) if distinct else read_table(spark, data_dir, "passengers")
-    return passenger_encoder(spark, data_dir).transform(rows)
+def passenger_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All passenger rows, copies included, with their indexes and `features`."""
+    return passenger_encoder(spark, data_dir).transform(read_table(spark, data_dir, "passengers"))
+
+
+def once_per_passenger(rows: DataFrame, *expressions: str) -> DataFrame:
+    """The id and the given SQL expressions, without copies. Choosing the columns first keeps the shuffle narrow."""
+    return rows.selectExpr("passenger_id", *expressions).distinct()
+
+
+def distinct_vectors(vectors: DataFrame, *columns: str) -> DataFrame:
+    """Each passenger's id, slots, `features` and the given columns, once."""
+    return once_per_passenger(vectors, *PASSENGER_SLOTS, *columns).select("*", assemble(PASSENGER_SLOTS))
+
+
+def labelled_passengers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The distinct labelled passengers' vectors, stored once for the several reads of training and scoring."""
+    labelled = distinct_vectors(passenger_vectors(spark, data_dir).where(IS_LABELLED), "survived", *columns)
+    return materialize(labelled.drop(*PASSENGER_SLOTS))
 
 
-def labelled_passengers(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """The labelled passengers' vectors, encoded once for the several reads that training and scoring make."""
-    labelled = passenger_vectors(spark, data_dir, distinct).where(IS_LABELLED)
-    return materialize(labelled.select("passenger_id", "embarked", "survived", "features"))
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label and vector of every labelled passenger row, copies included."""
+    return passenger_vectors(spark, data_dir).where(IS_LABELLED).select("survived", "features")
 
 
 def usable_scores(log: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 They travel to the executors with the task, so an executor needs NumPy and PyArrow but not this package.
 For that to hold, they import nothing from the package but each other and `boostframe.ensemble`.
+
+Lookups pass `mode="wrap"` to `take`. Their positions are always in range, and that mode is the fastest.
 """
 
 import sys

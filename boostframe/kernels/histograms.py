@@ -1,66 +1,87 @@
 """The per-partition half of a training pass: gradient sums by tree node and feature bin.
 
-Training rows with equal bins, label and starting margins are one *cell*. Cells are stored in *blocks*, table
-rows that each hold a few thousand cells as raw arrays, so that Spark hands them to a task with one copy.
+A *request* is what one model wants from a pass; `Booster.request` describes its entries.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from math import prod
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 from boostframe.ensemble import BINARY
+from boostframe.kernels.cells import Batches, Block, pack, unpack
 from boostframe.kernels.objectives import gradients, losses
 from boostframe.kernels.sampling import draw_rows
 
-# The arrays of a block. `bins` has a row per feature, with bin 0 for missing values, and `margins` a row per
-# class of each model that uses the block's segment.
-BLOCK_ARRAYS = {"bins": "uint16", "labels": "float64", "rows": "float64", "hashes": "uint64", "margins": "float64"}
-
 # The sums that precede a model's histograms in the result of a pass.
 TRAIN_LOSS, TRAIN_WEIGHT, VALID_LOSS, VALID_WEIGHT, SAMPLED_ROWS, FIRST_HISTOGRAM = range(6)
 
 
-def pack(segment: int, arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
-    packed = {name: [np.asarray(arrays[name], dtype).tobytes()] for name, dtype in BLOCK_ARRAYS.items()}
-    return pa.record_batch({"segment": pa.array([segment], pa.int32()), **packed})
+def sum_blocks(batches: Batches, requests: Sequence[dict]) -> Batches:
+    """One row with the partition's sums for all requests, end to end."""
+    answers = [np.zeros(request["size"]) for request in requests]
+    for segment, block in unpack(batches):
+        for request, sums in zip(requests, answers):
+            if segment in request["first_margin"]:
+                accumulate(segment, block, request, sums)
+    yield _sums_row(np.concatenate(answers))
+
+
+def merge_sums(batches: Batches) -> Batches:
+    yield _sums_row(sum(np.frombuffer(entry.as_buffer()) for batch in batches for entry in batch["sums"]))
+
+
+def update_blocks(batches: Batches, requests: Sequence[dict]) -> Batches:
+    """The blocks with each request's new trees added to their margins."""
+    for segment, block in unpack(batches):
+        for request in requests:
+            if segment in request["first_margin"]:
+                catch_up(segment, block, request, BinReader(block["bins"], request["bin_counts"]))
+        yield pack(segment, block)
+
 
+class BinReader:
+    """Reads one block's bins, and remembers the joint bins that several trees ask for."""
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-    for batch in batches:
-        for row, segment in enumerate(batch["segment"].to_pylist()):
-            block = {name: np.frombuffer(batch[name][row].as_buffer(), dtype) for name, dtype in BLOCK_ARRAYS.items()}
-            cells = len(block["labels"])
-            block["bins"] = block["bins"].reshape(-1, cells)
-            block["margins"] = block["margins"].reshape(-1, cells).copy()
-            yield segment, block
+    def __init__(self, bins: np.ndarray, bin_counts: Sequence[int]):
+        self._bins, self._bin_counts, self._joints = bins, bin_counts, {}
 
+    def route(self, branch: tuple | int) -> np.ndarray | int:
+        """The exit each cell takes. A branch is an exit or (feature, last left bin, missing left, left, right)."""
+        if not isinstance(branch, tuple):
+            return branch
+        feature_no, last_left_bin, missing_left, left, right = branch
+        values, left, right = self._bins[feature_no], self.route(left), self.route(right)
+        # Subtracting 1 wraps the missing bin around to the top of the unsigned range.
+        goes_left = values <= last_left_bin if missing_left else values - 1 < last_left_bin
+        return right ^ (goes_left.astype(np.uint16) * (left ^ right))
 
-def route(branch: tuple | int, bins: np.ndarray) -> np.ndarray | np.integer:
-    """The exit each cell takes. A branch is an exit number or (feature, last left bin, missing left, left, right)."""
-    if not isinstance(branch, tuple):
-        return np.uint16(branch)
-    feature_no, last_left_bin, missing_left, left, right = branch
-    # Subtracting 1 wraps the missing bin around to the top of the unsigned range.
-    goes_left = bins[feature_no] <= last_left_bin if missing_left else bins[feature_no] - 1 < last_left_bin
-    left, right = route(left, bins), route(right, bins)
-    return right ^ (goes_left * (left ^ right))
+    def joint(self, view: tuple[int, ...]) -> np.ndarray:
+        """Each cell's position in a table over the bins of one or two features."""
+        if view not in self._joints:
+            first, last = self._bins[view[0]], self._bins[view[-1]]
+            self._joints[view] = (first * self._bin_counts[view[1]] + last if len(view) == 2 else last).astype(np.intp)
+        return self._joints[view]
 
 
-def catch_up(segment: int, block: dict[str, np.ndarray], request: dict) -> np.ndarray:
-    """Add the trees that the block's margins do not include yet, and return the requesting model's margins."""
+def catch_up(segment: int, block: Block, request: dict, reader: BinReader) -> np.ndarray:
+    """Add the requesting model's backlog to its margins in the block, and return those."""
     first = request["first_margin"][segment]
     margins = block["margins"][first : first + request["num_margins"]]
+    for (class_no, view), table in request["new_tables"].items():
+        margins[class_no] += table.take(reader.joint(view), mode="wrap")
     for class_no, branch, leaf_values in request["new_trees"]:
-        margins[class_no] += np.array(leaf_values).take(route(branch, block["bins"]))
+        margins[class_no] += np.array(leaf_values).take(reader.route(branch), mode="wrap")
     return margins
 
 
-def accumulate(segment: int, block: dict[str, np.ndarray], request: dict, sums: np.ndarray) -> None:
+def accumulate(segment: int, block: Block, request: dict, sums: np.ndarray) -> None:
     """Add one block's losses and histograms for one model to `sums`."""
     task, labels, rows = request["task"], block["labels"], block["rows"]
-    margins = catch_up(segment, block, request)
+    reader = BinReader(block["bins"], request["bin_counts"])
+    margins = catch_up(segment, block, request, reader)
     class_weights = 1.0 + (request["positive_weight"] - 1.0) * labels if task == BINARY else 1.0
     trains = segment in request["train_segments"]
     if request["measure_loss"]:
@@ -75,22 +96,16 @@ def accumulate(segment: int, block: dict[str, np.ndarray], request: dict, sums:
     sums[SAMPLED_ROWS] += rows.sum()
     weights = rows * class_weights
     derivatives = [derivative * weights for derivative in gradients(task, margins, labels)]
-    position, codes = FIRST_HISTOGRAM, {}
+    position = FIRST_HISTOGRAM
     for class_no, branch, node_count, views in request["probes"]:
-        exits = route(branch, block["bins"]).astype(np.intp)
+        exits = np.asarray(reader.route(branch), np.intp)
         for view in views:
-            if view not in codes:
-                codes[view] = _joint_bins(block["bins"], view, request["bin_counts"])
             width = prod(request["bin_counts"][feature_no] for feature_no in view)
-            slots, size = (codes[view] + exits * width if exits.ndim else codes[view]), node_count * width
+            slots, size = (reader.joint(view) + exits * width if exits.ndim else reader.joint(view)), node_count * width
             for derivative in derivatives:
                 sums[position : position + size] += np.bincount(slots, derivative[class_no], size)[:size]
                 position += size
 
 
-def _joint_bins(bins: np.ndarray, view: tuple[int, ...], bin_counts: Sequence[int]) -> np.ndarray:
-    codes = bins[view[0]].astype(np.intp)
-    for feature_no in view[1:]:
-        codes *= bin_counts[feature_no]
-        codes += bins[feature_no]
-    return codes
+def _sums_row(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"task_no": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})

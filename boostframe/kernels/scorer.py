@@ -36,7 +36,8 @@ class Scorer:
             classes, first_trees = np.unique(self.tree_classes[trees], return_index=True)
             first_lanes = index.first_lanes[first_trees]
             for rows, positions in index.positions(features):
-                margins[rows, classes] += np.add.reduceat(index.leaf_values.take(positions), first_lanes, axis=1)
+                values = index.leaf_values.take(positions, mode="wrap")
+                margins[rows, classes] += np.add.reduceat(values, first_lanes, axis=1)
         return margins
 
     def outputs(self, matrix: np.ndarray) -> np.ndarray:
@@ -68,7 +69,7 @@ class Scorer:
         results = np.empty((len(matrix), self.tree_count), dtype)
         for (trees, index), payload in zip(self.indexes, payloads):
             for rows, positions in index.positions(features):
-                found = payload.take(positions)
+                found = payload.take(positions, mode="wrap")
                 one_lane_each = found.shape[1] == len(trees)
                 results[rows, trees] = found if one_lane_each else np.add.reduceat(found, index.first_lanes, axis=1)
         return results

@@ -57,7 +57,7 @@ class _TreeGame:
         if self.table is None:
             return self._solve(goes_left)
         codes = np.intp(sum(decision.view(np.uint8) << bit for bit, decision in enumerate(goes_left)))
-        return {feature_no: column.take(codes) for feature_no, column in self.table.items()}
+        return {feature_no: column.take(codes, mode="wrap") for feature_no, column in self.table.items()}
 
     def _solve(self, goes_left: list[np.ndarray]) -> dict[int, np.ndarray]:
         """Owen's integral form of the Shapley value; the integrand is a polynomial, so the quadrature is exact."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boostframe.functions.text import json_field, parse_as, parse_json
 from boostframe.legacy.format import param, with_identity
 from boostframe.plans.joins import lookup
+from boostframe.plans.lineage import materialize
 from boostframe.training.settings import FIXED_PARAMS
 
 AUDITED_TEXTS = ("booster", "tree_method", "grow_policy")
@@ -59,7 +60,7 @@ def column_problems(stages: DataFrame, data_columns: Collection[str]) -> DataFra
     )
     outputs = F.array(param("outputCol"), param("predictionCol"), param("rawPredictionCol"))
     sides = F.create_map(F.lit(False), F.array_distinct(inputs), F.lit(True), F.array_distinct(outputs))
-    uses = (
+    uses = materialize(
         with_identity(stages)
         .where("position IS NOT NULL")
         .select("stage_id", "chain_id", "position", F.explode(sides).alias("is_output", "names"))

@@ -97,6 +97,7 @@ class StoredChain:
             logger.warning("chain %s: %s has lost its labels, so every text counts as unlisted", self.name, stage.uid)
         entries = (
             self.stages.where(F.col("position") == stage.position)
+            .coalesce(1)
             .select(F.posexplode("label_list").alias("label_index", "label_text"))
             .groupBy("label_text")
             .agg(F.min("label_index").alias("label_index"))

@@ -36,13 +36,13 @@ def roc_auc_estimate(scored: DataFrame, error: float = 0.001) -> DataFrame:
     sketches = scored.groupBy("label").agg(
         F.count("*").alias("rows"), F.expr(f"percentile_approx(score, array({shares}), {2 * points}) AS scores")
     )
-    quantiles = sketches.selectExpr("label", "rows", "explode(scores) AS score")
+    quantiles = sketches.coalesce(1).selectExpr("label", "rows", "explode(scores) AS score")
     counts = quantiles.groupBy("score").agg(
         F.expr("sum(IF(label = 1, rows, 0)) AS positives"),
         F.expr("sum(IF(label = 0, rows, 0)) AS negatives"),
         F.lit(0).alias(SLICE),
     )
-    return totals_across_slices(counts, [], [F.desc("score")], _CLASS_COUNTS).agg(
+    return totals_across_slices(counts, 1, [], [F.desc("score")], _CLASS_COUNTS).agg(
         *(F.expr(f"coalesce(sum({name}), 0) DIV {points} AS {name}") for name in _CLASS_COUNTS), F.expr(f"{_AUC} AS auc")
     )
 

@@ -19,22 +19,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes:
     The table is broadcast only if its measured size is given and small. Otherwise both sides are shuffled, with
     the rows of frequent keys, null included, spread out and their table rows repeated to meet them.
     """
+    left, aliases = [named(key) for key in keys], {key: f"_key_{position}" for position, key in enumerate(keys)}
+    table, right = table.withColumnsRenamed(aliases), [F.col(alias) for alias in aliases.values()]
+    matches = [one == other for one, other in zip(left, right)]
     if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(table), list(keys), "left")
-    elif rows.isStreaming:
+        return rows.join(table.hint("broadcast"), matches, "left").drop(*aliases.values())
+    if rows.isStreaming:
         # A stream cannot be measured in advance, and its rate limit already bounds every key's rows.
-        joined = rows.join(table, list(keys), "left")
-    else:
-        joined = _salted_join(rows, table, keys)
-    return joined.select(*map(named, rows.columns), *(named(name) for name in table.columns if name not in keys))
+        return rows.join(table, matches, "left").drop(*aliases.values())
 
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    key_hash = F.xxhash64(*map(named, keys))
-    frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(frequent)
+    frequent = rows.select(F.xxhash64(*left).alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
+    is_hot = f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash in frequent) or 'NULL'})"
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition number also separates exact copies, and unlike a random salt it is the same after a retry.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn("key_salt", salt).join(table.withColumn("key_salt", every_salt), [*keys, "key_salt"], "left")
+    salted = rows.withColumn("_key_hash", F.xxhash64(*left)).selectExpr(
+        "* EXCEPT (_key_hash)", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _row_salt"
+    )
+    repeated = table.withColumn("_key_hash", F.xxhash64(*right)).selectExpr(
+        "* EXCEPT (_key_hash)", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _table_salt"
+    )
+    joined = salted.join(repeated, [*matches, F.expr("_row_salt = _table_salt")], "left")
+    return joined.drop(*aliases.values(), "_row_salt", "_table_salt")

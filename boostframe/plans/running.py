@@ -19,13 +19,17 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     """
     sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
     # Range bounds come from a sample, so the slices are fixed on storage before they are read twice.
-    return totals_across_slices(materialize(sliced), keys, order, amounts)
+    sliced = materialize(sliced)
+    return totals_across_slices(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order, amounts)
 
 
 def totals_across_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
+    sliced: DataFrame, slices: int, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
 ) -> DataFrame:
     """`running_totals` for rows whose slice number is already there and never falls along `order`."""
+    if slices == 1:
+        # Telling Spark that there is one partition lets it do all of the following without a shuffle.
+        sliced = sliced.coalesce(1)
     group = Window.partitionBy(*keys or [F.lit(0)]).orderBy(SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -45,8 +49,9 @@ def totals_across_slices(
         .orderBy(F.col("opens_slice").asc_nulls_last(), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    opened = sliced.unionByName(openings, allowMissingColumns=True)
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        (opened.coalesce(1) if slices == 1 else opened.repartitionById(slices, SLICE))
         .select(
             *sliced.columns,
             "opens_slice",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boostframe.datasets import FLOWER_CLASSES, IS_LABELLED, classed_flowers, labelled_scores, passenger_vectors
+from boostframe.datasets import FLOWER_CLASSES, IS_LABELLED, classed_flowers, labelled_scores, once_per_passenger, passenger_vectors
 from boostframe.functions.columns import is_finite, named
 from boostframe.operators import metrics, ranking
 from boostframe.operators.scoring import score
@@ -49,7 +49,8 @@ def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of passenger_main overall and per travel class, sex and port, from one scoring pass."""
     scored = score(passenger_vectors(spark, data_dir).where(IS_LABELLED), load_ensemble(spark, data_dir, "passenger_main"))
     segments = "map('all', 'all', 'pclass', string(pclass), 'sex', sex, 'embarked', embarked)"
-    entries = scored.selectExpr("margins[0] AS score", "survived AS label", f"explode({segments}) AS (field_name, segment)")
+    passengers = once_per_passenger(scored, "pclass", "sex", "embarked", "margins[0] AS score", "survived AS label")
+    entries = passengers.selectExpr("score", "label", f"explode({segments}) AS (field_name, segment)")
     return ranking.roc_auc(entries.where("segment IS NOT NULL"), ["field_name", "segment"])
 
 
@@ -64,7 +65,9 @@ def fare_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the regressor passenger_fare per travel class."""
     priced = passenger_vectors(spark, data_dir).where(is_finite(named("fare"))).where("pclass IS NOT NULL")
     scored = score(priced, load_ensemble(spark, data_dir, "passenger_fare"))
-    return metrics.regression_errors(scored, "fare", "prediction", ["pclass"]).withColumnRenamed("row_count", "passenger_count")
+    passengers = once_per_passenger(scored, "pclass", "fare", "prediction")
+    errors = metrics.regression_errors(passengers, "fare", "prediction", ["pclass"])
+    return errors.withColumnRenamed("row_count", "passenger_count")
 
 
 def loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:

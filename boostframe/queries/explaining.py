@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostframe.datasets import MEASUREMENTS, PASSENGER_SLOTS, classed_flowers, flower_vectors, passenger_vectors
+from boostframe.datasets import MEASUREMENTS, PASSENGER_SLOTS, classed_flowers, distinct_vectors, flower_vectors, passenger_vectors
 from boostframe.operators import explaining
 from boostframe.sources.ensembles import EnsembleStore, load_ensemble
 
@@ -16,7 +16,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaf_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaf that each passenger reaches in every tree of passenger_small."""
     ensemble = load_ensemble(spark, data_dir, "passenger_small")
-    return explaining.reached_leaves(passenger_vectors(spark, data_dir), ensemble, ["passenger_id"]).drop("class_no")
+    passengers = distinct_vectors(passenger_vectors(spark, data_dir))
+    return explaining.reached_leaves(passengers, ensemble, ["passenger_id"]).drop("class_no")
 
 
 def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean survival probability under passenger_main per travel class, had everyone been of one age."""
-    passengers = passenger_vectors(spark, data_dir).where("pclass IS NOT NULL")
+    passengers = distinct_vectors(passenger_vectors(spark, data_dir).where("pclass IS NOT NULL"))
     ensemble = load_ensemble(spark, data_dir, "passenger_main")
     scored = explaining.score_on_grid(passengers, ensemble, PASSENGER_SLOTS.index("age"), range(5, 80, 10))
     return scored.groupBy("pclass", F.col("grid_value").alias("set_age")).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostframe.datasets import CLASS_PROBABILITIES, flower_vectors, passenger_vectors, saved_species, usable_scores
+from boostframe.datasets import CLASS_PROBABILITIES, flower_vectors, once_per_passenger, passenger_vectors, saved_species, usable_scores
 from boostframe.functions.columns import named
 from boostframe.functions.links import argmax
 from boostframe.functions.vectors import element
@@ -25,7 +25,7 @@ def flower_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger row, encoded with the saved dictionaries and scored with passenger_main."""
-    scored = score(passenger_vectors(spark, data_dir, distinct=False), load_ensemble(spark, data_dir, "passenger_main"))
+    scored = score(passenger_vectors(spark, data_dir), load_ensemble(spark, data_dir, "passenger_main"))
     return scored.select("passenger_id", "raw_prediction", "probability", "prediction")
 
 
@@ -61,7 +61,7 @@ def attach_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_scored_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable preview: the 20 passengers of each port whom passenger_main scores highest."""
     scored = score(passenger_vectors(spark, data_dir), load_ensemble(spark, data_dir, "passenger_main"))
-    slim = scored.selectExpr("passenger_id", "embarked", "margins[0] AS margin", "probability[1] AS probability")
+    slim = once_per_passenger(scored, "embarked", "margins[0] AS margin", "probability[1] AS probability")
     best = top_per_group(slim, ["embarked"], [F.desc("margin"), F.asc("passenger_id")], 20)
     return best.select("passenger_id", "embarked", "place", "probability")
 

@@ -14,6 +14,7 @@ from boostframe.datasets import (
     PASSENGER_SLOTS,
     classed_flowers,
     labelled_passengers,
+    labelled_rows,
     passenger_vectors,
 )
 from boostframe.functions.columns import all_of, count_true, is_finite, is_missing
@@ -97,13 +98,13 @@ def train_from_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table of a model retrained on current passengers with the settings of chain passenger_legacy."""
     params = StoredChain.from_old_store(spark, data_dir, "passenger_legacy").training_params()
     settings = Settings.from_params(params, objective="binary:logistic", num_round=20)
-    trained = train(labelled_passengers(spark, data_dir, distinct=False), settings, label="survived")
+    trained = train(materialize(labelled_rows(spark, data_dir)), settings, label="survived")
     return NodeTable.of(spark, trained.ensemble).nodes.drop("class_no").withColumn("threshold", F.col("threshold").cast("float"))
 
 
 def train_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each tree of a model with row and feature sampling was offered and used, and the AUC after it."""
-    passengers = labelled_passengers(spark, data_dir, distinct=False)
+    passengers = materialize(labelled_rows(spark, data_dir))
     settings = Settings(
         num_round=20, max_depth=3, eta=0.3, subsample=0.5, colsample_bytree=7 / 9, colsample_bylevel=5 / 7, sketch_eps=0
     )
@@ -130,7 +131,7 @@ def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_fare_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known fare as predicted from the other features by a model that never saw the held-out fifth."""
-    priced = passenger_vectors(spark, data_dir).where(is_finite(F.col("fare")))
+    priced = distinct_vectors(passenger_vectors(spark, data_dir).where(is_finite(F.col("fare"))))
     features = assemble([slot for slot in PASSENGER_SLOTS if slot != "fare"])
     held_out = is_held_out(["passenger_id"], HELD_OUT_SHARE).alias("held_out")
     examples = materialize(priced.select("passenger_id", "fare", held_out, features))
@@ -156,10 +157,9 @@ def train_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal that passenger_small still misses: the best exact split of its residuals on each feature."""
-    passengers = passenger_vectors(spark, data_dir, distinct=False).where(IS_LABELLED)
-    scored = score(passengers, load_ensemble(spark, data_dir, "passenger_small"))
+    scored = score(labelled_rows(spark, data_dir), load_ensemble(spark, data_dir, "passenger_small"))
     residuals = derivatives(Settings(), F.col("margins")[0], F.col("survived"), F.lit(1))
-    slots = [F.nanvl(F.col(slot).cast("double"), F.lit(None)) for slot in PASSENGER_SLOTS]
+    slots = [F.expr(f"nanvl(features[{slot}], NULL)") for slot in range(len(PASSENGER_SLOTS))]
     cells = scored.withColumns({"node_no": F.lit(0), "rows": F.lit(1), **residuals})
     splits = best_splits(cells, slots, Settings(), per=["node_no", "feature_no"])
     return splits.select("feature_no", "threshold", "missing_left", "gain", "left_rows")
@@ -179,9 +179,8 @@ def train_continued(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves of passenger_small with values refitted on current passengers; all splits stay."""
-    passengers = passenger_vectors(spark, data_dir, distinct=False).where(IS_LABELLED)
     stored = load_ensemble(spark, data_dir, "passenger_small")
-    refreshed, row_counts = refresh_leaves(passengers, stored, Settings(), label="survived")
+    refreshed, row_counts = refresh_leaves(labelled_rows(spark, data_dir), stored, Settings(), label="survived")
     leaves = [
         (tree.round_no, node_no, row_counts[tree.round_no, node_no], node.cover, node.leaf_value)
         for tree in refreshed.trees

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boostframe.sources.folders import Versions
-from boostframe.sources.tables import small_table
+from boostframe.sources.tables import read_folders
 
 # Batches with a number divisible by this store the whole merged table, which bounds the work of a read.
 SNAPSHOT_EVERY = 32
@@ -24,22 +24,27 @@ class KeyedTable:
         self._schema, self._keys, self._newest_by = f"{schema}, batch_no bigint", keys, newest_by
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> bool:
-        """Merge `rows` in, all or nothing. Returns False, and changes nothing, if `batch_no` was merged before."""
+        """Merge `rows` in, all or nothing. Returns False, and changes nothing, if `batch_no` was merged before.
+
+        Without `newest_by` there is nothing to choose by within a batch, so its keys must be unique.
+        """
         batch_no = self._versions.next_number() if batch_no is None else batch_no
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         if batch_no and batch_no % SNAPSHOT_EVERY == 0:
-            rows = self._batches().unionByName(rows)
-        return self._versions.publish(self._newest(rows).write.parquet, batch_no)
+            rows = self._newest(read_folders(self._spark, self._live_folders(), self._schema).unionByName(rows))
+        elif self._newest_by:
+            rows = self._newest(rows)
+        return self._versions.publish(rows.write.parquet, batch_no)
 
     def read(self) -> DataFrame:
-        return self._newest(self._batches()).drop("batch_no")
+        folders = self._live_folders()
+        rows = read_folders(self._spark, folders, self._schema)
+        return (self._newest(rows) if len(folders) > 1 else rows).drop("batch_no")
 
-    def _batches(self) -> DataFrame:
+    def _live_folders(self) -> list[str]:
         folders = self._versions.committed()
-        if not folders:
-            return small_table(self._spark, [], self._schema)
         snapshot = max((number for number in folders if number % SNAPSHOT_EVERY == 0), default=0)
-        return self._spark.read.schema(self._schema).parquet(*(path for no, path in folders.items() if no >= snapshot))
+        return [folder for number, folder in folders.items() if number >= snapshot]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))

@@ -1,9 +1,10 @@
 """The Parquet tables of a data folder. Declaring their schemas spares every job a pass over the file footers."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Collection, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_folders(spark: SparkSession, folders: Collection[str], schema: str) -> DataFrame:
+    """The Parquet rows of any number of folders, even of none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+
+
+def in_several_files(rows: DataFrame, least_files: int) -> DataFrameWriter:
+    """A writer that cuts rows read from fewer files than that into enough of them, in order and without a shuffle."""
+    if len(rows.inputFiles()) >= least_files:
+        return rows.write
+    return rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / least_files))
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows, such as a training report, as a DataFrame that needs no Python worker to be read."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

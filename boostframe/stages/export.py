@@ -13,7 +13,7 @@ from boostframe.ensemble import trees_from_arrow
 from boostframe.plans.lineage import scratch_path
 from boostframe.plans.paging import pages
 from boostframe.sources.ensembles import EnsembleStore
-from boostframe.sources.tables import small_table
+from boostframe.sources.tables import read_folders
 from boostframe.stages.models import model_from
 from boostframe.stages.registry import load, publish
 
@@ -54,8 +54,7 @@ def export_store(store: EnsembleStore, path: str, **columns: str) -> DataFrame:
         for page in pages(store.headers, "ensemble_id", MODELS_PER_WAVE):
             listings.append(scratch_path(spark, "listing"))
             reduce(DataFrame.union, pool.map(save_and_list, page.to_pylist())).write.parquet(listings[-1])
-    nodes = spark.read.schema(LISTING_SCHEMA).parquet(*listings) if listings else small_table(spark, [], LISTING_SCHEMA)
-    return with_routes(nodes)
+    return with_routes(read_folders(spark, listings, LISTING_SCHEMA))
 
 
 def with_routes(nodes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from boostframe.plans.lineage import scratch_path
-from boostframe.sources.tables import SCHEMAS, read_table, table_path
+from boostframe.sources.tables import SCHEMAS, in_several_files, read_table, table_path
 
 # No row is ever too late for these jobs, so their state grows with the keys and belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -33,7 +33,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, batches: int = B
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(table.inputFiles()) < batches:
         path = scratch_path(spark, name)
-        table.repartition(batches).write.parquet(path)
+        in_several_files(table, batches).parquet(path)
+        table = spark.read.schema(SCHEMAS[name]).parquet(path)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch(table, batches)).parquet(path)
 
 

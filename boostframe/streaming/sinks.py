@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from boostframe.sources.folders import Versions
 from boostframe.sources.keyed_table import KeyedTable
-from boostframe.sources.tables import small_table
+from boostframe.sources.tables import read_folders
 from boostframe.streaming.runner import run_until_idle
 
 
@@ -22,8 +22,7 @@ def append_stream(
             _drain(batch)
 
     run_until_idle(spark, stream.writeStream.foreachBatch(append), path)
-    folders = versions.committed().values()
-    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+    return read_folders(spark, versions.committed().values(), schema)
 
 
 def upsert_stream(stream: DataFrame, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:

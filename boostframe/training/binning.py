@@ -1,5 +1,6 @@
 """From training rows to cells: the only two steps of training that read every row."""
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boostframe.ensemble import Header
+from boostframe.ensemble import Header, Node
 from boostframe.functions.columns import is_finite
 from boostframe.functions.trees import double_sql
 from boostframe.kernels.matrices import feature_rows, to_matrix
@@ -22,6 +23,27 @@ LARGEST_CUT = float(np.finfo(np.float32).max)
 Cuts = Sequence[Sequence[float]]
 
 
+def bin_count(cuts: Sequence[float]) -> int:
+    """A bin for missing values, one up to each cut, and one above the last."""
+    return len(cuts) + 2
+
+
+def left_bins(split: Node, cuts: Cuts) -> np.ndarray:
+    """Whether the split sends each bin of its feature left."""
+    return np.array([split.missing_left, *(cut <= split.threshold for cut in cuts[split.feature_no]), False])
+
+
+def to_branch(nodes: Mapping[int, Node], cuts: Cuts, exits: Mapping[int, int], node_no: int = 0) -> tuple | int:
+    """A tree in terms of bins, as tasks route cells through it. Leaves outside `exits` share the next number."""
+    node = nodes[node_no]
+    if node.is_leaf:
+        return exits.get(node_no, len(exits))
+    left, right = to_branch(nodes, cuts, exits, node.left_no), to_branch(nodes, cuts, exits, node.right_no)
+    if left == right:
+        return left
+    return node.feature_no, bisect_left(cuts[node.feature_no], node.threshold) + 1, node.missing_left, left, right
+
+
 def slot_sql(header: Header, slot: int, vector: str = "features") -> str:
     """One slot of an array column as the model reads it: rounded to its precision, and null when missing."""
     value = f"nullif(nullif(get({vector}, {slot}), double('NaN')), {double_sql(header.missing_value)})"

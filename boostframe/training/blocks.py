@@ -1,19 +1,22 @@
 """The distributed state of a training run, and the pass that sums gradients over it."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from boostframe.kernels.histograms import BLOCK_ARRAYS, accumulate, catch_up, pack, unpack
+from boostframe.kernels import histograms
+from boostframe.kernels.cells import BLOCK_ARRAYS, to_blocks
 from boostframe.plans.lineage import materialize
 
 BLOCK_SCHEMA = ", ".join(["segment int", *(f"{name} binary" for name in BLOCK_ARRAYS)])
-SUMS_SCHEMA = "task_no bigint, sums binary"
+SUMS_SCHEMA = StructType([StructField("task_no", LongType()), StructField("sums", BinaryType())])
 
 # Partial sums are merged on the executors, this many into one, until they total at most COLLECT_BYTES.
 MERGE_FAN_IN = 32
@@ -29,67 +32,36 @@ class Blocks:
 
     def __init__(self, cells: DataFrame, base_margins: Mapping[int, Sequence[float]], tasks: int, on_disk: bool):
         """`base_margins` gives each segment its margin rows; a `start` column in `cells` is added to them."""
-
-        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = np.unique(batch["segment"].to_numpy(), return_index=True, return_counts=True)
-                for segment, first, count in zip(*(column.tolist() for column in found)):
-                    part = batch.slice(first, count)
-                    margins = np.repeat(np.array(base_margins[segment])[:, None], count, axis=1)
-                    if "start" in part.schema.names:
-                        margins += np.resize(part["start"].flatten().to_numpy().reshape(count, -1).T, margins.shape)
-                    arrays = {
-                        "bins": np.frombuffer(b"".join(part["bins"].to_pylist()), np.uint16).reshape(count, -1).T,
-                        "labels": part["label"].to_numpy(),
-                        "rows": part["rows"].to_numpy(),
-                        "hashes": part["hash"].to_numpy().view(np.uint64),
-                        "margins": margins,
-                    }
-                    yield pack(segment, arrays)
-
         self._tasks = tasks
         self._storage = StorageLevel.DISK_ONLY if on_disk else StorageLevel.MEMORY_AND_DISK_DESER
         # Hashing whole cells spreads even the largest segment evenly; sorting fixes the order of every sum.
         spread = cells.repartition(tasks, "hash").sortWithinPartitions("segment", "hash")
-        self._blocks = materialize(spread.mapInArrow(to_blocks, BLOCK_SCHEMA)).persist(self._storage)
+        self._blocks = materialize(spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA)).persist(self._storage)
 
     def sums(self, requests: Sequence[dict]) -> list[np.ndarray]:
         """One pass over all blocks that answers every model's request with its losses and histograms."""
-        bounds = np.cumsum([0, *(request["size"] for request in requests)])
-
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(bounds[-1])
-            for segment, block in unpack(batches):
-                for request, start, end in zip(requests, bounds, bounds[1:]):
-                    if segment in request["first_margin"]:
-                        accumulate(segment, block, request, totals[start:end])
-            yield pa.record_batch({"task_no": [TaskContext.get().partitionId()], "sums": [totals.tobytes()]})
-
-        def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partials = (np.frombuffer(entry.as_buffer()) for batch in batches for entry in batch["sums"])
-            totals = sum(partials, np.zeros(bounds[-1]))
-            yield pa.record_batch({"task_no": [TaskContext.get().partitionId()], "sums": [totals.tobytes()]})
-
-        partial, tasks = self._blocks.mapInArrow(sum_partition, SUMS_SCHEMA), self._tasks
-        while tasks > 1 and tasks * bounds[-1] * 8 > COLLECT_BYTES:
+        ends = np.cumsum([request["size"] for request in requests])
+        partial, tasks = self._blocks.mapInArrow(_task(histograms.sum_blocks, requests), SUMS_SCHEMA), self._tasks
+        while tasks > 1 and tasks * ends[-1] * 8 > COLLECT_BYTES:
             tasks = math.ceil(tasks / MERGE_FAN_IN)
             gathered = partial.repartitionById(tasks, F.expr(f"int(task_no DIV {MERGE_FAN_IN})"))
-            partial = gathered.sortWithinPartitions("task_no").mapInArrow(merge_partition, SUMS_SCHEMA)
-        return np.split(sum(np.frombuffer(row.sums) for row in partial.collect()), bounds[1:-1])
+            partial = gathered.sortWithinPartitions("task_no").mapInArrow(_task(histograms.merge_sums), SUMS_SCHEMA)
+        return np.split(sum(np.frombuffer(row.sums) for row in partial.collect()), ends[:-1])
 
     def store_margins(self, requests: Sequence[dict]) -> None:
         """Add the requests' new trees to the stored margins."""
-
-        def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for segment, block in unpack(batches):
-                for request in requests:
-                    if segment in request["first_margin"]:
-                        catch_up(segment, block, request)
-                yield pack(segment, block)
-
-        blocks = materialize(self._blocks.mapInArrow(updated, BLOCK_SCHEMA))
+        blocks = materialize(self._blocks.mapInArrow(_task(histograms.update_blocks, requests), BLOCK_SCHEMA))
         self.close()
         self._blocks = blocks.persist(self._storage)
 
     def close(self) -> None:
         self._blocks.unpersist()
+
+
+_serialized = cache(cloudpickle.dumps)
+
+
+def _task(kernel: Callable, *arguments: object) -> Callable:
+    """The kernel as a function of a partition's batches. Its code is serialized once, not on every pass."""
+    code = _serialized(kernel)
+    return lambda batches: pickle.loads(code)(batches, *arguments)

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 
 from boostframe.kernels import histograms
-from boostframe.training.growth import GrowingTree, bin_count, to_update
+from boostframe.training.backlog import Backlog
+from boostframe.training.binning import bin_count
+from boostframe.training.growth import GrowingTree
 from boostframe.training.progress import Checkpoints, Progress, RoundReport
 from boostframe.training.settings import Settings
 
@@ -37,7 +39,9 @@ class Booster:
         checkpoints: Checkpoints | None,
     ):
         self.settings, self.progress, self.finished = candidate.settings, progress, False
-        self.new_trees = [to_update(tree, progress.cuts) for tree in progress.trees]
+        self.backlog = Backlog(progress.cuts)
+        for tree in progress.trees:
+            self.backlog.add(tree)
         self._last_round, self._checkpoints = last_round, checkpoints
         self._run_no = progress.history[-1].run_no + 1 if progress.history else 1
         self._growing: list[GrowingTree] = []
@@ -52,11 +56,18 @@ class Booster:
             "bin_counts": [bin_count(cuts) for cuts in progress.cuts],
         }
 
-    def margin_request(self) -> dict:
-        return {**self._description, "new_trees": self.new_trees}
+    def take_backlog(self) -> dict:
+        """A request that brings the stored margins up to date; the backlog starts anew."""
+        request, self.backlog = self._margin_request(), Backlog(self.progress.cuts)
+        return request
 
     def request(self, budget: int) -> dict:
-        """What the next pass is to compute for this model, in about `budget` sums at most."""
+        """What the next pass is to compute for this model, in about `budget` sums at most.
+
+        `first_margin` locates the model's margins in each segment that it uses, and `new_tables` and
+        `new_trees` are its backlog. Each of `probes` names a class, a partial tree that routes cells to its open
+        nodes, the number of these, and the features or feature pairs to sum by.
+        """
         settings, round_no = self.settings, len(self.progress.history) + 1
         self._starts_round = not self._growing
         if self._starts_round and round_no <= self._last_round:
@@ -64,7 +75,7 @@ class Booster:
         unfinished = self._unfinished()
         probes = [tree.probe(budget // len(unfinished)) for tree in unfinished]
         return {
-            **self.margin_request(),
+            **self._margin_request(),
             "probes": probes,
             "size": histograms.FIRST_HISTOGRAM + sum(tree.probe_size for tree in unfinished),
             "measure_loss": self._starts_round,
@@ -95,6 +106,9 @@ class Booster:
                 kept, best_loss = report.round_no, report.valid_loss
         return kept
 
+    def _margin_request(self) -> dict:
+        return {**self._description, "new_tables": self.backlog.tables, "new_trees": self.backlog.trees}
+
     def _unfinished(self) -> list[GrowingTree]:
         return [tree for tree in self._growing if tree.open_nodes]
 
@@ -112,8 +126,9 @@ class Booster:
         progress, round_no = self.progress, len(self.progress.history) + 1
         offered = sorted({feature_no for tree in self._growing for feature_no in tree.offered})
         progress.history.append(RoundReport(round_no, self._run_no, sampled_rows, offered))
-        progress.trees += [grown.tree for grown in self._growing]
-        self.new_trees += [to_update(grown.tree, progress.cuts) for grown in self._growing]
+        for grown in self._growing:
+            progress.trees.append(grown.tree)
+            self.backlog.add(grown.tree)
         self._growing = []
         interval = self.settings.checkpoint_interval
         if interval and round_no % interval == 0:

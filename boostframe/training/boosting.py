@@ -23,9 +23,9 @@ from boostframe.training.settings import Settings
 SUMS_PER_PASS = 1 << 21
 # The work of a pass is cells x features x margins. A task gets at least the first amount, so that it outweighs
 # its own start, and at most the second, so that its blocks fit in memory.
-LEAST_TASK_WORK, MOST_TASK_WORK = 500_000, 100_000_000
-# Margins are stored again once a task would replay this many cells x trees, within these numbers of trees.
-REPLAY_WORK, FEWEST_REPLAYED_TREES, MOST_REPLAYED_TREES = 4_000_000, 30, 300
+LEAST_TASK_WORK, MOST_TASK_WORK = 300_000, 100_000_000
+# Margins are stored again once a task's cells x backlog entries exceed this, within these backlog lengths.
+BACKLOG_WORK, SHORTEST_BACKLOG, LONGEST_BACKLOG = 2_000_000, 48, 200
 
 # Models that are trained together are binned together, so they must agree on these settings.
 SHARED_SETTINGS = ("objective", "num_class", "max_bin", "sketch_eps", "missing", "double_precision")
@@ -140,12 +140,10 @@ def feature_count(rows: DataFrame, features: str) -> int:
 
 
 def _boost(blocks: Blocks, boosters: Sequence[Booster], cells_per_task: float) -> None:
-    replay_limit = min(max(REPLAY_WORK / cells_per_task, FEWEST_REPLAYED_TREES), MOST_REPLAYED_TREES)
+    backlog_limit = min(max(BACKLOG_WORK / cells_per_task, SHORTEST_BACKLOG), LONGEST_BACKLOG)
     while active := [booster for booster in boosters if not booster.finished]:
-        if max(len(booster.new_trees) for booster in active) > replay_limit:
-            blocks.store_margins([booster.margin_request() for booster in active])
-            for booster in active:
-                booster.new_trees = []
+        if max(len(booster.backlog) for booster in active) > backlog_limit:
+            blocks.store_margins([booster.take_backlog() for booster in active])
         requests = [booster.request(SUMS_PER_PASS // len(active)) for booster in active]
         for booster, sums in zip(active, blocks.sums(requests)):
             booster.absorb(sums)

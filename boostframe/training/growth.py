@@ -1,14 +1,13 @@
 """Grows one tree from the histograms that training passes return."""
 
 import math
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
 
 from boostframe.ensemble import Node, Tree
-from boostframe.training.binning import Cuts
+from boostframe.training.binning import Cuts, bin_count, left_bins, to_branch
 from boostframe.training.settings import TIE_TOLERANCE, Settings
 
 # Histograms over pairs of features settle two levels in one pass. They are used while there are few features
@@ -17,24 +16,6 @@ PAIRED_FEATURES = 10
 PAIRED_SUMS = 1 << 17
 
 
-def to_branch(nodes: Mapping[int, Node], cuts: Cuts, exits: Mapping[int, int], node_no: int = 0) -> tuple | int:
-    """A tree in terms of bins, as tasks route cells through it. Leaves outside `exits` share the next number."""
-    node = nodes[node_no]
-    if node.is_leaf:
-        return exits.get(node_no, len(exits))
-    left, right = to_branch(nodes, cuts, exits, node.left_no), to_branch(nodes, cuts, exits, node.right_no)
-    if left == right:
-        return left
-    return node.feature_no, bisect_left(cuts[node.feature_no], node.threshold) + 1, node.missing_left, left, right
-
-
-def to_update(tree: Tree, cuts: Cuts) -> tuple[int, tuple | int, list[float]]:
-    """A finished tree as tasks add it to their margins."""
-    leaves = [node_no for node_no, node in tree.nodes.items() if node.is_leaf]
-    branch = to_branch(tree.nodes, cuts, {node_no: exit_no for exit_no, node_no in enumerate(leaves)})
-    return tree.class_no, branch, [tree.nodes[node_no].leaf_value for node_no in leaves]
-
-
 class GrowingTree:
     """Alternates `probe` and `grow` until no node is open. Node k has the children 2k + 1 and 2k + 2."""
 
@@ -83,7 +64,7 @@ class GrowingTree:
         node = self._settle(node_no, singles)
         if node.is_leaf:
             return
-        goes_left = np.array([node.missing_left, *(cut <= node.threshold for cut in self._cuts[node.feature_no]), False])
+        goes_left = left_bins(node, self._cuts)
         for child_no, side in ((node.left_no, goes_left), (node.right_no, ~goes_left)):
             below = {other: joint[:, side].sum(axis=1) for (by, other), joint in paired.items() if by == node.feature_no}
             self._settle(child_no, {**below, node.feature_no: singles[node.feature_no] * side})
@@ -137,11 +118,6 @@ class GrowingTree:
         return 2 * sum(math.prod(map(self._bin_count, view)) for view in views)
 
 
-def bin_count(cuts: Sequence[float]) -> int:
-    """A bin for missing values, one up to each cut, and one above the last."""
-    return len(cuts) + 2
-
-
 def _depth(node_no: int) -> int:
     return (node_no + 1).bit_length() - 1
 
