@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boostframe.legacy.audit import reconcile_stages
 from boostframe.legacy.migration import migrate_store
+from boostframe.operators.examples import accepted_examples
 from boostframe.queries import (
     bags,
     end_to_end,
@@ -22,6 +24,7 @@ from boostframe.queries import (
     training,
 )
 from boostframe.session import build_session
+from boostframe.sources.saved_chains import scan_saved_chains
 from boostframe.workflows import chains, flowers, passengers
 
 JOB_MODULES = (ingest, features, training, selection, scoring, bags, evaluation, explaining, store, streams, end_to_end)
@@ -68,9 +71,22 @@ def _migrate_store(spark: SparkSession, old_store: str, new_store: str) -> None:
     migrate_store(spark, old_store, new_store).groupBy("status").count().orderBy("status").show()
 
 
-def _run_job(spark: SparkSession, job: str, data_dir: str, output_path: str | None = None) -> None:
-    """Run a ready-made job on a data folder, and show its result or write it as Parquet."""
-    result = jobs()[job](spark, data_dir)
+def _catalog(spark: SparkSession, folder: str, output_path: str | None) -> None:
+    """List the stages of all chains that are saved below a folder, and those that are lost or out of place."""
+    _deliver(reconcile_stages(*scan_saved_chains(spark, folder)), output_path)
+
+
+def _examples(spark: SparkSession, data_dir: str, strict: bool, output_path: str | None) -> None:
+    """Deliver the flowers that can be trained on, as features and class index only."""
+    _deliver(accepted_examples(features.flower_training_table(spark, data_dir), strict), output_path)
+
+
+def _run_job(spark: SparkSession, job: str, data_dir: str, output_path: str | None) -> None:
+    """Run a ready-made job on a data folder."""
+    _deliver(jobs()[job](spark, data_dir), output_path)
+
+
+def _deliver(result: DataFrame, output_path: str | None) -> None:
     if output_path:
         result.write.parquet(output_path)
     else:
@@ -85,7 +101,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(action), description=_summary(action))
         command.set_defaults(action=action)
         for positional in positionals:
-            command.add_argument(positional, metavar=positional.upper(), choices=jobs() if positional == "job" else None)
+            command.add_argument(
+                positional, metavar=positional.upper(), choices=jobs() if positional == "job" else None
+            )
         return command
 
     def add_training(name: str, *positionals: str) -> argparse.ArgumentParser:
@@ -94,14 +112,19 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add_training("train")
-    add_training("train-save", "model_path").add_argument("--checkpoint-path", help="resume from, and write to, this folder")
+    add_training("train-save", "model_path").add_argument(
+        "--checkpoint-path", help="resume from, and write to, this folder"
+    )
     add_training("fit-chain", "output_path")
     add_training("score-chain", "output_path")
     add_training("score-bags")
     add_training("evaluate")
     add("migrate-chain", _migrate_chain, "old_chain", "output_path", "csv_path")
     add("migrate-store", _migrate_store, "old_store", "new_store")
-    add("run", _run_job, "job", "data_dir").add_argument("--output-path", help="a new folder for the result")
+    examples = add("examples", _examples, "data_dir")
+    examples.add_argument("--strict", action="store_true", help="fail on a refused row instead of leaving it out")
+    for command in (examples, add("catalog", _catalog, "folder"), add("run", _run_job, "job", "data_dir")):
+        command.add_argument("--output-path", help="write the result to this new Parquet folder instead of showing it")
     commands.add_parser("list", help="List the ready-made jobs.")
     return parser
 

@@ -66,7 +66,9 @@ def distinct_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_encoder(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Appends the indexes and `features` that the stored passenger ensembles were fitted with."""
     dictionaries = dictionaries_in(read_table(spark, data_dir, "saved_labels"), PASSENGER_TEXTS)
-    indexer = CategoryIndexerModel(dictionaries, inputCols=PASSENGER_TEXTS, outputCols=PASSENGER_INDEXES, handleInvalid="keep")
+    indexer = CategoryIndexerModel(
+        dictionaries, inputCols=PASSENGER_TEXTS, outputCols=PASSENGER_INDEXES, handleInvalid="keep"
+    )
     return PipelineModel([indexer, FeatureAssembler(inputCols=PASSENGER_SLOTS)])
 
 

@@ -1,12 +1,17 @@
 """Exact Shapley values of a tree ensemble, where an unknown feature follows both children by their cover."""
 
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
+
 import numpy as np
 
 from boostframe.ensemble import Ensemble, Tree
 from boostframe.kernels.matrices import feature_rows
 
-# A tree with at most this many splits has its contributions worked out once for every combination of decisions.
-TABULATED_SPLITS = 8
+# With at most this many splits in a tree, or features on a leaf's path, all outcomes are worked out in advance.
+TABULATED_CHOICES = 8
 
 
 class Explainer:
@@ -27,50 +32,75 @@ class Explainer:
 
 
 class _TreeGame:
-    """One tree as a sum over leaves, each worth its value times one factor per feature on its path."""
+    """One tree as a sum over its leaves."""
 
     def __init__(self, tree: Tree):
-        self.splits = list(tree.splits.values())
-        position = {node_no: index for index, node_no in enumerate(tree.splits)}
-        self.leaves = []
-        for node_no, steps in tree.paths():
-            if tree.nodes[node_no].is_leaf:
-                turns, cover_shares = {}, {}
-                for split_no, went_left in steps:
-                    split = tree.nodes[split_no]
-                    left, right = tree.nodes[split.left_no].cover, tree.nodes[split.right_no].cover
-                    share = (left if went_left else right) / (left + right) if left + right else 0.5
-                    turns.setdefault(split.feature_no, []).append((position[split_no], went_left))
-                    cover_shares[split.feature_no] = cover_shares.get(split.feature_no, 1.0) * share
-                self.leaves.append((tree.nodes[node_no].leaf_value, turns, np.array(list(cover_shares.values()))))
-        self.expected_value = sum(value * float(shares.prod()) for value, _, shares in self.leaves)
+        self.splits = tree.splits
+        self.leaves = [_LeafGame(tree, no, steps) for no, steps in tree.paths() if tree.nodes[no].is_leaf]
+        self.expected_value = sum(leaf.value * float(leaf.cover_shares.prod()) for leaf in self.leaves)
         self.table = None
-        if len(self.splits) <= TABULATED_SPLITS:
-            codes = np.arange(1 << len(self.splits))
-            self.table = self._solve([codes >> bit & 1 == 1 for bit in range(len(self.splits))])
+        if len(self.splits) <= TABULATED_CHOICES:
+            self.table = self._solve(dict(zip(self.splits, _all_choices(len(self.splits)))))
 
     def shares(self, features: np.ndarray) -> dict[int, np.ndarray]:
-        goes_left = []
-        for split in self.splits:
+        goes_left = {}
+        for node_no, split in self.splits.items():
             values, threshold = features[split.feature_no], features.dtype.type(split.threshold)
-            goes_left.append(~(values > threshold) if split.missing_left else values <= threshold)
+            goes_left[node_no] = ~(values > threshold) if split.missing_left else values <= threshold
         if self.table is None:
             return self._solve(goes_left)
-        codes = np.intp(sum(decision.view(np.uint8) << bit for bit, decision in enumerate(goes_left)))
+        codes = _code_of(goes_left.values())
         return {feature_no: column.take(codes, mode="wrap") for feature_no, column in self.table.items()}
 
-    def _solve(self, goes_left: list[np.ndarray]) -> dict[int, np.ndarray]:
+    def _solve(self, goes_left: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        totals = defaultdict(float)
+        for leaf in self.leaves:
+            for feature_no, share in zip(leaf.turns, leaf.shares(goes_left)):
+                totals[feature_no] += share
+        return totals
+
+
+class _LeafGame:
+    """A leaf is worth its value times one factor per feature on its path.
+
+    For a known feature the factor is 1 or 0, as the vector follows that feature's turns or not. For an unknown
+    one it is the share of the cover that does.
+    """
+
+    def __init__(self, tree: Tree, node_no: int, steps: Iterable[tuple[int, bool]]):
+        self.value, self.turns, cover_shares = tree.nodes[node_no].leaf_value, {}, {}
+        for split_no, went_left in steps:
+            split = tree.nodes[split_no]
+            left, right = tree.nodes[split.left_no].cover, tree.nodes[split.right_no].cover
+            share = (left if went_left else right) / (left + right) if left + right else 0.5
+            self.turns.setdefault(split.feature_no, []).append((split_no, went_left))
+            cover_shares[split.feature_no] = cover_shares.get(split.feature_no, 1.0) * share
+        self.cover_shares = np.array(list(cover_shares.values()))[:, None]
+        self.table = self._solve(_all_choices(len(self.turns))) if len(self.turns) <= TABULATED_CHOICES else None
+
+    def shares(self, goes_left: Mapping[int, np.ndarray]) -> Iterable[np.ndarray]:
+        follows = [reduce(and_, (goes_left[no] == left for no, left in turns)) for turns in self.turns.values()]
+        if self.table is None:
+            return self._solve(np.array(follows))
+        codes = _code_of(follows)
+        return (column.take(codes, mode="wrap") for column in self.table)
+
+    def _solve(self, follows: np.ndarray) -> np.ndarray:
         """Owen's integral form of the Shapley value; the integrand is a polynomial, so the quadrature is exact."""
-        shares = {}
-        for value, turns, cover_shares in self.leaves:
-            if not turns:
-                continue
-            follows = np.array([np.all([goes_left[at] == left for at, left in way], axis=0) for way in turns.values()])
-            lift = follows - cover_shares[:, None]
-            points, weights = np.polynomial.legendre.leggauss((len(turns) + 1) // 2)
-            for point, weight in zip((points + 1) / 2, weights / 2):
-                factors = cover_shares[:, None] + point * lift
-                for index, feature_no in enumerate(turns):
-                    others = np.delete(factors, index, axis=0).prod(axis=0)
-                    shares[feature_no] = shares.get(feature_no, 0.0) + value * weight * lift[index] * others
-        return shares
+        lift, integrals = follows - self.cover_shares, np.zeros(follows.shape)
+        points, weights = np.polynomial.legendre.leggauss(len(follows) // 2 + 1)
+        factors = self.cover_shares[..., None] + lift[..., None] * (points + 1) / 2
+        for index in range(len(follows)):
+            integrals[index] = (
+                factors[:index].prod(axis=0) * factors[index + 1 :].prod(axis=0) * weights
+            ).sum(axis=1) / 2
+        return self.value * lift * integrals
+
+
+def _all_choices(count: int) -> np.ndarray:
+    """Every combination of `count` yes-or-no choices; column c holds the combination with code c."""
+    return np.arange(1 << count) >> np.arange(count)[:, None] & 1 == 1
+
+
+def _code_of(choices: Iterable[np.ndarray]) -> np.ndarray:
+    return np.intp(sum(choice.view(np.uint8) * (1 << bit) for bit, choice in enumerate(choices)))

@@ -88,13 +88,23 @@ def decode_stages(stages: DataFrame) -> DataFrame:
         .when(~boosted & F.col("metadata").isNull(), "bad_metadata")
         .when(boosted & ~F.col("readable"), "bad_payload")
     )
-    inputs = F.when(F.col("kind") == "indexer", F.array(param("inputCol"))).otherwise(param("inputCols", "array<string>"))
+    inputs = F.when(F.col("kind") == "indexer", F.array(param("inputCol"))).otherwise(
+        param("inputCols", "array<string>")
+    )
     return with_payload(with_identity(stages)).select(
         *("chain_id", "position", "uid", "kind"),
         inputs.alias("input_cols"),
         param("outputCol").alias("output_col"),
         param("handleInvalid").alias("handle_invalid"),
-        *("label_list", "features_col", "label_col", "prediction_col", "raw_prediction_col", "thresholds", "num_classes"),
+        *(
+            "label_list",
+            "features_col",
+            "label_col",
+            "prediction_col",
+            "raw_prediction_col",
+            "thresholds",
+            "num_classes",
+        ),
         F.when(boosted, F.col("ensemble_id")).alias("ensemble_id"),
         F.when(boosted, json_field(F.col("metadata"), "paramMap", "map<string,string>")).alias("training_params"),
         fault.alias("fault"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boostframe.legacy.format import STAGE_FAULTS, decode_stages
 from boostframe.operators.dictionaries import Dictionary
-from boostframe.plans.joins import lookup
+from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import materialize
 from boostframe.sources.ensembles import EnsembleStore
 from boostframe.sources.folders import Versions
@@ -56,7 +56,9 @@ class StoredChain:
         if chain.status != "migrated":
             raise BrokenChain(f"chain {name}: {chain.status}")
         stages = spark.read.parquet(table_path(folder, "stages")).where(F.col("chain_id") == chain.chain_id)
-        return cls._checked(name, materialize(stages.withColumn("fault", F.lit(None))), EnsembleStore.read(spark, folder))
+        return cls._checked(
+            name, materialize(stages.withColumn("fault", F.lit(None))), EnsembleStore.read(spark, folder)
+        )
 
     @classmethod
     def _checked(cls, name: str, stages: DataFrame, ensembles: EnsembleStore) -> "StoredChain":
@@ -84,7 +86,9 @@ class StoredChain:
 
     def rebuild(self, kinds: Collection[str] = (*ENCODER_KINDS, *MODEL_KINDS)) -> PipelineModel:
         """The stages of the given kinds as a fitted chain, under their saved uids."""
-        return PipelineModel([self._build(stage).with_uid(stage.uid) for stage in self.descriptions if stage.kind in kinds])
+        return PipelineModel(
+            [self._build(stage).with_uid(stage.uid) for stage in self.descriptions if stage.kind in kinds]
+        )
 
     def _build(self, stage: Row) -> Transformer:
         if stage.kind in MODEL_KINDS:
@@ -116,7 +120,9 @@ class StoredChain:
             raise BrokenChain(f"chain {self.name}: no_trees") from error
         if trees.header.num_classes != stage.num_classes:
             raise BrokenChain(f"chain {self.name}: the {trees.header.task} ensemble does not fit {stage.uid}")
-        columns = {"featuresCol": stage.features_col, "labelCol": stage.label_col, "predictionCol": stage.prediction_col}
+        columns = {
+            "featuresCol": stage.features_col, "labelCol": stage.label_col, "predictionCol": stage.prediction_col
+        }
         if stage.kind == "regressor":
             return BoostedRegressionModel(trees, **columns)
         return BoostedClassificationModel(
@@ -125,30 +131,24 @@ class StoredChain:
 
 
 def judge_chains(chains: DataFrame, decoded: DataFrame, ensembles: EnsembleStore) -> DataFrame:
-    """Each chain's `status`, which is 'migrated' or one of `REJECTIONS`, its stage count and its uids in order."""
+    """Each chain's `stage_count` and its `status`, which is 'migrated' or one of `REJECTIONS`."""
     known = ensembles.headers.selectExpr("ensemble_id", "true AS has_trees")
-    stages = lookup(decoded, known, ["ensemble_id"], table_bytes=known.count() * 32)
-    per_position = stages.groupBy("chain_id", "position").agg(
-        F.count("*").alias("folders"),
-        F.min("uid").alias("uid"),
+    stages = lookup(decoded, known, ["ensemble_id"], table_bytes=known.count() * ROW_OVERHEAD_BYTES)
+    findings = stages.groupBy("chain_id").agg(
+        F.count("*").alias("stage_count"),
+        F.expr("count(DISTINCT position) != count(*) OR max(position) != count(*) - 1 AS bad_positions"),
         F.bool_or(F.col("kind").isin(*MODEL_KINDS) & F.col("has_trees").isNull()).alias("no_trees"),
-        *(F.bool_or(F.col("fault") == fault).alias(fault) for fault in STAGE_FAULTS),
-    )
-    per_chain = per_position.groupBy("chain_id").agg(
-        F.sum("folders").alias("stage_count"),
-        F.expr("count(position) != sum(folders) OR max(position) != sum(folders) - 1 AS bad_positions"),
-        F.expr("sort_array(collect_list(struct(position, uid))).uid AS stage_uids"),
-        *(F.bool_or(fault).alias(fault) for fault in (*STAGE_FAULTS, "no_trees")),
+        *(F.expr(f"bool_or(fault = '{fault}') AS {fault}") for fault in STAGE_FAULTS),
     )
-    status = F.coalesce(*(F.when(F.col(reason), reason) for reason in REJECTIONS), F.lit("migrated"))
+    reasons = " ".join(f"WHEN {reason} THEN '{reason}'" for reason in REJECTIONS)
     return (
-        chains.join(per_chain, "chain_id", "left")
+        chains.join(findings, "chain_id", "left")
         .withColumn("no_stages", F.col("stage_count").isNull())
-        .withColumn("status", status)
         .selectExpr(
-            *("chain_id", "chain_name", "status"),
+            "chain_id",
+            "chain_name",
+            f"CASE {reasons} ELSE 'migrated' END AS status",
             "int(coalesce(stage_count, 0)) AS stage_count",
-            "IF(status = 'migrated', stage_uids, NULL) AS stage_uids",
         )
     )
 
@@ -162,16 +162,21 @@ def migrate_store(spark: SparkSession, old_folder: str, new_path: str) -> DataFr
     def write(folder: str) -> None:
         ensembles = EnsembleStore.read(spark, old_folder)
         decoded = materialize(decode_stages(read_table(spark, old_folder, "saved_stages")))
-        chains = read_table(spark, old_folder, "saved_chains")
-        judge_chains(chains, decoded, ensembles).write.parquet(table_path(folder, "report"))
+        verdicts = materialize(judge_chains(read_table(spark, old_folder, "saved_chains"), decoded, ensembles))
 
-        sound = _read_report(spark, folder).where("status = 'migrated'").select("chain_id")
-        stages = decoded.join(sound, "chain_id", "semi").drop("fault")
-        stages.write.parquet(table_path(folder, "stages"))
-        used = spark.read.schema("ensemble_id bigint").parquet(table_path(folder, "stages")).distinct()
+        judged = lookup(decoded, verdicts.select("chain_id", "status"), ["chain_id"])
+        sound = judged.where("status = 'migrated'").drop("fault", "status")
+        sound.write.parquet(table_path(folder, "stages"))
+        stages = spark.read.schema(sound.schema).parquet(table_path(folder, "stages"))
+
+        used = stages.select("ensemble_id").distinct()
         kept = (table.join(used, "ensemble_id", "semi") for table in (ensembles.headers, ensembles.nodes))
         EnsembleStore(*kept).append_to(folder)
 
+        in_order = F.expr("sort_array(collect_list(struct(position, uid))).uid AS stage_uids")
+        report = verdicts.join(stages.groupBy("chain_id").agg(in_order), "chain_id", "left")
+        report.write.parquet(table_path(folder, "report"))
+
     versions = Versions(spark, new_path)
     versions.publish(write)
     return _read_report(spark, versions.latest())

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
-from boostframe.plans.joins import lookup
+from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import materialize
 from boostframe.plans.running import running_totals
 from boostframe.sources.tables import small_table
 
 # What becomes of a null or unlisted text: the job fails, it gets the extra index, its row is dropped, or it is null.
 INVALID_TREATMENTS = ("error", "keep", "skip", "null")
-# What an entry takes in a join's hash table besides its text.
-ENTRY_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -28,7 +26,7 @@ class Dictionary:
 
     @property
     def table_bytes(self) -> int:
-        return self.text_bytes + self.size * ENTRY_OVERHEAD_BYTES
+        return self.text_bytes + self.size * ROW_OVERHEAD_BYTES
 
 
 def count_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,14 +90,18 @@ def encode(rows: DataFrame, column: str, dictionary: Dictionary, output: str, in
 
 def decode(rows: DataFrame, column: str, dictionary: Dictionary, output: str) -> DataFrame:
     """Append the text that has the column's index, or null."""
-    entries = dictionary.entries.select(F.col("label_index").cast("bigint").alias("_index"), F.col("label_text").alias(output))
+    entries = dictionary.entries.select(
+        F.col("label_index").cast("bigint").alias("_index"), F.col("label_text").alias(output)
+    )
     keyed = rows.withColumn("_index", named(column).cast("bigint"))
     return lookup(keyed, entries, ["_index"], dictionary.table_bytes).drop("_index")
 
 
 def coverage(rows: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the rows and texts that saved labels do not cover, and the labels that no row uses."""
-    saved = labels.where(F.col("field_name").isin(list(columns))).selectExpr("field_name", "label_text", "true AS saved")
+    saved = labels.where(F.col("field_name").isin(list(columns))).selectExpr(
+        "field_name", "label_text", "true AS saved"
+    )
     every_field = small_table(rows.sparkSession, [(column,) for column in columns], "field_name string")
     texts = (
         count_texts(rows, columns)

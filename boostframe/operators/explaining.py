@@ -21,7 +21,9 @@ CIRCLE_SIZE = 4096
 
 def split_importance(store: EnsembleStore) -> DataFrame:
     """Per ensemble and feature, unused ones too: the number, total gain and total cover of its splits."""
-    splits = store.nodes.where("feature_no >= 0").selectExpr("ensemble_id", "feature_no", "1 AS splits", "gain", "cover")
+    splits = store.nodes.where("feature_no >= 0").selectExpr(
+        "ensemble_id", "feature_no", "1 AS splits", "gain", "cover"
+    )
     every_feature = store.headers.where("num_features > 0").selectExpr(
         "ensemble_id", "explode(sequence(0, num_features - 1))", "0", "0D", "0D"
     )
@@ -84,7 +86,9 @@ def permutation_importance(
         "label", "variant", f"array({mixed}) AS features"
     )
     base, *shuffled = (
-        F.expr(f"avg(int(prediction = label)) FILTER (WHERE variant = {variant})") for variant in range(-1, len(columns))
+        F.expr(
+            f"avg(int(prediction = label)) FILTER (WHERE variant = {variant})"
+        ) for variant in range(-1, len(columns))
     )
     results = (
         F.struct(F.lit(column).alias("feature_name"), base.alias("base_accuracy"), accuracy.alias("shuffled_accuracy"))

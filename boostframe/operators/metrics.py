@@ -23,7 +23,9 @@ TRACED_LEAVES = 1 << 20
 def confusion_matrix(rows: DataFrame, label: str, prediction: str, classes: int) -> DataFrame:
     """`row_count` for every pair of classes, and its shares of the true and of the predicted class."""
     found = rows.select(named(label).cast("int"), named(prediction).cast("int"), F.lit(1))
-    every_pair = rows.sparkSession.range(0, classes**2, 1, 1).selectExpr(f"int(id DIV {classes})", f"int(id % {classes})", "0")
+    every_pair = rows.sparkSession.range(0, classes**2, 1, 1).selectExpr(
+        f"int(id DIV {classes})", f"int(id % {classes})", "0"
+    )
     pairs = found.union(every_pair).toDF("true_class", "predicted_class", "row_count")
     counts = pairs.groupBy("true_class", "predicted_class").agg(F.sum("row_count").alias("row_count"))
     return counts.withColumns(

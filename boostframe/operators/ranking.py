@@ -43,7 +43,9 @@ def roc_auc_estimate(scored: DataFrame, error: float = 0.001) -> DataFrame:
         F.lit(0).alias(SLICE),
     )
     return totals_across_slices(counts, 1, [], [F.desc("score")], _CLASS_COUNTS).agg(
-        *(F.expr(f"coalesce(sum({name}), 0) DIV {points} AS {name}") for name in _CLASS_COUNTS), F.expr(f"{_AUC} AS auc")
+        *(
+            F.expr(f"coalesce(sum({name}), 0) DIV {points} AS {name}") for name in _CLASS_COUNTS
+        ), F.expr(f"{_AUC} AS auc")
     )
 
 
@@ -56,7 +58,7 @@ def roc_auc_interval(scored: DataFrame, keys: Sequence[str] = (), z: float = 1.9
         constant = f"count_if({count} > 0) = 1 OR var_pop(IF({count} > 0, {placement}, NULL)) = 0"
         return f"IF({constant}, 0, greatest({spread}, 0)) / (sum({count}) - 1) / sum({count})"
 
-    variance = f"{variance_of_mean('positives', _POSITIVE_PLACEMENT)} + {variance_of_mean('negatives', _NEGATIVE_PLACEMENT)}"
+    variance = " + ".join(map(variance_of_mean, _CLASS_COUNTS, (_POSITIVE_PLACEMENT, _NEGATIVE_PLACEMENT)))
     areas = steps.groupBy(*keys).agg(F.expr(f"{_AUC} AS auc"), F.expr(f"sqrt({variance}) AS std_error"))
     reach = z * F.col("std_error")
     return areas.withColumns(
@@ -99,7 +101,9 @@ def best_f1_threshold(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             positives_upto AS true_positives
         )) AS best"""
     )
-    return candidates.groupBy(*keys).agg(best).select(*keys, "best.threshold", "best.f1", "best.flagged", "best.true_positives")
+    return candidates.groupBy(*keys).agg(best).select(
+        *keys, "best.threshold", "best.f1", "best.flagged", "best.true_positives"
+    )
 
 
 def _steps(scored: DataFrame, keys: Sequence[str], amounts: Sequence[str] = _CLASS_COUNTS) -> DataFrame:

@@ -18,7 +18,9 @@ class PredictionTable:
     def roll_out(self, rows: DataFrame, name: str, ensemble: Ensemble, features: str = "features") -> None:
         """Score `rows` and merge them in, all or nothing. Doing so again with the same model changes nothing."""
         scored = score(rows, ensemble, features).select(
-            self._key, F.lit(name).alias("ensemble_name"), "prediction", F.expr("probability[prediction] AS probability")
+            self._key, F.lit(name).alias("ensemble_name"), "prediction", F.expr(
+                "probability[prediction] AS probability"
+            )
         )
         replaced = F.when(F.col("ensemble_name") == name, F.col("previous_prediction")).otherwise(F.col("prediction"))
         stored = self._table.read().select(self._key, replaced.alias("previous_prediction"))

@@ -67,7 +67,9 @@ class Router:
         """Keep every row and column, and append the results as `score_bags` does."""
         if self._ensembles is None:
             return self._score_in_shards(rows.withColumn("_bag", as_plain_bag(rows, bag)), output, as_margins)
-        return rows.withColumn(output, routed(self._ensembles, F.col("ensemble_id"), as_plain_bag(rows, bag), as_margins))
+        return rows.withColumn(
+            output, routed(self._ensembles, F.col("ensemble_id"), as_plain_bag(rows, bag), as_margins)
+        )
 
     def _score_in_shards(self, rows: DataFrame, output: str, as_margins: bool) -> DataFrame:
         shard_count = F.ceil(F.sum(F.greatest(F.size("_bag"), F.lit(1))) / VECTORS_PER_SHARD).alias("_shards")
@@ -75,21 +77,18 @@ class Router:
         copies = demand.join(self._store.nodes, "ensemble_id", "left").withColumn(
             "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
         )
-        dealt = lookup(rows, demand.select("ensemble_id", "_shards"), ["ensemble_id"]).withColumn(
-            "_shard", F.pmod(F.xxhash64("_bag", F.spark_partition_id()), "_shards")
-        )
+        # Both sides of the cogroup descend from `demand`, so one needs columns of its own.
+        copies = copies.toDF(*copies.columns)
+        sized = lookup(rows, demand.select("ensemble_id", "_shards"), ["ensemble_id"])
+        dealt = sized.withColumn("_shard", F.pmod(F.xxhash64("_bag", F.spark_partition_id()), "_shards"))
 
         def score_shard(bags: pa.Table, nodes: pa.Table) -> pa.Table:
             header = Header(*(nodes[column][0].as_py() for column in HEADER_COLUMNS))
             scorer = Scorer(Ensemble.from_arrow(header, nodes.drop_null()))
             return bags.append_column(output, scorer.bags(bags["_bag"].combine_chunks(), as_margins, math.nan))
 
-        scored = (
-            dealt.where("_shard IS NOT NULL")
-            .groupBy("ensemble_id", "_shard")
-            .cogroup(copies.groupBy("ensemble_id", "_shard"))
-            .applyInArrow(
-                score_shard, StructType([*dealt.schema, StructField(output, DataType.fromDDL(result_type(as_margins)))])
-            )
-        )
-        return scored.unionByName(dealt.where("_shard IS NULL"), allowMissingColumns=True).drop("_bag", "_shards", "_shard")
+        shard = (F.col("ensemble_id"), F.col("_shard"))
+        schema = StructType([*dealt.schema, StructField(output, DataType.fromDDL(result_type(as_margins)))])
+        known, unknown = dealt.where("_shard IS NOT NULL"), dealt.where("_shard IS NULL")
+        scored = known.groupBy(*shard).cogroup(copies.groupBy(*shard)).applyInArrow(score_shard, schema)
+        return scored.unionByName(unknown, allowMissingColumns=True).drop("_bag", "_shards", "_shard")

@@ -9,6 +9,8 @@ from boostframe.functions.columns import named
 
 # The largest measured size of a table that is sent to every executor.
 BROADCAST_BYTES = 32 << 20
+# What a row takes in a broadcast hash table, besides its texts.
+ROW_OVERHEAD_BYTES = 64
 # Every key with more than this share of the rows is spread over all shuffle partitions.
 HOT_KEY_SHARE = 0.002
 
@@ -30,13 +32,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes:
 
     frequent = rows.select(F.xxhash64(*left).alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
     is_hot = f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash in frequent) or 'NULL'})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    home = f"int(pmod(_key_hash, {tasks}))"
     # The partition number also separates exact copies, and unlike a random salt it is the same after a retry.
     salted = rows.withColumn("_key_hash", F.xxhash64(*left)).selectExpr(
-        "* EXCEPT (_key_hash)", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _row_salt"
+        "* EXCEPT (_key_hash)", f"IF({is_hot}, spark_partition_id() % {tasks}, {home}) AS _row_task"
     )
     repeated = table.withColumn("_key_hash", F.xxhash64(*right)).selectExpr(
-        "* EXCEPT (_key_hash)", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _table_salt"
+        "* EXCEPT (_key_hash)", f"explode(IF({is_hot}, sequence(0, {tasks - 1}), array({home}))) AS _table_task"
     )
-    joined = salted.join(repeated, [*matches, F.expr("_row_salt = _table_salt")], "left")
-    return joined.drop(*aliases.values(), "_row_salt", "_table_salt")
+    # Rows go straight to their task; hashing the salts would let several of them meet again.
+    joined = salted.repartitionById(tasks, "_row_task").join(
+        repeated.repartitionById(tasks, "_table_task").hint("merge"), [
+            *matches, F.expr("_row_task = _table_task")
+        ], "left"
+    )
+    return joined.drop(*aliases.values(), "_row_task", "_table_task")

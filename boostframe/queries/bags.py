@@ -73,5 +73,9 @@ def plot_day_bag_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_plot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = flower_vectors(spark, data_dir).where("plot_id IS NOT NULL AND measured_at IS NOT NULL")
     return score(placed, load_ensemble(spark, data_dir, "flower_main")).selectExpr(
-        "plot_id", "date(measured_at) AS measured_on", "measured_at", "flower_id", "CAST(probability AS array<float>) AS output"
+        "plot_id",
+        "date(measured_at) AS measured_on",
+        "measured_at",
+        "flower_id",
+        "CAST(probability AS array<float>) AS output",
     )

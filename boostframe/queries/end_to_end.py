@@ -22,7 +22,9 @@ def flower_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_train_checkpoint_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flower lines, NaN included, scored by a model that was trained with checkpoints, saved and loaded."""
-    scored = flowers.train_and_save(spark, export_csv(spark, data_dir, "flower_lines"), scratch_path(spark, "flower_model"))
+    scored = flowers.train_and_save(
+        spark, export_csv(spark, data_dir, "flower_lines"), scratch_path(spark, "flower_model")
+    )
     return scored.selectExpr(*_MEASURED, _CLASS_INDEX, *CLASS_PROBABILITIES, _PREDICTION)
 
 
@@ -48,7 +50,9 @@ def flower_chain_score_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flower lines passed through a saved and loaded chain, with what saving changed in their scores."""
     csv_path = export_csv(spark, data_dir, "flower_lines")
     scored = flowers.score_with_saved_chain(spark, csv_path, scratch_path(spark, "flower_chain"))
-    return scored.selectExpr("species", _CLASS_INDEX, "features", "probability AS probabilities", _PREDICTION, "reload_gap")
+    return scored.selectExpr(
+        "species", _CLASS_INDEX, "features", "probability AS probabilities", _PREDICTION, "reload_gap"
+    )
 
 
 def flower_holdout_bag_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boostframe.datasets import FLOWER_CLASSES, IS_LABELLED, classed_flowers, labelled_scores, once_per_passenger, passenger_vectors
+from boostframe.datasets import (
+    FLOWER_CLASSES,
+    IS_LABELLED,
+    classed_flowers,
+    labelled_scores,
+    once_per_passenger,
+    passenger_vectors,
+)
 from boostframe.functions.columns import is_finite, named
 from boostframe.operators import metrics, ranking
 from boostframe.operators.scoring import score
@@ -47,7 +54,9 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of passenger_main overall and per travel class, sex and port, from one scoring pass."""
-    scored = score(passenger_vectors(spark, data_dir).where(IS_LABELLED), load_ensemble(spark, data_dir, "passenger_main"))
+    scored = score(
+        passenger_vectors(spark, data_dir).where(IS_LABELLED), load_ensemble(spark, data_dir, "passenger_main")
+    )
     segments = "map('all', 'all', 'pclass', string(pclass), 'sex', sex, 'embarked', embarked)"
     passengers = once_per_passenger(scored, "pclass", "sex", "embarked", "margins[0] AS score", "survived AS label")
     entries = passengers.selectExpr("score", "label", f"explode({segments}) AS (field_name, segment)")
@@ -80,8 +89,12 @@ def loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where flower_main and its successor flower_next disagree, and which is right."""
     current, candidate = (load_ensemble(spark, data_dir, name) for name in ("flower_main", "flower_next"))
-    pairs = metrics.compare_classifiers(classed_flowers(spark, data_dir, unknown="null"), current, candidate, "class_index")
-    return pairs.toDF("main_class", "next_class", "flower_count", "labelled_count", "main_right", "next_right", "mean_gap")
+    pairs = metrics.compare_classifiers(
+        classed_flowers(spark, data_dir, unknown="null"), current, candidate, "class_index"
+    )
+    return pairs.toDF(
+        "main_class", "next_class", "flower_count", "labelled_count", "main_right", "next_right", "mean_gap"
+    )
 
 
 def _scorer_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostframe.datasets import MEASUREMENTS, PASSENGER_SLOTS, classed_flowers, distinct_vectors, flower_vectors, passenger_vectors
+from boostframe.datasets import (
+    MEASUREMENTS,
+    PASSENGER_SLOTS,
+    classed_flowers,
+    distinct_vectors,
+    flower_vectors,
+    passenger_vectors,
+)
 from boostframe.operators import explaining
 from boostframe.sources.ensembles import EnsembleStore, load_ensemble
 
@@ -22,7 +29,9 @@ def leaf_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flower's margin under flower_pair, split into a bias and the Shapley value of each measurement."""
-    explained = explaining.shapley_values(flower_vectors(spark, data_dir), load_ensemble(spark, data_dir, "flower_pair"))
+    explained = explaining.shapley_values(
+        flower_vectors(spark, data_dir), load_ensemble(spark, data_dir, "flower_pair")
+    )
     contributions = (f"contributions[{slot}] AS c{slot}" for slot in range(len(MEASUREMENTS)))
     return explained.selectExpr("flower_id", "bias", *contributions, "margin")
 

@@ -14,7 +14,8 @@ FROM (
 
 PASSENGER_TRAINING_TABLE_SQL = f"""
 WITH fitted AS ({fitted_labels("passengers")}),
-complete AS (SELECT * FROM passengers WHERE COLUMNS(*) IS NOT NULL AND NOT (isnan(survived) OR isnan(age) OR isnan(fare)))
+complete AS (SELECT * FROM passengers WHERE COLUMNS(*) IS NOT NULL
+    AND NOT (isnan(survived) OR isnan(age) OR isnan(fare)))
 SELECT passenger_id, survived, x AS features FROM ({passenger_vectors("complete", "fitted")})"""
 
 UNLABELLED_PASSENGER_INDEXES_SQL = f"""

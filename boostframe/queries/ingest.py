@@ -23,7 +23,9 @@ def passenger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each field in each passenger file, to find exports that disagree."""
-    return field_types(read_table(spark, data_dir, "passenger_lines"), "line_text", ["file_name"], len(PASSENGER_FIELDS))
+    return field_types(
+        read_table(spark, data_dir, "passenger_lines"), "line_text", ["file_name"], len(PASSENGER_FIELDS)
+    )
 
 
 def passenger_incomplete_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +37,6 @@ def passenger_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's side in a repeatable 80/20 split that keeps the copies of a passenger together."""
     passengers = read_table(spark, data_dir, "passengers")
     train, test = split_by_key(passengers, ["passenger_id"], (1 - HELD_OUT_SHARE, HELD_OUT_SHARE))
-    return train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test"))).select("passenger_id", "side")
+    return train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test"))).select(
+        "passenger_id", "side"
+    )

@@ -1,6 +1,6 @@
 """The results of the loading jobs, stated in DuckDB SQL."""
 
-from boostframe.datasets import MEASUREMENTS, PASSENGER_FIELDS
+from boostframe.datasets import FLOWER_FIELDS, PASSENGER_FIELDS
 from boostframe.queries.shared_sql import NUMBER, csv_fields, integer, number
 
 _READERS = {"bigint": integer, "double": number, "string": str}
@@ -10,13 +10,18 @@ _GAPS = {
 }
 _GAP_COUNT = " + ".join(f"{gap}::int" for gap in _GAPS.values())
 
+
+def _typed(fields: dict[str, str]) -> str:
+    return ", ".join(f"{_READERS[kind](f'f[{no}]')} AS {name}" for no, (name, kind) in enumerate(fields.items(), 1))
+
+
 FLOWER_CSV_LOAD_SQL = f"""
-SELECT {", ".join(f"{number(f'f[{no}]')} AS {name}" for no, name in enumerate(MEASUREMENTS, 1))}, f[5] AS species,
+SELECT {_typed(FLOWER_FIELDS)},
     len(f) <> 5 OR len([field FOR field IN f[1:4] IF NOT regexp_full_match(field, {NUMBER})]) > 0 AS malformed
 FROM ({csv_fields("flower_lines")})"""
 
 PASSENGER_CSV_LOAD_SQL = f"""
-SELECT {", ".join(f"{_READERS[kind](f'f[{no}]')} AS {name}" for no, (name, kind) in enumerate(PASSENGER_FIELDS.items(), 1))}
+SELECT {_typed(PASSENGER_FIELDS)}
 FROM ({csv_fields("passenger_lines")})"""
 
 PASSENGER_CSV_TYPES_SQL = f"""
@@ -25,7 +30,8 @@ SELECT file_name, field_no::int AS field_no,
          WHEN bool_and(regexp_full_match(field, '[+-]?[0-9]+')) THEN 'integer'
          WHEN bool_and(regexp_full_match(field, {NUMBER})) THEN 'double' ELSE 'string' END AS inferred_type,
     count(field) AS value_count
-FROM (SELECT *, f[field_no + 1] AS field FROM (SELECT *, unnest(range(12)) AS field_no FROM ({csv_fields("passenger_lines")})))
+FROM (SELECT *, f[field_no + 1] AS field
+    FROM (SELECT *, unnest(range(12)) AS field_no FROM ({csv_fields("passenger_lines")})))
 GROUP BY 1, 2"""
 
 PASSENGER_INCOMPLETE_REPORT_SQL = " UNION ALL ".join(

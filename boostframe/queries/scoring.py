@@ -1,18 +1,30 @@
 """Scoring tables with stored models."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostframe.datasets import CLASS_PROBABILITIES, flower_vectors, once_per_passenger, passenger_vectors, saved_species, usable_scores
+from boostframe.datasets import (
+    CLASS_PROBABILITIES,
+    PASSENGER_SLOTS,
+    flower_vectors,
+    once_per_passenger,
+    passenger_vectors,
+    saved_species,
+    usable_scores,
+)
 from boostframe.functions.columns import named
 from boostframe.functions.links import argmax
-from boostframe.functions.vectors import element
+from boostframe.functions.vectors import element, wrap
+from boostframe.operators.bags import score_bags
 from boostframe.operators.dictionaries import decode
 from boostframe.operators.rollout import PredictionTable
 from boostframe.operators.scoring import attach_latest, score, top_per_group
 from boostframe.plans.lineage import scratch_path
 from boostframe.sources.ensembles import load_ensemble
 from boostframe.sources.tables import read_table
+from boostframe.stages.models import model_from
 from boostframe.workflows.chains import migrate_chain
 
 
@@ -29,6 +41,22 @@ def passenger_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("passenger_id", "raw_prediction", "probability", "prediction")
 
 
+def passenger_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger scores by way of Spark ML vectors, dense or sparse, both row by row and wrapped in bags."""
+    indexed = passenger_vectors(spark, data_dir).drop("features")
+    model = model_from(load_ensemble(spark, data_dir, "passenger_main"))
+    assembler = VectorAssembler(inputCols=list(PASSENGER_SLOTS), outputCol="features", handleInvalid="keep")
+    scored = PipelineModel([assembler, model]).transform(indexed).withColumn("array_features", wrap(F.col("features")))
+    # The assembler leaves zeros out of its sparse vectors, so here an absent slot is 0.
+    bagged = score_bags(scored, model.ensemble, absent=0.0)
+    return bagged.select(
+        "passenger_id",
+        element(bagged, "rawPrediction", 0).alias("raw"),
+        element(bagged, "probability", 1).alias("probability"),
+        "arrayed_output",
+    )
+
+
 def flower_threshold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flower's class with decision thresholds that favour the rare species, and without them."""
     ensemble = load_ensemble(spark, data_dir, "flower_main")
@@ -40,7 +68,9 @@ def fare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger row's fare as predicted by the old-format chain fare_legacy, after migrating it."""
     passengers = read_table(spark, data_dir, "passengers")
     chain = migrate_chain(passengers, data_dir, "fare_legacy", scratch_path(spark, "fare_chain"))
-    return chain.transform(passengers).select("passenger_id", named(chain.stages[-1].getPredictionCol()).alias("prediction"))
+    return chain.transform(passengers).select(
+        "passenger_id", named(chain.stages[-1].getPredictionCol()).alias("prediction")
+    )
 
 
 def raw_margin_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +83,9 @@ def raw_margin_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger row with the newest score that any outside scorer gave it."""
     entries = usable_scores(read_table(spark, data_dir, "score_log")).where("scored_at IS NOT NULL")
-    distinct = entries.selectExpr("passenger_id", "scored_at", "score_id", "scorer", "score AS positive_probability").distinct()
+    distinct = entries.selectExpr(
+        "passenger_id", "scored_at", "score_id", "scorer", "score AS positive_probability"
+    ).distinct()
     passengers = read_table(spark, data_dir, "passengers").select("passenger_id", "ticket")
     return attach_latest(passengers, distinct, ["passenger_id"], ["scored_at", "score_id"]).drop("scored_at")
 

@@ -19,6 +19,10 @@ PASSENGER_SCORES_SQL = f"""{scored(passenger_vectors(), "passenger_main")}
 SELECT passenger_id, [-m[1], m[1]] AS raw_prediction, [1 - p[1], p[1]] AS probability, (m[1] > 0)::int AS prediction
 FROM passengers JOIN scored USING (passenger_id)"""
 
+PASSENGER_VECTOR_SCORES_SQL = f"""{scored(passenger_vectors(), "passenger_main")}
+SELECT passenger_id, -m[1] AS raw, p[1] AS probability, [p]::float[][] AS arrayed_output
+FROM passengers JOIN scored USING (passenger_id)"""
+
 FLOWER_THRESHOLD_CLASSES_SQL = f"""{scored(FLOWER_VECTORS, "flower_main")}
 SELECT flower_id, list_position(ratios, list_max(ratios)) - 1 AS prediction, best AS plain_prediction
 FROM (SELECT *, [p[1] / 0.4, p[2] / 0.1, p[3] / 0.5] AS ratios FROM scored)"""
@@ -29,7 +33,8 @@ FARE_SCORES_SQL = f"""
 WITH RECURSIVE {walk("scored", _FARE_VECTORS, _FARE_ENSEMBLE)}
 SELECT passenger_id, m[1] AS prediction FROM passengers JOIN scored USING (passenger_id)"""
 
-RAW_MARGIN_COLUMN_SQL = "SELECT score_id, raw_prediction[1] AS raw, probability[2] AS positive_probability FROM score_log"
+RAW_MARGIN_COLUMN_SQL = """
+SELECT score_id, raw_prediction[1] AS raw, probability[2] AS positive_probability FROM score_log"""
 
 ATTACH_LATEST_SCORES_SQL = f"""
 SELECT passenger_id, ticket, score_id, scorer, positive_probability, coalesce(entry_count, 0) AS entry_count
@@ -41,7 +46,8 @@ FROM passengers LEFT JOIN (
 ) USING (passenger_id)"""
 
 TOP_SCORED_PASSENGERS_SQL = f"""{scored(passenger_vectors(), "passenger_main")}
-SELECT passenger_id, embarked, (row_number() OVER (PARTITION BY embarked ORDER BY m[1] DESC, passenger_id))::int AS place,
+SELECT passenger_id, embarked,
+    (row_number() OVER (PARTITION BY embarked ORDER BY m[1] DESC, passenger_id))::int AS place,
     p[1] AS probability
 FROM scored QUALIFY place <= 20"""
 

@@ -11,7 +11,7 @@ from boostframe.functions.vectors import wrap
 from boostframe.operators.ranking import roc_auc
 from boostframe.operators.routing import Router, routed
 from boostframe.operators.splitting import fold_of, is_held_out
-from boostframe.plans.joins import lookup
+from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import scratch_path
 from boostframe.sources.tables import small_table
 from boostframe.stages.models import model_from
@@ -32,7 +32,9 @@ def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
         (report.round_no, passenger_count, report.train_loss, report.valid_loss, report.round_no <= trained.kept_rounds)
         for report in trained.history
     ]
-    return small_table(spark, rows, "round_no int, passenger_count bigint, train_loss double, valid_loss double, kept boolean")
+    return small_table(
+        spark, rows, "round_no int, passenger_count bigint, train_loss double, valid_loss double, kept boolean"
+    )
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +46,16 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     margin = routed(models, F.col("fold_no"), wrap(F.col("features")), as_margins=True)[0][0]
     scored = passengers.select("passenger_id", "survived", "fold_no", sigmoid(margin).alias("probability"))
     areas = roc_auc(scored.selectExpr("fold_no", "survived AS label", "probability AS score"), ["fold_no"])
-    return lookup(scored, areas.selectExpr("fold_no", "auc AS fold_auc"), ["fold_no"], table_bytes=16 * folds)
+    return lookup(scored, areas.selectExpr("fold_no", "auc AS fold_auc"), ["fold_no"], folds * ROW_OVERHEAD_BYTES)
 
 
 def parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two depths and two rates compared on one validation set; the best setting's model is saved."""
     choices = list(product((2, 4), (10, 30)))
     grid = [
-        Settings("multi:softprob", FLOWER_CLASSES, num_round=10, max_depth=depth, eta=percent / 100) for depth, percent in choices
+        Settings(
+            "multi:softprob", FLOWER_CLASSES, num_round=10, max_depth=depth, eta=percent / 100
+        ) for depth, percent in choices
     ]
     validation = is_held_out(["flower_id"], HELD_OUT_SHARE)
     results, best = search(classed_flowers(spark, data_dir), grid, validation, label="class_index")
@@ -69,7 +73,9 @@ def train_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger scored by the model of their own port; ports with fewer than 100 passengers have none."""
     passengers = labelled_passengers(spark, data_dir).where("embarked IS NOT NULL")
     settings = Settings(num_round=10, eta=0.3, sketch_eps=0)
-    store = train_per_group(passengers, "embarked", settings, scratch_path(spark, "port_models"), min_rows=100, label="survived")
+    store = train_per_group(
+        passengers, "embarked", settings, scratch_path(spark, "port_models"), min_rows=100, label="survived"
+    )
     router = Router(store)
     requests = passengers.withColumns({"ensemble_name": F.col("embarked"), "array_features": wrap(F.col("features"))})
     scored = router.score(router.attach(requests, "ensemble_name", "ensemble_id"), output="margins", as_margins=True)

@@ -54,11 +54,11 @@ def fitted_labels(rows: str) -> str:
 def passenger_vectors(rows: str = DISTINCT_PASSENGERS, labels: str = "saved_labels", key: str = "passenger_id") -> str:
     """The rows with their four indexes, their vector `x`, and `key` as `id`."""
     indexes = ", ".join(
-        f"coalesce({name}_labels.label_index, (SELECT count(*) FROM {labels} WHERE field_name = '{name}')) AS {name}_index"
+        f"coalesce({name}_in.label_index, (SELECT count(*) FROM {labels} WHERE field_name = '{name}')) AS {name}_index"
         for name in TEXTS
     )
     joins = " ".join(
-        f"LEFT JOIN {labels} {name}_labels ON {name}_labels.field_name = '{name}' AND {name}_labels.label_text = p.{name}"
+        f"LEFT JOIN {labels} {name}_in ON {name}_in.field_name = '{name}' AND {name}_in.label_text = p.{name}"
         for name in TEXTS
     )
     return f"""
@@ -76,7 +76,8 @@ def chain_labels(chain: str) -> str:
     return f"""(
         SELECT json_extract_string(meta_json, '$.paramMap.inputCol') AS field_name, unnest(label_list) AS label_text,
             generate_subscripts(label_list, 1) - 1 AS label_index
-        FROM (SELECT CASE WHEN json_valid(meta_json) THEN meta_json END AS meta_json, label_list FROM {chain_stages(chain)})
+        FROM (SELECT CASE WHEN json_valid(meta_json) THEN meta_json END AS meta_json, label_list
+            FROM {chain_stages(chain)})
     )"""
 
 
@@ -112,7 +113,8 @@ def walk(name: str, vectors: str, ensemble: str) -> str:
             WHEN 'binary' THEN [1 / (1 + exp(-m[1]))] ELSE m END AS p
         FROM {name}_vectors v LEFT JOIN (
             SELECT id, task, list(margin ORDER BY class_no) AS m
-            FROM (SELECT id, task, class_no, any_value(base_margin) + sum(leaf_value) AS margin FROM {name}_leaves GROUP BY ALL)
+            FROM (SELECT id, task, class_no, any_value(base_margin) + sum(leaf_value) AS margin FROM {name}_leaves
+                GROUP BY ALL)
             GROUP BY ALL
         ) USING (id)
     )"""
@@ -128,8 +130,10 @@ def rank_auc(entries: str, keys: Sequence[str]) -> str:
     group = ", ".join(keys)
     return f"""
     SELECT {group}, count(*) FILTER (survived = 1) AS positives, count(*) FILTER (survived = 0) AS negatives,
-        (sum(mid_rank) FILTER (survived = 1) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+        (sum(mid_rank) FILTER (survived = 1) - positives * (positives + 1) / 2)
+            / nullif(positives * negatives, 0) AS auc
     FROM (
-        SELECT *, rank() OVER (PARTITION BY {group} ORDER BY p) + (count(*) OVER (PARTITION BY {group}, p) - 1) / 2 AS mid_rank
+        SELECT *, rank() OVER (PARTITION BY {group} ORDER BY p) + (count(*) OVER (PARTITION BY {group}, p) - 1)
+            / 2 AS mid_rank
         FROM {entries}
     ) GROUP BY {group}"""

@@ -17,12 +17,16 @@ from boostframe.workflows.chains import migrate_flower_chain
 
 def stage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage of the old store, with its folder reconciled against its chain's own list."""
-    return audit.reconcile_stages(read_table(spark, data_dir, "saved_chains"), read_table(spark, data_dir, "saved_stages"))
+    return audit.reconcile_stages(
+        read_table(spark, data_dir, "saved_chains"), read_table(spark, data_dir, "saved_stages")
+    )
 
 
 def legacy_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column bindings and thresholds in the payload of every old-format classifier and regressor."""
-    models = with_identity(read_table(spark, data_dir, "saved_stages")).where("boosted").where(named("kind").isin(*MODEL_KINDS))
+    models = with_identity(read_table(spark, data_dir, "saved_stages")).where("boosted").where(
+        named("kind").isin(*MODEL_KINDS)
+    )
     return with_payload(models).select(
         *("stage_id", "kind", "readable", "features_col", "label_col", "prediction_col", "raw_prediction_col"),
         *("thresholds", "num_classes"),
@@ -43,7 +47,9 @@ def chain_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored ensemble saved as a model of its own, and the nodes of the loaded copies with their routes."""
     nodes = export_store(
-        EnsembleStore.read(spark, data_dir), scratch_path(spark, "models"), featuresCol="features", predictionCol="prediction"
+        EnsembleStore.read(spark, data_dir), scratch_path(
+            spark, "models"
+        ), featuresCol="features", predictionCol="prediction"
     )
     return nodes.selectExpr(
         *("ensemble_name", "round_no", "class_no", "route", "task", "base_margin", "feature_no"),
@@ -54,7 +60,9 @@ def ensemble_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_chain_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flower lines scored by chain flower_legacy, after it was migrated, saved and loaded."""
     output_path = scratch_path(spark, "flower_chain")
-    scored = migrate_flower_chain(spark, f"{data_dir}/flower_legacy", output_path, export_csv(spark, data_dir, "flower_lines"))
+    scored = migrate_flower_chain(
+        spark, f"{data_dir}/flower_legacy", output_path, export_csv(spark, data_dir, "flower_lines")
+    )
     indexer, *_, classifier = load(spark, output_path).stages
     return scored.select(
         *MEASUREMENTS,

@@ -29,13 +29,15 @@ STREAM_CSV_SCORES_SQL = f"""{scored(passenger_vectors(_ACCEPTED_LINES, key="line
 SELECT passenger_id, p[1] AS probability, (m[1] > 0)::int AS prediction FROM scored"""
 
 STREAM_HOURLY_CLASSES_SQL = f"""{scored(f"{FLOWER_VECTORS} WHERE measured_at IS NOT NULL", "flower_main")}
-SELECT measured_at::date AS measured_on, hour(measured_at)::int AS hour_no, best AS prediction, count(*) AS flower_count,
+SELECT measured_at::date AS measured_on, hour(measured_at)::int AS hour_no, best AS prediction,
+    count(*) AS flower_count,
     count(*) FILTER (len([value FOR value IN x IF value IS NULL OR isnan(value)]) > 0) AS incomplete_count,
     avg(p[best + 1]) AS mean_probability
 FROM scored GROUP BY ALL"""
 
 STREAM_DAILY_QUALITY_SQL = f"""
-SELECT scorer, scored_at::date AS scored_on, count(*) AS entry_count, avg(((p > 0.5) = (survived = 1))::int) AS accuracy,
+SELECT scorer, scored_at::date AS scored_on, count(*) AS entry_count,
+    avg(((p > 0.5) = (survived = 1))::int) AS accuracy,
     avg(-ln(greatest(if(survived = 1, p, 1 - p), 1e-15))) AS log_loss
 FROM (SELECT DISTINCT score_id, scorer, scored_at, probability[2] AS p, survived FROM score_log WHERE {HAS_PROBABILITY})
 WHERE scorer IS NOT NULL AND scored_at IS NOT NULL AND survived IN (0, 1) GROUP BY ALL"""

@@ -69,7 +69,14 @@ def regularized_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers = read_table(spark, data_dir, "passengers").where(IS_LABELLED)
     complete = passengers.where(all_of(is_finite(F.col(name)) for name in _NUMERIC_FEATURES))
     settings = Settings(
-        num_round=1, max_depth=3, reg_alpha=1, reg_lambda=2, gamma=0.5, min_child_weight=5, max_delta_step=1, scale_pos_weight=2
+        num_round=1,
+        max_depth=3,
+        reg_alpha=1,
+        reg_lambda=2,
+        gamma=0.5,
+        min_child_weight=5,
+        max_delta_step=1,
+        scale_pos_weight=2,
     )
     ensemble = train_exact(complete.select(assemble(_NUMERIC_FEATURES), "survived"), settings, label="survived")
     is_split = F.col("feature_no") >= 0
@@ -86,11 +93,17 @@ def regularized_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_missing_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flower scored by a model that treats -1, like null and NaN, as not measured."""
     sentinel, flowers = -1.0, classed_flowers(spark, data_dir, unknown="null")
-    classifier = BoostedClassifier(num_class=FLOWER_CLASSES, num_round=20, eta=0.3, missing=sentinel, labelCol="class_index")
+    classifier = BoostedClassifier(
+        num_class=FLOWER_CLASSES, num_round=20, eta=0.3, missing=sentinel, labelCol="class_index"
+    )
     scored = classifier.fit(flowers.where("class_index IS NOT NULL")).transform(flowers)
     missing_count = count_true(is_missing(F.col(name)) | (F.col(name) == sentinel) for name in MEASUREMENTS)
     return scored.withColumn("missing_count", missing_count).selectExpr(
-        "flower_id", "int(class_index) AS class_index", "missing_count", *CLASS_PROBABILITIES, "int(prediction) AS prediction"
+        "flower_id",
+        "int(class_index) AS class_index",
+        "missing_count",
+        *CLASS_PROBABILITIES,
+        "int(prediction) AS prediction",
     )
 
 
@@ -99,7 +112,9 @@ def train_from_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
     params = StoredChain.from_old_store(spark, data_dir, "passenger_legacy").training_params()
     settings = Settings.from_params(params, objective="binary:logistic", num_round=20)
     trained = train(materialize(labelled_rows(spark, data_dir)), settings, label="survived")
-    return NodeTable.of(spark, trained.ensemble).nodes.drop("class_no").withColumn("threshold", F.col("threshold").cast("float"))
+    return NodeTable.of(spark, trained.ensemble).nodes.drop("class_no").withColumn(
+        "threshold", F.col("threshold").cast("float")
+    )
 
 
 def train_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +125,9 @@ def train_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     trained = train(passengers, settings, label="survived")
     stages = passengers.select(
-        F.col("survived").alias("label"), F.posexplode(staged_margin(trained.ensemble, F.col("features"))).alias("stage", "score")
+        F.col("survived").alias("label"), F.posexplode(
+            staged_margin(trained.ensemble, F.col("features"))
+        ).alias("stage", "score")
     )
     aucs = [row.auc for row in sorted(roc_auc(stages, ["stage"]).collect())]
     used = [sorted({split.feature_no for split in tree.splits.values()}) for tree in trained.ensemble.trees]
@@ -118,7 +135,8 @@ def train_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
         (report.round_no, trained.train_rows, report.sampled_rows, report.offered_features, used_features, auc)
         for report, used_features, auc in zip(trained.history, used, aucs, strict=True)
     ]
-    schema = "round_no int, row_count bigint, sampled_rows bigint, offered_slots array<int>, used_slots array<int>, auc double"
+    schema = """round_no int, row_count bigint, sampled_rows bigint, offered_slots array<int>,
+        used_slots array<int>, auc double"""
     return small_table(spark, rows, schema)
 
 
@@ -126,7 +144,9 @@ def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers scored by a model in which survivors weigh four times as much, so that it misses few."""
     passengers = labelled_passengers(spark, data_dir)
     trained = train(passengers, Settings(num_round=20, eta=0.3, scale_pos_weight=4), label="survived")
-    return score(passengers, trained.ensemble).selectExpr("passenger_id", "survived", "probability[1] AS probability", "prediction")
+    return score(passengers, trained.ensemble).selectExpr(
+        "passenger_id", "survived", "probability[1] AS probability", "prediction"
+    )
 
 
 def train_fare_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +171,9 @@ def train_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = usable.withColumn("class_no", F.array_position(F.lit(labels), F.col("label")) - 1)
     trained = train(examples, Settings("multi:softprob", len(labels), num_round=10), "embedding", "class_no")
     return score(usable, trained.ensemble, "embedding").select(
-        "vec_id", "label", F.col("probability").alias("probabilities"), F.lit(labels)[F.col("prediction")].alias("prediction")
+        "vec_id", "label", F.col("probability").alias("probabilities"), F.lit(labels)[F.col("prediction")].alias(
+            "prediction"
+        )
     )
 
 
@@ -170,7 +192,9 @@ def train_continued(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers, stored = labelled_passengers(spark, data_dir), load_ensemble(spark, data_dir, "passenger_small")
     extended = train(passengers, Settings(num_round=20), label="survived", start_from=stored).ensemble
     publish(spark, model_from(extended, labelCol="survived"), scratch_path(spark, "extended_model"))
-    added = replace(extended, header=replace(extended.header, base_margin=0.0), trees=extended.trees[len(stored.trees) :])
+    added = replace(
+        extended, header=replace(extended.header, base_margin=0.0), trees=extended.trees[len(stored.trees) :]
+    )
     parts = {"old_margin": stored, "added_margin": added, "new_margin": extended}
     return passengers.select(
         "passenger_id", "survived", *(margins(part, F.col("features"))[0].alias(name) for name, part in parts.items())

@@ -29,7 +29,9 @@ def read_fields(reader: DataFrameReader | DataStreamReader, path: str, names: Se
     """Every line's fields as text, named by position, and `ragged_line`. Empty and absent fields are null."""
     schema = StructType([StructField(name, StringType()) for name in [*names, RAGGED_LINE]])
     # The parser only counts the fields that it is asked for, so it must always be asked for all.
-    return reader.schema(schema).options(**_DIALECT, columnNameOfCorruptRecord=RAGGED_LINE, columnPruning=False).csv(path)
+    return reader.schema(schema).options(
+        **_DIALECT, columnNameOfCorruptRecord=RAGGED_LINE, columnPruning=False
+    ).csv(path)
 
 
 def typed_fields(types: Mapping[str, str]) -> list[Column]:
@@ -40,16 +42,14 @@ def typed_fields(types: Mapping[str, str]) -> list[Column]:
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], header: bool = False) -> DataFrame:
     """Read files with a declared schema; `malformed` marks a wrong field count or an unreadable number."""
     fields = read_fields(spark.read.option("header", header), path, list(types))
-    unreadable = (
-        named(name).isNotNull() & parse_as(named(name), type_name).isNull()
-        for name, type_name in types.items()
-        if type_name != "string"
-    )
+    unreadable = (named(name).isNotNull() & parse_as(named(name), kind).isNull() for name, kind in types.items())
     return fields.select(*typed_fields(types), (F.col(RAGGED_LINE).isNotNull() | any_of(unreadable)).alias("malformed"))
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, names: Sequence[str], required: Mapping[str, str] | None = None, header: bool = False
+    spark: SparkSession, path: str, names: Sequence[str], required: Mapping[
+        str, str
+    ] | None = None, header: bool = False
 ) -> DataFrame:
     """Read files whose column types are inferred from all lines, and name the columns by position.
 
@@ -62,7 +62,9 @@ def read_csv_inferred(
     width = F.coalesce(F.regexp_count(unquoted, F.lit(",")) + 1, F.lit(len(names)))
     profile = (
         fields.groupBy(width.alias("width"))
-        .agg(F.count("*").alias("lines"), F.array(*(F.max(_storable_rung(named(name))) for name in names)).alias("rungs"))
+        .agg(
+            F.count("*").alias("lines"), F.array(*(F.max(_storable_rung(named(name))) for name in names)).alias("rungs")
+        )
         .agg(
             F.max_by("width", F.struct("lines", F.col("width") == len(names), "width")).alias("width"),
             F.array(*(F.max(F.col("rungs")[position]) for position in range(len(names)))).alias("rungs"),

@@ -51,7 +51,9 @@ class EnsembleStore:
         headers, nodes = [], [NODE_SCHEMA.insert(0, pa.field("ensemble_id", pa.int64())).empty_table()]
         for ensemble_id, (name, ensemble) in enumerate(ensembles.items(), first_id):
             if ensemble.header.double_precision:
-                raise ValueError(f"{name} has double-precision thresholds, which a store cannot hold; save it as a model")
+                raise ValueError(
+                    f"{name} has double-precision thresholds, which a store cannot hold; save it as a model"
+                )
             headers.append((ensemble_id, name, *(getattr(ensemble.header, column) for column in HEADER_COLUMNS)))
             table = ensemble.to_arrow()
             nodes.append(table.add_column(0, "ensemble_id", pa.repeat(ensemble_id, table.num_rows)))

@@ -48,7 +48,9 @@ class CategoryIndexerModel(_IndexerParams, Model):
 
     def save_data(self, spark: SparkSession, path: str) -> dict:
         tables = (
-            dictionary.entries.select(F.lit(field).alias("field_name"), "label_text", F.col("label_index").cast("bigint"))
+            dictionary.entries.select(
+                F.lit(field).alias("field_name"), "label_text", F.col("label_index").cast("bigint")
+            )
             for field, dictionary in self.dictionaries.items()
         )
         reduce(DataFrame.union, tables).write.parquet(path)

@@ -16,7 +16,12 @@ from boostframe.training.settings import Settings
 
 
 def score_and_learn(
-    stream: DataFrame, initial: Ensemble, settings: Settings, path: str, features: str = "features", label: str = "label"
+    stream: DataFrame,
+    initial: Ensemble,
+    settings: Settings,
+    path: str,
+    features: str = "features",
+    label: str = "label",
 ) -> DataFrame:
     """Score batch n with model version n, then add `settings.num_round` rounds from its labelled rows.
 

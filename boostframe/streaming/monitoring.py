@@ -17,7 +17,9 @@ LEAST_PROBABILITY = 1e-15
 def hourly_classes(flowers: DataFrame, ensemble: Ensemble, path: str) -> DataFrame:
     """Per hour of measurement and predicted class: the flowers, the incomplete ones, and the mean confidence."""
     scored = score(flowers.where("measured_at IS NOT NULL").select("*", assemble(MEASUREMENTS)), ensemble)
-    mix = scored.groupBy(F.expr("date(measured_at) AS measured_on"), F.expr("hour(measured_at) AS hour_no"), "prediction").agg(
+    mix = scored.groupBy(
+        F.expr("date(measured_at) AS measured_on"), F.expr("hour(measured_at) AS hour_no"), "prediction"
+    ).agg(
         F.count("*").alias("flower_count"),
         F.count_if(any_of(is_missing(F.col(name)) for name in MEASUREMENTS)).alias("incomplete_count"),
         F.avg(F.array_max("probability")).alias("mean_probability"),
@@ -44,5 +46,7 @@ def daily_quality(log: DataFrame, path: str) -> DataFrame:
 
 def latest_scores(log: DataFrame, path: str) -> DataFrame:
     """The newest entry per passenger and scorer. The table decides by time, so the stream itself needs no state."""
-    entries = usable_scores(log).selectExpr("passenger_id", "scorer", "scored_at", "score_id", "score AS positive_probability")
+    entries = usable_scores(log).selectExpr(
+        "passenger_id", "scorer", "scored_at", "score_id", "score AS positive_probability"
+    )
     return upsert_stream(entries.na.drop(), path, ["passenger_id", "scorer"], newest_by=["scored_at", "score_id"])

@@ -35,7 +35,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, batches: int = B
         path = scratch_path(spark, name)
         in_several_files(table, batches).parquet(path)
         table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch(table, batches)).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option(
+        "maxFilesPerTrigger", files_per_batch(table, batches)
+    ).parquet(path)
 
 
 def run_until_idle(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:

@@ -55,6 +55,10 @@ def score_arriving_csv(
         *(F.when(is_scored, F.expr(expression)).alias(name) for name, expression in outputs.items()),
         *("file_name", "line_text", "outcome"),
     )
-    run_until_idle(spark, results.writeStream.format("parquet").partitionBy("outcome").option("path", f"{path}/table"), path)
+    run_until_idle(
+        spark, results.writeStream.format("parquet").partitionBy("outcome").option("path", f"{path}/table"), path
+    )
     stored = spark.read.schema(results.schema).parquet(f"{path}/table")
-    return stored.where(is_scored).select(named(key), *outputs), stored.where(~is_scored).select("file_name", "line_text")
+    return stored.where(is_scored).select(named(key), *outputs), stored.where(~is_scored).select(
+        "file_name", "line_text"
+    )

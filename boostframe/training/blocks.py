@@ -36,7 +36,9 @@ class Blocks:
         self._storage = StorageLevel.DISK_ONLY if on_disk else StorageLevel.MEMORY_AND_DISK_DESER
         # Hashing whole cells spreads even the largest segment evenly; sorting fixes the order of every sum.
         spread = cells.repartition(tasks, "hash").sortWithinPartitions("segment", "hash")
-        self._blocks = materialize(spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA)).persist(self._storage)
+        self._blocks = materialize(
+            spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA)
+        ).persist(self._storage)
 
     def sums(self, requests: Sequence[dict]) -> list[np.ndarray]:
         """One pass over all blocks that answers every model's request with its losses and histograms."""

@@ -71,7 +71,9 @@ class Booster:
         settings, round_no = self.settings, len(self.progress.history) + 1
         self._starts_round = not self._growing
         if self._starts_round and round_no <= self._last_round:
-            self._growing = [GrowingTree(round_no, no, self.progress.cuts, settings) for no in range(settings.num_margins)]
+            self._growing = [
+                GrowingTree(round_no, no, self.progress.cuts, settings) for no in range(settings.num_margins)
+            ]
         unfinished = self._unfinished()
         probes = [tree.probe(budget // len(unfinished)) for tree in unfinished]
         return {

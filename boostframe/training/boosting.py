@@ -91,7 +91,9 @@ def train_together(
     resumed = checkpoints.newest(settings.num_round) if checkpoints else None
     if resumed and len(resumed.cuts) != header.num_features:
         raise ValueError(f"the checkpoints in {settings.checkpoint_path} were made from other data")
-    cuts = dict.fromkeys(candidates[0].segments, resumed.cuts) if resumed else _segment_cuts(examples, header, candidates)
+    cuts = dict.fromkeys(candidates[0].segments, resumed.cuts) if resumed else _segment_cuts(
+        examples, header, candidates
+    )
 
     base_margins, first_margins = defaultdict(list), []
     for candidate in candidates:

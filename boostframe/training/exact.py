@@ -65,7 +65,9 @@ def best_splits(cells: DataFrame, slots: Sequence[Column], settings: Settings, p
     # Whatever ties with the best overall also ties with the best of its slice, so few rows reach the last step.
     finalists = _near_best(candidates, ["node_no", "feature_no", SLICE]).drop(SLICE)
     preference = Window.partitionBy(*per).orderBy("feature_no", "threshold", F.desc("missing_left"))
-    return _near_best(finalists, per).withColumn("place", F.row_number().over(preference)).where("place = 1").drop("place")
+    return _near_best(finalists, per).withColumn(
+        "place", F.row_number().over(preference)
+    ).where("place = 1").drop("place")
 
 
 def train_exact(rows: DataFrame, settings: Settings, features: str = "features", label: str = "label") -> Ensemble:
@@ -106,7 +108,9 @@ def _grow(cells: DataFrame, slots: Sequence[str], settings: Settings) -> dict[in
     cells = cells.withColumns(derivatives(settings, F.col("margin"), F.col("label"), F.col("rows")))
     nodes, open_nodes = {0: Node()}, [0]
     for _ in range(settings.max_depth):
-        level = cells.withColumn("node_no", F.expr(tree_sql(nodes, slots, str))).where(F.col("node_no").isin(open_nodes))
+        level = cells.withColumn("node_no", F.expr(tree_sql(nodes, slots, str))).where(
+            F.col("node_no").isin(open_nodes)
+        )
         splits = best_splits(level, [F.col(slot) for slot in slots], settings, ["node_no"])
         open_nodes = []
         for split in splits.where(F.col("gain") > settings.gamma).collect():

@@ -66,7 +66,9 @@ class GrowingTree:
             return
         goes_left = left_bins(node, self._cuts)
         for child_no, side in ((node.left_no, goes_left), (node.right_no, ~goes_left)):
-            below = {other: joint[:, side].sum(axis=1) for (by, other), joint in paired.items() if by == node.feature_no}
+            below = {
+                other: joint[:, side].sum(axis=1) for (by, other), joint in paired.items() if by == node.feature_no
+            }
             self._settle(child_no, {**below, node.feature_no: singles[node.feature_no] * side})
 
     def _settle(self, node_no: int, histograms: Mapping[int, np.ndarray]) -> Node:
@@ -86,7 +88,9 @@ class GrowingTree:
 
         lighter = np.minimum(left[1], right[1])
         gains[(lighter < settings.min_child_weight) | (lighter <= 0)] = -np.inf
-        gains[np.arange(gains.shape[1]) >= np.array([[len(self._cuts[feature_no])] for feature_no in features])] = -np.inf
+        gains[
+            np.arange(gains.shape[1]) >= np.array([[len(self._cuts[feature_no])] for feature_no in features])
+        ] = -np.inf
         best = gains.max()
         if best <= settings.gamma:
             return nodes[node_no]

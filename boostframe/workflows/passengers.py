@@ -30,7 +30,9 @@ def read_passengers(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def complete_vectors(passengers: DataFrame) -> DataFrame:
     """Index the four text columns over all rows, then keep the complete rows and assemble their features."""
-    indexer = CategoryIndexer(inputCols=PASSENGER_TEXTS, outputCols=PASSENGER_INDEXES, handleInvalid="keep").fit(passengers)
+    indexer = CategoryIndexer(
+        inputCols=PASSENGER_TEXTS, outputCols=PASSENGER_INDEXES, handleInvalid="keep"
+    ).fit(passengers)
     return indexer.transform(drop_incomplete(passengers)).select("passenger_id", "survived", assemble(PASSENGER_SLOTS))
 
 
@@ -38,7 +40,9 @@ def train_and_evaluate(spark: SparkSession, csv_path: str, params: Mapping = PAR
     """Train on most complete rows, score all of them, and report the AUC of the held-out ones."""
     examples = hold_out_rows(complete_vectors(read_passengers(spark, csv_path)).where(IS_LABELLED), HELD_OUT_SHARE)
     scored = BoostedClassifier(params, labelCol="survived").fit(examples.where(~F.col("held_out"))).transform(examples)
-    scored = scored.withColumns({"raw": element(scored, "rawPrediction", 0), "score": element(scored, "probability", 1)})
+    scored = scored.withColumns(
+        {"raw": element(scored, "rawPrediction", 0), "score": element(scored, "probability", 1)}
+    )
     held_out = scored.where("held_out")
     held_out.show()
     auc = roc_auc(held_out.withColumnRenamed("survived", "label")).first().auc

@@ -41,7 +41,9 @@ def shapley(ensemble, vector):
         if node.feature_no in known:
             return expected(nodes, _child(node, vector, ensemble.header.missing_value), known)
         children = (node.left_no, node.right_no)
-        return sum(nodes[no].cover * expected(nodes, no, known) for no in children) / sum(nodes[no].cover for no in children)
+        return sum(
+            nodes[no].cover * expected(nodes, no, known) for no in children
+        ) / sum(nodes[no].cover for no in children)
 
     values = {}
 
@@ -85,7 +87,21 @@ def quantile_cuts(values, bins):
 
 
 def boost(
-    x, y, *, rounds, depth, classes=2, cuts=None, rate=0.1, l2=1, l1=0, gamma=0, min_weight=1, clip=np.inf, weight=1, start=0.0
+    x,
+    y,
+    *,
+    rounds,
+    depth,
+    classes=2,
+    cuts=None,
+    rate=0.1,
+    l2=1,
+    l1=0,
+    gamma=0,
+    min_weight=1,
+    clip=np.inf,
+    weight=1,
+    start=0.0,
 ):
     """Greedy boosting on a matrix; `classes=None` is regression. Returns the trees and the final margins.
 

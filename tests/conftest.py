@@ -3,6 +3,7 @@ import os
 import pytest
 
 from boostframe import build_session
+from tests.builders import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +25,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_dir(tmp_path_factory):
+    """The smallest tables, plus rows that were made up to be awkward."""
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    return folder
 
 
 @pytest.fixture(scope="session")

@@ -53,7 +53,9 @@ def test_second_run_takes_over_after_the_last_checkpoint(run, data_dir):
     result = run(end_to_end.flower_train_resume).sort_values("round_no")
     assert list(result.round_no) == list(range(1, 101)) and list(result.run_no) == [1] * 40 + [2] * 60
     assert set(result.row_count) == {len(kept_lines(data_dir))}
-    assert result.log_loss.is_monotonic_decreasing and result.log_loss.max() < np.log(3) and result.log_loss.min() <= 0.25
+    assert result.log_loss.is_monotonic_decreasing and result.log_loss.max() < np.log(
+        3
+    ) and result.log_loss.min() <= 0.25
 
 
 def test_saved_chain_lists_its_three_stages(run, data_dir):
@@ -61,7 +63,9 @@ def test_saved_chain_lists_its_three_stages(run, data_dir):
     assert list(result.kind) == ["indexer", "assembler", "classifier"] and result.uid.nunique() == 3
     assert list(map(list, result.input_cols)) == [["species"], list(MEASUREMENTS), ["features"]]
     assert list(result.output_col) == ["classIndex", "features", "prediction"]
-    assert list(result.label_list[0]) == by_frequency(kept_lines(data_dir).species) and result.label_list[1:].isna().all()
+    assert list(result.label_list[0]) == by_frequency(
+        kept_lines(data_dir).species
+    ) and result.label_list[1:].isna().all()
     assert result.tree_count[2] == 300 and result.tree_count[:2].isna().all()
 
 
@@ -80,7 +84,9 @@ def test_held_out_bags_are_classified_well(run, data_dir):
     assert abs(len(held_out) - 0.2 * len(result)) <= 2 * len(result) ** 0.5
     assert (result.class_index == result.species.map(by_frequency(seen.species).index)).all()
     assert seen.array_features.isna().all() and seen.arrayed_output.isna().all()
-    vectors, outputs = (np.stack([only for (only,) in bags]) for bags in (held_out.array_features, held_out.arrayed_output))
+    vectors, outputs = (
+        np.stack([only for (only,) in bags]) for bags in (held_out.array_features, held_out.arrayed_output)
+    )
     assert (vectors == held_out[list(MEASUREMENTS)].to_numpy()).all() and np.allclose(outputs.sum(axis=1), 1)
     assert (outputs.argmax(axis=1) == held_out.class_index).mean() >= 0.89
 

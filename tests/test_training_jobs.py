@@ -50,7 +50,9 @@ def test_regularized_tree_equals_brute_force(run, data_dir):
     rows, x = fetch(data_dir, f"SELECT {NUMBERS} AS x, survived FROM passengers WHERE survived IN (0, 1)")
     finite = np.isfinite(x).all(axis=1)
     (tree,), _ = brute_force.boost(
-        x[finite], rows.survived.to_numpy()[finite], rounds=1, depth=3, l1=1, l2=2, gamma=0.5, min_weight=5, clip=1, weight=2
+        x[finite], rows.survived.to_numpy()[
+            finite
+        ], rounds=1, depth=3, l1=1, l2=2, gamma=0.5, min_weight=5, clip=1, weight=2
     )
     expected = [
         (no, None, None, None, node[1], node[0]) if len(node) == 2 else (no, *node[:2], node[3] - 0.5, node[4], None)
@@ -73,9 +75,13 @@ def test_best_split_per_feature_equals_brute_force(run, data_dir):
     expected = []
     for slot, values in enumerate(x.T):
         start = rows[["margin"]].to_numpy()
-        (tree,), _ = brute_force.boost(values[:, None], rows.survived.to_numpy(), rounds=1, depth=1, gamma=-1e9, start=start)
+        (tree,), _ = brute_force.boost(
+            values[:, None], rows.survived.to_numpy(), rounds=1, depth=1, gamma=-1e9, start=start
+        )
         _, threshold, missing_left, gain, _ = tree[0]
-        expected.append((slot, threshold, missing_left, gain, np.where(np.isnan(values), missing_left, values <= threshold).sum()))
+        expected.append(
+            (slot, threshold, missing_left, gain, np.where(np.isnan(values), missing_left, values <= threshold).sum())
+        )
     assert_same_rows(records(run(training.best_split_per_feature)), expected)
 
 
@@ -139,7 +145,10 @@ def test_subsampled_trees_draw_anew_but_repeatably(run):
     rows = result.row_count[0]
     assert list(result.round_no) == list(range(1, 21))
     assert (abs(result.sampled_rows - rows / 2) <= 2.5 * rows**0.5).all() and result.sampled_rows.nunique() > 10
-    assert all(len(offered) == 7 and set(used) <= set(offered) for offered, used in zip(result.offered_slots, result.used_slots))
+    assert all(
+        len(offered) == 7 and set(used) <= set(offered)
+        for offered, used in zip(result.offered_slots, result.used_slots)
+    )
     assert result.offered_slots.map(tuple).nunique() > 5 and result.auc.iloc[-1] >= 0.83
 
 
@@ -162,7 +171,9 @@ def test_fare_regressor_beats_the_mean_on_held_out_rows(run):
 def test_wide_model_lowers_the_loss(run):
     result = run(training.train_wide_vectors)
     labels, probabilities = np.unique(result.label), np.stack(result.probabilities)
-    assert (labels[probabilities.argmax(axis=1)] == result.prediction).all() and np.allclose(probabilities.sum(axis=1), 1)
+    assert (
+        labels[probabilities.argmax(axis=1)] == result.prediction
+    ).all() and np.allclose(probabilities.sum(axis=1), 1)
     assert brute_force.log_loss(probabilities, np.searchsorted(labels, result.label)) < np.log(len(labels))
 
 
@@ -171,7 +182,9 @@ def test_continued_model_keeps_the_old_margins_and_improves_on_them(run, data_di
     stored = f"{scored(passenger_vectors(), 'passenger_small')} SELECT id, m[1] FROM scored WHERE survived IN (0, 1)"
     assert_same_rows(records(result[["passenger_id", "old_margin"]]), run_sql(data_dir, stored))
     assert np.allclose(result.old_margin + result.added_margin, result.new_margin)
-    old, new = (brute_force.log_loss(brute_force.sigmoid(m), result.survived) for m in (result.old_margin, result.new_margin))
+    old, new = (
+        brute_force.log_loss(brute_force.sigmoid(m), result.survived) for m in (result.old_margin, result.new_margin)
+    )
     assert new <= 0.92 * old
 
 
@@ -192,7 +205,9 @@ def test_every_fold_is_ranked_well_by_the_model_that_did_not_see_it(run, data_di
     assert sorted(result.passenger_id) == labelled_ids(data_dir) and set(result.fold_no) == set(range(5))
     for _, fold in result.groupby("fold_no"):
         assert abs(len(fold) - len(result) / 5) <= 2 * len(result) ** 0.5
-        assert np.allclose(fold.fold_auc, brute_force.auc(fold.probability, fold.survived)) and fold.fold_auc.min() >= 0.78
+        assert np.allclose(
+            fold.fold_auc, brute_force.auc(fold.probability, fold.survived)
+        ) and fold.fold_auc.min() >= 0.78
 
 
 def test_search_picks_the_lowest_validation_loss(run):
