@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +52,18 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     command, action = options.pop("command"), options.pop("action", None)
     if command == "list":
         print(*(f"{name:30}{_summary(job)}" for name, job in jobs().items()), sep="\n")
         return
+    if command == "run":
+        _check_job(parser, options)
     if command in TRAINING_COMMANDS:
         options["params"] = {**TRAINING_COMMANDS[command][1], **options["params"]}
+    logging.basicConfig()
+    logging.getLogger("boostframe").setLevel(logging.INFO)
     action(SparkSession.getActiveSession() or build_session(f"boostframe {command}"), **options)
 
 
@@ -81,9 +87,9 @@ def _examples(spark: SparkSession, data_dir: str, strict: bool, output_path: str
     _deliver(accepted_examples(features.flower_training_table(spark, data_dir), strict), output_path)
 
 
-def _run_job(spark: SparkSession, job: str, data_dir: str, output_path: str | None) -> None:
+def _run_job(spark: SparkSession, job: str, data_dir: str, output_path: str | None, **paths: str) -> None:
     """Run a ready-made job on a data folder."""
-    _deliver(jobs()[job](spark, data_dir), output_path)
+    _deliver(jobs()[job](spark, data_dir, **paths), output_path)
 
 
 def _deliver(result: DataFrame, output_path: str | None) -> None:
@@ -101,9 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(action), description=_summary(action))
         command.set_defaults(action=action)
         for positional in positionals:
-            command.add_argument(
-                positional, metavar=positional.upper(), choices=jobs() if positional == "job" else None
-            )
+            command.add_argument(positional, metavar=positional.upper())
         return command
 
     def add_training(name: str, *positionals: str) -> argparse.ArgumentParser:
@@ -111,24 +115,39 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--params", type=json.loads, default={}, help="settings to change, as a JSON object")
         return command
 
+    def add_report(name: str, action: Callable, *positionals: str) -> argparse.ArgumentParser:
+        command = add(name, action, *positionals)
+        command.add_argument("--output-path", help="write the result to this new Parquet folder instead of showing it")
+        return command
+
     add_training("train")
-    add_training("train-save", "model_path").add_argument(
-        "--checkpoint-path", help="resume from, and write to, this folder"
-    )
+    train_save = add_training("train-save", "model_path")
+    train_save.add_argument("--checkpoint-path", help="resume from, and write checkpoints to, this folder")
     add_training("fit-chain", "output_path")
     add_training("score-chain", "output_path")
     add_training("score-bags")
     add_training("evaluate")
     add("migrate-chain", _migrate_chain, "old_chain", "output_path", "csv_path")
     add("migrate-store", _migrate_store, "old_store", "new_store")
-    examples = add("examples", _examples, "data_dir")
+    add_report("catalog", _catalog, "folder")
+    examples = add_report("examples", _examples, "data_dir")
     examples.add_argument("--strict", action="store_true", help="fail on a refused row instead of leaving it out")
-    for command in (examples, add("catalog", _catalog, "folder"), add("run", _run_job, "job", "data_dir")):
-        command.add_argument("--output-path", help="write the result to this new Parquet folder instead of showing it")
+    run = add_report("run", _run_job, "job", "data_dir")
+    run.add_argument("--work-path", default=argparse.SUPPRESS, help="where the job keeps models, tables and progress")
+    run.add_argument("--inbox", default=argparse.SUPPRESS, help="the folder in which a stream's files arrive")
     commands.add_parser("list", help="List the ready-made jobs.")
     return parser
 
 
+def _check_job(parser: argparse.ArgumentParser, options: dict) -> None:
+    if options["job"] not in jobs():
+        parser.error(f"there is no job {options['job']!r}; see `boostframe list`")
+    accepted = inspect.signature(jobs()[options["job"]]).parameters
+    for name in ("work_path", "inbox"):
+        if name in options and name not in accepted:
+            parser.error(f"{options['job']} takes no --{name.replace('_', '-')}")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from boostframe.functions.vectors import assemble, element
 from boostframe.operators.dictionaries import Dictionary, dictionaries_in, encode
 from boostframe.plans.lineage import materialize, scratch_path
-from boostframe.sources.tables import in_several_files, read_table
+from boostframe.sources.tables import read_table
 from boostframe.stages.encoders import CategoryIndexerModel, FeatureAssembler
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -38,10 +38,10 @@ IS_LABELLED = "survived IN (0, 1)"
 HELD_OUT_SHARE = 0.2
 
 
-def export_csv(spark: SparkSession, data_dir: str, table: str, least_files: int = 1) -> str:
+def export_csv(spark: SparkSession, data_dir: str, table: str) -> str:
     """Restore a table of archived CSV lines, unchanged, to files in the shared folder and return their path."""
-    lines, path = read_table(spark, data_dir, table).select("line_text"), scratch_path(spark, table)
-    in_several_files(lines, least_files).text(path)
+    path = scratch_path(spark, table)
+    read_table(spark, data_dir, table).select("line_text").write.text(path)
     return path
 
 

@@ -135,6 +135,11 @@ class Ensemble:
         """The ensemble as it was after `round_no`."""
         return replace(self, trees=tuple(tree for tree in self.trees if tree.round_no <= round_no))
 
+    def after_round(self, round_no: int) -> "Ensemble":
+        """What the later rounds add to the margins of `through_round`."""
+        later = tuple(tree for tree in self.trees if tree.round_no > round_no)
+        return Ensemble(replace(self.header, base_margin=0.0), later)
+
     def extended(self, trees: Iterable[Tree]) -> "Ensemble":
         """This ensemble followed by `trees`, whose round numbers start from 1."""
         offset = self.last_round

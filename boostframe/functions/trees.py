@@ -1,14 +1,14 @@
-"""Tree ensembles as column expressions. A null vector, or one of another width, gives null."""
+"""Ensembles of any size as columns, computed in Arrow batches. A null vector, or one of another width, gives null."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boostframe.ensemble import Ensemble, Node
+from boostframe.ensemble import Ensemble
 from boostframe.kernels.matrices import to_lists, to_matrix
 from boostframe.kernels.scorer import Scorer
 
@@ -49,20 +49,3 @@ def per_vector(
         return to_lists(compute(matrix), usable)
 
     return apply_trees(vector)
-
-
-def tree_sql(nodes: Mapping[int, Node], slots: Sequence[str], at_leaf: Callable[[int], str], node_no: int = 0) -> str:
-    """One small tree as nested SQL conditions on `slots`, which are doubles that are null when missing."""
-    node = nodes[node_no]
-    if node.is_leaf:
-        return at_leaf(node_no)
-    left, right = (tree_sql(nodes, slots, at_leaf, child_no) for child_no in (node.left_no, node.right_no))
-    # A comparison with null is not true, so a missing value takes the second branch.
-    if node.missing_left:
-        return f"IF({slots[node.feature_no]} > {double_sql(node.threshold)}, {right}, {left})"
-    return f"IF({slots[node.feature_no]} <= {double_sql(node.threshold)}, {left}, {right})"
-
-
-def double_sql(number: float) -> str:
-    """A SQL constant with exactly this value, infinities included."""
-    return f"double('{float(number)!r}')"

@@ -91,9 +91,8 @@ class _LeafGame:
         points, weights = np.polynomial.legendre.leggauss(len(follows) // 2 + 1)
         factors = self.cover_shares[..., None] + lift[..., None] * (points + 1) / 2
         for index in range(len(follows)):
-            integrals[index] = (
-                factors[:index].prod(axis=0) * factors[index + 1 :].prod(axis=0) * weights
-            ).sum(axis=1) / 2
+            others = np.delete(factors, index, axis=0).prod(axis=0)
+            integrals[index] = (others * weights).sum(axis=1) / 2
         return self.value * lift * integrals
 
 

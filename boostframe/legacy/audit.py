@@ -50,9 +50,8 @@ def unsupported_settings(stages: DataFrame) -> DataFrame:
         number = F.nanvl(parse_as(param(name), "double"), F.lit(None))
         failures.append(F.when(param(name).isNotNull() & ~F.coalesce(is_allowed(number), F.lit(False)), name))
     boosted = with_identity(stages).where("boosted")
-    return boosted.select(
-        "stage_id", F.explode(F.array(*failures)).alias("setting"), "chain_id"
-    ).where("setting IS NOT NULL")
+    checked = boosted.select("stage_id", F.explode(F.array(*failures)).alias("setting"), "chain_id")
+    return checked.where("setting IS NOT NULL")
 
 
 def column_problems(stages: DataFrame, data_columns: Collection[str]) -> DataFrame:

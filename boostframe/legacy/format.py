@@ -14,6 +14,7 @@ from boostframe.functions.text import json_field, parse_json
 # The old format stores no class count, and only two-class models were saved in it.
 LEGACY_CLASS_COUNT = 2
 PAYLOAD_TEXTS = ("model_type", "features_col", "label_col", "prediction_col", "raw_prediction_col")
+PAYLOAD_COLUMNS = (*PAYLOAD_TEXTS[1:], "thresholds", "num_classes")
 # What can be wrong with a single stage, from the most to the least basic.
 STAGE_FAULTS = ("bad_folder", "unknown_kind", "bad_metadata", "bad_payload")
 
@@ -88,23 +89,17 @@ def decode_stages(stages: DataFrame) -> DataFrame:
         .when(~boosted & F.col("metadata").isNull(), "bad_metadata")
         .when(boosted & ~F.col("readable"), "bad_payload")
     )
-    inputs = F.when(F.col("kind") == "indexer", F.array(param("inputCol"))).otherwise(
-        param("inputCols", "array<string>")
-    )
+    one_input, many_inputs = F.array(param("inputCol")), param("inputCols", "array<string>")
     return with_payload(with_identity(stages)).select(
-        *("chain_id", "position", "uid", "kind"),
-        inputs.alias("input_cols"),
+        "chain_id",
+        "position",
+        "uid",
+        "kind",
+        F.when(F.col("kind") == "indexer", one_input).otherwise(many_inputs).alias("input_cols"),
         param("outputCol").alias("output_col"),
         param("handleInvalid").alias("handle_invalid"),
-        *(
-            "label_list",
-            "features_col",
-            "label_col",
-            "prediction_col",
-            "raw_prediction_col",
-            "thresholds",
-            "num_classes",
-        ),
+        "label_list",
+        *PAYLOAD_COLUMNS,
         F.when(boosted, F.col("ensemble_id")).alias("ensemble_id"),
         F.when(boosted, json_field(F.col("metadata"), "paramMap", "map<string,string>")).alias("training_params"),
         fault.alias("fault"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boostframe.legacy.format import STAGE_FAULTS, decode_stages
-from boostframe.operators.dictionaries import Dictionary
+from boostframe.operators.dictionaries import INLINE_LABEL_BYTES, INLINE_LABELS, Dictionary
 from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import materialize
 from boostframe.sources.ensembles import EnsembleStore
@@ -47,7 +47,7 @@ class StoredChain:
     def from_old_store(cls, spark: SparkSession, folder: str, name: str) -> "StoredChain":
         chain = _only_chain(read_table(spark, folder, "saved_chains").select("chain_id", "chain_name"), name)
         stages = read_table(spark, folder, "saved_stages").where(F.col("chain_id") == chain.chain_id)
-        return cls._checked(name, materialize(decode_stages(stages)), EnsembleStore.read(spark, folder))
+        return cls._checked(name, decode_stages(stages), EnsembleStore.read(spark, folder))
 
     @classmethod
     def from_migrated_store(cls, spark: SparkSession, path: str, name: str) -> "StoredChain":
@@ -56,16 +56,18 @@ class StoredChain:
         if chain.status != "migrated":
             raise BrokenChain(f"chain {name}: {chain.status}")
         stages = spark.read.parquet(table_path(folder, "stages")).where(F.col("chain_id") == chain.chain_id)
-        return cls._checked(
-            name, materialize(stages.withColumn("fault", F.lit(None))), EnsembleStore.read(spark, folder)
-        )
+        return cls._checked(name, stages.withColumn("fault", F.lit(None)), EnsembleStore.read(spark, folder))
 
     @classmethod
     def _checked(cls, name: str, stages: DataFrame, ensembles: EnsembleStore) -> "StoredChain":
-        measured = stages.withColumns(
-            {"label_count": F.array_size("label_list"), "label_bytes": F.octet_length(F.concat_ws("", "label_list"))}
+        stages = materialize(stages)
+        measured = stages.selectExpr(
+            "* EXCEPT (label_list)",
+            "array_size(label_list) AS label_count",
+            "octet_length(concat_ws('', label_list)) AS label_bytes",
+            f"IF(label_count <= {INLINE_LABELS} AND label_bytes <= {INLINE_LABEL_BYTES}, label_list, NULL) AS labels",
         )
-        descriptions = measured.drop("label_list").orderBy("position").take(MAX_STAGES + 1)
+        descriptions = measured.orderBy("position").take(MAX_STAGES + 1)
         faults = {stage.fault or (None if stage.kind else "unknown_kind") for stage in descriptions} - {None}
         if not descriptions:
             faults.add("no_stages")
@@ -86,9 +88,8 @@ class StoredChain:
 
     def rebuild(self, kinds: Collection[str] = (*ENCODER_KINDS, *MODEL_KINDS)) -> PipelineModel:
         """The stages of the given kinds as a fitted chain, under their saved uids."""
-        return PipelineModel(
-            [self._build(stage).with_uid(stage.uid) for stage in self.descriptions if stage.kind in kinds]
-        )
+        wanted = [stage for stage in self.descriptions if stage.kind in kinds]
+        return PipelineModel([self._build(stage).with_uid(stage.uid) for stage in wanted])
 
     def _build(self, stage: Row) -> Transformer:
         if stage.kind in MODEL_KINDS:
@@ -107,7 +108,7 @@ class StoredChain:
             .agg(F.min("label_index").alias("label_index"))
         )
         return CategoryIndexerModel(
-            {stage.input_cols[0]: Dictionary(entries, stage.label_count or 0, stage.label_bytes)},
+            {stage.input_cols[0]: Dictionary(entries, stage.label_count or 0, stage.label_bytes, stage.labels)},
             inputCols=stage.input_cols,
             outputCols=[stage.output_col],
             handleInvalid=stage.handle_invalid,
@@ -121,7 +122,9 @@ class StoredChain:
         if trees.header.num_classes != stage.num_classes:
             raise BrokenChain(f"chain {self.name}: the {trees.header.task} ensemble does not fit {stage.uid}")
         columns = {
-            "featuresCol": stage.features_col, "labelCol": stage.label_col, "predictionCol": stage.prediction_col
+            "featuresCol": stage.features_col,
+            "labelCol": stage.label_col,
+            "predictionCol": stage.prediction_col,
         }
         if stage.kind == "regressor":
             return BoostedRegressionModel(trees, **columns)

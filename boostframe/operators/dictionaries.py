@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
@@ -14,15 +14,21 @@ from boostframe.sources.tables import small_table
 
 # What becomes of a null or unlisted text: the job fails, it gets the extra index, its row is dropped, or it is null.
 INVALID_TREATMENTS = ("error", "keep", "skip", "null")
+# A dictionary of at most this many labels, none longer than this, is written into the plan and needs no join.
+INLINE_LABELS, INLINE_LABEL_BYTES = 16, 256
 
 
 @dataclass(frozen=True)
 class Dictionary:
-    """The (label_text, label_index) entries of one column, with their measured number and text length."""
+    """The (label_text, label_index) entries of one column, with their measured number and text length.
+
+    `labels` also lists the texts in index order if there are only a few.
+    """
 
     entries: DataFrame
     size: int
     text_bytes: int
+    labels: Sequence[str] | None = None
 
     @property
     def table_bytes(self) -> int:
@@ -47,23 +53,33 @@ def rank_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.selectExpr("field_name", "label_text", "labels_upto - 1 AS label_index", "row_count")
 
 
-def most_frequent(rows: DataFrame, column: str, count: int) -> list[str]:
-    """The texts that `rank_labels` would number below `count`, without ranking the rest."""
+def most_frequent(rows: DataFrame, column: str, count: int) -> dict[str, int]:
+    """The texts that `rank_labels` would number below `count`, in order and with their row counts."""
     counts = count_texts(rows, [column]).where("label_text IS NOT NULL")
-    return [row.label_text for row in counts.orderBy(F.desc("row_count"), "label_text").take(count)]
+    return dict(counts.drop("field_name").orderBy(F.desc("row_count"), "label_text").take(count))
 
 
 def dictionaries_in(labels: DataFrame, fields: Sequence[str]) -> dict[str, Dictionary]:
     """The dictionaries of the given fields in a (field_name, label_text, label_index) table."""
-    wanted = labels.where(F.col("field_name").isin(list(fields)))
-    measured = wanted.groupBy("field_name").agg(F.count("*"), F.sum(F.octet_length("label_text"))).collect()
-    sizes = {field: (size, text_bytes) for field, size, text_bytes in measured}
-    return {
-        field: Dictionary(
-            labels.where(F.col("field_name") == field).select("label_text", "label_index"), *sizes.get(field, (0, 0))
+    is_short = f"label_index < {INLINE_LABELS} AND octet_length(label_text) <= {INLINE_LABEL_BYTES}"
+    measured = (
+        labels.where(F.col("field_name").isin(list(fields)))
+        .groupBy("field_name")
+        .agg(
+            F.count("*"),
+            F.expr("sum(octet_length(label_text))"),
+            F.expr(f"sort_array(collect_list(struct(label_index, label_text)) FILTER (WHERE {is_short})).label_text"),
         )
-        for field in fields
+    )
+    measures = {
+        field: (size, text_bytes, first_labels if len(first_labels) == size else None)
+        for field, size, text_bytes, first_labels in measured.collect()
     }
+    return {field: Dictionary(entries_of(labels, field), *measures.get(field, (0, 0, []))) for field in fields}
+
+
+def entries_of(labels: DataFrame, field: str) -> DataFrame:
+    return labels.where(F.col("field_name") == field).selectExpr("label_text", "bigint(label_index) AS label_index")
 
 
 def fit_dictionaries(rows: DataFrame, columns: Sequence[str]) -> dict[str, Dictionary]:
@@ -75,8 +91,12 @@ def encode(rows: DataFrame, column: str, dictionary: Dictionary, output: str, in
     """Append the index of the column's exact text; see `INVALID_TREATMENTS` for null and unlisted texts."""
     if invalid not in INVALID_TREATMENTS:
         raise ValueError(f"invalid texts must be treated as one of {INVALID_TREATMENTS}, not {invalid!r}")
-    entries = dictionary.entries.selectExpr("label_text AS _text", "bigint(label_index) AS _index")
-    found = lookup(rows.withColumn("_text", named(column).cast("string")), entries, ["_text"], dictionary.table_bytes)
+    texts = rows.withColumn("_text", named(column).cast("string"))
+    if dictionary.labels is None:
+        entries = dictionary.entries.selectExpr("label_text AS _text", "bigint(label_index) AS _index")
+        found = lookup(texts, entries, ["_text"], dictionary.table_bytes)
+    else:
+        found = texts.withColumn("_index", F.nullifzero(F.array_position(_constant(dictionary), F.col("_text"))) - 1)
     index = F.col("_index")
     if invalid == "keep":
         index = F.coalesce(index, F.lit(dictionary.size))
@@ -90,18 +110,16 @@ def encode(rows: DataFrame, column: str, dictionary: Dictionary, output: str, in
 
 def decode(rows: DataFrame, column: str, dictionary: Dictionary, output: str) -> DataFrame:
     """Append the text that has the column's index, or null."""
-    entries = dictionary.entries.select(
-        F.col("label_index").cast("bigint").alias("_index"), F.col("label_text").alias(output)
-    )
+    if dictionary.labels is not None:
+        return rows.withColumn(output, F.get(_constant(dictionary), named(column).try_cast("int")))
+    entries = dictionary.entries.select(F.expr("bigint(label_index) AS _index"), F.col("label_text").alias(output))
     keyed = rows.withColumn("_index", named(column).cast("bigint"))
     return lookup(keyed, entries, ["_index"], dictionary.table_bytes).drop("_index")
 
 
 def coverage(rows: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the rows and texts that saved labels do not cover, and the labels that no row uses."""
-    saved = labels.where(F.col("field_name").isin(list(columns))).selectExpr(
-        "field_name", "label_text", "true AS saved"
-    )
+    saved = labels.where(F.col("field_name").isin(list(columns))).withColumn("saved", F.lit(True))
     every_field = small_table(rows.sparkSession, [(column,) for column in columns], "field_name string")
     texts = (
         count_texts(rows, columns)
@@ -116,3 +134,7 @@ def coverage(rows: DataFrame, labels: DataFrame, columns: Sequence[str]) -> Data
         F.expr("count_if(saved AND uses = 0) AS unused_labels"),
         F.expr("try_divide(sum(IF(saved, 0, uses)), sum(uses)) AS bucket_share"),
     )
+
+
+def _constant(dictionary: Dictionary) -> Column:
+    return F.lit(list(dictionary.labels)).cast("array<string>")

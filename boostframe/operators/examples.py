@@ -17,11 +17,9 @@ def vet_examples(rows: DataFrame, columns: Sequence[str], label: str, classes: D
         .when(any_of(is_missing(named(column)) for column in columns), "bad_feature")
         .otherwise("ok")
     )
-    indexed = encode(rows, label, classes, "class_index", invalid="null").select(
-        "*", status.alias("status"), assemble(columns)
-    )
+    indexed = encode(rows, label, classes, "class_index", invalid="null")
     ok = F.col("status") == "ok"
-    return indexed.withColumns(
+    return indexed.select("*", status.alias("status"), assemble(columns)).withColumns(
         {"features": F.when(ok, F.col("features")), "class_index": F.when(ok, F.col("class_index").cast("int"))}
     )
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import named
-from boostframe.functions.trees import leaf_numbers, leaf_values, margins, per_vector
+from boostframe.functions.trees import margins, per_vector
 from boostframe.functions.vectors import as_array
 from boostframe.kernels.shapley import Explainer
 from boostframe.operators.scoring import score
 from boostframe.operators.splitting import DEFAULT_SEED, fold_of, key_draw
+from boostframe.operators.walking import with_leaf_numbers, with_leaf_values
 from boostframe.sources.ensembles import EnsembleStore
 
 # Rows that exchange their values among themselves in a permutation; each such circle is a random sample.
@@ -21,14 +22,21 @@ CIRCLE_SIZE = 4096
 
 def split_importance(store: EnsembleStore) -> DataFrame:
     """Per ensemble and feature, unused ones too: the number, total gain and total cover of its splits."""
-    splits = store.nodes.where("feature_no >= 0").selectExpr(
-        "ensemble_id", "feature_no", "1 AS splits", "gain", "cover"
-    )
-    every_feature = store.headers.where("num_features > 0").selectExpr(
-        "ensemble_id", "explode(sequence(0, num_features - 1))", "0", "0D", "0D"
-    )
-    totals = splits.union(every_feature).groupBy("ensemble_id", "feature_no").agg(
-        F.sum("splits").alias("split_count"), F.sum("gain").alias("total_gain"), F.sum("cover").alias("total_cover")
+    splits = store.nodes.selectExpr("ensemble_id", "feature_no", "true AS is_split", "gain", "cover")
+    with_features = store.headers.where("num_features > 0")
+    every_feature = with_features.selectExpr("ensemble_id", "explode(sequence(0, num_features - 1))", "false", "0", "0")
+    totals = (
+        splits.where("feature_no >= 0")
+        .union(every_feature)
+        .groupBy("ensemble_id", "feature_no")
+        .agg(
+            F.count_if("is_split").alias("split_count"),
+            F.sum("gain").alias("total_gain"),
+            F.sum("cover").alias("total_cover"),
+            F.bool_and("is_split").alias("orphaned"),
+        )
+        .where("NOT orphaned")
+        .drop("orphaned")
     )
     ensemble_gain = F.sum("total_gain").over(Window.partitionBy("ensemble_id"))
     return totals.withColumn("gain_share", F.try_divide("total_gain", ensemble_gain))
@@ -36,17 +44,16 @@ def split_importance(store: EnsembleStore) -> DataFrame:
 
 def reached_leaves(rows: DataFrame, ensemble: Ensemble, keys: Sequence[str], features: str = "features") -> DataFrame:
     """One row per input row and tree: round_no, class_no, and the node_no and leaf_value of the leaf reached."""
-    vector = as_array(rows, features)
+    walked = with_leaf_values(with_leaf_numbers(rows, ensemble, features, "_numbers"), ensemble, features, "_values")
     rounds = ", ".join(str(tree.round_no) for tree in ensemble.trees)
     classes = ", ".join(str(tree.class_no) for tree in ensemble.trees)
-    per_tree = rows.select(
+    return walked.select(*keys, "_values", F.posexplode("_numbers").alias("tree_no", "node_no")).select(
         *keys,
-        F.expr(f"array({rounds})").cast("array<int>").alias("round_no"),
-        F.expr(f"array({classes})").cast("array<int>").alias("class_no"),
-        leaf_numbers(ensemble, vector).alias("node_no"),
-        leaf_values(ensemble, vector).alias("leaf_value"),
+        F.expr(f"int(array({rounds})[tree_no]) AS round_no"),
+        F.expr(f"int(array({classes})[tree_no]) AS class_no"),
+        "node_no",
+        F.expr("_values[tree_no] AS leaf_value"),
     )
-    return per_tree.select(*keys, F.inline(F.arrays_zip("round_no", "class_no", "node_no", "leaf_value")))
 
 
 def shapley_values(rows: DataFrame, ensemble: Ensemble, features: str = "features", class_no: int = 0) -> DataFrame:
@@ -86,9 +93,8 @@ def permutation_importance(
         "label", "variant", f"array({mixed}) AS features"
     )
     base, *shuffled = (
-        F.expr(
-            f"avg(int(prediction = label)) FILTER (WHERE variant = {variant})"
-        ) for variant in range(-1, len(columns))
+        F.expr(f"avg(int(prediction = label)) FILTER (WHERE variant = {variant})")
+        for variant in range(-1, len(columns))
     )
     results = (
         F.struct(F.lit(column).alias("feature_name"), base.alias("base_accuracy"), accuracy.alias("shuffled_accuracy"))

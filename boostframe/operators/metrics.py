@@ -1,6 +1,7 @@
 """Quality measures that are plain aggregations."""
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from boostframe.ensemble import MULTICLASS, Ensemble
 from boostframe.functions.columns import named
-from boostframe.functions.trees import margins
 from boostframe.functions.vectors import as_array
 from boostframe.kernels.matrices import to_matrix
 from boostframe.kernels.objectives import losses
 from boostframe.kernels.scorer import Scorer
 from boostframe.operators.scoring import verdicts
+from boostframe.operators.walking import with_margins
+from boostframe.sources.tables import small_table
 
 # Rows times trees whose leaf values a task holds at once while it traces a model's rounds.
 TRACED_LEAVES = 1 << 20
@@ -23,11 +25,9 @@ TRACED_LEAVES = 1 << 20
 def confusion_matrix(rows: DataFrame, label: str, prediction: str, classes: int) -> DataFrame:
     """`row_count` for every pair of classes, and its shares of the true and of the predicted class."""
     found = rows.select(named(label).cast("int"), named(prediction).cast("int"), F.lit(1))
-    every_pair = rows.sparkSession.range(0, classes**2, 1, 1).selectExpr(
-        f"int(id DIV {classes})", f"int(id % {classes})", "0"
-    )
-    pairs = found.union(every_pair).toDF("true_class", "predicted_class", "row_count")
-    counts = pairs.groupBy("true_class", "predicted_class").agg(F.sum("row_count").alias("row_count"))
+    every_pair = product(range(classes), range(classes), [0])
+    zeros = small_table(rows.sparkSession, every_pair, "true_class int, predicted_class int, row_count int")
+    counts = zeros.union(found).groupBy("true_class", "predicted_class").agg(F.sum("row_count").alias("row_count"))
     return counts.withColumns(
         {
             f"share_of_{side}": F.try_divide("row_count", F.sum("row_count").over(Window.partitionBy(f"{side}_class")))
@@ -94,8 +94,8 @@ def compare_classifiers(
     """Per pair of predicted classes: its rows, how often each model is right, and their mean probability gap."""
     if first.header.num_classes is None or first.header.num_classes != second.header.num_classes:
         raise ValueError("both ensembles must be classifiers with the same number of classes")
-    vector = as_array(rows, features)
-    scored = rows.select(named(label), margins(first, vector).alias("first"), margins(second, vector).alias("second"))
+    examples = rows.select(named(label), named(features))
+    scored = with_margins(with_margins(examples, first, features, "first"), second, features, "second")
     one, other = verdicts(first.header, F.col("first")), verdicts(second.header, F.col("second"))
     paired = scored.select(
         named(label).alias("label"),

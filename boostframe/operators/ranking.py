@@ -42,11 +42,9 @@ def roc_auc_estimate(scored: DataFrame, error: float = 0.001) -> DataFrame:
         F.expr("sum(IF(label = 0, rows, 0)) AS negatives"),
         F.lit(0).alias(SLICE),
     )
-    return totals_across_slices(counts, 1, [], [F.desc("score")], _CLASS_COUNTS).agg(
-        *(
-            F.expr(f"coalesce(sum({name}), 0) DIV {points} AS {name}") for name in _CLASS_COUNTS
-        ), F.expr(f"{_AUC} AS auc")
-    )
+    steps = totals_across_slices(counts, 1, [], [F.desc("score")], _CLASS_COUNTS)
+    class_sizes = (F.expr(f"coalesce(sum({name}), 0) DIV {points} AS {name}") for name in _CLASS_COUNTS)
+    return steps.agg(*class_sizes, F.expr(f"{_AUC} AS auc"))
 
 
 def roc_auc_interval(scored: DataFrame, keys: Sequence[str] = (), z: float = 1.96) -> DataFrame:
@@ -101,9 +99,8 @@ def best_f1_threshold(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             positives_upto AS true_positives
         )) AS best"""
     )
-    return candidates.groupBy(*keys).agg(best).select(
-        *keys, "best.threshold", "best.f1", "best.flagged", "best.true_positives"
-    )
+    chosen = candidates.groupBy(*keys).agg(best)
+    return chosen.select(*keys, "best.threshold", "best.f1", "best.flagged", "best.true_positives")
 
 
 def _steps(scored: DataFrame, keys: Sequence[str], amounts: Sequence[str] = _CLASS_COUNTS) -> DataFrame:

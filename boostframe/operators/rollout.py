@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble
 from boostframe.operators.scoring import score
+from boostframe.sources.ensembles import NodeTable
 from boostframe.sources.keyed_table import KeyedTable
 
 
@@ -15,16 +16,24 @@ class PredictionTable:
         schema = f"{key} {key_type}, ensemble_name string, prediction int, probability double, previous_prediction int"
         self._key, self._table = key, KeyedTable(spark, path, schema, [key])
 
-    def roll_out(self, rows: DataFrame, name: str, ensemble: Ensemble, features: str = "features") -> None:
-        """Score `rows` and merge them in, all or nothing. Doing so again with the same model changes nothing."""
-        scored = score(rows, ensemble, features).select(
-            self._key, F.lit(name).alias("ensemble_name"), "prediction", F.expr(
-                "probability[prediction] AS probability"
-            )
-        )
+    def roll_out(
+        self,
+        rows: DataFrame,
+        name: str,
+        ensemble: Ensemble | NodeTable,
+        features: str = "features",
+        run_no: int | None = None,
+    ) -> None:
+        """Score `rows` and merge them in, all or nothing.
+
+        Doing so again with the same model changes nothing, and a `run_no` that was merged before is skipped.
+        """
+        confidence = F.expr("probability[prediction] AS probability")
+        scored = score(rows, ensemble, features)
+        fresh = scored.select(self._key, F.lit(name).alias("ensemble_name"), "prediction", confidence)
         replaced = F.when(F.col("ensemble_name") == name, F.col("previous_prediction")).otherwise(F.col("prediction"))
         stored = self._table.read().select(self._key, replaced.alias("previous_prediction"))
-        self._table.upsert(scored.join(stored, self._key, "left"))
+        self._table.upsert(fresh.join(stored, self._key, "left"), run_no)
 
     def read(self) -> DataFrame:
         return self._table.read()

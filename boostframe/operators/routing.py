@@ -65,11 +65,10 @@ class Router:
         self, rows: DataFrame, bag: str = "array_features", output: str = "arrayed_output", as_margins: bool = False
     ) -> DataFrame:
         """Keep every row and column, and append the results as `score_bags` does."""
+        bags = as_plain_bag(rows, bag)
         if self._ensembles is None:
-            return self._score_in_shards(rows.withColumn("_bag", as_plain_bag(rows, bag)), output, as_margins)
-        return rows.withColumn(
-            output, routed(self._ensembles, F.col("ensemble_id"), as_plain_bag(rows, bag), as_margins)
-        )
+            return self._score_in_shards(rows.withColumn("_bag", bags), output, as_margins)
+        return rows.withColumn(output, routed(self._ensembles, F.col("ensemble_id"), bags, as_margins))
 
     def _score_in_shards(self, rows: DataFrame, output: str, as_margins: bool) -> DataFrame:
         shard_count = F.ceil(F.sum(F.greatest(F.size("_bag"), F.lit(1))) / VECTORS_PER_SHARD).alias("_shards")

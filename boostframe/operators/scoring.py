@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from boostframe.ensemble import MULTICLASS, REGRESSION, Ensemble, Header
 from boostframe.functions.links import argmax, sigmoid, softmax, thresholded_class
-from boostframe.functions.trees import margins
-from boostframe.functions.vectors import as_array
+from boostframe.operators.walking import with_margins
 from boostframe.plans.joins import lookup
+from boostframe.sources.ensembles import NodeTable
 
 
 def verdicts(header: Header, margin_list: Column, thresholds: Sequence[float] | None = None) -> dict[str, Column]:
@@ -29,18 +29,20 @@ def verdicts(header: Header, margin_list: Column, thresholds: Sequence[float] |
 
 
 def score(
-    rows: DataFrame, ensemble: Ensemble, features: str = "features", thresholds: Sequence[float] | None = None
+    rows: DataFrame,
+    ensemble: Ensemble | NodeTable,
+    features: str = "features",
+    thresholds: Sequence[float] | None = None,
 ) -> DataFrame:
     """Append `margins` and the columns of `verdicts`. One projection without a shuffle; it also works on streams."""
-    scored = rows.withColumn("margins", margins(ensemble, as_array(rows, features)))
+    scored = with_margins(rows, ensemble, features)
     return scored.withColumns(verdicts(ensemble.header, F.col("margins"), thresholds))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each group, numbered in `place`. Each task passes on only its own best."""
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
-        F.col("place") <= count
-    )
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def attach_latest(rows: DataFrame, entries: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
@@ -21,30 +21,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes:
     The table is broadcast only if its measured size is given and small. Otherwise both sides are shuffled, with
     the rows of frequent keys, null included, spread out and their table rows repeated to meet them.
     """
-    left, aliases = [named(key) for key in keys], {key: f"_key_{position}" for position, key in enumerate(keys)}
-    table, right = table.withColumnsRenamed(aliases), [F.col(alias) for alias in aliases.values()]
-    matches = [one == other for one, other in zip(left, right)]
+    aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    table = table.withColumnsRenamed(aliases)
+    matches = [named(key) == F.col(alias) for key, alias in aliases.items()]
     if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
-        return rows.join(table.hint("broadcast"), matches, "left").drop(*aliases.values())
-    if rows.isStreaming:
-        # A stream cannot be measured in advance, and its rate limit already bounds every key's rows.
-        return rows.join(table, matches, "left").drop(*aliases.values())
-
-    frequent = rows.select(F.xxhash64(*left).alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
+        table = table.hint("broadcast")
+    elif not rows.isStreaming:
+        # A stream cannot be measured in advance, but its rate limit already bounds every key's rows.
+        alike = (F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items())
+        rows, table = _spread(rows, table, F.xxhash64(*map(named, keys)), F.xxhash64(*alike))
+        matches.append(F.expr("_row_task = _table_task"))
+    return rows.join(table, matches, "left").drop(*aliases.values(), "_row_task", "_table_task")
+
+
+def _spread(rows: DataFrame, table: DataFrame, row_hash: Column, table_hash: Column) -> tuple[DataFrame, DataFrame]:
+    """Partition both sides by task number. A hot key's rows go to all tasks, and so does its table row."""
+    frequent = rows.select(row_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
     is_hot = f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash in frequent) or 'NULL'})"
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     home = f"int(pmod(_key_hash, {tasks}))"
     # The partition number also separates exact copies, and unlike a random salt it is the same after a retry.
-    salted = rows.withColumn("_key_hash", F.xxhash64(*left)).selectExpr(
+    salted = rows.withColumn("_key_hash", row_hash).selectExpr(
         "* EXCEPT (_key_hash)", f"IF({is_hot}, spark_partition_id() % {tasks}, {home}) AS _row_task"
     )
-    repeated = table.withColumn("_key_hash", F.xxhash64(*right)).selectExpr(
+    repeated = table.withColumn("_key_hash", table_hash).selectExpr(
         "* EXCEPT (_key_hash)", f"explode(IF({is_hot}, sequence(0, {tasks - 1}), array({home}))) AS _table_task"
     )
     # Rows go straight to their task; hashing the salts would let several of them meet again.
-    joined = salted.repartitionById(tasks, "_row_task").join(
-        repeated.repartitionById(tasks, "_table_task").hint("merge"), [
-            *matches, F.expr("_row_task = _table_task")
-        ], "left"
-    )
-    return joined.drop(*aliases.values(), "_row_task", "_table_task")
+    return salted.repartitionById(tasks, "_row_task"), repeated.repartitionById(tasks, "_table_task").hint("merge")

@@ -1,5 +1,6 @@
 """Ready-made jobs over a data folder. Each public function takes (spark, data_dir) and returns a DataFrame.
 
-Where SQL can state a job's result, the `_sql` module beside it does so in DuckDB's dialect, and the tests
-compare the two.
+A job that stores models or tables also takes a `work_path`; without one it uses a new folder under
+`spark.checkpoint.dir`. Where SQL can state a job's result, the `_sql` module beside it does so in DuckDB's
+dialect, and the tests compare the two.
 """

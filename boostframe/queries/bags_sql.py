@@ -4,8 +4,8 @@ from boostframe.queries.shared_sql import BAG_ENTRIES, FLOWER_VECTORS, is_named,
 
 BAG_SCORES_SQL = f"""{scored(BAG_ENTRIES, "flower_main")}
 SELECT bag_id, plot_id, if(array_features IS NULL, NULL, coalesce(outputs, []))::float[][] AS arrayed_output
-FROM feature_bags LEFT JOIN (SELECT bag_id, list(p ORDER BY entry_no) AS outputs FROM scored
-    GROUP BY 1) USING (bag_id)"""
+FROM feature_bags
+LEFT JOIN (SELECT bag_id, list(p ORDER BY entry_no) AS outputs FROM scored GROUP BY 1) USING (bag_id)"""
 
 BAG_FLATTEN_SQL = f"""
 SELECT bag_id, entry_no::int AS entry_no, v.width, v.indices, v.vals::float[] AS vals FROM ({BAG_ENTRIES})"""
@@ -42,7 +42,6 @@ SELECT plot_id, measured_at::date AS measured_on, {_ARRAYS} FROM scored GROUP BY
 PLOT_DAY_BAG_PAGES_SQL = f"""{scored(_PLACED, "flower_main")}
 SELECT plot_id, measured_at::date AS measured_on, page_no, {_ARRAYS}
 FROM (
-    SELECT *, (row_number() OVER (PARTITION BY plot_id, measured_at::date ORDER BY measured_at,
-        flower_id) - 1) // 64 AS page_no
-    FROM scored
+    SELECT *, (row_number() OVER plot_day - 1) // 64 AS page_no FROM scored
+    WINDOW plot_day AS (PARTITION BY plot_id, measured_at::date ORDER BY measured_at, flower_id)
 ) GROUP BY 1, 2, 3"""

@@ -20,36 +20,35 @@ def flower_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr(*_MEASURED, _CLASS_INDEX, *CLASS_PROBABILITIES, _PREDICTION)
 
 
-def flower_train_checkpoint_save(spark: SparkSession, data_dir: str) -> DataFrame:
+def flower_train_checkpoint_save(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The flower lines, NaN included, scored by a model that was trained with checkpoints, saved and loaded."""
-    scored = flowers.train_and_save(
-        spark, export_csv(spark, data_dir, "flower_lines"), scratch_path(spark, "flower_model")
-    )
+    csv_path = export_csv(spark, data_dir, "flower_lines")
+    scored = flowers.train_and_save(spark, csv_path, work_path or scratch_path(spark, "flower_model"))
     return scored.selectExpr(*_MEASURED, _CLASS_INDEX, *CLASS_PROBABILITIES, _PREDICTION)
 
 
-def flower_train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def flower_train_resume(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The loss curve of a model whose first run stopped after round 41 and whose second resumed from a checkpoint."""
     examples = flowers.read_examples(spark, export_csv(spark, data_dir, "flower_lines"))
-    checkpoint_path = scratch_path(spark, "checkpoints")
-    flowers.train_with_checkpoints(examples, checkpoint_path, stop_after=41)
-    trained = flowers.train_with_checkpoints(examples, checkpoint_path)
-    publish(spark, model_from(trained.ensemble, labelCol=flowers.CLASS_INDEX), scratch_path(spark, "flower_model"))
+    path = work_path or scratch_path(spark, "flower_model")
+    flowers.train_with_checkpoints(examples, f"{path}/checkpoints", stop_after=41)
+    trained = flowers.train_with_checkpoints(examples, f"{path}/checkpoints")
+    publish(spark, model_from(trained.ensemble, labelCol=flowers.CLASS_INDEX), path)
     rows = [(report.round_no, report.run_no, trained.train_rows, report.train_loss) for report in trained.history]
     return small_table(spark, rows, "round_no int, run_no int, row_count bigint, log_loss double")
 
 
-def flower_chain_fit_save(spark: SparkSession, data_dir: str) -> DataFrame:
+def flower_chain_fit_save(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The stages of a chain that was fitted as one unit and saved, as read back from its folder."""
-    path = scratch_path(spark, "flower_chain")
+    path = work_path or scratch_path(spark, "flower_chain")
     flowers.fit_and_save_chain(spark, export_csv(spark, data_dir, "flower_lines"), path)
     return describe_chain(spark, load(spark, path))
 
 
-def flower_chain_score_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def flower_chain_score_reload(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The flower lines passed through a saved and loaded chain, with what saving changed in their scores."""
     csv_path = export_csv(spark, data_dir, "flower_lines")
-    scored = flowers.score_with_saved_chain(spark, csv_path, scratch_path(spark, "flower_chain"))
+    scored = flowers.score_with_saved_chain(spark, csv_path, work_path or scratch_path(spark, "flower_chain"))
     return scored.selectExpr(
         "species", _CLASS_INDEX, "features", "probability AS probabilities", _PREDICTION, "reload_gap"
     )

@@ -13,7 +13,7 @@ from boostframe.datasets import (
 from boostframe.functions.columns import is_finite, named
 from boostframe.operators import metrics, ranking
 from boostframe.operators.scoring import score
-from boostframe.sources.ensembles import load_ensemble
+from boostframe.sources.ensembles import load_ensemble, stored_ensemble
 from boostframe.sources.tables import read_table
 
 
@@ -54,9 +54,8 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of passenger_main overall and per travel class, sex and port, from one scoring pass."""
-    scored = score(
-        passenger_vectors(spark, data_dir).where(IS_LABELLED), load_ensemble(spark, data_dir, "passenger_main")
-    )
+    labelled = passenger_vectors(spark, data_dir).where(IS_LABELLED)
+    scored = score(labelled, stored_ensemble(spark, data_dir, "passenger_main"))
     segments = "map('all', 'all', 'pclass', string(pclass), 'sex', sex, 'embarked', embarked)"
     passengers = once_per_passenger(scored, "pclass", "sex", "embarked", "margins[0] AS score", "survived AS label")
     entries = passengers.selectExpr("score", "label", f"explode({segments}) AS (field_name, segment)")
@@ -65,7 +64,7 @@ def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of flower_main; the shares on its diagonal are recall and precision."""
-    scored = score(classed_flowers(spark, data_dir), load_ensemble(spark, data_dir, "flower_main"))
+    scored = score(classed_flowers(spark, data_dir), stored_ensemble(spark, data_dir, "flower_main"))
     matrix = metrics.confusion_matrix(scored, "class_index", "prediction", FLOWER_CLASSES)
     return matrix.withColumnRenamed("row_count", "flower_count")
 
@@ -73,7 +72,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the regressor passenger_fare per travel class."""
     priced = passenger_vectors(spark, data_dir).where(is_finite(named("fare"))).where("pclass IS NOT NULL")
-    scored = score(priced, load_ensemble(spark, data_dir, "passenger_fare"))
+    scored = score(priced, stored_ensemble(spark, data_dir, "passenger_fare"))
     passengers = once_per_passenger(scored, "pclass", "fare", "prediction")
     errors = metrics.regression_errors(passengers, "fare", "prediction", ["pclass"])
     return errors.withColumnRenamed("row_count", "passenger_count")
@@ -89,10 +88,8 @@ def loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where flower_main and its successor flower_next disagree, and which is right."""
     current, candidate = (load_ensemble(spark, data_dir, name) for name in ("flower_main", "flower_next"))
-    pairs = metrics.compare_classifiers(
-        classed_flowers(spark, data_dir, unknown="null"), current, candidate, "class_index"
-    )
-    return pairs.toDF(
+    flowers = classed_flowers(spark, data_dir, unknown="null")
+    return metrics.compare_classifiers(flowers, current, candidate, "class_index").toDF(
         "main_class", "next_class", "flower_count", "labelled_count", "main_right", "next_right", "mean_gap"
     )
 

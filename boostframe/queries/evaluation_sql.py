@@ -38,16 +38,16 @@ FROM placed GROUP BY scorer"""
 ROC_CURVE_SQL = f"""
 SELECT scorer, row_number() OVER falling AS point_no, p AS threshold,
     (sum(ones) OVER falling)::bigint AS true_positives, (sum(zeros) OVER falling)::bigint AS false_positives,
-    true_positives / nullif(sum(ones) OVER scorers, 0) AS tpr, false_positives
-        / nullif(sum(zeros) OVER scorers, 0) AS fpr
+    true_positives / nullif(sum(ones) OVER scorers, 0) AS tpr,
+    false_positives / nullif(sum(zeros) OVER scorers, 0) AS fpr
 FROM (SELECT scorer, p, sum(survived) AS ones, sum(1 - survived) AS zeros FROM {_ENTRIES} GROUP BY ALL)
 WINDOW scorers AS (PARTITION BY scorer), falling AS (PARTITION BY scorer ORDER BY p DESC)"""
 
 PRECISION_RECALL_AREA_SQL = f"""
 SELECT scorer, max(true_positives) / max(true_positives + false_positives) AS positive_share, sum(strip) AS area
 FROM (
-    SELECT *, (tpr - lag(tpr, 1, 0) OVER points) * (hit_rate + coalesce(lag(hit_rate) OVER points, hit_rate))
-        / 2 AS strip
+    SELECT *,
+        (tpr - lag(tpr, 1, 0) OVER points) * (hit_rate + coalesce(lag(hit_rate) OVER points, hit_rate)) / 2 AS strip
     FROM (SELECT *, true_positives / (true_positives + false_positives) AS hit_rate FROM ({ROC_CURVE_SQL}))
     WINDOW points AS (PARTITION BY scorer ORDER BY point_no)
 ) GROUP BY scorer"""
@@ -102,6 +102,6 @@ WITH RECURSIVE {walk("one", FLOWER_VECTORS, is_named("flower_main"))},
 SELECT one.best AS main_class, two.best AS next_class, count(*) AS flower_count,
     count(one.class_index) AS labelled_count,
     count(*) FILTER (one.class_index = one.best) AS main_right,
-        count(*) FILTER (one.class_index = two.best) AS next_right,
+    count(*) FILTER (one.class_index = two.best) AS next_right,
     avg(list_max([abs(one.p[k] - two.p[k]) FOR k IN [1, 2, 3]])) AS mean_gap
 FROM one JOIN two USING (id) GROUP BY 1, 2"""

@@ -29,9 +29,8 @@ def leaf_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flower's margin under flower_pair, split into a bias and the Shapley value of each measurement."""
-    explained = explaining.shapley_values(
-        flower_vectors(spark, data_dir), load_ensemble(spark, data_dir, "flower_pair")
-    )
+    ensemble = load_ensemble(spark, data_dir, "flower_pair")
+    explained = explaining.shapley_values(flower_vectors(spark, data_dir), ensemble)
     contributions = (f"contributions[{slot}] AS c{slot}" for slot in range(len(MEASUREMENTS)))
     return explained.selectExpr("flower_id", "bias", *contributions, "margin")
 

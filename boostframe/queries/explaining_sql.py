@@ -16,5 +16,5 @@ SELECT id AS passenger_id, round_no, node_no, leaf_value FROM scored_leaves"""
 
 _AGED = f"(SELECT * EXCLUDE (age), unnest(range(5, 80, 10)) AS age FROM {DISTINCT_PASSENGERS} WHERE pclass IS NOT NULL)"
 PARTIAL_DEPENDENCE_SQL = f"""{scored(passenger_vectors(_AGED, key="row_number() OVER ()"), "passenger_main")}
-SELECT pclass, age::int AS set_age, count(*) AS passenger_count, avg(p[1]) AS mean_probability FROM scored GROUP BY 1,
-    2"""
+SELECT pclass, age::int AS set_age, count(*) AS passenger_count, avg(p[1]) AS mean_probability
+FROM scored GROUP BY 1, 2"""

@@ -21,9 +21,8 @@ def category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flower's features and class, or the reason why it cannot be trained on."""
-    vetted = vet_examples(
-        read_table(spark, data_dir, "flowers"), MEASUREMENTS, "species", saved_species(spark, data_dir)
-    )
+    flowers = read_table(spark, data_dir, "flowers")
+    vetted = vet_examples(flowers, MEASUREMENTS, "species", saved_species(spark, data_dir))
     return vetted.select("flower_id", "status", "features", "class_index")
 
 
@@ -46,16 +45,14 @@ def saved_stages_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     assembler = encoders.stages[-1]
     vector = named(assembler.getOutputCol())
     slots = (F.nanvl(vector[slot], F.lit(None)) for slot in range(len(assembler.getInputCols())))
-    return encoders.transform(read_table(spark, data_dir, "passengers")).select(
-        "passenger_id", F.array(*slots).alias("features")
-    )
+    encoded = encoders.transform(read_table(spark, data_dir, "passengers"))
+    return encoded.select("passenger_id", F.array(*slots).alias("features"))
 
 
 def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much current data the saved dictionaries do not cover, to decide when to refit them."""
-    return coverage(
-        read_table(spark, data_dir, "passengers"), read_table(spark, data_dir, "saved_labels"), PASSENGER_TEXTS
-    )
+    passengers, labels = read_table(spark, data_dir, "passengers"), read_table(spark, data_dir, "saved_labels")
+    return coverage(passengers, labels, PASSENGER_TEXTS)
 
 
 def feature_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:

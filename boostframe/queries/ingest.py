@@ -1,7 +1,6 @@
 """Loading CSV files, and checking and splitting what was loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boostframe.datasets import FLOWER_FIELDS, HELD_OUT_SHARE, PASSENGER_FIELDS, export_csv
 from boostframe.operators.cleaning import incomplete_report
@@ -23,9 +22,8 @@ def passenger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each field in each passenger file, to find exports that disagree."""
-    return field_types(
-        read_table(spark, data_dir, "passenger_lines"), "line_text", ["file_name"], len(PASSENGER_FIELDS)
-    )
+    lines = read_table(spark, data_dir, "passenger_lines")
+    return field_types(lines, "line_text", ["file_name"], len(PASSENGER_FIELDS))
 
 
 def passenger_incomplete_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +35,4 @@ def passenger_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's side in a repeatable 80/20 split that keeps the copies of a passenger together."""
     passengers = read_table(spark, data_dir, "passengers")
     train, test = split_by_key(passengers, ["passenger_id"], (1 - HELD_OUT_SHARE, HELD_OUT_SHARE))
-    return train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test"))).select(
-        "passenger_id", "side"
-    )
+    return train.selectExpr("passenger_id", "'train' AS side").union(test.selectExpr("passenger_id", "'test' AS side"))

@@ -22,7 +22,7 @@ from boostframe.operators.dictionaries import decode
 from boostframe.operators.rollout import PredictionTable
 from boostframe.operators.scoring import attach_latest, score, top_per_group
 from boostframe.plans.lineage import scratch_path
-from boostframe.sources.ensembles import load_ensemble
+from boostframe.sources.ensembles import stored_ensemble
 from boostframe.sources.tables import read_table
 from boostframe.stages.models import model_from
 from boostframe.workflows.chains import migrate_chain
@@ -30,21 +30,21 @@ from boostframe.workflows.chains import migrate_chain
 
 def flower_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flower's class probabilities under flower_main, and the predicted class as index and as species."""
-    scored = score(flower_vectors(spark, data_dir), load_ensemble(spark, data_dir, "flower_main"))
+    scored = score(flower_vectors(spark, data_dir), stored_ensemble(spark, data_dir, "flower_main"))
     labelled = decode(scored, "prediction", saved_species(spark, data_dir), "predicted_species")
     return labelled.selectExpr("flower_id", *CLASS_PROBABILITIES, "prediction", "predicted_species")
 
 
 def passenger_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger row, encoded with the saved dictionaries and scored with passenger_main."""
-    scored = score(passenger_vectors(spark, data_dir), load_ensemble(spark, data_dir, "passenger_main"))
+    scored = score(passenger_vectors(spark, data_dir), stored_ensemble(spark, data_dir, "passenger_main"))
     return scored.select("passenger_id", "raw_prediction", "probability", "prediction")
 
 
 def passenger_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger scores by way of Spark ML vectors, dense or sparse, both row by row and wrapped in bags."""
     indexed = passenger_vectors(spark, data_dir).drop("features")
-    model = model_from(load_ensemble(spark, data_dir, "passenger_main"))
+    model = model_from(stored_ensemble(spark, data_dir, "passenger_main"))
     assembler = VectorAssembler(inputCols=list(PASSENGER_SLOTS), outputCol="features", handleInvalid="keep")
     scored = PipelineModel([assembler, model]).transform(indexed).withColumn("array_features", wrap(F.col("features")))
     # The assembler leaves zeros out of its sparse vectors, so here an absent slot is 0.
@@ -59,18 +59,17 @@ def passenger_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_threshold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flower's class with decision thresholds that favour the rare species, and without them."""
-    ensemble = load_ensemble(spark, data_dir, "flower_main")
+    ensemble = stored_ensemble(spark, data_dir, "flower_main")
     scored = score(flower_vectors(spark, data_dir), ensemble, thresholds=(0.4, 0.1, 0.5))
     return scored.select("flower_id", "prediction", argmax(F.col("probability")).alias("plain_prediction"))
 
 
-def fare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_scores(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Every passenger row's fare as predicted by the old-format chain fare_legacy, after migrating it."""
     passengers = read_table(spark, data_dir, "passengers")
-    chain = migrate_chain(passengers, data_dir, "fare_legacy", scratch_path(spark, "fare_chain"))
-    return chain.transform(passengers).select(
-        "passenger_id", named(chain.stages[-1].getPredictionCol()).alias("prediction")
-    )
+    chain = migrate_chain(passengers, data_dir, "fare_legacy", work_path or scratch_path(spark, "fare_chain"))
+    prediction = named(chain.stages[-1].getPredictionCol())
+    return chain.transform(passengers).select("passenger_id", prediction.alias("prediction"))
 
 
 def raw_margin_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,30 +81,32 @@ def raw_margin_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger row with the newest score that any outside scorer gave it."""
-    entries = usable_scores(read_table(spark, data_dir, "score_log")).where("scored_at IS NOT NULL")
-    distinct = entries.selectExpr(
-        "passenger_id", "scored_at", "score_id", "scorer", "score AS positive_probability"
-    ).distinct()
+    entries = (
+        usable_scores(read_table(spark, data_dir, "score_log"))
+        .where("scored_at IS NOT NULL")
+        .selectExpr("passenger_id", "scored_at", "score_id", "scorer", "score AS positive_probability")
+        .distinct()
+    )
     passengers = read_table(spark, data_dir, "passengers").select("passenger_id", "ticket")
-    return attach_latest(passengers, distinct, ["passenger_id"], ["scored_at", "score_id"]).drop("scored_at")
+    return attach_latest(passengers, entries, ["passenger_id"], ["scored_at", "score_id"]).drop("scored_at")
 
 
 def top_scored_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable preview: the 20 passengers of each port whom passenger_main scores highest."""
-    scored = score(passenger_vectors(spark, data_dir), load_ensemble(spark, data_dir, "passenger_main"))
-    slim = once_per_passenger(scored, "embarked", "margins[0] AS margin", "probability[1] AS probability")
-    best = top_per_group(slim, ["embarked"], [F.desc("margin"), F.asc("passenger_id")], 20)
+    scored = score(passenger_vectors(spark, data_dir), stored_ensemble(spark, data_dir, "passenger_main"))
+    passengers = once_per_passenger(scored, "embarked", "margins[0] AS margin", "probability[1] AS probability")
+    best = top_per_group(passengers, ["embarked"], [F.desc("margin"), F.asc("passenger_id")], 20)
     return best.select("passenger_id", "embarked", "place", "probability")
 
 
-def flower_scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def flower_scores_upsert(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The prediction table after flower_next has rescored the recent flowers that flower_main scored first."""
     flowers = flower_vectors(spark, data_dir)
-    table = PredictionTable(spark, scratch_path(spark, "flower_predictions"), "flower_id")
-    runs = {
-        "flower_main": "measured_at < TIMESTAMP_NTZ '2025-04-01'",
-        "flower_next": "measured_at >= TIMESTAMP_NTZ '2025-03-25' OR measured_at IS NULL",
-    }
-    for name, period in runs.items():
-        table.roll_out(flowers.where(period), name, load_ensemble(spark, data_dir, name))
+    table = PredictionTable(spark, work_path or scratch_path(spark, "flower_predictions"), "flower_id")
+    runs = [
+        ("flower_main", "measured_at < TIMESTAMP_NTZ '2025-04-01'"),
+        ("flower_next", "measured_at >= TIMESTAMP_NTZ '2025-03-25' OR measured_at IS NULL"),
+    ]
+    for run_no, (name, period) in enumerate(runs):
+        table.roll_out(flowers.where(period), name, stored_ensemble(spark, data_dir, name), run_no=run_no)
     return table.read()

@@ -21,20 +21,19 @@ from boostframe.training.selection import cross_validate, search, train_per_grou
 from boostframe.training.settings import Settings
 
 
-def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_early_stopping(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The losses of a run that stops when validation no longer improves; the model is saved cut to its best."""
     settings = Settings(num_round=100, max_depth=3, eta=0.3, early_stopping_rounds=5, min_improvement=0.001)
     validation = is_held_out(["passenger_id"], HELD_OUT_SHARE)
     trained = train(labelled_passengers(spark, data_dir), settings, label="survived", validation=validation)
-    publish(spark, model_from(trained.ensemble, labelCol="survived"), scratch_path(spark, "stopped_model"))
+    publish(spark, model_from(trained.ensemble, labelCol="survived"), work_path or scratch_path(spark, "stopped_model"))
     passenger_count = trained.train_rows + trained.valid_rows
     rows = [
         (report.round_no, passenger_count, report.train_loss, report.valid_loss, report.round_no <= trained.kept_rounds)
         for report in trained.history
     ]
-    return small_table(
-        spark, rows, "round_no int, passenger_count bigint, train_loss double, valid_loss double, kept boolean"
-    )
+    schema = "round_no int, passenger_count bigint, train_loss double, valid_loss double, kept boolean"
+    return small_table(spark, rows, schema)
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +48,17 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(scored, areas.selectExpr("fold_no", "auc AS fold_auc"), ["fold_no"], folds * ROW_OVERHEAD_BYTES)
 
 
-def parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def parameter_search(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Two depths and two rates compared on one validation set; the best setting's model is saved."""
     choices = list(product((2, 4), (10, 30)))
     grid = [
-        Settings(
-            "multi:softprob", FLOWER_CLASSES, num_round=10, max_depth=depth, eta=percent / 100
-        ) for depth, percent in choices
+        Settings("multi:softprob", FLOWER_CLASSES, num_round=10, max_depth=depth, eta=percent / 100)
+        for depth, percent in choices
     ]
     validation = is_held_out(["flower_id"], HELD_OUT_SHARE)
     results, best = search(classed_flowers(spark, data_dir), grid, validation, label="class_index")
-    publish(spark, model_from(results[best].ensemble, labelCol="class_index"), scratch_path(spark, "best_model"))
+    best_model = model_from(results[best].ensemble, labelCol="class_index")
+    publish(spark, best_model, work_path or scratch_path(spark, "best_model"))
     rows = []
     for position, (choice, result) in enumerate(zip(choices, results)):
         last, flower_count = result.history[-1], result.train_rows + result.valid_rows
@@ -69,18 +68,18 @@ def parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def train_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_per_port(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Every passenger scored by the model of their own port; ports with fewer than 100 passengers have none."""
-    passengers = labelled_passengers(spark, data_dir).where("embarked IS NOT NULL")
+    passengers = labelled_passengers(spark, data_dir, "embarked").where("embarked IS NOT NULL")
     settings = Settings(num_round=10, eta=0.3, sketch_eps=0)
-    store = train_per_group(
-        passengers, "embarked", settings, scratch_path(spark, "port_models"), min_rows=100, label="survived"
-    )
-    router = Router(store)
+    path = work_path or scratch_path(spark, "port_models")
+    router = Router(train_per_group(passengers, "embarked", settings, path, min_rows=100, label="survived"))
     requests = passengers.withColumns({"ensemble_name": F.col("embarked"), "array_features": wrap(F.col("features"))})
     scored = router.score(router.attach(requests, "ensemble_name", "ensemble_id"), output="margins", as_margins=True)
     return scored.select(
-        *("passenger_id", "embarked", "survived"),
+        "passenger_id",
+        "embarked",
+        "survived",
         F.col("ensemble_id").isNotNull().alias("has_model"),
         sigmoid(F.col("margins")[0][0]).alias("probability"),
     )

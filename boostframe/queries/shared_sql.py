@@ -133,7 +133,7 @@ def rank_auc(entries: str, keys: Sequence[str]) -> str:
         (sum(mid_rank) FILTER (survived = 1) - positives * (positives + 1) / 2)
             / nullif(positives * negatives, 0) AS auc
     FROM (
-        SELECT *, rank() OVER (PARTITION BY {group} ORDER BY p) + (count(*) OVER (PARTITION BY {group}, p) - 1)
-            / 2 AS mid_rank
+        SELECT *, rank() OVER (PARTITION BY {group} ORDER BY p)
+            + (count(*) OVER (PARTITION BY {group}, p) - 1) / 2 AS mid_rank
         FROM {entries}
     ) GROUP BY {group}"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boostframe.datasets import MEASUREMENTS, export_csv
 from boostframe.functions.columns import named
 from boostframe.legacy import audit
-from boostframe.legacy.format import with_identity, with_payload
+from boostframe.legacy.format import PAYLOAD_COLUMNS, with_identity, with_payload
 from boostframe.legacy.migration import MODEL_KINDS, migrate_store
 from boostframe.plans.lineage import scratch_path
 from boostframe.sources.ensembles import EnsembleStore
@@ -17,20 +17,14 @@ from boostframe.workflows.chains import migrate_flower_chain
 
 def stage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage of the old store, with its folder reconciled against its chain's own list."""
-    return audit.reconcile_stages(
-        read_table(spark, data_dir, "saved_chains"), read_table(spark, data_dir, "saved_stages")
-    )
+    chains, stages = read_table(spark, data_dir, "saved_chains"), read_table(spark, data_dir, "saved_stages")
+    return audit.reconcile_stages(chains, stages)
 
 
 def legacy_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column bindings and thresholds in the payload of every old-format classifier and regressor."""
-    models = with_identity(read_table(spark, data_dir, "saved_stages")).where("boosted").where(
-        named("kind").isin(*MODEL_KINDS)
-    )
-    return with_payload(models).select(
-        *("stage_id", "kind", "readable", "features_col", "label_col", "prediction_col", "raw_prediction_col"),
-        *("thresholds", "num_classes"),
-    )
+    models = with_identity(read_table(spark, data_dir, "saved_stages")).where(named("kind").isin(*MODEL_KINDS))
+    return with_payload(models).select("stage_id", "kind", "readable", *PAYLOAD_COLUMNS)
 
 
 def unsupported_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,25 +38,27 @@ def chain_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.column_problems(read_table(spark, data_dir, "saved_stages"), sorted(columns))
 
 
-def ensemble_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_save_reload(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Every stored ensemble saved as a model of its own, and the nodes of the loaded copies with their routes."""
-    nodes = export_store(
-        EnsembleStore.read(spark, data_dir), scratch_path(
-            spark, "models"
-        ), featuresCol="features", predictionCol="prediction"
-    )
-    return nodes.selectExpr(
-        *("ensemble_name", "round_no", "class_no", "route", "task", "base_margin", "feature_no"),
-        *("float(threshold) AS threshold", "missing_left", "leaf_value"),
+    store, path = EnsembleStore.read(spark, data_dir), work_path or scratch_path(spark, "models")
+    return export_store(store, path, featuresCol="features", predictionCol="prediction").selectExpr(
+        "ensemble_name",
+        "round_no",
+        "class_no",
+        "route",
+        "task",
+        "base_margin",
+        "feature_no",
+        "float(threshold) AS threshold",
+        "missing_left",
+        "leaf_value",
     )
 
 
-def legacy_chain_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_chain_migrate(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The flower lines scored by chain flower_legacy, after it was migrated, saved and loaded."""
-    output_path = scratch_path(spark, "flower_chain")
-    scored = migrate_flower_chain(
-        spark, f"{data_dir}/flower_legacy", output_path, export_csv(spark, data_dir, "flower_lines")
-    )
+    csv_path, output_path = export_csv(spark, data_dir, "flower_lines"), work_path or scratch_path(spark, "chain")
+    scored = migrate_flower_chain(spark, f"{data_dir}/flower_legacy", output_path, csv_path)
     indexer, *_, classifier = load(spark, output_path).stages
     return scored.select(
         *MEASUREMENTS,
@@ -74,6 +70,6 @@ def legacy_chain_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_store_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_store_migrate(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The outcome for every chain of migrating the whole old store to a new one."""
-    return migrate_store(spark, data_dir, scratch_path(spark, "model_store")).drop("chain_name")
+    return migrate_store(spark, data_dir, work_path or scratch_path(spark, "model_store")).drop("chain_name")

@@ -5,7 +5,7 @@ from boostframe.datasets import MEASUREMENTS, PASSENGER_FIELDS
 _STAGES = """(
     SELECT *, if(json_valid(meta_json), meta_json, NULL)::json AS meta,
         try_cast(regexp_extract(folder, '^([0-9]+)_', 1) AS int) AS place,
-            regexp_extract(folder, '^[0-9]+_(.*)', 1) AS uid
+        regexp_extract(folder, '^[0-9]+_(.*)', 1) AS uid
     FROM saved_stages
 )"""
 _DATA_COLUMNS = ("flower_id", "plot_id", "measured_at", *MEASUREMENTS, "species", *PASSENGER_FIELDS)
@@ -14,8 +14,8 @@ STAGE_CATALOG_SQL = f"""
 WITH listed AS (
     SELECT chain_id, unnest(uids) AS uid, (generate_subscripts(uids, 1) - 1)::int AS listed_position
     FROM (
-        SELECT chain_id, json_extract_string(if(json_valid(meta_json), meta_json, NULL),
-            '$.paramMap.stageUids[*]') AS uids
+        SELECT chain_id,
+            json_extract_string(if(json_valid(meta_json), meta_json, NULL), '$.paramMap.stageUids[*]') AS uids
         FROM saved_chains
     )
 )

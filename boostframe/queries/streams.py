@@ -1,78 +1,93 @@
-"""The streaming jobs, backfilled from the tables of a data folder."""
+"""The streaming jobs, with the models and dictionaries of a data folder.
+
+Given an `inbox` and a `work_path`, a job handles the files that have arrived since its last run there. Without
+an inbox it is backfilled from the data folder's own table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boostframe.datasets import (
-    FLOWER_CLASSES,
-    MEASUREMENTS,
-    PASSENGER_FIELDS,
-    export_csv,
-    passenger_encoder,
-    saved_species,
-)
+from boostframe.datasets import FLOWER_CLASSES, MEASUREMENTS, PASSENGER_FIELDS, passenger_encoder, saved_species
 from boostframe.functions.vectors import assemble
 from boostframe.operators.dictionaries import encode
 from boostframe.operators.scoring import score
 from boostframe.plans.lineage import scratch_path
 from boostframe.sources.ensembles import EnsembleStore, load_ensemble
 from boostframe.streaming import monitoring
+from boostframe.streaming.inputs import csv_stream, table_stream
 from boostframe.streaming.learning import score_and_learn
-from boostframe.streaming.runner import BACKFILL_BATCHES, files_per_batch, table_stream
-from boostframe.streaming.serving import answer_requests, score_arriving_csv
+from boostframe.streaming.serving import answer_requests, score_or_quarantine
 from boostframe.training.settings import Settings
 
 
-def stream_bag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bag_scores(
+    spark: SparkSession, data_dir: str, work_path: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Every request answered exactly once by the ensemble it asks for."""
-    requests = table_stream(spark, data_dir, "feature_bags")
-    return answer_requests(requests, EnsembleStore.read(spark, data_dir), scratch_path(spark, "answers"))
+    path = work_path or scratch_path(spark, "answers")
+    requests = table_stream(spark, data_dir, "feature_bags", path, inbox)
+    return answer_requests(requests, EnsembleStore.read(spark, data_dir), path)
 
 
-def stream_csv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_scores(
+    spark: SparkSession, data_dir: str, work_path: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The well-formed lines of arriving passenger files, scored by passenger_main; the others are quarantined."""
-    inbox = export_csv(spark, data_dir, "passenger_lines", least_files=BACKFILL_BATCHES)
+    path = work_path or scratch_path(spark, "csv_scores")
     encoder, ensemble = passenger_encoder(spark, data_dir), load_ensemble(spark, data_dir, "passenger_main")
-    scored, _ = score_arriving_csv(
-        spark,
-        inbox,
+    scored, _ = score_or_quarantine(
+        csv_stream(spark, data_dir, "passenger_lines", list(PASSENGER_FIELDS), path, inbox),
         types={**PASSENGER_FIELDS, "pclass": "double", "sib_sp": "double", "par_ch": "double"},
         score=lambda rows: score(encoder.transform(rows), ensemble),
         outputs={"probability": "probability[1]", "prediction": "prediction"},
-        path=scratch_path(spark, "csv_scores"),
-        files_per_batch=files_per_batch(spark.read.text(inbox)),
+        path=path,
     )
     return scored
 
 
-def stream_hourly_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_classes(
+    spark: SparkSession, data_dir: str, work_path: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The mix of classes that flower_main predicts, per hour of measurement."""
-    flowers, ensemble = table_stream(spark, data_dir, "flowers"), load_ensemble(spark, data_dir, "flower_main")
-    return monitoring.hourly_classes(flowers, ensemble, scratch_path(spark, "hourly_classes"))
+    path = work_path or scratch_path(spark, "hourly_classes")
+    flowers = table_stream(spark, data_dir, "flowers", path, inbox)
+    return monitoring.hourly_classes(flowers, load_ensemble(spark, data_dir, "flower_main"), path)
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, work_path: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Each scorer's accuracy and log loss per day."""
-    return monitoring.daily_quality(table_stream(spark, data_dir, "score_log"), scratch_path(spark, "daily_quality"))
+    path = work_path or scratch_path(spark, "daily_quality")
+    return monitoring.daily_quality(table_stream(spark, data_dir, "score_log", path, inbox), path)
 
 
-def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_scores(
+    spark: SparkSession, data_dir: str, work_path: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The newest score per passenger and scorer."""
-    table = monitoring.latest_scores(table_stream(spark, data_dir, "score_log"), scratch_path(spark, "latest_scores"))
-    return table.drop("scored_at")
+    path = work_path or scratch_path(spark, "latest_scores")
+    return monitoring.latest_scores(table_stream(spark, data_dir, "score_log", path, inbox), path).drop("scored_at")
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_refresh(
+    spark: SparkSession, data_dir: str, work_path: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Every flower scored by the model version current at its arrival; each batch then adds three rounds."""
-    flowers = table_stream(spark, data_dir, "flowers")
+    path = work_path or scratch_path(spark, "refreshed_model")
+    flowers = table_stream(spark, data_dir, "flowers", path, inbox)
     classed = encode(flowers, "species", saved_species(spark, data_dir), "class_index", invalid="null")
     scored = score_and_learn(
         classed.select("flower_id", "class_index", assemble(MEASUREMENTS)),
         load_ensemble(spark, data_dir, "flower_main"),
         Settings("multi:softprob", FLOWER_CLASSES, num_round=3),
-        scratch_path(spark, "refreshed_model"),
+        path,
         label="class_index",
     )
     return scored.selectExpr(
-        *("flower_id", "int(class_index) AS class_index", "model_version", "model_rounds", "prediction"),
+        "flower_id",
+        "int(class_index) AS class_index",
+        "model_version",
+        "model_rounds",
+        "prediction",
         "probability[prediction] AS probability",
     )

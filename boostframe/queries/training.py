@@ -1,7 +1,5 @@
 """Training on the flower, passenger and embedding tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +11,19 @@ from boostframe.datasets import (
     MEASUREMENTS,
     PASSENGER_SLOTS,
     classed_flowers,
+    distinct_vectors,
     labelled_passengers,
     labelled_rows,
     passenger_vectors,
 )
 from boostframe.functions.columns import all_of, count_true, is_finite, is_missing
-from boostframe.functions.trees import margins, staged_margin
+from boostframe.functions.trees import staged_margin
 from boostframe.functions.vectors import assemble
 from boostframe.legacy.migration import StoredChain
 from boostframe.operators.ranking import roc_auc
 from boostframe.operators.scoring import score
 from boostframe.operators.splitting import is_held_out
+from boostframe.operators.walking import with_margins
 from boostframe.plans.lineage import materialize, scratch_path
 from boostframe.sources.ensembles import NodeTable, load_ensemble
 from boostframe.sources.tables import read_table, small_table
@@ -112,9 +112,8 @@ def train_from_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
     params = StoredChain.from_old_store(spark, data_dir, "passenger_legacy").training_params()
     settings = Settings.from_params(params, objective="binary:logistic", num_round=20)
     trained = train(materialize(labelled_rows(spark, data_dir)), settings, label="survived")
-    return NodeTable.of(spark, trained.ensemble).nodes.drop("class_no").withColumn(
-        "threshold", F.col("threshold").cast("float")
-    )
+    nodes = NodeTable.of(spark, trained.ensemble).nodes
+    return nodes.drop("class_no").withColumn("threshold", F.col("threshold").cast("float"))
 
 
 def train_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +123,8 @@ def train_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
         num_round=20, max_depth=3, eta=0.3, subsample=0.5, colsample_bytree=7 / 9, colsample_bylevel=5 / 7, sketch_eps=0
     )
     trained = train(passengers, settings, label="survived")
-    stages = passengers.select(
-        F.col("survived").alias("label"), F.posexplode(
-            staged_margin(trained.ensemble, F.col("features"))
-        ).alias("stage", "score")
-    )
+    after_each_round = F.posexplode(staged_margin(trained.ensemble, F.col("features"))).alias("stage", "score")
+    stages = passengers.select(F.col("survived").alias("label"), after_each_round)
     aucs = [row.auc for row in sorted(roc_auc(stages, ["stage"]).collect())]
     used = [sorted({split.feature_no for split in tree.splits.values()}) for tree in trained.ensemble.trees]
     rows = [
@@ -171,9 +167,10 @@ def train_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = usable.withColumn("class_no", F.array_position(F.lit(labels), F.col("label")) - 1)
     trained = train(examples, Settings("multi:softprob", len(labels), num_round=10), "embedding", "class_no")
     return score(usable, trained.ensemble, "embedding").select(
-        "vec_id", "label", F.col("probability").alias("probabilities"), F.lit(labels)[F.col("prediction")].alias(
-            "prediction"
-        )
+        "vec_id",
+        "label",
+        F.col("probability").alias("probabilities"),
+        F.lit(labels)[F.col("prediction")].alias("prediction"),
     )
 
 
@@ -187,18 +184,15 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.select("feature_no", "threshold", "missing_left", "gain", "left_rows")
 
 
-def train_continued(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_continued(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Passenger margins before and after passenger_small was extended on current data and saved as one model."""
     passengers, stored = labelled_passengers(spark, data_dir), load_ensemble(spark, data_dir, "passenger_small")
     extended = train(passengers, Settings(num_round=20), label="survived", start_from=stored).ensemble
-    publish(spark, model_from(extended, labelCol="survived"), scratch_path(spark, "extended_model"))
-    added = replace(
-        extended, header=replace(extended.header, base_margin=0.0), trees=extended.trees[len(stored.trees) :]
-    )
-    parts = {"old_margin": stored, "added_margin": added, "new_margin": extended}
-    return passengers.select(
-        "passenger_id", "survived", *(margins(part, F.col("features"))[0].alias(name) for name, part in parts.items())
-    )
+    publish(spark, model_from(extended, labelCol="survived"), work_path or scratch_path(spark, "extended_model"))
+    parts = {"old_margin": stored, "added_margin": extended.after_round(stored.last_round), "new_margin": extended}
+    for name, part in parts.items():
+        passengers = with_margins(passengers, part, output=name)
+    return passengers.selectExpr("passenger_id", "survived", *(f"{name}[0] AS {name}" for name in parts))
 
 
 def leaf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

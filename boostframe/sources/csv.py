@@ -29,9 +29,14 @@ def read_fields(reader: DataFrameReader | DataStreamReader, path: str, names: Se
     """Every line's fields as text, named by position, and `ragged_line`. Empty and absent fields are null."""
     schema = StructType([StructField(name, StringType()) for name in [*names, RAGGED_LINE]])
     # The parser only counts the fields that it is asked for, so it must always be asked for all.
-    return reader.schema(schema).options(
-        **_DIALECT, columnNameOfCorruptRecord=RAGGED_LINE, columnPruning=False
-    ).csv(path)
+    options = {**_DIALECT, "columnNameOfCorruptRecord": RAGGED_LINE, "columnPruning": False}
+    return reader.schema(schema).options(**options).csv(path)
+
+
+def line_text(names: Sequence[str]) -> Column:
+    """A row of `read_fields` as a CSV line again."""
+    untrimmed = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return F.coalesce(RAGGED_LINE, F.to_csv(F.struct(*map(named, names)), untrimmed))
 
 
 def typed_fields(types: Mapping[str, str]) -> list[Column]:
@@ -47,9 +52,11 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], header: b
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, names: Sequence[str], required: Mapping[
-        str, str
-    ] | None = None, header: bool = False
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    required: Mapping[str, str] | None = None,
+    header: bool = False,
 ) -> DataFrame:
     """Read files whose column types are inferred from all lines, and name the columns by position.
 
@@ -60,11 +67,10 @@ def read_csv_inferred(
     fields = read_fields(spark.read.option("header", header), path, names)
     unquoted = F.regexp_replace(RAGGED_LINE, '"[^"]*"', "")
     width = F.coalesce(F.regexp_count(unquoted, F.lit(",")) + 1, F.lit(len(names)))
+    rungs = F.array(*(F.max(_storable_rung(named(name))) for name in names))
     profile = (
         fields.groupBy(width.alias("width"))
-        .agg(
-            F.count("*").alias("lines"), F.array(*(F.max(_storable_rung(named(name))) for name in names)).alias("rungs")
-        )
+        .agg(F.count("*").alias("lines"), rungs.alias("rungs"))
         .agg(
             F.max_by("width", F.struct("lines", F.col("width") == len(names), "width")).alias("width"),
             F.array(*(F.max(F.col("rungs")[position]) for position in range(len(names)))).alias("rungs"),

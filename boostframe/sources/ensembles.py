@@ -1,7 +1,8 @@
 """Ensembles as tables: `ensembles` has a row per model and `tree_nodes` a row per node."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +29,26 @@ class NodeTable:
         return cls(ensemble.header, spark.createDataFrame(ensemble.to_arrow()).coalesce(1))
 
     def load(self) -> Ensemble:
+        if self._whole is None:
+            raise ValueError(f"an ensemble of more than {MAX_NODES:,} nodes is too large to load at once")
+        return self._whole
+
+    def parts(self) -> Iterator[Ensemble]:
+        """The whole ensemble if it can be loaded, and otherwise runs of its rounds whose margins add up to it."""
+        if self._whole is not None:
+            yield self._whole
+            return
+        first, last = self.nodes.agg(F.min("round_no"), F.max("round_no")).first()
+        if first == last:
+            raise ValueError(f"round {first} alone has more than {MAX_NODES:,} nodes")
+        early = F.col("round_no") <= (first + last) // 2
+        yield from NodeTable(self.header, self.nodes.where(early)).parts()
+        yield from NodeTable(replace(self.header, base_margin=0.0), self.nodes.where(~early)).parts()
+
+    @cached_property
+    def _whole(self) -> Ensemble | None:
         nodes = self.nodes.limit(MAX_NODES + 1).toArrow()
-        if nodes.num_rows > MAX_NODES:
-            raise ValueError(f"an ensemble of more than {MAX_NODES:,} nodes is too large to send to every executor")
-        return Ensemble.from_arrow(self.header, nodes)
+        return Ensemble.from_arrow(self.header, nodes) if nodes.num_rows <= MAX_NODES else None
 
 
 @dataclass(frozen=True)
@@ -51,9 +68,7 @@ class EnsembleStore:
         headers, nodes = [], [NODE_SCHEMA.insert(0, pa.field("ensemble_id", pa.int64())).empty_table()]
         for ensemble_id, (name, ensemble) in enumerate(ensembles.items(), first_id):
             if ensemble.header.double_precision:
-                raise ValueError(
-                    f"{name} has double-precision thresholds, which a store cannot hold; save it as a model"
-                )
+                raise ValueError(f"a store cannot hold the double-precision thresholds of {name}")
             headers.append((ensemble_id, name, *(getattr(ensemble.header, column) for column in HEADER_COLUMNS)))
             table = ensemble.to_arrow()
             nodes.append(table.add_column(0, "ensemble_id", pa.repeat(ensemble_id, table.num_rows)))
@@ -89,5 +104,9 @@ class EnsembleStore:
         return self.table_of(found[0])
 
 
+def stored_ensemble(spark: SparkSession, folder: str, name: str) -> NodeTable:
+    return EnsembleStore.read(spark, folder).named(name)
+
+
 def load_ensemble(spark: SparkSession, folder: str, name: str) -> Ensemble:
-    return EnsembleStore.read(spark, folder).named(name).load()
+    return stored_ensemble(spark, folder, name).load()

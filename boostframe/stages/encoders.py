@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from boostframe.functions.columns import check_columns
 from boostframe.functions.vectors import assemble
-from boostframe.operators.dictionaries import Dictionary, encode, fit_dictionaries
+from boostframe.operators.dictionaries import Dictionary, encode, entries_of, fit_dictionaries
 from boostframe.stages.saving import SavedStage
 
 
@@ -47,22 +47,18 @@ class CategoryIndexerModel(_IndexerParams, Model):
         return dataset
 
     def save_data(self, spark: SparkSession, path: str) -> dict:
-        tables = (
-            dictionary.entries.select(
-                F.lit(field).alias("field_name"), "label_text", F.col("label_index").cast("bigint")
-            )
-            for field, dictionary in self.dictionaries.items()
-        )
+        tables, measures = [], {}
+        for field, dictionary in self.dictionaries.items():
+            index = F.col("label_index").cast("bigint")
+            tables.append(dictionary.entries.select(F.lit(field).alias("field_name"), "label_text", index))
+            measures[field] = [dictionary.size, dictionary.text_bytes, dictionary.labels]
         reduce(DataFrame.union, tables).write.parquet(path)
-        return {field: [dictionary.size, dictionary.text_bytes] for field, dictionary in self.dictionaries.items()}
+        return measures
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, params: Mapping, details: Mapping) -> Self:
         labels = spark.read.schema("field_name string, label_text string, label_index bigint").parquet(path)
-        dictionaries = {
-            field: Dictionary(labels.where(F.col("field_name") == field).drop("field_name"), *sizes)
-            for field, sizes in details.items()
-        }
+        dictionaries = {field: Dictionary(entries_of(labels, field), *measures) for field, measures in details.items()}
         return cls(dictionaries, **params)
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import cached_property
 from typing import Self
 
 from pyspark.ml import Model
@@ -22,9 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from boostframe.ensemble import BINARY, MULTICLASS, NODE_SCHEMA, REGRESSION, Ensemble, Header
 from boostframe.functions.columns import check_columns
 from boostframe.functions.links import check_thresholds
-from boostframe.functions.trees import margins
-from boostframe.functions.vectors import as_array, is_ml_vector
+from boostframe.functions.vectors import is_ml_vector
 from boostframe.operators.scoring import verdicts
+from boostframe.operators.walking import with_margins
 from boostframe.sources.ensembles import NodeTable
 from boostframe.stages.saving import SavedStage
 
@@ -67,7 +66,7 @@ class BoostedModel(PredictorColumns, Model):
         self.header, self._trees = trees.header, trees
         self._configure(params)
 
-    @cached_property
+    @property
     def ensemble(self) -> Ensemble:
         return self._trees if isinstance(self._trees, Ensemble) else self._trees.load()
 
@@ -82,8 +81,7 @@ class BoostedModel(PredictorColumns, Model):
         check_columns(dataset, [features], [])
         outputs = self._outputs(F.col("_margins"), is_ml_vector(dataset, features))
         check_columns(dataset, [], [name for name, _ in outputs])
-        scored = dataset.withColumn("_margins", margins(self.ensemble, as_array(dataset, features)))
-        return scored.withColumns(dict(outputs)).drop("_margins")
+        return with_margins(dataset, self._trees, features, "_margins").withColumns(dict(outputs)).drop("_margins")
 
     def save_data(self, spark: SparkSession, path: str) -> dict:
         self.node_table(spark).nodes.write.parquet(path)

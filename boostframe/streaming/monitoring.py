@@ -17,9 +17,8 @@ LEAST_PROBABILITY = 1e-15
 def hourly_classes(flowers: DataFrame, ensemble: Ensemble, path: str) -> DataFrame:
     """Per hour of measurement and predicted class: the flowers, the incomplete ones, and the mean confidence."""
     scored = score(flowers.where("measured_at IS NOT NULL").select("*", assemble(MEASUREMENTS)), ensemble)
-    mix = scored.groupBy(
-        F.expr("date(measured_at) AS measured_on"), F.expr("hour(measured_at) AS hour_no"), "prediction"
-    ).agg(
+    hour = (F.expr("date(measured_at) AS measured_on"), F.expr("hour(measured_at) AS hour_no"))
+    mix = scored.groupBy(*hour, "prediction").agg(
         F.count("*").alias("flower_count"),
         F.count_if(any_of(is_missing(F.col(name)) for name in MEASUREMENTS)).alias("incomplete_count"),
         F.avg(F.array_max("probability")).alias("mean_probability"),

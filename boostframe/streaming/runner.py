@@ -1,14 +1,11 @@
-"""Starting streams and running them until their input is used up."""
+"""Runs a stream until its input is used up."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from boostframe.plans.lineage import scratch_path
-from boostframe.sources.tables import SCHEMAS, in_several_files, read_table, table_path
-
 # No row is ever too late for these jobs, so their state grows with the keys and belongs on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -16,28 +13,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-BACKFILL_BATCHES = 3
-# Bounds the work that a failed batch has to repeat.
-MOST_FILES_PER_BATCH = 10_000
-
-
-def files_per_batch(rows: DataFrame, batches: int = BACKFILL_BATCHES) -> int:
-    return min(max(1, len(rows.inputFiles()) // batches), MOST_FILES_PER_BATCH)
-
-
-def table_stream(spark: SparkSession, data_dir: str, name: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A table as a stream of at least `batches` batches, for a backfill.
-
-    A batch is made of whole files, so a table with fewer files than that is first copied into enough of them.
-    """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
-        path = scratch_path(spark, name)
-        in_several_files(table, batches).parquet(path)
-        table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spark.readStream.schema(SCHEMAS[name]).option(
-        "maxFilesPerTrigger", files_per_batch(table, batches)
-    ).parquet(path)
 
 
 def run_until_idle(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:

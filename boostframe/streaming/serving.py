@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
 from boostframe.functions.text import parse_as
 from boostframe.operators.routing import Router
-from boostframe.sources.csv import RAGGED_LINE, read_fields, typed_fields
+from boostframe.sources.csv import RAGGED_LINE, line_text, typed_fields
 from boostframe.sources.ensembles import EnsembleStore
 from boostframe.streaming.runner import run_until_idle
 from boostframe.streaming.sinks import append_stream
@@ -23,42 +23,33 @@ def answer_requests(requests: DataFrame, store: EnsembleStore, path: str) -> Dat
     return append_stream(first_seen, path, ANSWER_SCHEMA, lambda batch, _: router.score(batch).drop("array_features"))
 
 
-def score_arriving_csv(
-    spark: SparkSession,
-    inbox: str,
+def score_or_quarantine(
+    fields: DataFrame,
     types: Mapping[str, str],
     score: Callable[[DataFrame], DataFrame],
     outputs: Mapping[str, str],
     path: str,
-    files_per_batch: int = 100,
 ) -> tuple[DataFrame, DataFrame]:
-    """Score the lines of new files in `inbox`; return all scored rows and all quarantined lines so far.
+    """Score a stream of CSV fields; return all scored rows and all quarantined lines so far.
 
     A line is accepted if it has the fields in `types` and the first of them, its key, is readable. `score`
     appends columns, and `outputs` gives the SQL expression of each one to store beside the key. Both kinds of
     line go to one table in one commit, in separate partitions, so they can never disagree about a file.
     """
-    key = next(iter(types))
-    fields = read_fields(spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox, list(types))
+    spark, key = fields.sparkSession, next(iter(types))
     accepted = F.col(RAGGED_LINE).isNull() & parse_as(named(key), types[key]).isNotNull()
-    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    line = F.coalesce(F.col(RAGGED_LINE), F.to_csv(F.struct(*map(named, types)), as_written))
     lines = fields.select(
         *typed_fields(types),
         F.when(accepted, "scored").otherwise("quarantined").alias("outcome"),
         F.when(~accepted, F.col("_metadata.file_name")).alias("file_name"),
-        F.when(~accepted, line).alias("line_text"),
+        F.when(~accepted, line_text(list(types))).alias("line_text"),
     )
     is_scored = F.col("outcome") == "scored"
-    results = score(lines).select(
-        named(key),
-        *(F.when(is_scored, F.expr(expression)).alias(name) for name, expression in outputs.items()),
-        *("file_name", "line_text", "outcome"),
-    )
-    run_until_idle(
-        spark, results.writeStream.format("parquet").partitionBy("outcome").option("path", f"{path}/table"), path
-    )
+    scores = (F.when(is_scored, F.expr(expression)).alias(name) for name, expression in outputs.items())
+    results = score(lines).select(named(key), *scores, "file_name", "line_text", "outcome")
+    writer = results.writeStream.format("parquet").partitionBy("outcome").option("path", f"{path}/table")
+    run_until_idle(spark, writer, path)
+
     stored = spark.read.schema(results.schema).parquet(f"{path}/table")
-    return stored.where(is_scored).select(named(key), *outputs), stored.where(~is_scored).select(
-        "file_name", "line_text"
-    )
+    scored, quarantined = stored.where(is_scored), stored.where(~is_scored)
+    return scored.select(named(key), *outputs), quarantined.select("file_name", "line_text")

@@ -6,12 +6,11 @@ from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.ensemble import Header, Node
-from boostframe.functions.columns import is_finite
-from boostframe.functions.trees import double_sql
+from boostframe.functions.tree_sql import slot_sql
 from boostframe.kernels.matrices import feature_rows, to_matrix
 from boostframe.plans.quantiles import cut_points
 from boostframe.training.settings import Settings
@@ -44,29 +43,6 @@ def to_branch(nodes: Mapping[int, Node], cuts: Cuts, exits: Mapping[int, int], n
     return node.feature_no, bisect_left(cuts[node.feature_no], node.threshold) + 1, node.missing_left, left, right
 
 
-def slot_sql(header: Header, slot: int, vector: str = "features") -> str:
-    """One slot of an array column as the model reads it: rounded to its precision, and null when missing."""
-    value = f"nullif(nullif(get({vector}, {slot}), double('NaN')), {double_sql(header.missing_value)})"
-    return value if header.double_precision else f"double(float({value}))"
-
-
-def valid_label(header: Header, label: Column) -> Column:
-    """Whether the label is a class number, or for regression a finite number. Never null."""
-    if header.num_classes is None:
-        return label.isNotNull() & is_finite(label)
-    return label.isNotNull() & label.between(0, header.num_classes - 1) & (label == F.rint(label))
-
-
-def check_training_rows(header: Header, rows: int, bad_vectors: int, bad_labels: int) -> None:
-    if not rows:
-        raise ValueError("there are no training rows")
-    if bad_vectors:
-        raise ValueError(f"{bad_vectors} rows lack a vector of width {header.num_features}")
-    if bad_labels:
-        wanted = f"a class number below {header.num_classes}" if header.num_classes else "a finite number"
-        raise ValueError(f"{bad_labels} rows have a label that is not {wanted}")
-
-
 def find_cuts(examples: DataFrame, header: Header, settings: Settings, segments: Collection[int]) -> dict[int, Cuts]:
     """The distinct quantiles of every feature, for each segment from that segment's rows alone."""
     values = [F.expr(slot_sql(header, slot)) for slot in range(header.num_features)]

@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache
 
 import numpy as np
@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from boostframe.ensemble import Header
 from boostframe.kernels import histograms
 from boostframe.kernels.cells import BLOCK_ARRAYS, to_blocks
 from boostframe.plans.lineage import materialize
+from boostframe.training.settings import Settings
+from boostframe.training.validation import check_cells
 
 BLOCK_SCHEMA = ", ".join(["segment int", *(f"{name} binary" for name in BLOCK_ARRAYS)])
 SUMS_SCHEMA = StructType([StructField("task_no", LongType()), StructField("sums", BinaryType())])
 
+# The work of a pass is cells x features x margins. A task gets at least the first amount, so that it outweighs
+# its own start, and at most the second, so that its blocks fit in memory.
+LEAST_TASK_WORK, MOST_TASK_WORK = 300_000, 100_000_000
 # Partial sums are merged on the executors, this many into one, until they total at most COLLECT_BYTES.
 MERGE_FAN_IN = 32
 COLLECT_BYTES = 32 << 20
@@ -26,19 +32,30 @@ COLLECT_BYTES = 32 << 20
 class Blocks:
     """Cells and their margins, cached on the executors and backed by a reliable checkpoint.
 
-    The margins lag behind the model: a pass replays the newest trees from memory, and `store_margins` folds
+    The margins lag behind the model: a pass adds the newest trees as it goes, and `store_margins` folds
     them in now and then. A lost executor therefore costs one re-read of its checkpoint files.
     """
 
-    def __init__(self, cells: DataFrame, base_margins: Mapping[int, Sequence[float]], tasks: int, on_disk: bool):
+    def __init__(self, cells: DataFrame, header: Header, base_margins: Mapping[int, list[float]], settings: Settings):
         """`base_margins` gives each segment its margin rows; a `start` column in `cells` is added to them."""
-        self._tasks = tasks
-        self._storage = StorageLevel.DISK_ONLY if on_disk else StorageLevel.MEMORY_AND_DISK_DESER
-        # Hashing whole cells spreads even the largest segment evenly; sorting fixes the order of every sum.
-        spread = cells.repartition(tasks, "hash").sortWithinPartitions("segment", "hash")
-        self._blocks = materialize(
-            spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA)
-        ).persist(self._storage)
+        self._storage = StorageLevel.DISK_ONLY if settings.use_external_memory else StorageLevel.MEMORY_AND_DISK_DESER
+        cells = cells.persist(self._storage)
+        try:
+            measures = [F.count("*").alias("cells"), F.bit_xor(F.xxhash64("hash", "rows")).alias("data_hash")]
+            self._census = check_cells(cells, header, F.col("bins").isNotNull(), ["segment"], measures)
+            work = sum(part.cells * header.num_features * len(base_margins[part.segment]) for part in self._census)
+            self._tasks = settings.num_workers or _task_count(work, cells.sparkSession.sparkContext.defaultParallelism)
+            # Hashing whole cells spreads even the largest segment evenly; sorting fixes the order of every sum.
+            spread = cells.repartition(self._tasks, "hash").sortWithinPartitions("segment", "hash")
+            blocks = materialize(spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA))
+        finally:
+            cells.unpersist()
+        self._blocks = blocks.persist(self._storage)
+        self.cells_per_task = sum(part.cells for part in self._census) / self._tasks
+        self.data_hash = sum(part.data_hash for part in self._census)
+
+    def row_count(self, segments: Collection[int]) -> int:
+        return sum(part.rows for part in self._census if part.segment in segments)
 
     def sums(self, requests: Sequence[dict]) -> list[np.ndarray]:
         """One pass over all blocks that answers every model's request with its losses and histograms."""
@@ -60,6 +77,10 @@ class Blocks:
         self._blocks.unpersist()
 
 
+def _task_count(work: int, cores: int) -> int:
+    return max(min(math.ceil(work / LEAST_TASK_WORK), cores), math.ceil(work / MOST_TASK_WORK))
+
+
 _serialized = cache(cloudpickle.dumps)
 
 

@@ -35,14 +35,15 @@ class Booster:
         candidate: Candidate,
         progress: Progress,
         first_margin: Mapping[int, int],
-        last_round: int,
+        stop_after: int | None,
         checkpoints: Checkpoints | None,
     ):
         self.settings, self.progress, self.finished = candidate.settings, progress, False
         self.backlog = Backlog(progress.cuts)
         for tree in progress.trees:
             self.backlog.add(tree)
-        self._last_round, self._checkpoints = last_round, checkpoints
+        self._last_round = min(self.settings.num_round, math.inf if stop_after is None else stop_after)
+        self._checkpoints = checkpoints
         self._run_no = progress.history[-1].run_no + 1 if progress.history else 1
         self._growing: list[GrowingTree] = []
         self._starts_round = True

@@ -1,29 +1,26 @@
 """Histogram-based gradient boosting, for one model or for many that share their passes over the data."""
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble, Header
 from boostframe.functions.columns import named
-from boostframe.functions.trees import margins
-from boostframe.functions.vectors import as_array, declared_width
-from boostframe.training.binning import Cuts, check_training_rows, find_cuts, to_cells, valid_label
+from boostframe.functions.vectors import as_array
+from boostframe.operators.walking import with_margins
+from boostframe.training.binning import Cuts, find_cuts, to_cells
 from boostframe.training.blocks import Blocks
 from boostframe.training.booster import Booster, Candidate
 from boostframe.training.progress import Checkpoints, Progress, RoundReport
 from boostframe.training.settings import Settings
+from boostframe.training.validation import feature_count
 
 # The sums that one task returns per pass. Levels that need more are spread over several passes.
 SUMS_PER_PASS = 1 << 21
-# The work of a pass is cells x features x margins. A task gets at least the first amount, so that it outweighs
-# its own start, and at most the second, so that its blocks fit in memory.
-LEAST_TASK_WORK, MOST_TASK_WORK = 300_000, 100_000_000
 # Margins are stored again once a task's cells x backlog entries exceed this, within these backlog lengths.
 BACKLOG_WORK, SHORTEST_BACKLOG, LONGEST_BACKLOG = 2_000_000, 48, 200
 
@@ -77,72 +74,37 @@ def train_together(
     """Train several models for the number of Spark jobs that one takes. `segment` numbers each row's part."""
     settings = _shared_settings(candidates)
     header = settings.header(start_from.header.num_features if start_from else feature_count(rows, features))
+    if start_from and repr(replace(start_from.header, base_margin=header.base_margin)) != repr(header):
+        raise ValueError(f"settings that give {header} cannot continue an ensemble with {start_from.header}")
+    base_margins, first_margins = _margin_layout(candidates, continued=start_from is not None)
     examples = rows.select(
         segment.cast("int").alias("segment"),
         as_array(rows, features).alias("features"),
         named(label).cast("double").alias("label"),
-    ).where(F.col("segment").isin(sorted({no for candidate in candidates for no in candidate.segments})))
-    if start_from:
-        if repr(replace(start_from.header, base_margin=header.base_margin)) != repr(header):
-            raise ValueError(f"settings that give {header} cannot continue an ensemble with {start_from.header}")
-        examples = examples.withColumn("start", margins(start_from, F.col("features")))
+    ).where(F.col("segment").isin(*base_margins))
 
-    checkpoints = Checkpoints(rows.sparkSession, settings) if settings.checkpoint_path else None
+    checkpoints = Checkpoints(rows.sparkSession, settings, header) if settings.checkpoint_path else None
     resumed = checkpoints.newest(settings.num_round) if checkpoints else None
-    if resumed and len(resumed.cuts) != header.num_features:
-        raise ValueError(f"the checkpoints in {settings.checkpoint_path} were made from other data")
-    cuts = dict.fromkeys(candidates[0].segments, resumed.cuts) if resumed else _segment_cuts(
-        examples, header, candidates
-    )
-
-    base_margins, first_margins = defaultdict(list), []
-    for candidate in candidates:
-        first_margins.append({no: len(base_margins[no]) for no in candidate.segments})
-        for no in candidate.segments:
-            base_margins[no] += [0.0 if start_from else candidate.settings.base_margin] * header.num_margins
+    cuts = dict.fromkeys(base_margins, resumed.cuts) if resumed else _segment_cuts(examples, header, candidates)
+    if start_from:
+        examples = with_margins(examples, start_from, output="start")
 
-    cells = to_cells(examples, header, cuts).persist()
-    try:
-        census = _census(cells, header)
-        data_hash = sum(counts.data_hash for counts in census.values())
-        if resumed and resumed.data_hash != data_hash:
+    with closing(Blocks(to_cells(examples, header, cuts), header, base_margins, settings)) as blocks:
+        if resumed and resumed.data_hash != blocks.data_hash:
             raise ValueError(f"the checkpoints in {settings.checkpoint_path} were made from other data")
-        work = sum(counts.cells * header.num_features * len(base_margins[no]) for no, counts in census.items())
-        tasks = settings.num_workers or _task_count(work, rows.sparkSession.sparkContext.defaultParallelism)
-        blocks = Blocks(cells, dict(base_margins), tasks, settings.use_external_memory)
-    finally:
-        cells.unpersist()
-
-    boosters = [
-        Booster(
-            candidate,
-            resumed or Progress(cuts[candidate.segments[0]], data_hash),
-            first_margin,
-            min(candidate.settings.num_round, math.inf if stop_after is None else stop_after),
-            checkpoints,
-        )
-        for candidate, first_margin in zip(candidates, first_margins)
-    ]
-    with closing(blocks):
-        _boost(blocks, boosters, cells_per_task=sum(counts.cells for counts in census.values()) / tasks)
+        boosters = []
+        for candidate, first_margin in zip(candidates, first_margins):
+            progress = resumed or Progress(cuts[candidate.segments[0]], blocks.data_hash)
+            boosters.append(Booster(candidate, progress, first_margin, stop_after, checkpoints))
+        _boost(blocks, boosters)
     return [
-        _result(candidate, booster, start_from or Ensemble(candidate.settings.header(header.num_features)), census)
+        _result(candidate, booster, start_from or Ensemble(candidate.settings.header(header.num_features)), blocks)
         for candidate, booster in zip(candidates, boosters)
     ]
 
 
-def feature_count(rows: DataFrame, features: str) -> int:
-    """The width of a vector column, from its metadata or else from any one vector."""
-    if width := declared_width(rows, features):
-        return width
-    found = rows.where(named(features).isNotNull()).select(F.size(as_array(rows, features))).first()
-    if found is None or not found[0]:
-        raise ValueError(f"there are no training rows with features in {features!r}")
-    return found[0]
-
-
-def _boost(blocks: Blocks, boosters: Sequence[Booster], cells_per_task: float) -> None:
-    backlog_limit = min(max(BACKLOG_WORK / cells_per_task, SHORTEST_BACKLOG), LONGEST_BACKLOG)
+def _boost(blocks: Blocks, boosters: Sequence[Booster]) -> None:
+    backlog_limit = min(max(BACKLOG_WORK / blocks.cells_per_task, SHORTEST_BACKLOG), LONGEST_BACKLOG)
     while active := [booster for booster in boosters if not booster.finished]:
         if max(len(booster.backlog) for booster in active) > backlog_limit:
             blocks.store_margins([booster.take_backlog() for booster in active])
@@ -174,30 +136,24 @@ def _segment_cuts(examples: DataFrame, header: Header, candidates: Sequence[Cand
     return {no: common for candidate in candidates for no in candidate.segments}
 
 
-def _census(cells: DataFrame, header: Header) -> dict[int, Row]:
-    """Count each segment's cells and rows, and refuse rows that cannot be trained on."""
-    census = cells.groupBy("segment").agg(
-        F.count("*").alias("cells"),
-        F.sum("rows").alias("rows"),
-        F.bit_xor(F.xxhash64("hash", "rows")).alias("data_hash"),
-        F.sum(F.when(F.col("bins").isNull(), F.col("rows")).otherwise(0)).alias("bad_vectors"),
-        F.sum(F.when(valid_label(header, F.col("label")), 0).otherwise(F.col("rows"))).alias("bad_labels"),
-    )
-    counted = census.collect()
-    check_training_rows(header, *(sum(row[name] for row in counted) for name in ("rows", "bad_vectors", "bad_labels")))
-    return {counts.segment: counts for counts in counted}
-
-
-def _task_count(work: int, cores: int) -> int:
-    return max(min(math.ceil(work / LEAST_TASK_WORK), cores), math.ceil(work / MOST_TASK_WORK))
+def _margin_layout(
+    candidates: Sequence[Candidate], continued: bool
+) -> tuple[dict[int, list[float]], list[dict[int, int]]]:
+    """Each segment's starting margins for all models that use it, and where each model finds its own."""
+    base_margins, first_margins = defaultdict(list), []
+    for candidate in candidates:
+        first_margins.append({no: len(base_margins[no]) for no in candidate.segments})
+        for no in candidate.segments:
+            base_margins[no] += [0.0 if continued else candidate.settings.base_margin] * candidate.settings.num_margins
+    return dict(base_margins), first_margins
 
 
-def _result(candidate: Candidate, booster: Booster, start: Ensemble, census: Mapping[int, Row]) -> Trained:
+def _result(candidate: Candidate, booster: Booster, start: Ensemble, blocks: Blocks) -> Trained:
     kept = booster.kept_rounds()
     return Trained(
         ensemble=start.extended(tree for tree in booster.progress.trees if tree.round_no <= kept),
         history=booster.progress.history,
         kept_rounds=kept,
-        train_rows=sum(census[no].rows for no in candidate.train_segments if no in census),
-        valid_rows=sum(census[no].rows for no in candidate.valid_segments if no in census),
+        train_rows=blocks.row_count(candidate.train_segments),
+        valid_rows=blocks.row_count(candidate.valid_segments),
     )

@@ -6,20 +6,21 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boostframe.ensemble import BINARY, MULTICLASS, Ensemble, Node, Tree
+from boostframe.ensemble import BINARY, MULTICLASS, Ensemble, Header, Node, Tree
 from boostframe.functions.columns import named
 from boostframe.functions.links import sigmoid
-from boostframe.functions.trees import double_sql, tree_sql
+from boostframe.functions.tree_sql import double_sql, leaf_number_sql, leaf_value_sql, slot_name, slot_sql
 from boostframe.functions.vectors import as_array
 from boostframe.plans.lineage import materialize
 from boostframe.plans.running import SLICE, running_totals
-from boostframe.training.binning import check_training_rows, slot_sql, valid_label
-from boostframe.training.boosting import feature_count
 from boostframe.training.settings import TIE_TOLERANCE, Settings
+from boostframe.training.validation import check_cells, feature_count
 
 # Margins are checkpointed once their expression holds this many splits, so that generated code stays small.
 SPLITS_PER_PLAN = 32
 
+_SLICE_KEYS = ("node_no", "feature_no", SLICE)
+
 
 def derivatives(settings: Settings, margin: Column, label: Column, rows: Column) -> dict[str, Column]:
     """The columns `gradient` and `hessian` of a single-margin objective, for `rows` equal rows."""
@@ -52,7 +53,9 @@ def best_splits(cells: DataFrame, slots: Sequence[Column], settings: Settings, p
         totals.where("threshold IS NOT NULL")
         .selectExpr("*", "explode(array(true, false)) AS missing_left")
         .selectExpr(
-            *("node_no", "feature_no", SLICE, "threshold", "missing_left"),
+            *_SLICE_KEYS,
+            "threshold",
+            "missing_left",
             *(f"{name}_upto + IF(missing_left, missing_{name}_total, 0) AS left_{name}" for name in amounts),
             *(
                 f"{name}_total - {name}_upto + IF(missing_left, 0, missing_{name}_total) AS right_{name}"
@@ -63,11 +66,10 @@ def best_splits(cells: DataFrame, slots: Sequence[Column], settings: Settings, p
         .withColumn("gain", _gain(settings))
     )
     # Whatever ties with the best overall also ties with the best of its slice, so few rows reach the last step.
-    finalists = _near_best(candidates, ["node_no", "feature_no", SLICE]).drop(SLICE)
+    finalists = _near_best(candidates, _SLICE_KEYS).drop(SLICE)
     preference = Window.partitionBy(*per).orderBy("feature_no", "threshold", F.desc("missing_left"))
-    return _near_best(finalists, per).withColumn(
-        "place", F.row_number().over(preference)
-    ).where("place = 1").drop("place")
+    tied = _near_best(finalists, per).withColumn("place", F.row_number().over(preference))
+    return tied.where("place = 1").drop("place")
 
 
 def train_exact(rows: DataFrame, settings: Settings, features: str = "features", label: str = "label") -> Ensemble:
@@ -76,42 +78,35 @@ def train_exact(rows: DataFrame, settings: Settings, features: str = "features",
     if changed := [name for name in unsupported if getattr(settings, name) != getattr(Settings, name)]:
         raise ValueError(f"exact training does not support {changed}")
     header = replace(settings.header(feature_count(rows, features)), double_precision=True)
-    slots = [f"slot_{slot}" for slot in range(header.num_features)]
+    slots = [F.expr(slot_sql(header, slot)).alias(slot_name(slot)) for slot in range(header.num_features)]
     cells = materialize(
         rows.select(as_array(rows, features).alias("features"), named(label).cast("double").alias("label"))
-        .groupBy(
-            "label",
-            F.size("features").eqNullSafe(header.num_features).alias("fits"),
-            *(F.expr(slot_sql(header, slot)).alias(name) for slot, name in enumerate(slots)),
-        )
+        .groupBy("label", F.size("features").alias("width"), *slots)
         .agg(F.count("*").alias("rows"), F.lit(header.base_margin).alias("margin"))
     )
-    conditions = (F.lit(True), ~F.col("fits"), ~valid_label(header, F.col("label")))
-    check_training_rows(header, *cells.agg(*(F.sum(F.when(found, F.col("rows"))) for found in conditions)).first())
+    check_cells(cells, header, has_vector=F.col("width") == header.num_features)
 
     trees, splits_in_plan = [], 0
     for round_no in range(1, settings.num_round + 1):
         if splits_in_plan > SPLITS_PER_PLAN:
             cells, splits_in_plan = materialize(cells), 0
-        tree = Tree(round_no, 0, _grow(cells, slots, settings))
-        leaves = {node_no: double_sql(node.leaf_value) for node_no, node in tree.nodes.items()}
-        cells = cells.withColumn("margin", F.expr(f"margin + {tree_sql(tree.nodes, slots, leaves.get)}"))
+        tree = Tree(round_no, 0, _grow(cells, header, settings))
+        cells = cells.withColumn("margin", F.expr(f"margin + {leaf_value_sql(header, tree.nodes)}"))
         splits_in_plan += max(len(tree.splits), 1)
         trees.append(tree)
     return Ensemble(header, tuple(trees))
 
 
-def _grow(cells: DataFrame, slots: Sequence[str], settings: Settings) -> dict[int, Node]:
+def _grow(cells: DataFrame, header: Header, settings: Settings) -> dict[int, Node]:
     def leaf(gradient: float, hessian: float) -> Node:
         return Node(leaf_value=settings.leaf_value(gradient, hessian), cover=hessian)
 
     cells = cells.withColumns(derivatives(settings, F.col("margin"), F.col("label"), F.col("rows")))
+    slots = [F.col(slot_name(slot)) for slot in range(header.num_features)]
     nodes, open_nodes = {0: Node()}, [0]
     for _ in range(settings.max_depth):
-        level = cells.withColumn("node_no", F.expr(tree_sql(nodes, slots, str))).where(
-            F.col("node_no").isin(open_nodes)
-        )
-        splits = best_splits(level, [F.col(slot) for slot in slots], settings, ["node_no"])
+        placed = cells.withColumn("node_no", F.expr(leaf_number_sql(header, nodes)))
+        splits = best_splits(placed.where(F.col("node_no").isin(open_nodes)), slots, settings, ["node_no"])
         open_nodes = []
         for split in splits.where(F.col("gain") > settings.gamma).collect():
             left_no, right_no = 2 * split.node_no + 1, 2 * split.node_no + 2

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -72,43 +73,27 @@ class GrowingTree:
             self._settle(child_no, {**below, node.feature_no: singles[node.feature_no] * side})
 
     def _settle(self, node_no: int, histograms: Mapping[int, np.ndarray]) -> Node:
-        """Make the node a split or a leaf. Ties go to the lowest feature, the lowest cut, then missing left."""
-        settings, nodes, features = self._settings, self.tree.nodes, self._offered_at[_depth(node_no)]
+        """Make the node a split or a leaf."""
+        nodes, features = self.tree.nodes, self._offered_at[_depth(node_no)]
         self.open_nodes.remove(node_no)
         total = histograms[features[0]].sum(axis=1)
-        nodes[node_no] = self._leaf(total)
-
-        # Axes: derivative, feature, bin. Both sides of a candidate gain a last axis for the missing values' side.
-        padded = np.zeros((2, len(features), max(map(self._bin_count, features))))
-        for index, feature_no in enumerate(features):
-            padded[:, index, : self._bin_count(feature_no)] = histograms[feature_no]
-        missing, below, above = padded[..., :1], padded[..., 1:-1].cumsum(2), padded[..., :1:-1].cumsum(2)[..., ::-1]
-        left, right = np.stack([below + missing, below], axis=3), np.stack([above, above + missing], axis=3)
-        gains = (settings.node_score(*left) + settings.node_score(*right) - settings.node_score(*total)) / 2
-
-        lighter = np.minimum(left[1], right[1])
-        gains[(lighter < settings.min_child_weight) | (lighter <= 0)] = -np.inf
-        gains[
-            np.arange(gains.shape[1]) >= np.array([[len(self._cuts[feature_no])] for feature_no in features])
-        ] = -np.inf
-        best = gains.max()
-        if best <= settings.gamma:
+        split = _best_split([histograms[feature_no] for feature_no in features], total, self._settings)
+        if split is None:
+            nodes[node_no] = self._leaf(total)
             return nodes[node_no]
 
-        tied = (gains >= best * (1 - TIE_TOLERANCE)) & (gains > settings.gamma)
-        index, cut_no, side = chosen = np.unravel_index(tied.argmax(), gains.shape)
-        left_no, right_no = 2 * node_no + 1, 2 * node_no + 2
-        nodes[left_no], nodes[right_no] = self._leaf(left[:, *chosen]), self._leaf(right[:, *chosen])
+        feature_no, left_no, right_no = features[split.position], 2 * node_no + 1, 2 * node_no + 2
+        nodes[left_no], nodes[right_no] = self._leaf(split.left), self._leaf(split.right)
         nodes[node_no] = Node(
-            feature_no=features[index],
-            threshold=self._cuts[features[index]][cut_no],
-            missing_left=bool(side == 0),
+            feature_no=feature_no,
+            threshold=self._cuts[feature_no][split.cut_no],
+            missing_left=split.missing_left,
             left_no=left_no,
             right_no=right_no,
-            gain=float(gains[chosen]),
+            gain=split.gain,
             cover=float(total[1]),
         )
-        if _depth(left_no) < settings.max_depth:
+        if _depth(left_no) < self._settings.max_depth:
             self.open_nodes += [left_no, right_no]
         return nodes[node_no]
 
@@ -122,6 +107,36 @@ class GrowingTree:
         return 2 * sum(math.prod(map(self._bin_count, view)) for view in views)
 
 
+class _Split(NamedTuple):
+    position: int
+    cut_no: int
+    missing_left: bool
+    gain: float
+    left: np.ndarray
+    right: np.ndarray
+
+
+def _best_split(histograms: Sequence[np.ndarray], total: np.ndarray, settings: Settings) -> _Split | None:
+    """The split that gains most, if any may be made. Ties go to the first feature, lowest cut, then missing left."""
+    # Axes: derivative, feature, bin. Both sides of a candidate gain a last axis for the missing values' side.
+    padded = np.zeros((2, len(histograms), max(histogram.shape[1] for histogram in histograms)))
+    is_cut = np.zeros((len(histograms), padded.shape[2] - 2, 1), bool)
+    for position, histogram in enumerate(histograms):
+        padded[:, position, : histogram.shape[1]] = histogram
+        is_cut[position, : histogram.shape[1] - 2] = True
+    missing, below, above = padded[..., :1], padded[..., 1:-1].cumsum(2), padded[..., :1:-1].cumsum(2)[..., ::-1]
+    left, right = np.stack([below + missing, below], axis=3), np.stack([above, above + missing], axis=3)
+    gains = (settings.node_score(*left) + settings.node_score(*right) - settings.node_score(*total)) / 2
+
+    lighter = np.minimum(left[1], right[1])
+    allowed = is_cut & (lighter >= settings.min_child_weight) & (lighter > 0) & (gains > settings.gamma)
+    if not allowed.any():
+        return None
+    tied = allowed & (gains >= gains[allowed].max() * (1 - TIE_TOLERANCE))
+    position, cut_no, side = chosen = np.unravel_index(tied.argmax(), gains.shape)
+    return _Split(position, cut_no, bool(side == 0), float(gains[chosen]), left[:, *chosen], right[:, *chosen])
+
+
 def _depth(node_no: int) -> int:
     return (node_no + 1).bit_length() - 1
 

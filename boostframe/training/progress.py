@@ -9,7 +9,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from boostframe.ensemble import Node, Tree
+from boostframe.ensemble import Header, Node, Tree
 from boostframe.sources.folders import Folder
 from boostframe.training.binning import Cuts
 from boostframe.training.settings import Settings
@@ -42,9 +42,10 @@ class Progress:
 class Checkpoints:
     """One self-contained JSON file per saved round. A file that was cut off does not parse and is passed over."""
 
-    def __init__(self, spark: SparkSession, settings: Settings):
+    def __init__(self, spark: SparkSession, settings: Settings, header: Header):
         self._folder = Folder(spark, settings.checkpoint_path)
-        self._settings = {name: repr(value) for name, value in asdict(settings).items() if name not in FREE_SETTINGS}
+        described = {**asdict(settings), "num_features": header.num_features}
+        self._settings = {name: repr(value) for name, value in described.items() if name not in FREE_SETTINGS}
 
     def save(self, progress: Progress) -> None:
         name = f"round-{len(progress.history):06d}-{uuid.uuid4().hex[:8]}.json"

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import named
-from boostframe.functions.trees import double_sql, leaf_numbers
-from boostframe.functions.vectors import as_array
+from boostframe.functions.tree_sql import double_sql
+from boostframe.operators.walking import with_leaf_numbers
 from boostframe.plans.lineage import materialize
-from boostframe.training.binning import check_training_rows, valid_label
 from boostframe.training.exact import derivatives
 from boostframe.training.settings import Settings
+from boostframe.training.validation import check_cells
 
 # Margins are checkpointed after this many trees, so that plans stay short.
 TREES_PER_PLAN = 16
@@ -29,14 +29,10 @@ def refresh_leaves(
     header = ensemble.header
     if settings.task != header.task:
         raise ValueError(f"{settings.objective} cannot refresh a {header.task} ensemble")
-    reached = rows.select(
-        leaf_numbers(ensemble, as_array(rows, features)).alias("leaves"), named(label).cast("double").alias("label")
-    )
-    cells = materialize(
-        reached.groupBy("leaves", "label").agg(F.count("*").alias("rows"), F.lit(header.base_margin).alias("margin"))
-    )
-    conditions = (F.lit(True), F.col("leaves").isNull(), ~valid_label(header, F.col("label")))
-    check_training_rows(header, *cells.agg(*(F.sum(F.when(found, F.col("rows"))) for found in conditions)).first())
+    reached = with_leaf_numbers(rows, ensemble, features, "leaves")
+    counted = reached.groupBy("leaves", named(label).cast("double").alias("label")).agg(F.count("*").alias("rows"))
+    cells = materialize(counted.withColumn("margin", F.lit(header.base_margin)))
+    check_cells(cells, header, has_vector=F.col("leaves").isNotNull())
 
     trees, row_counts = [], {}
     amounts = [*derivatives(settings, F.col("margin"), F.col("label"), F.col("rows")).values(), F.col("rows")]

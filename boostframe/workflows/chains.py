@@ -25,7 +25,6 @@ def migrate_flower_chain(spark: SparkSession, old_chain: str, output_path: str,
     """Migrate the chain `<store folder>/<chain name>` and apply it to CSV files of flowers."""
     store_folder, _, chain_name = old_chain.rpartition("/")
     lines = read_csv(spark, csv_path, FLOWER_FIELDS)
-    flowers = lines.where(
-        ~F.col("malformed") & all_of(is_finite(F.col(name)) for name in MEASUREMENTS)
-    ).drop("malformed")
+    is_measured = all_of(is_finite(F.col(name)) for name in MEASUREMENTS)
+    flowers = lines.where(~F.col("malformed") & is_measured).drop("malformed")
     return migrate_chain(flowers, store_folder or ".", chain_name, output_path).transform(flowers)

@@ -40,14 +40,12 @@ def read_flowers(spark: SparkSession, csv_path: str, allow_nan: bool = False) ->
     """The well-formed lines of the three most frequent species, and those species in that order."""
     measured = (is_finite(F.nanvl(name, F.lit(0.0)) if allow_nan else F.col(name)) for name in MEASUREMENTS)
     sound = ~F.col("malformed") & all_of(measured)
-    lines = materialize(
-        read_csv(spark, csv_path, FLOWER_FIELDS).select(*MEASUREMENTS, F.when(sound, F.col("species")).alias("species"))
-    )
-    species = most_frequent(lines, "species", FLOWER_CLASSES)
-    is_kept = F.col("species").isin(species)
-    total, kept = lines.agg(F.count("*"), F.count_if(is_kept)).first()
+    parsed = read_csv(spark, csv_path, FLOWER_FIELDS)
+    lines = materialize(parsed.select(*MEASUREMENTS, F.when(sound, F.col("species")).alias("species")))
+    counts = most_frequent(lines, "species", FLOWER_CLASSES)
+    total, kept = lines.count(), sum(counts.values())
     print(f"Kept {kept} of {total} lines; rejected {total - kept}.")
-    return lines.where(is_kept), species
+    return lines.where(F.col("species").isin(*counts)), list(counts)
 
 
 def read_examples(spark: SparkSession, csv_path: str, allow_nan: bool = False) -> DataFrame:

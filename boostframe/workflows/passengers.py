@@ -30,10 +30,9 @@ def read_passengers(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def complete_vectors(passengers: DataFrame) -> DataFrame:
     """Index the four text columns over all rows, then keep the complete rows and assemble their features."""
-    indexer = CategoryIndexer(
-        inputCols=PASSENGER_TEXTS, outputCols=PASSENGER_INDEXES, handleInvalid="keep"
-    ).fit(passengers)
-    return indexer.transform(drop_incomplete(passengers)).select("passenger_id", "survived", assemble(PASSENGER_SLOTS))
+    indexer = CategoryIndexer(inputCols=PASSENGER_TEXTS, outputCols=PASSENGER_INDEXES, handleInvalid="keep")
+    indexed = indexer.fit(passengers).transform(drop_incomplete(passengers))
+    return indexed.select("passenger_id", "survived", assemble(PASSENGER_SLOTS))
 
 
 def train_and_evaluate(spark: SparkSession, csv_path: str, params: Mapping = PARAMS) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -10,9 +11,12 @@ import boostframe
 from boostframe import load
 from boostframe.cli import jobs, main
 from boostframe.datasets import export_csv, flower_vectors
-from tests.comparing import assert_same_rows
+from boostframe.queries.streams_sql import STREAM_DAILY_QUALITY_SQL
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 SHORT = ["--params", '{"num_round": 4}']
+# Too many trees for generated code, so that scoring needs the Python workers.
+LONGER = ["--params", '{"num_round": 20}']
 
 LOAD_AND_SCORE = """
 import sys
@@ -66,8 +70,8 @@ def test_each_saved_chain_replaces_the_one_before(spark, odd_dir, flower_csv, tm
 
 def test_another_process_scores_alike_without_the_package_on_its_workers(spark, odd_dir, flower_csv, tmp_path):
     model_path, output_path, checkpoints = str(tmp_path / "model"), str(tmp_path / "scores"), tmp_path / "checkpoints"
-    main(["train-save", flower_csv, model_path, "--checkpoint-path", str(checkpoints), *SHORT])
-    assert len(list(checkpoints.glob("round-*"))) == 2
+    main(["train-save", flower_csv, model_path, "--checkpoint-path", str(checkpoints), *LONGER])
+    assert len(list(checkpoints.glob("round-*"))) == 10
     arguments = [str(Path(boostframe.__file__).parents[1]), model_path, odd_dir, output_path]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     subprocess.run(
@@ -83,3 +87,27 @@ def test_results_are_written_as_parquet(odd_dir, tmp_path):
     main(["examples", odd_dir, "--output-path", str(tmp_path / "examples")])
     assert pq.read_table(tmp_path / "margins").column_names == ["score_id", "raw", "positive_probability"]
     assert pq.read_table(tmp_path / "examples").column_names == ["features", "class_index"]
+
+
+@pytest.mark.parametrize("arguments", [["no_such_job", "x"], ["roc_auc", "x", "--inbox", "y"]])
+def test_unknown_jobs_and_unfitting_options_give_the_usage(capsys, arguments):
+    with pytest.raises(SystemExit):
+        main(["run", *arguments])
+    assert "usage:" in capsys.readouterr().err
+
+
+def test_a_stream_continues_from_its_work_path(spark, odd_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for run_no, part in enumerate(sorted(Path(odd_dir, "score_log.parquet").iterdir())):
+        shutil.copy(part, inbox)
+        output_path = str(tmp_path / f"result-{run_no}")
+        paths = ["--inbox", str(inbox), "--work-path", str(tmp_path / "job"), "--output-path", output_path]
+        main(["run", "stream_daily_quality", odd_dir, *paths])
+    assert_matches_sql(spark.read.parquet(output_path), odd_dir, STREAM_DAILY_QUALITY_SQL)
+
+
+@pytest.mark.parametrize("name", ["stream_csv_scores", "flower_scores_upsert"])
+def test_repeating_a_job_on_its_work_path_changes_nothing(spark, odd_dir, tmp_path, name):
+    first = jobs()[name](spark, odd_dir, work_path=str(tmp_path)).toArrow()
+    assert_same_rows(jobs()[name](spark, odd_dir, work_path=str(tmp_path)), first, tolerance=0)

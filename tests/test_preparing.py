@@ -43,7 +43,11 @@ def test_strict_indexing_fails_on_an_unknown_text(spark, dictionary, text):
 
 def test_decoding_gives_the_texts_back(spark, dictionary):
     assert_same_rows(decode(spark.range(4), "id", dictionary, "text"), [(0, "c"), (1, "a"), (2, "b"), (3, None)])
-    assert most_frequent(texts(spark, "b", "a", "c", "c", None, None, None), "text", 2) == ["c", "a"]
+
+
+def test_the_most_frequent_texts_come_in_dictionary_order(spark):
+    found = most_frequent(texts(spark, "b", "a", "c", "c", None, None, None), "text", 2)
+    assert list(found.items()) == [("c", 2), ("a", 1)]
 
 
 def test_indexes_equal_those_of_sparks_indexer(spark):

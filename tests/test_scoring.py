@@ -5,11 +5,14 @@ from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
 
 from boostframe.ensemble import BINARY, MULTICLASS, REGRESSION, Ensemble, Header, Node, Tree
+from boostframe.functions import tree_sql
 from boostframe.functions.vectors import RECORD_TYPE, element
 from boostframe.kernels import scorer
+from boostframe.operators import walking
 from boostframe.operators.rollout import PredictionTable
 from boostframe.operators.scoring import score
 from boostframe.queries.scoring import passenger_scores, top_scored_passengers
+from boostframe.sources import ensembles
 from boostframe.sources.tables import small_table
 from tests import brute_force
 from tests.builders import NAN, TWO_STUMPS, plan_of, random_ensemble, random_vectors
@@ -49,6 +52,29 @@ def test_large_ensembles_are_spread_over_several_indexes():
     )
 
 
+@pytest.mark.parametrize("header", HEADERS)
+def test_generated_code_and_arrow_batches_agree(spark, monkeypatch, header):
+    ensemble, matrix = random_ensemble(5, header, 3, 3), random_vectors(5, 200, header.num_features)
+    rows = vectors(spark, *matrix.tolist(), [None] * header.num_features, [], None)
+
+    def walk():
+        numbered = walking.with_leaf_numbers(walking.with_margins(rows, ensemble), ensemble, "features", "numbers")
+        return walking.with_leaf_values(numbered, ensemble, "features", "values")
+
+    generated = walk()
+    monkeypatch.setattr(tree_sql, "MOST_GENERATED_SPLITS", 0)
+    assert "Python" not in plan_of(generated) and "ArrowEvalPython" in plan_of(walk())
+    assert_same_rows(generated, walk())
+
+
+def test_an_ensemble_too_large_to_load_is_applied_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(ensembles, "MAX_NODES", 45)
+    ensemble, rows = random_ensemble(6, HEADERS[1], 5, 2), vectors(spark, *random_vectors(6, 50, 4).tolist(), None)
+    table = ensembles.NodeTable.of(spark, ensemble)
+    assert len(list(table.parts())) > 2
+    assert_same_rows(score(rows, table), score(rows, ensemble))
+
+
 def test_a_score_does_not_depend_on_the_batch():
     prepared, matrix = scorer.Scorer(random_ensemble(2, HEADERS[1], 50, 3)), random_vectors(2, 700, 4)
     for method in (prepared.margins, prepared.outputs):

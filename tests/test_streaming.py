@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 from boostframe import EnsembleStore, FeatureAssembler, Settings, load, score, train
 from boostframe.queries import streams_sql
 from boostframe.queries.streams import stream_model_refresh
+from boostframe.sources.csv import read_fields
 from boostframe.sources.ensembles import load_ensemble
 from boostframe.sources.folders import Versions
 from boostframe.sources.tables import SCHEMAS, table_path
 from boostframe.streaming import monitoring
 from boostframe.streaming.learning import score_and_learn
-from boostframe.streaming.serving import answer_requests, score_arriving_csv
+from boostframe.streaming.serving import answer_requests, score_or_quarantine
 from tests.builders import TWO_STUMPS, examples, learning_problem
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
@@ -77,9 +78,8 @@ def test_arriving_csv_lines_are_scored_or_quarantined_once(spark, tmp_path):
     inbox.mkdir()
 
     def run_job():
-        return score_arriving_csv(
-            spark,
-            str(inbox),
+        return score_or_quarantine(
+            read_fields(spark.readStream, str(inbox), ["id", "a", "b"]),
             {"id": "bigint", "a": "double", "b": "double"},
             lambda rows: score(FeatureAssembler(inputCols=["a", "b"]).transform(rows), TWO_STUMPS),
             {"margin": "margins[0]"},
