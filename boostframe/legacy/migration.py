@@ -60,14 +60,14 @@ class StoredChain:
 
     @classmethod
     def _checked(cls, name: str, stages: DataFrame, ensembles: EnsembleStore) -> "StoredChain":
-        stages = materialize(stages)
+        stages = materialize(stages.orderBy("position").limit(MAX_STAGES + 1)).coalesce(1)
         measured = stages.selectExpr(
             "* EXCEPT (label_list)",
             "array_size(label_list) AS label_count",
             "octet_length(concat_ws('', label_list)) AS label_bytes",
             f"IF(label_count <= {INLINE_LABELS} AND label_bytes <= {INLINE_LABEL_BYTES}, label_list, NULL) AS labels",
         )
-        descriptions = measured.orderBy("position").take(MAX_STAGES + 1)
+        descriptions = measured.orderBy("position").collect()
         faults = {stage.fault or (None if stage.kind else "unknown_kind") for stage in descriptions} - {None}
         if not descriptions:
             faults.add("no_stages")
@@ -102,7 +102,6 @@ class StoredChain:
             logger.warning("chain %s: %s has lost its labels, so every text counts as unlisted", self.name, stage.uid)
         entries = (
             self.stages.where(F.col("position") == stage.position)
-            .coalesce(1)
             .select(F.posexplode("label_list").alias("label_index", "label_text"))
             .groupBy("label_text")
             .agg(F.min("label_index").alias("label_index"))

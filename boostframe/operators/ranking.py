@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boostframe.plans.running import SLICE, running_totals, totals_across_slices
+from boostframe.plans.running import running_totals
 
 # The share of negatives that a positive with this score beats, and of positives that beat such a negative.
 _POSITIVE_PLACEMENT = "try_divide(negatives_total - negatives_upto + negatives / 2, negatives_total)"
@@ -40,9 +40,8 @@ def roc_auc_estimate(scored: DataFrame, error: float = 0.001) -> DataFrame:
     counts = quantiles.groupBy("score").agg(
         F.expr("sum(IF(label = 1, rows, 0)) AS positives"),
         F.expr("sum(IF(label = 0, rows, 0)) AS negatives"),
-        F.lit(0).alias(SLICE),
     )
-    steps = totals_across_slices(counts, 1, [], [F.desc("score")], _CLASS_COUNTS)
+    steps = running_totals(counts, [], [F.desc("score")], _CLASS_COUNTS, group_rows=2 * points)
     class_sizes = (F.expr(f"coalesce(sum({name}), 0) DIV {points} AS {name}") for name in _CLASS_COUNTS)
     return steps.agg(*class_sizes, F.expr(f"{_AUC} AS auc"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
+from boostframe.session import fixed_partitions
 
 # The largest measured size of a table that is sent to every executor.
 BROADCAST_BYTES = 32 << 20
@@ -38,7 +39,7 @@ def _spread(rows: DataFrame, table: DataFrame, row_hash: Column, table_hash: Col
     """Partition both sides by task number. A hot key's rows go to all tasks, and so does its table row."""
     frequent = rows.select(row_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
     is_hot = f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash in frequent) or 'NULL'})"
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = fixed_partitions(rows.sparkSession)
     home = f"int(pmod(_key_hash, {tasks}))"
     # The partition number also separates exact copies, and unlike a random salt it is the same after a retry.
     salted = rows.withColumn("_key_hash", row_hash).selectExpr(

@@ -1,12 +1,13 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import logging
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boostframe.session import is_single_machine
+
 logger = logging.getLogger(__name__)
 
 
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="boostframe-")
     if context.getCheckpointDir() is None:

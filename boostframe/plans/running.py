@@ -8,31 +8,50 @@ from pyspark.sql import functions as F
 from boostframe.plans.lineage import materialize
 
 SLICE = "slice_no"
+# A group that is known to have at most this many rows is not worth slicing.
+SMALL_GROUP_ROWS = 250_000
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str]) -> DataFrame:
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str], group_rows: int | None = None
+) -> DataFrame:
     """For each amount, append `<amount>_upto`, its sum up to and including the row, and `<amount>_total`.
 
-    A window over `keys` would sort a whole group in one task. Instead the rows are range-partitioned into
-    slices of similar size, and each slice continues from the totals of the slices before it. The slice number
-    stays in the result for further per-slice work. `order` must be unique within a group.
+    A window over `keys` would sort a whole group in one task. Unless `group_rows` gives a small measured bound
+    on every group, the rows are instead range-partitioned into slices of similar size, and each slice continues
+    from the totals of those before it. The slice number stays in the result for further per-slice work.
+    `order` must be unique within a group.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    if group_rows is not None and group_rows <= SMALL_GROUP_ROWS:
+        return _within_slices(rows.withColumn(SLICE, F.lit(0)), keys, order, amounts)
     # Range bounds come from a sample, so the slices are fixed on storage before they are read twice.
-    sliced = materialize(sliced)
-    return totals_across_slices(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order, amounts)
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        # Telling Spark that there is one partition lets it do all that follows without a shuffle.
+        return _within_slices(sliced.coalesce(1), keys, order, amounts)
+    return _across_slices(sliced, slices, keys, order, amounts)
 
 
-def totals_across_slices(
+def _within_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    frames = {"upto": group.rowsBetween(*_SO_FAR), "total": group.rowsBetween(*_WHOLE)}
+    return sliced.withColumns(
+        {f"{amount}_{suffix}": F.sum(amount).over(frame) for suffix, frame in frames.items() for amount in amounts}
+    )
+
+
+def _across_slices(
     sliced: DataFrame, slices: int, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
 ) -> DataFrame:
-    """`running_totals` for rows whose slice number is already there and never falls along `order`."""
-    if slices == 1:
-        # Telling Spark that there is one partition lets it do all of the following without a shuffle.
-        sliced = sliced.coalesce(1)
+    """Open each group's part of a slice with an extra row that carries the earlier slices' sums and the totals."""
     group = Window.partitionBy(*keys or [F.lit(0)]).orderBy(SLICE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, whole = group.rowsBetween(Window.unboundedPreceding, -1), group.rowsBetween(*_WHOLE)
     openings = (
         sliced.groupBy(*keys, SLICE)
         .agg(*(F.sum(amount).alias(f"{amount}_in_slice") for amount in amounts))
@@ -44,14 +63,11 @@ def totals_across_slices(
             *(F.sum(f"{amount}_in_slice").over(whole).alias(f"{amount}_carried") for amount in amounts),
         )
     )
-    so_far = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(F.col("opens_slice").asc_nulls_last(), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    opened = sliced.unionByName(openings, allowMissingColumns=True)
+    opening_first = F.col("opens_slice").asc_nulls_last()
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(opening_first, *order).rowsBetween(*_SO_FAR)
     return (
-        (opened.coalesce(1) if slices == 1 else opened.repartitionById(slices, SLICE))
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(slices, SLICE)
         .select(
             *sliced.columns,
             "opens_slice",

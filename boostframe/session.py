@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The library also runs in any other session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,3 +21,15 @@ RECOMMENDED_SETTINGS = {
 def build_session(app_name: str = "boostframe", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; `settings` add to and override the recommended ones."""
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle that Spark cannot resize at run time. Its default of 200 is too wide for one machine."""
+    key = "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(key))

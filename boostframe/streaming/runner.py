@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from boostframe.session import fixed_partitions
+
 # No row is ever too late for these jobs, so their state grows with the keys and belongs on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,7 +19,7 @@ STATE_SETTINGS = {
 
 def run_until_idle(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
     """Process everything that has arrived since the progress saved under `path`."""
-    with _session_defaults(spark, STATE_SETTINGS):
+    with _session_defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}):
         query = writer.option("checkpointLocation", f"{path}/progress").trigger(availableNow=True).start()
         try:
             query.awaitTermination()

@@ -38,19 +38,17 @@ class Blocks:
 
     def __init__(self, cells: DataFrame, header: Header, base_margins: Mapping[int, list[float]], settings: Settings):
         """`base_margins` gives each segment its margin rows; a `start` column in `cells` is added to them."""
+        cells = materialize(cells)
+        measures = [F.count("*").alias("cells"), F.bit_xor(F.xxhash64("hash", "rows")).alias("data_hash")]
+        self._census = check_cells(cells, header, F.col("bins").isNotNull(), ["segment"], measures)
+        work = sum(part.cells * header.num_features * len(base_margins[part.segment]) for part in self._census)
+        self._tasks = settings.num_workers or _task_count(work, cells.sparkSession.sparkContext.defaultParallelism)
         self._storage = StorageLevel.DISK_ONLY if settings.use_external_memory else StorageLevel.MEMORY_AND_DISK_DESER
-        cells = cells.persist(self._storage)
-        try:
-            measures = [F.count("*").alias("cells"), F.bit_xor(F.xxhash64("hash", "rows")).alias("data_hash")]
-            self._census = check_cells(cells, header, F.col("bins").isNotNull(), ["segment"], measures)
-            work = sum(part.cells * header.num_features * len(base_margins[part.segment]) for part in self._census)
-            self._tasks = settings.num_workers or _task_count(work, cells.sparkSession.sparkContext.defaultParallelism)
-            # Hashing whole cells spreads even the largest segment evenly; sorting fixes the order of every sum.
-            spread = cells.repartition(self._tasks, "hash").sortWithinPartitions("segment", "hash")
-            blocks = materialize(spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA))
-        finally:
-            cells.unpersist()
-        self._blocks = blocks.persist(self._storage)
+
+        # Hashing whole cells spreads even the largest segment evenly; sorting fixes the order of every sum.
+        spread = cells.repartition(self._tasks, "hash").sortWithinPartitions("segment", "hash")
+        packed = spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA)
+        self._blocks = materialize(packed).persist(self._storage)
         self.cells_per_task = sum(part.cells for part in self._census) / self._tasks
         self.data_hash = sum(part.data_hash for part in self._census)
 
@@ -65,7 +63,7 @@ class Blocks:
             tasks = math.ceil(tasks / MERGE_FAN_IN)
             gathered = partial.repartitionById(tasks, F.expr(f"int(task_no DIV {MERGE_FAN_IN})"))
             partial = gathered.sortWithinPartitions("task_no").mapInArrow(_task(histograms.merge_sums), SUMS_SCHEMA)
-        return np.split(sum(np.frombuffer(row.sums) for row in partial.collect()), ends[:-1])
+        return np.split(sum(np.frombuffer(entry.as_buffer()) for entry in partial.toArrow()["sums"]), ends[:-1])
 
     def store_margins(self, requests: Sequence[dict]) -> None:
         """Add the requests' new trees to the stored margins."""

@@ -48,17 +48,21 @@ def train(
     validation: Column | None = None,
     start_from: Ensemble | None = None,
     stop_after: int | None = None,
+    cuts: Cuts | None = None,
 ) -> Trained:
     """Train one ensemble from settings or a parameter map.
 
     Rows for which `validation` is true only measure the loss. With `start_from`, the new trees continue that
     ensemble and the result holds both. `stop_after` ends this run at that round; with a `checkpoint_path`,
-    the next run goes on from the newest checkpoint.
+    the next run goes on from the newest checkpoint. `cuts` replaces the quantiles as candidate thresholds.
     """
     settings = settings if isinstance(settings, Settings) else Settings.from_params(settings)
     candidate = Candidate(settings, valid_segments=() if validation is None else (1,))
     segment = F.lit(0) if validation is None else F.when(validation, 1).otherwise(0)
-    return train_together(rows, [candidate], segment, features, label, start_from=start_from, stop_after=stop_after)[0]
+    (trained,) = train_together(
+        rows, [candidate], segment, features, label, start_from=start_from, stop_after=stop_after, cuts=cuts
+    )
+    return trained
 
 
 def train_together(
@@ -70,10 +74,12 @@ def train_together(
     *,
     start_from: Ensemble | None = None,
     stop_after: int | None = None,
+    cuts: Cuts | None = None,
 ) -> list[Trained]:
     """Train several models for the number of Spark jobs that one takes. `segment` numbers each row's part."""
     settings = _shared_settings(candidates)
-    header = settings.header(start_from.header.num_features if start_from else feature_count(rows, features))
+    known_width = start_from.header.num_features if start_from else len(cuts or ())
+    header = settings.header(known_width or feature_count(rows, features))
     if start_from and repr(replace(start_from.header, base_margin=header.base_margin)) != repr(header):
         raise ValueError(f"settings that give {header} cannot continue an ensemble with {start_from.header}")
     base_margins, first_margins = _margin_layout(candidates, continued=start_from is not None)
@@ -85,16 +91,17 @@ def train_together(
 
     checkpoints = Checkpoints(rows.sparkSession, settings, header) if settings.checkpoint_path else None
     resumed = checkpoints.newest(settings.num_round) if checkpoints else None
-    cuts = dict.fromkeys(base_margins, resumed.cuts) if resumed else _segment_cuts(examples, header, candidates)
+    cuts = resumed.cuts if resumed else cuts
+    segment_cuts = dict.fromkeys(base_margins, cuts) if cuts else _segment_cuts(examples, header, candidates)
     if start_from:
         examples = with_margins(examples, start_from, output="start")
 
-    with closing(Blocks(to_cells(examples, header, cuts), header, base_margins, settings)) as blocks:
+    with closing(Blocks(to_cells(examples, header, segment_cuts), header, base_margins, settings)) as blocks:
         if resumed and resumed.data_hash != blocks.data_hash:
             raise ValueError(f"the checkpoints in {settings.checkpoint_path} were made from other data")
         boosters = []
         for candidate, first_margin in zip(candidates, first_margins):
-            progress = resumed or Progress(cuts[candidate.segments[0]], blocks.data_hash)
+            progress = resumed or Progress(segment_cuts[candidate.segments[0]], blocks.data_hash)
             boosters.append(Booster(candidate, progress, first_margin, stop_after, checkpoints))
         _boost(blocks, boosters)
     return [

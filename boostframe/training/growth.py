@@ -123,7 +123,8 @@ def _best_split(histograms: Sequence[np.ndarray], total: np.ndarray, settings: S
     is_cut = np.zeros((len(histograms), padded.shape[2] - 2, 1), bool)
     for position, histogram in enumerate(histograms):
         padded[:, position, : histogram.shape[1]] = histogram
-        is_cut[position, : histogram.shape[1] - 2] = True
+        # A cut whose own bin is empty only repeats the split of another.
+        is_cut[position, : histogram.shape[1] - 2, 0] = histogram[1, 1:-1] > 0
     missing, below, above = padded[..., :1], padded[..., 1:-1].cumsum(2), padded[..., :1:-1].cumsum(2)[..., ::-1]
     left, right = np.stack([below + missing, below], axis=3), np.stack([above, above + missing], axis=3)
     gains = (settings.node_score(*left) + settings.node_score(*right) - settings.node_score(*total)) / 2

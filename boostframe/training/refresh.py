@@ -24,7 +24,8 @@ def refresh_leaves(
     """Return the ensemble with new leaf values and covers, and the rows that reach each (round_no, node_no).
 
     The rows are read once and counted by the leaves they reach. Each round is then one aggregation of those
-    counts, at the margins that the new values of the earlier rounds give. Splits keep their original gains.
+    counts, at the margins that the new values of the earlier rounds give. Splits keep their original gains, and
+    a leaf that no row reaches becomes 0.
     """
     header = ensemble.header
     if settings.task != header.task:
@@ -32,7 +33,7 @@ def refresh_leaves(
     reached = with_leaf_numbers(rows, ensemble, features, "leaves")
     counted = reached.groupBy("leaves", named(label).cast("double").alias("label")).agg(F.count("*").alias("rows"))
     cells = materialize(counted.withColumn("margin", F.lit(header.base_margin)))
-    check_cells(cells, header, has_vector=F.col("leaves").isNotNull())
+    check_cells(cells, header, has_vector=F.col("leaves").isNotNull(), allow_none=True)
 
     trees, row_counts = [], {}
     amounts = [*derivatives(settings, F.col("margin"), F.col("label"), F.col("rows")).values(), F.col("rows")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
 from boostframe.plans.joins import lookup
-from boostframe.plans.lineage import materialize
+from boostframe.plans.lineage import materialize, scratch_path
 from boostframe.plans.paging import pages
 from boostframe.sources.ensembles import EnsembleStore
 from boostframe.sources.folders import Versions
@@ -58,13 +58,16 @@ def train_per_group(
     rows = rows.select(named(group).cast("string").alias("group_name"), named(features), named(label))
     sizes = rows.where("group_name IS NOT NULL").groupBy("group_name").count()
     groups = materialize(sizes.where(F.col("count") >= min_rows).select("group_name"))
+    if groups.count() > GROUPS_PER_WAVE:
+        rows = _sorted_by_group(rows)
 
     def write(folder: str) -> None:
         next_id = 1
         for page in pages(groups, "group_name", GROUPS_PER_WAVE):
             names = page["group_name"].to_pylist()
             segments = small_table(spark, enumerate(names), "group_no int, group_name string")
-            wave = lookup(rows, segments, ["group_name"], page.nbytes)
+            in_range = rows.where(F.col("group_name").between(names[0], names[-1]))
+            wave = lookup(in_range, segments, ["group_name"], page.nbytes)
             candidates = [Candidate(settings, {group_no}) for group_no in range(len(names))]
             results = train_together(wave, candidates, F.col("group_no"), features, label)
             ensembles = {name: result.ensemble for name, result in zip(names, results)}
@@ -76,3 +79,11 @@ def train_per_group(
     versions = Versions(spark, output_path)
     versions.publish(write)
     return EnsembleStore.read(spark, versions.latest())
+
+
+def _sorted_by_group(rows: DataFrame) -> DataFrame:
+    """A copy from which Parquet's statistics let each wave read just its own range of groups."""
+    path = scratch_path(rows.sparkSession, "grouped_rows")
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange("group_name", "origin")
+    ranged.drop("origin").sortWithinPartitions("group_name").write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,12 @@ def feature_count(rows: DataFrame, features: str) -> int:
 
 
 def check_cells(
-    cells: DataFrame, header: Header, has_vector: Column, keys: Sequence[str] = (), measures: Sequence[Column] = ()
+    cells: DataFrame,
+    header: Header,
+    has_vector: Column,
+    keys: Sequence[str] = (),
+    measures: Sequence[Column] = (),
+    allow_none: bool = False,
 ) -> list[Row]:
     """Refuse cells that cannot be trained on. Returns, per value of `keys`, their `rows` and any other measures."""
     label = F.col("label")
@@ -37,7 +42,7 @@ def check_cells(
         *measures,
     )
     groups = [group for group in counts.collect() if group.rows]
-    if not groups:
+    if not groups and not allow_none:
         raise ValueError("there are no training rows")
     if bad_vectors := sum(group.bad_vectors for group in groups):
         raise ValueError(f"{bad_vectors} rows lack a vector of width {header.num_features}")

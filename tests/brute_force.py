@@ -118,6 +118,7 @@ def boost(
             present, absent = present[np.argsort(x[present, feature])], np.setdiff1d(rows, present)
             thresholds = np.unique(x[present, feature] if cuts is None else cuts[feature])
             counts = np.searchsorted(x[present, feature], thresholds, "right")
+            thresholds, counts = thresholds[counts > 0], counts[counts > 0]
             for missing_left in (True, False):
                 left_g, left_h, left_n = (
                     np.append(0, np.cumsum(amount[present]))[counts] + missing_left * amount[absent].sum()

@@ -8,7 +8,7 @@ from boostframe import Settings, train
 from boostframe.kernels.sampling import draw_rows
 from boostframe.kernels.scorer import Scorer
 from boostframe.sources.tables import small_table
-from boostframe.training import blocks, boosting, growth, selection
+from boostframe.training import binning, blocks, boosting, exact, growth, selection
 from boostframe.training.binning import LARGEST_CUT
 from boostframe.training.exact import train_exact
 from boostframe.training.refresh import refresh_leaves
@@ -83,8 +83,11 @@ def test_training_equals_brute_force(spark, classes, width, changes):
 
 
 @pytest.mark.parametrize("classes, changes", [(2, PENALTIES), (None, {}), (2, {"gamma": 1e9})])
-def test_exact_training_equals_brute_force(spark, classes, changes):
-    (x, y), settings = learning_problem(classes), replace(OBJECTIVES[classes], num_round=2, max_depth=2, **changes)
+@pytest.mark.parametrize("most_cuts", [binning.MOST_CUTS, 10])
+def test_exact_training_equals_brute_force(spark, monkeypatch, most_cuts, classes, changes):
+    monkeypatch.setattr(binning, "MOST_CUTS", most_cuts)
+    monkeypatch.setattr(exact, "SPLITS_PER_PLAN", 1)
+    (x, y), settings = learning_problem(classes), replace(OBJECTIVES[classes], num_round=2, **changes)
     assert_equals_brute_force(train_exact(examples(spark, x, y), settings).trees, x, y, settings, classes, binned=False)
 
 
