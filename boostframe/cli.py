@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boostframe.legacy.audit import reconcile_stages
 from boostframe.legacy.migration import migrate_store
-from boostframe.operators.examples import accepted_examples
 from boostframe.queries import (
     bags,
     end_to_end,
@@ -84,7 +83,7 @@ def _catalog(spark: SparkSession, folder: str, output_path: str | None) -> None:
 
 def _examples(spark: SparkSession, data_dir: str, strict: bool, output_path: str | None) -> None:
     """Deliver the flowers that can be trained on, as features and class index only."""
-    _deliver(accepted_examples(features.flower_training_table(spark, data_dir), strict), output_path)
+    _deliver(features.flower_examples(spark, data_dir, strict), output_path)
 
 
 def _run_job(spark: SparkSession, job: str, data_dir: str, output_path: str | None, **paths: str) -> None:

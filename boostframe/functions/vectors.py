@@ -67,6 +67,11 @@ def as_record(vector: Column, vector_type: DataType) -> Column:
     return F.when(vector.isNotNull(), F.struct(width, indices, values).cast(RECORD_TYPE))
 
 
+def narrow(record: Column) -> Column:
+    """A vector record with its values rounded to 32-bit floats, as trees compare them."""
+    return record.cast("struct<width:int,indices:array<int>,vals:array<float>>")
+
+
 def as_plain_bag(rows: DataFrame, name: str) -> Column:
     """A bag column whose vectors are arrays or records, the two forms that Arrow carries."""
     vector_type = rows.schema[name].dataType.elementType

@@ -86,9 +86,18 @@ class StoredChain:
             raise BrokenChain(f"chain {self.name} has no readable training settings")
         return found[-1]
 
-    def rebuild(self, kinds: Collection[str] = (*ENCODER_KINDS, *MODEL_KINDS)) -> PipelineModel:
-        """The stages of the given kinds as a fitted chain, under their saved uids."""
+    def rebuild(
+        self, kinds: Collection[str] = (*ENCODER_KINDS, *MODEL_KINDS), allow_lost_labels: bool = False
+    ) -> PipelineModel:
+        """The stages of the given kinds as a fitted chain, under their saved uids.
+
+        An indexer without a label list is an error unless `allow_lost_labels`; every text then counts as unlisted.
+        """
         wanted = [stage for stage in self.descriptions if stage.kind in kinds]
+        if lost := [stage.uid for stage in wanted if stage.kind == "indexer" and stage.label_count is None]:
+            if not allow_lost_labels:
+                raise BrokenChain(f"chain {self.name}: the labels of {lost} are lost")
+            logger.warning("chain %s: the labels of %s are lost", self.name, lost)
         return PipelineModel([self._build(stage).with_uid(stage.uid) for stage in wanted])
 
     def _build(self, stage: Row) -> Transformer:
@@ -98,8 +107,6 @@ class StoredChain:
             raise BrokenChain(f"chain {self.name}: {stage.uid} does not name its columns")
         if stage.kind == "assembler":
             return FeatureAssembler(inputCols=stage.input_cols, outputCol=stage.output_col)
-        if stage.label_count is None:
-            logger.warning("chain %s: %s has lost its labels, so every text counts as unlisted", self.name, stage.uid)
         entries = (
             self.stages.where(F.col("position") == stage.position)
             .select(F.posexplode("label_list").alias("label_index", "label_text"))
@@ -132,7 +139,7 @@ class StoredChain:
         )
 
 
-def judge_chains(chains: DataFrame, decoded: DataFrame, ensembles: EnsembleStore) -> DataFrame:
+def assess_chains(chains: DataFrame, decoded: DataFrame, ensembles: EnsembleStore) -> DataFrame:
     """Each chain's `stage_count` and its `status`, which is 'migrated' or one of `REJECTIONS`."""
     known = ensembles.headers.selectExpr("ensemble_id", "true AS has_trees")
     stages = lookup(decoded, known, ["ensemble_id"], table_bytes=known.count() * ROW_OVERHEAD_BYTES)
@@ -164,10 +171,10 @@ def migrate_store(spark: SparkSession, old_folder: str, new_path: str) -> DataFr
     def write(folder: str) -> None:
         ensembles = EnsembleStore.read(spark, old_folder)
         decoded = materialize(decode_stages(read_table(spark, old_folder, "saved_stages")))
-        verdicts = materialize(judge_chains(read_table(spark, old_folder, "saved_chains"), decoded, ensembles))
+        statuses = materialize(assess_chains(read_table(spark, old_folder, "saved_chains"), decoded, ensembles))
 
-        judged = lookup(decoded, verdicts.select("chain_id", "status"), ["chain_id"])
-        sound = judged.where("status = 'migrated'").drop("fault", "status")
+        with_status = lookup(decoded, statuses.select("chain_id", "status"), ["chain_id"])
+        sound = with_status.where("status = 'migrated'").drop("fault", "status")
         sound.write.parquet(table_path(folder, "stages"))
         stages = spark.read.schema(sound.schema).parquet(table_path(folder, "stages"))
 
@@ -176,7 +183,7 @@ def migrate_store(spark: SparkSession, old_folder: str, new_path: str) -> DataFr
         EnsembleStore(*kept).append_to(folder)
 
         in_order = F.expr("sort_array(collect_list(struct(position, uid))).uid AS stage_uids")
-        report = verdicts.join(stages.groupBy("chain_id").agg(in_order), "chain_id", "left")
+        report = statuses.join(stages.groupBy("chain_id").agg(in_order), "chain_id", "left")
         report.write.parquet(table_path(folder, "report"))
 
     versions = Versions(spark, new_path)

@@ -11,9 +11,9 @@ from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import named
 from boostframe.functions.links import argmax
 from boostframe.functions.trees import margins
-from boostframe.functions.vectors import as_plain_bag, as_record
+from boostframe.functions.vectors import as_plain_bag, as_record, narrow
 from boostframe.kernels.scorer import Scorer
-from boostframe.operators.scoring import verdicts
+from boostframe.operators.scoring import output_columns
 from boostframe.plans.running import running_totals
 
 
@@ -46,13 +46,8 @@ def score_bags(
 def flatten_bags(rows: DataFrame, owners: Sequence[str], bag: str = "array_features") -> DataFrame:
     """One row per entry: its owner, entry_no, and the vector's width, indices and values as 32-bit floats."""
     record = as_record(F.col("vector"), rows.schema[bag].dataType.elementType)
-    return rows.select(*owners, F.posexplode(named(bag)).alias("entry_no", "vector")).select(
-        *owners,
-        "entry_no",
-        record["width"].alias("width"),
-        record["indices"].alias("indices"),
-        record["vals"].cast("array<float>").alias("vals"),
-    )
+    entries = rows.select(*owners, F.posexplode(named(bag)).alias("entry_no", "vector"))
+    return entries.withColumn("vector", narrow(record)).select(*owners, "entry_no", "vector.*")
 
 
 def pool_bags(rows: DataFrame, ensemble: Ensemble, owners: Sequence[str], bag: str = "array_features") -> DataFrame:
@@ -61,7 +56,7 @@ def pool_bags(rows: DataFrame, ensemble: Ensemble, owners: Sequence[str], bag: s
     scored = entries.select(*owners, "entry_no", margins(ensemble, F.col("vector")).alias("margins"))
     means = (F.avg(F.col("probability")[class_no]) for class_no in range(ensemble.header.num_classes))
     return (
-        scored.withColumn("probability", verdicts(ensemble.header, F.col("margins"))["probability"])
+        scored.withColumn("probability", output_columns(ensemble.header, F.col("margins"))["probability"])
         .groupBy(*owners)
         .agg(
             F.expr("int(count(margins)) AS scored"),

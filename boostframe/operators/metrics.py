@@ -14,7 +14,7 @@ from boostframe.functions.vectors import as_array
 from boostframe.kernels.matrices import to_matrix
 from boostframe.kernels.objectives import losses
 from boostframe.kernels.scorer import Scorer
-from boostframe.operators.scoring import verdicts
+from boostframe.operators.scoring import output_columns
 from boostframe.operators.walking import with_margins
 from boostframe.sources.tables import small_table
 
@@ -96,7 +96,7 @@ def compare_classifiers(
         raise ValueError("both ensembles must be classifiers with the same number of classes")
     examples = rows.select(named(label), named(features))
     scored = with_margins(with_margins(examples, first, features, "first"), second, features, "second")
-    one, other = verdicts(first.header, F.col("first")), verdicts(second.header, F.col("second"))
+    one, other = output_columns(first.header, F.col("first")), output_columns(second.header, F.col("second"))
     paired = scored.select(
         named(label).alias("label"),
         one["prediction"].alias("first_class"),

@@ -12,7 +12,7 @@ from boostframe.plans.joins import lookup
 from boostframe.sources.ensembles import NodeTable
 
 
-def verdicts(header: Header, margin_list: Column, thresholds: Sequence[float] | None = None) -> dict[str, Column]:
+def output_columns(header: Header, margin_list: Column, thresholds: Sequence[float] | None = None) -> dict[str, Column]:
     """What follows from an array of margins: `prediction`, and for classifiers `raw_prediction` and `probability`."""
     margin = margin_list[0]
     if header.task == REGRESSION:
@@ -34,9 +34,9 @@ def score(
     features: str = "features",
     thresholds: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Append `margins` and the columns of `verdicts`. One projection without a shuffle; it also works on streams."""
+    """Append `margins` and the `output_columns`. One projection without a shuffle; it also works on streams."""
     scored = with_margins(rows, ensemble, features)
-    return scored.withColumns(verdicts(ensemble.header, F.col("margins"), thresholds))
+    return scored.withColumns(output_columns(ensemble.header, F.col("margins"), thresholds))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -38,7 +38,7 @@ def bag_margins_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bag_pooled_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per distinct bag, from the mean class probabilities of its vectors."""
+    """One class per distinct bag, from the mean class probabilities of its vectors."""
     pooled = pool_bags(distinct_bags(spark, data_dir), load_ensemble(spark, data_dir, "flower_main"), ["bag_id"])
     return pooled.selectExpr("bag_id", "scored", "skipped", *CLASS_PROBABILITIES, "prediction")
 
@@ -47,14 +47,17 @@ def sparse_zero_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the classes of sparse vectors change when absent slots are read as zeros instead of as missing."""
     ensemble, vector = load_ensemble(spark, data_dir, "flower_main"), F.col("vector")
     return (
-        distinct_bags(spark, data_dir)
-        .select(F.explode("array_features").alias("vector"))
+        read_table(spark, data_dir, "feature_bags")
+        .select("bag_id", F.posexplode("array_features").alias("entry_no", "vector"))
         .where(vector["indices"].isNotNull() & (vector["width"] == ensemble.header.num_features))
         .select(
+            "bag_id",
+            "entry_no",
             (vector["width"] - F.size(vector["indices"])).alias("absent_slots"),
             argmax(margins(ensemble, vector)).alias("class_if_missing"),
             argmax(margins(ensemble, vector, absent=0.0)).alias("class_if_zero"),
         )
+        .distinct()
         .groupBy("absent_slots", "class_if_missing", "class_if_zero")
         .agg(F.count("*").alias("vector_count"))
     )

@@ -7,7 +7,7 @@ from boostframe.datasets import IS_LABELLED, MEASUREMENTS, PASSENGER_INDEXES, PA
 from boostframe.functions.columns import is_finite, named
 from boostframe.legacy.migration import ENCODER_KINDS, StoredChain
 from boostframe.operators.dictionaries import coverage, rank_labels
-from boostframe.operators.examples import vet_examples
+from boostframe.operators.examples import accepted_examples, vet_examples
 from boostframe.plans.quantiles import cut_points
 from boostframe.sources.tables import read_table
 from boostframe.stages.encoders import CategoryIndexer
@@ -26,6 +26,11 @@ def flower_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return vetted.select("flower_id", "status", "features", "class_index")
 
 
+def flower_examples(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The flowers that can be trained on, as features and class index only."""
+    return accepted_examples(flower_training_table(spark, data_dir), strict)
+
+
 def passenger_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-slot vectors of the complete passengers, with dictionaries learned from all rows."""
     return complete_vectors(read_table(spark, data_dir, "passengers"))
@@ -41,7 +46,8 @@ def unlabelled_passenger_indexes(spark: SparkSession, data_dir: str) -> DataFram
 
 def saved_stages_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger vectors as the encoders of chain passenger_legacy build them, with null for missing numbers."""
-    encoders = StoredChain.from_old_store(spark, data_dir, "passenger_legacy").rebuild(ENCODER_KINDS)
+    chain = StoredChain.from_old_store(spark, data_dir, "passenger_legacy")
+    encoders = chain.rebuild(ENCODER_KINDS, allow_lost_labels=True)
     assembler = encoders.stages[-1]
     vector = named(assembler.getOutputCol())
     slots = (F.nanvl(vector[slot], F.lit(None)) for slot in range(len(assembler.getInputCols())))

@@ -12,6 +12,8 @@ FROM (
     FROM ({FLOWER_VECTORS})
 )"""
 
+FLOWER_EXAMPLES_SQL = f"SELECT features, class_index FROM ({FLOWER_TRAINING_TABLE_SQL}) WHERE status = 'ok'"
+
 PASSENGER_TRAINING_TABLE_SQL = f"""
 WITH fitted AS ({fitted_labels("passengers")}),
 complete AS (SELECT * FROM passengers WHERE COLUMNS(*) IS NOT NULL

@@ -66,8 +66,8 @@ def flower_threshold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_scores(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Every passenger row's fare as predicted by the old-format chain fare_legacy, after migrating it."""
-    passengers = read_table(spark, data_dir, "passengers")
-    chain = migrate_chain(passengers, data_dir, "fare_legacy", work_path or scratch_path(spark, "fare_chain"))
+    passengers, path = read_table(spark, data_dir, "passengers"), work_path or scratch_path(spark, "fare_chain")
+    chain = migrate_chain(passengers, data_dir, "fare_legacy", path, allow_lost_labels=True)
     prediction = named(chain.stages[-1].getPredictionCol())
     return chain.transform(passengers).select("passenger_id", prediction.alias("prediction"))
 

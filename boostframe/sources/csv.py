@@ -22,7 +22,8 @@ RAGGED_LINE = "ragged_line"
 # From narrowest to widest; a column has the widest type of any of its values.
 TYPE_LADDER = ("empty", "integer", "double", "string")
 
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+# A line with more than `maxColumns` fields stops the parser, so that limit is set far above its default.
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 
 def read_fields(reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str]) -> DataFrame:

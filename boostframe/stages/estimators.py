@@ -39,6 +39,12 @@ class _BoostedEstimator(PredictorColumns, HasValidationIndicatorCol, Estimator):
         self._configure({**own, **training_params({name: params[name] for name in params.keys() - own.keys()})})
         return self
 
+    def setNumRound(self, value: int) -> Self:
+        return self.setParams(num_round=value)
+
+    def setObjective(self, value: str) -> Self:
+        return self.setParams(objective=value)
+
     def _objective_for(self, dataset: DataFrame, chosen: Mapping[str, object]) -> dict[str, object]:
         return {"objective": "reg:squarederror"}
 

@@ -22,7 +22,7 @@ from boostframe.ensemble import BINARY, MULTICLASS, NODE_SCHEMA, REGRESSION, Ens
 from boostframe.functions.columns import check_columns
 from boostframe.functions.links import check_thresholds
 from boostframe.functions.vectors import is_ml_vector
-from boostframe.operators.scoring import verdicts
+from boostframe.operators.scoring import output_columns
 from boostframe.operators.walking import with_margins
 from boostframe.sources.ensembles import NodeTable
 from boostframe.stages.saving import SavedStage
@@ -74,7 +74,7 @@ class BoostedModel(PredictorColumns, Model):
         return self._trees if isinstance(self._trees, NodeTable) else NodeTable.of(spark, self._trees)
 
     def _outputs(self, margin_list: Column, ml_vectors: bool) -> list[tuple[str, Column]]:
-        return [(self.getPredictionCol(), verdicts(self.header, margin_list)["prediction"])]
+        return [(self.getPredictionCol(), output_columns(self.header, margin_list)["prediction"])]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features = self.getFeaturesCol()
@@ -119,7 +119,7 @@ class BoostedClassificationModel(BoostedModel, ClassifierColumns):
         return self.header.num_classes
 
     def _outputs(self, margin_list: Column, ml_vectors: bool) -> list[tuple[str, Column]]:
-        found = verdicts(self.header, margin_list, self.getThresholds() if self.isSet(self.thresholds) else None)
+        found = output_columns(self.header, margin_list, self.getThresholds() if self.isSet(self.thresholds) else None)
         raw, probability = (
             F.when(margin_list.isNotNull(), array_to_vector(found[name])) if ml_vectors else found[name]
             for name in ("raw_prediction", "probability")

@@ -21,9 +21,9 @@ from boostframe.training.validation import check_cells
 BLOCK_SCHEMA = ", ".join(["segment int", *(f"{name} binary" for name in BLOCK_ARRAYS)])
 SUMS_SCHEMA = StructType([StructField("task_no", LongType()), StructField("sums", BinaryType())])
 
-# The work of a pass is cells x features x margins. A task gets at least the first amount, so that it outweighs
-# its own start, and at most the second, so that its blocks fit in memory.
-LEAST_TASK_WORK, MOST_TASK_WORK = 300_000, 100_000_000
+# A task gets at least this many cells x features x margins, so that its work outweighs its start.
+LEAST_TASK_WORK = 300_000
+MOST_TASK_BYTES = 256 << 20
 # Partial sums are merged on the executors, this many into one, until they total at most COLLECT_BYTES.
 MERGE_FAN_IN = 32
 COLLECT_BYTES = 32 << 20
@@ -41,15 +41,17 @@ class Blocks:
         cells = materialize(cells)
         measures = [F.count("*").alias("cells"), F.bit_xor(F.xxhash64("hash", "rows")).alias("data_hash")]
         self._census = check_cells(cells, header, F.col("bins").isNotNull(), ["segment"], measures)
-        work = sum(part.cells * header.num_features * len(base_margins[part.segment]) for part in self._census)
-        self._tasks = settings.num_workers or _task_count(work, cells.sparkSession.sparkContext.defaultParallelism)
+        cell_count = sum(part.cells for part in self._census)
+        margin_count = sum(part.cells * len(base_margins[part.segment]) for part in self._census)
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        self._tasks = settings.num_workers or _task_count(cell_count, margin_count, header.num_features, cores)
         self._storage = StorageLevel.DISK_ONLY if settings.use_external_memory else StorageLevel.MEMORY_AND_DISK_DESER
 
         # Hashing whole cells spreads even the largest segment evenly; sorting fixes the order of every sum.
         spread = cells.repartition(self._tasks, "hash").sortWithinPartitions("segment", "hash")
         packed = spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA)
         self._blocks = materialize(packed).persist(self._storage)
-        self.cells_per_task = sum(part.cells for part in self._census) / self._tasks
+        self.cells_per_task = cell_count / self._tasks
         self.data_hash = sum(part.data_hash for part in self._census)
 
     def row_count(self, segments: Collection[int]) -> int:
@@ -75,8 +77,10 @@ class Blocks:
         self._blocks.unpersist()
 
 
-def _task_count(work: int, cores: int) -> int:
-    return max(min(math.ceil(work / LEAST_TASK_WORK), cores), math.ceil(work / MOST_TASK_WORK))
+def _task_count(cells: int, margins: int, features: int, cores: int) -> int:
+    """One task per core, but fewer if they would have little to do and more if their blocks would be too large."""
+    block_bytes = cells * (2 * features + 24) + 8 * margins
+    return max(min(math.ceil(margins * features / LEAST_TASK_WORK), cores), math.ceil(block_bytes / MOST_TASK_BYTES))
 
 
 _serialized = cache(cloudpickle.dumps)

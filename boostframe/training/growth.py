@@ -61,7 +61,8 @@ class GrowingTree:
 
     def _settle_two_levels(self, node_no: int, paired: dict[tuple[int, int], np.ndarray]) -> None:
         paired |= {(second, first): joint.swapaxes(1, 2) for (first, second), joint in paired.items()}
-        singles = {first: paired[first, second].sum(axis=2) for first, second in dict(paired.keys()).items()}
+        any_pair = {first: joint for (first, _), joint in paired.items()}
+        singles = {feature_no: joint.sum(axis=2) for feature_no, joint in any_pair.items()}
         node = self._settle(node_no, singles)
         if node.is_leaf:
             return

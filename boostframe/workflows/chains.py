@@ -11,10 +11,12 @@ from boostframe.sources.csv import read_csv
 from boostframe.stages.registry import load, publish
 
 
-def migrate_chain(rows: DataFrame, store_folder: str, chain_name: str, output_path: str) -> PipelineModel:
+def migrate_chain(
+    rows: DataFrame, store_folder: str, chain_name: str, output_path: str, allow_lost_labels: bool = False
+) -> PipelineModel:
     """Rebuild a chain that is to score `rows`, save it over any earlier version, and return the loaded copy."""
     spark = rows.sparkSession
-    chain = StoredChain.from_old_store(spark, store_folder, chain_name).rebuild()
+    chain = StoredChain.from_old_store(spark, store_folder, chain_name).rebuild(allow_lost_labels=allow_lost_labels)
     # Planning the transform checks every stage against the columns, before anything is replaced.
     chain.transform(rows)
     publish(spark, chain, output_path)

@@ -9,7 +9,8 @@ from tests.builders import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",

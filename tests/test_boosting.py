@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from boostframe import Settings, train
@@ -123,6 +124,25 @@ def test_training_survives_the_loss_of_everything_cached(spark, monkeypatch):
     assert_equals_brute_force(train(examples(spark, x, y), SMALL).ensemble.trees, x, y, SMALL, 2)
 
 
+def test_retried_tasks_sample_and_sum_alike(spark, monkeypatch):
+    rows, settings = examples(spark, *learning_problem(2)), replace(SMALL, num_round=2, subsample=0.5, num_workers=2)
+    undisturbed, make_task = train(rows, settings), blocks._task
+
+    def fail_once(*arguments):
+        task = make_task(*arguments)
+
+        def failing(batches):
+            yield from task(batches)
+            if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (0, 0):
+                raise OSError("a failure made up for the test")
+
+        return failing
+
+    monkeypatch.setattr(blocks, "_task", fail_once)
+    monkeypatch.setattr(boosting, "LONGEST_BACKLOG", 0)
+    assert_same_trees(train(rows, settings).ensemble, undisturbed.ensemble)
+
+
 def test_sampling_depends_on_the_seed_but_not_on_the_layout(spark):
     x, y = learning_problem(2, width=6)
     settings = replace(SMALL, subsample=0.6, colsample_bytree=0.7, colsample_bylevel=0.5)

@@ -73,7 +73,7 @@ def test_refused_examples_are_left_out_or_fail_the_job(spark, dictionary):
         accepted_examples(vetted, strict=True).count()
 
 
-def test_incomplete_rows_are_judged_by_the_chosen_columns(spark):
+def test_incomplete_rows_are_found_by_the_chosen_columns(spark):
     rows = small_table(spark, [(1.0, ""), (NAN, "NaN"), (2.0, None)], "x double, text string")
     assert_same_rows(drop_incomplete(rows), [(1.0, "")])
     assert_same_rows(drop_incomplete(rows, ["text"]), [(1.0, ""), (NAN, "NaN")])

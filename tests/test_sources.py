@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from boostframe.sources import ensembles, keyed_table
@@ -22,6 +24,17 @@ def test_malformed_lines_are_found_whichever_columns_are_read(spark, tmp_path):
     assert read_csv(spark, path, {"a": "string", "b": "string"}).where("malformed").count() == 2
 
 
+def test_any_quoted_text_and_any_field_count_is_read_back(spark, tmp_path):
+    # Random made-up fields, full of the characters that mean something to a CSV parser.
+    chance, lines, expected = random.Random(0), ["," * 50_000], [(None, None, None, True)]
+    for _ in range(3000):
+        fields = ["".join(chance.choices('a1é ",\\#', k=chance.randint(0, 4))) for _ in range(chance.randint(2, 5))]
+        quoted = ['"' + field.replace('"', '""') + '"' if set(field) & set('",1') else field for field in fields]
+        lines.append(",".join(quoted))
+        expected.append((*(field or None for field in [*fields, ""][:3]), len(fields) != 3))
+    assert_same_rows(read_csv(spark, csv_file(tmp_path, *lines), dict.fromkeys("abc", "string")), expected)
+
+
 def test_types_are_inferred_from_all_lines_not_the_first(spark, tmp_path):
     path = csv_file(tmp_path, "1", "2,3,007,,1", "4,5.5,008,,12345678901234567890", "6,7,009,,2,extra")
     rows = read_csv_inferred(spark, path, list("abcde"))

@@ -79,7 +79,8 @@ def test_chains_mix_with_sparks_stages_and_its_saving(spark, plants, tmp_path):
 def test_sparks_tuning_and_evaluator_work_on_the_classifier(plants):
     assembler = VectorAssembler(inputCols=INPUTS, outputCol="features", handleInvalid="keep")
     rows = assembler.transform(plants.selectExpr("*", "double(class = 'tall') AS label"))
-    classifier, evaluator = BoostedClassifier(num_round=2), BinaryClassificationEvaluator(
+    classifier = BoostedClassifier().setNumRound(2)
+    evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability"
     )
     grid = ParamGridBuilder().addGrid(classifier.gamma, [1e9, 0]).build()
@@ -103,7 +104,7 @@ def test_mistakes_are_refused_before_any_work(spark):
     rows = examples(spark, *learning_problem(2))
     mistakes = {
         "unknown setting": lambda: BoostedClassifier(depth=3),
-        "cannot train": lambda: BoostedRegressor(objective="binary:logistic").fit(rows),
+        "cannot train": lambda: BoostedRegressor().setObjective("binary:logistic").fit(rows),
         "not among": lambda: model_from(TWO_STUMPS, featuresCol="Features").transform(rows),
         "already exist": lambda: model_from(TWO_STUMPS, predictionCol="label").transform(rows),
         "3 thresholds": lambda: BoostedClassificationModel(TWO_STUMPS, thresholds=[1, 1, 1]),
