@@ -20,7 +20,7 @@ def is_missing(number: Column) -> Column:
 
 def is_finite(number: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
-    return (number > float("-inf")) & (number < float("inf"))
+    return F.abs(number.cast("double")) < float("inf")
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

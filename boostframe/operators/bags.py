@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import named
 from boostframe.functions.links import argmax
-from boostframe.functions.trees import margins
 from boostframe.functions.vectors import as_plain_bag, as_record, narrow
 from boostframe.kernels.scorer import Scorer
 from boostframe.operators.scoring import output_columns
@@ -50,20 +49,23 @@ def flatten_bags(rows: DataFrame, owners: Sequence[str], bag: str = "array_featu
     return entries.withColumn("vector", narrow(record)).select(*owners, "entry_no", "vector.*")
 
 
-def pool_bags(rows: DataFrame, ensemble: Ensemble, owners: Sequence[str], bag: str = "array_features") -> DataFrame:
-    """Per owner: the entries `scored` and `skipped`, the mean class `probability` and its best class."""
-    entries = rows.select(*owners, F.posexplode_outer(as_plain_bag(rows, bag)).alias("entry_no", "vector"))
-    scored = entries.select(*owners, "entry_no", margins(ensemble, F.col("vector")).alias("margins"))
-    means = (F.avg(F.col("probability")[class_no]) for class_no in range(ensemble.header.num_classes))
+def pool_bags(rows: DataFrame, ensemble: Ensemble, bag: str = "array_features") -> DataFrame:
+    """Append the number of entries `scored` and `skipped`, their mean class `probability` and its best class."""
+
+    def mean(class_no: int) -> Column:
+        return F.expr(f"aggregate(_each, 0D, (total, entry) -> total + entry[{class_no}]) / scored")
+
+    def probability(margins: Column) -> Column:
+        return output_columns(ensemble.header, margins)["probability"]
+
     return (
-        scored.withColumn("probability", output_columns(ensemble.header, F.col("margins"))["probability"])
-        .groupBy(*owners)
-        .agg(
-            F.expr("int(count(margins)) AS scored"),
-            F.expr("int(count(entry_no) - count(margins)) AS skipped"),
-            F.when(F.count("margins") > 0, F.array(*means)).alias("probability"),
-        )
+        score_bags(rows, ensemble, bag, "_margins", as_margins=True)
+        .withColumn("_each", F.transform(F.array_compact("_margins"), probability))
+        .withColumn("scored", F.expr("coalesce(array_size(_each), 0)"))
+        .withColumn("skipped", F.expr("coalesce(array_size(_margins), 0) - scored"))
+        .withColumn("probability", F.when(F.col("scored") > 0, F.array(*map(mean, range(ensemble.header.num_classes)))))
         .withColumn("prediction", argmax(F.col("probability")))
+        .drop("_margins", "_each")
     )
 
 

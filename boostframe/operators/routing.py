@@ -15,6 +15,7 @@ from boostframe.kernels.scorer import Scorer, route_bags
 from boostframe.operators.bags import result_type
 from boostframe.plans.joins import lookup
 from boostframe.plans.lineage import materialize
+from boostframe.session import fixed_partitions
 from boostframe.sources.ensembles import HEADER_COLUMNS, MAX_NODES, EnsembleStore
 
 # The most ensembles that are sent to every executor, if their nodes are also within MAX_NODES.
@@ -25,8 +26,10 @@ VECTORS_PER_SHARD = 200_000
 
 def routed(ensembles: Mapping[int, Ensemble], ensemble_id: Column, bag: Column, as_margins: bool) -> Column:
     """Each bag's results under the ensemble with its id; null if that id is null or unknown."""
-    scorers = {key: Scorer(ensemble) for key, ensemble in ensembles.items()}
+    return _by_scorers({key: Scorer(ensemble) for key, ensemble in ensembles.items()}, ensemble_id, bag, as_margins)
 
+
+def _by_scorers(scorers: Mapping[int, Scorer], ensemble_id: Column, bag: Column, as_margins: bool) -> Column:
     @F.arrow_udf(result_type(as_margins))
     def score_routed(ids: pa.Array, bags: pa.Array) -> pa.Array:
         return route_bags(scorers, ids, bags, as_margins, math.nan)
@@ -42,20 +45,18 @@ class Router:
     """
 
     def __init__(self, store: EnsembleStore):
-        self._store, self._ensembles, self._header_bytes = store, None, None
+        self._store, self._scorers, self._header_bytes = store, None, None
         headers = store.headers.limit(MAX_SHIPPED_ENSEMBLES + 1).toArrow()
         if headers.num_rows > MAX_SHIPPED_ENSEMBLES:
             return
         self._header_bytes = headers.nbytes
         nodes = store.nodes.limit(MAX_NODES + 1).toArrow()
         if nodes.num_rows <= MAX_NODES:
-            self._ensembles = {
-                header["ensemble_id"]: Ensemble.from_arrow(
-                    Header(*(header[column] for column in HEADER_COLUMNS)),
-                    nodes.filter(pc.equal(nodes["ensemble_id"], header["ensemble_id"])),
-                )
-                for header in headers.to_pylist()
-            }
+            self._scorers = {}
+            for row in headers.to_pylist():
+                header = Header(*(row[column] for column in HEADER_COLUMNS))
+                own_nodes = nodes.filter(pc.equal(nodes["ensemble_id"], row["ensemble_id"]))
+                self._scorers[row["ensemble_id"]] = Scorer(Ensemble.from_arrow(header, own_nodes))
 
     def attach(self, rows: DataFrame, key: str, column: str) -> DataFrame:
         """Append one column of the store's headers, found by another."""
@@ -66,15 +67,18 @@ class Router:
     ) -> DataFrame:
         """Keep every row and column, and append the results as `score_bags` does."""
         bags = as_plain_bag(rows, bag)
-        if self._ensembles is None:
+        if self._scorers is None:
             return self._score_in_shards(rows.withColumn("_bag", bags), output, as_margins)
-        return rows.withColumn(output, routed(self._ensembles, F.col("ensemble_id"), bags, as_margins))
+        return rows.withColumn(output, _by_scorers(self._scorers, F.col("ensemble_id"), bags, as_margins))
 
     def _score_in_shards(self, rows: DataFrame, output: str, as_margins: bool) -> DataFrame:
         shard_count = F.ceil(F.sum(F.greatest(F.size("_bag"), F.lit(1))) / VECTORS_PER_SHARD).alias("_shards")
         demand = materialize(rows.groupBy("ensemble_id").agg(shard_count).join(self._store.headers, "ensemble_id"))
-        copies = demand.join(self._store.nodes, "ensemble_id", "left").withColumn(
-            "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+        # The nodes are spread first, so that no single task makes all the copies of a popular ensemble.
+        copies = (
+            demand.join(self._store.nodes, "ensemble_id", "left")
+            .repartition(fixed_partitions(rows.sparkSession), "ensemble_id", "round_no", "class_no", "node_no")
+            .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
         )
         # Both sides of the cogroup descend from `demand`, so one needs columns of its own.
         copies = copies.toDF(*copies.columns)

@@ -39,8 +39,10 @@ def bag_margins_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_pooled_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """One class per distinct bag, from the mean class probabilities of its vectors."""
-    pooled = pool_bags(distinct_bags(spark, data_dir), load_ensemble(spark, data_dir, "flower_main"), ["bag_id"])
-    return pooled.selectExpr("bag_id", "scored", "skipped", *CLASS_PROBABILITIES, "prediction")
+    pooled = pool_bags(read_table(spark, data_dir, "feature_bags"), load_ensemble(spark, data_dir, "flower_main"))
+    # Copies are dropped only now, so that the vectors themselves are never shuffled.
+    classes = pooled.selectExpr("bag_id", "scored", "skipped", *CLASS_PROBABILITIES, "prediction")
+    return classes.dropDuplicates(["bag_id"])
 
 
 def sparse_zero_effect(spark: SparkSession, data_dir: str) -> DataFrame:

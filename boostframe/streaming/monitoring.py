@@ -8,6 +8,7 @@ from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import any_of, is_missing
 from boostframe.functions.vectors import assemble
 from boostframe.operators.scoring import score
+from boostframe.streaming.copies import without_copies
 from boostframe.streaming.sinks import upsert_stream
 
 # The least probability that the log loss accepts, so that one confident miss does not make a day infinite.
@@ -31,8 +32,7 @@ def daily_quality(log: DataFrame, path: str) -> DataFrame:
     entries = labelled_scores(log).selectExpr("score_id", "scorer", "date(scored_at) AS scored_on", "score", "label")
     given_to_truth = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
     quality = (
-        entries.where("scorer IS NOT NULL AND scored_on IS NOT NULL")
-        .dropDuplicates(["score_id"])
+        without_copies(entries.where("scorer IS NOT NULL AND scored_on IS NOT NULL"), "score_id")
         .groupBy("scorer", "scored_on")
         .agg(
             F.count("*").alias("entry_count"),

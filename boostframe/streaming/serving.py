@@ -10,6 +10,7 @@ from boostframe.functions.text import parse_as
 from boostframe.operators.routing import Router
 from boostframe.sources.csv import RAGGED_LINE, line_text, typed_fields
 from boostframe.sources.ensembles import EnsembleStore
+from boostframe.streaming.copies import without_copies
 from boostframe.streaming.runner import run_until_idle
 from boostframe.streaming.sinks import append_stream
 
@@ -19,7 +20,7 @@ ANSWER_SCHEMA = "bag_id bigint, ensemble_id bigint, arrayed_output array<array<f
 def answer_requests(requests: DataFrame, store: EnsembleStore, path: str) -> DataFrame:
     """Score each bag_id once with the ensemble it asks for, however late its copies come; return all answers."""
     router = Router(store)
-    first_seen = requests.select("bag_id", "ensemble_id", "array_features").dropDuplicates(["bag_id"])
+    first_seen = without_copies(requests.select("bag_id", "ensemble_id", "array_features"), "bag_id")
     return append_stream(first_seen, path, ANSWER_SCHEMA, lambda batch, _: router.score(batch).drop("array_features"))
 
 

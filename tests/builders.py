@@ -138,6 +138,7 @@ def _odd_rows(flower_main):
         (9, "0__a", None, None, None, None),
         (10, "x_BoostedRegressionModel_a", None, None, payload("_reg_", "f", "l", "p"), None),
         (11, "0_scaler_a", metadata("example.ml.Scaler"), None, None, None),
+        (13, "0_indexer_a", metadata(inputCol="sex", outputCol="index", handleInvalid="keep"), None, None, None),
     ]
     return {
         "flower_lines": [(no, "odd.csv", line) for no, line in enumerate(flower_lines)],
@@ -172,7 +173,7 @@ def _odd_rows(flower_main):
             *[(7, 4, "negatives only", noon, [1.0], [0.7, 0.3], 0.0)] * 200,
         ],
         "saved_chains": [
-            (no, f"odd_{no}", metadata(stageUids=["indexer_a", None, "indexer_a"])) for no in range(1, 13)
+            (no, f"odd_{no}", metadata(stageUids=["indexer_a", None, "indexer_a"])) for no in range(1, 14)
         ],
         "saved_stages": [(no, *stage) for no, stage in enumerate(stages)],
     }

@@ -152,6 +152,7 @@ def test_the_migrated_flower_chain_scores_as_its_parts_say(spark, odd_dir):
         ("odd_9", "bad_folder"),
         ("odd_11", "unknown_kind"),
         ("odd_12", "no_stages"),
+        ("odd_13", "are lost"),
     ],
 )
 def test_a_broken_chain_is_not_rebuilt(spark, odd_dir, name, fault):
@@ -159,6 +160,11 @@ def test_a_broken_chain_is_not_rebuilt(spark, odd_dir, name, fault):
         StoredChain.from_old_store(spark, odd_dir, name).rebuild()
 
 
+def test_lost_labels_can_be_allowed(spark, odd_dir):
+    chain = StoredChain.from_old_store(spark, odd_dir, "odd_13").rebuild(allow_lost_labels=True)
+    assert_same_rows(chain.transform(read_table(spark, odd_dir, "passengers")).select("index").distinct(), [(0,)])
+
+
 def test_a_chain_that_does_not_fit_the_data_is_not_saved(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="petal_width"):
         migrate_chain(
