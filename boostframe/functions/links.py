@@ -22,7 +22,13 @@ def softmax(margins: Column, classes: int) -> Column:
         )
     weights = [F.exp(margins[class_no] - top) for class_no in range(classes)]
     total = sum(weights[1:], weights[0])
-    return F.when(margins.isNotNull(), F.array(*(weight / total for weight in weights)))
+    return _array_or_null([weight / total for weight in weights], F.array_size(margins))
+
+
+def two_class_probabilities(margins: Column) -> Column:
+    """The probabilities of class 0 and class 1, from an array that holds the one margin."""
+    chance = sigmoid(margins[0])
+    return _array_or_null([1.0 - chance, chance], 2 * F.array_size(margins))
 
 
 def argmax(scores: Column) -> Column:
@@ -43,3 +49,8 @@ def thresholded_class(probabilities: Column, thresholds: Sequence[float], classe
     if 0 in thresholds:
         return F.when(probabilities.isNotNull(), list(thresholds).index(0))
     return argmax(F.array(*(probabilities[class_no] / threshold for class_no, threshold in enumerate(thresholds))))
+
+
+def _array_or_null(elements: Sequence[Column], size: Column) -> Column:
+    """Null if `size` is. Under a condition instead, Spark would compute a shared exponential once for every use."""
+    return F.slice(F.array(*elements), 1, size)

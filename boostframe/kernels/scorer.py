@@ -9,9 +9,12 @@ from boostframe.ensemble import Ensemble
 from boostframe.kernels.leaves import LeafIndex
 from boostframe.kernels.matrices import feature_rows, to_bags, to_lists, to_matrix
 from boostframe.kernels.objectives import outputs
+from boostframe.kernels.pairs import Cuts, Tables, fold, to_bins
 
 # An index grows with the square of its leaves, so a large ensemble is spread over several.
 LEAVES_PER_INDEX = 8192
+# Pair tables are used while they stay in this proportion to the ensemble, whose size is checked.
+TABLE_ENTRIES_PER_NODE = 64
 
 
 class Scorer:
@@ -28,10 +31,17 @@ class Scorer:
             (np.array(group), LeafIndex([ensemble.trees[no] for no in group], self.header.double_precision))
             for group in _tree_groups(ensemble)
         ]
+        self.cuts, self.tables = _as_tables(ensemble)
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
         features = feature_rows(matrix, self.header.missing_value, self.header.double_precision)
         margins = np.full((len(matrix), self.header.num_margins), float(self.header.base_margin))
+        if self.tables:
+            bins = list(map(to_bins, features, self.cuts))
+            for (class_no, view), table in self.tables.items():
+                entries = bins[view[0]] * table.shape[1] + bins[view[1]] if len(view) == 2 else bins[view[0]]
+                margins[:, class_no] += table.take(entries, mode="wrap")
+            return margins
         for trees, index in self.indexes:
             classes, first_trees = np.unique(self.tree_classes[trees], return_index=True)
             first_lanes = index.first_lanes[first_trees]
@@ -90,6 +100,21 @@ def route_bags(scorers: Mapping[int, Scorer], ids: pa.Array, bags: pa.Array, as_
     return pa.concat_arrays(pieces).take(sources)
 
 
+def _as_tables(ensemble: Ensemble) -> tuple[Cuts, Tables]:
+    """The ensemble as pair tables over its own thresholds; no tables if it is too deep or they are too large."""
+    header, tables = ensemble.header, {}
+    thresholds = [[] for _ in range(header.num_features)]
+    for tree in ensemble.trees:
+        for split in tree.splits.values():
+            thresholds[split.feature_no].append(split.threshold)
+    cuts = [np.unique(np.array(found, np.float64 if header.double_precision else np.float32)) for found in thresholds]
+    most_entries = TABLE_ENTRIES_PER_NODE * sum(len(tree.nodes) for tree in ensemble.trees)
+    for tree in ensemble.trees:
+        if not fold(tree, cuts, tables, most_entries) or sum(map(np.size, tables.values())) > most_entries:
+            return [], {}
+    return cuts, tables
+
+
 def _tree_groups(ensemble: Ensemble) -> Iterator[list[int]]:
     """Split the tree positions, ordered by class, into groups of about `LEAVES_PER_INDEX` leaves."""
     group, leaves = [], 0

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boostframe.ensemble import MULTICLASS, REGRESSION, Ensemble, Header
-from boostframe.functions.links import argmax, sigmoid, softmax, thresholded_class
+from boostframe.functions.links import argmax, softmax, thresholded_class, two_class_probabilities
 from boostframe.operators.walking import with_margins
 from boostframe.plans.joins import lookup
 from boostframe.sources.ensembles import NodeTable
@@ -21,7 +21,7 @@ def output_columns(header: Header, margin_list: Column, thresholds: Sequence[flo
         raw, probability, prediction = margin_list, softmax(margin_list, header.num_margins), argmax(margin_list)
     else:
         raw = F.when(margin.isNotNull(), F.array(-margin, margin))
-        probability = F.when(margin.isNotNull(), F.array(1.0 - sigmoid(margin), sigmoid(margin)))
+        probability = two_class_probabilities(margin_list)
         prediction = (margin > 0).cast("int")
     if thresholds is not None:
         prediction = thresholded_class(probability, thresholds, header.num_classes)

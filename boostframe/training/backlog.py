@@ -1,49 +1,30 @@
 """The trees that the stored margins do not include yet, in the form that is cheapest for a task to add."""
 
-import math
-from functools import reduce
-
-import numpy as np
-
 from boostframe.ensemble import Tree
-from boostframe.training.binning import Cuts, bin_count, left_bins, to_branch
+from boostframe.kernels.pairs import Cuts, Tables, fold
+from boostframe.training.binning import to_branch
 
-# The most entries of a table that leaves are folded into.
+# The backlog travels with every pass, so its tables are kept small.
 TABLE_ENTRIES = 4096
 
 
 class Backlog:
-    """Leaves that depend on at most two features are summed into one table per class and pair of features.
+    """Shallow trees are summed into tables, and deeper ones are kept whole.
 
-    For trees of depth 2 the backlog therefore stops growing once every useful pair has its table, and the
-    margins of a narrow data set never have to be stored again. Deeper trees are kept whole and walked.
+    For trees of depth 2 the backlog therefore stops growing once every useful pair of features has its table,
+    and the margins of a narrow data set never have to be stored again.
     """
 
     def __init__(self, cuts: Cuts):
         self._cuts = cuts
-        self.tables: dict[tuple[int, tuple[int, ...]], np.ndarray] = {}
+        self.tables: Tables = {}
         self.trees: list[tuple[int, tuple | int, list[float]]] = []
 
     def __len__(self) -> int:
         return len(self.tables) + len(self.trees)
 
     def add(self, tree: Tree) -> None:
-        leaves = {node_no: steps for node_no, steps in tree.paths() if tree.nodes[node_no].is_leaf}
-        views = {
-            node_no: tuple(sorted({tree.nodes[split_no].feature_no for split_no, _ in steps} or {0}))
-            for node_no, steps in leaves.items()
-        }
-        if not all(len(view) <= 2 and math.prod(self._shape(view)) <= TABLE_ENTRIES for view in views.values()):
+        if not fold(tree, self._cuts, self.tables, TABLE_ENTRIES):
+            leaves = [node_no for node_no, node in tree.nodes.items() if node.is_leaf]
             branch = to_branch(tree.nodes, self._cuts, {node_no: exit_no for exit_no, node_no in enumerate(leaves)})
             self.trees.append((tree.class_no, branch, [tree.nodes[node_no].leaf_value for node_no in leaves]))
-            return
-        for node_no, view in views.items():
-            admitted = {feature_no: np.ones(count, bool) for feature_no, count in zip(view, self._shape(view))}
-            for split_no, went_left in leaves[node_no]:
-                split = tree.nodes[split_no]
-                admitted[split.feature_no] &= left_bins(split, self._cuts) == went_left
-            table = self.tables.setdefault((tree.class_no, view), np.zeros(self._shape(view)))
-            table += reduce(np.multiply.outer, admitted.values(), tree.nodes[node_no].leaf_value)
-
-    def _shape(self, view: tuple[int, ...]) -> list[int]:
-        return [bin_count(self._cuts[feature_no]) for feature_no in view]

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from boostframe.ensemble import Header, Node
 from boostframe.functions.tree_sql import slot_sql
 from boostframe.kernels.matrices import feature_rows, to_matrix
+from boostframe.kernels.pairs import Cuts, to_bins
 from boostframe.plans.quantiles import cut_points
 from boostframe.training.settings import Settings
 
@@ -20,19 +21,6 @@ LARGEST_CUT = float(np.finfo(np.float32).max)
 # Bins are 16-bit numbers, with room for missing values, the last cut and values above it.
 MOST_CUTS = (1 << 16) - 4
 
-# The ascending candidate thresholds of each feature.
-Cuts = Sequence[Sequence[float]]
-
-
-def bin_count(cuts: Sequence[float]) -> int:
-    """A bin for missing values, one up to each cut, and one above the last."""
-    return len(cuts) + 2
-
-
-def left_bins(split: Node, cuts: Cuts) -> np.ndarray:
-    """Whether the split sends each bin of its feature left."""
-    return np.array([split.missing_left, *(cut <= split.threshold for cut in cuts[split.feature_no]), False])
-
 
 def to_branch(nodes: Mapping[int, Node], cuts: Cuts, exits: Mapping[int, int], node_no: int = 0) -> tuple | int:
     """A tree in terms of bins, as tasks route cells through it. Leaves outside `exits` share the next number."""
@@ -85,8 +73,7 @@ def to_cells(examples: DataFrame, header: Header, cuts: Mapping[int, Cuts]) -> D
         for segment in np.unique(owners):
             rows = np.flatnonzero(owners == segment)
             for slot, feature_edges in enumerate(edges[segment]):
-                bins[slot, rows] = np.searchsorted(feature_edges, features[slot].take(rows)) + 1
-        bins[np.isnan(features)] = 0
+                bins[slot, rows] = to_bins(features[slot].take(rows), feature_edges)
         offsets = np.concatenate([[0], np.cumsum(usable * bins.itemsize * len(bins))]).astype(np.int32)
         buffers = [np.packbits(usable, bitorder="little"), offsets, bins.T.tobytes()]
         return pa.Array.from_buffers(pa.binary(), len(usable), [pa.py_buffer(buffer) for buffer in buffers])

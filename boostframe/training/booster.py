@@ -7,8 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 
 from boostframe.kernels import histograms
+from boostframe.kernels.pairs import bin_count
 from boostframe.training.backlog import Backlog
-from boostframe.training.binning import bin_count
 from boostframe.training.growth import GrowingTree
 from boostframe.training.progress import Checkpoints, Progress, RoundReport
 from boostframe.training.settings import Settings

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from boostframe.ensemble import Ensemble, Header
 from boostframe.functions.columns import named
 from boostframe.functions.vectors import as_array
+from boostframe.kernels.pairs import Cuts
 from boostframe.operators.walking import with_margins
-from boostframe.training.binning import Cuts, find_cuts, to_cells
+from boostframe.training.binning import find_cuts, to_cells
 from boostframe.training.blocks import Blocks
 from boostframe.training.booster import Booster, Candidate
 from boostframe.training.progress import Checkpoints, Progress, RoundReport

@@ -8,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 
 from boostframe.ensemble import Node, Tree
-from boostframe.training.binning import Cuts, bin_count, left_bins, to_branch
+from boostframe.kernels.pairs import Cuts, bin_count, left_bins
+from boostframe.training.binning import to_branch
 from boostframe.training.settings import TIE_TOLERANCE, Settings
 
 # Histograms over pairs of features settle two levels in one pass. They are used while there are few features

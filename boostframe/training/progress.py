@@ -10,8 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from boostframe.ensemble import Header, Node, Tree
+from boostframe.kernels.pairs import Cuts
 from boostframe.sources.folders import Folder
-from boostframe.training.binning import Cuts
 from boostframe.training.settings import Settings
 
 logger = logging.getLogger(__name__)

@@ -42,6 +42,14 @@ def test_scorer_equals_walking_each_tree(seed, header, rounds, depth, count):
         ]
 
 
+@pytest.mark.parametrize("header", HEADERS)
+def test_shallow_ensembles_become_pair_tables(header):
+    ensemble, matrix = random_ensemble(4, header, 40, 2), random_vectors(4, 300, header.num_features)
+    prepared = scorer.Scorer(ensemble)
+    assert prepared.tables
+    assert np.allclose(prepared.margins(matrix), [brute_force.margins(ensemble, vector) for vector in matrix])
+
+
 def test_large_ensembles_are_spread_over_several_indexes():
     ensemble, matrix = random_ensemble(1, HEADERS[1], 12, 9, split_chance=1), random_vectors(1, 30, 4)
     prepared = scorer.Scorer(ensemble)
