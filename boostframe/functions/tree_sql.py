@@ -6,8 +6,8 @@ import numpy as np
 
 from boostframe.ensemble import Ensemble, Header, Node
 
-# Beyond about this many splits the generated method is too large to beat Arrow batches.
-MOST_GENERATED_SPLITS = 128
+# A split takes about 85 bytes of generated code, and the JVM compiles no method of more than 8,000.
+MOST_GENERATED_SPLITS = 64
 
 
 def fits_generated_code(ensemble: Ensemble) -> bool:

@@ -17,13 +17,12 @@ from boostframe.datasets import (
     passenger_vectors,
 )
 from boostframe.functions.columns import all_of, count_true, is_finite, is_missing
-from boostframe.functions.trees import staged_margin
+from boostframe.functions.trees import margins, staged_margin
 from boostframe.functions.vectors import assemble
 from boostframe.legacy.migration import StoredChain
 from boostframe.operators.ranking import roc_auc
 from boostframe.operators.scoring import score
 from boostframe.operators.splitting import is_held_out
-from boostframe.operators.walking import with_margins
 from boostframe.plans.lineage import materialize, scratch_path
 from boostframe.sources.ensembles import NodeTable, load_ensemble
 from boostframe.sources.tables import read_table, small_table
@@ -190,9 +189,8 @@ def train_continued(spark: SparkSession, data_dir: str, work_path: str | None =
     extended = train(passengers, Settings(num_round=20), label="survived", start_from=stored).ensemble
     publish(spark, model_from(extended, labelCol="survived"), work_path or scratch_path(spark, "extended_model"))
     parts = {"old_margin": stored, "added_margin": extended.after_round(stored.last_round), "new_margin": extended}
-    for name, part in parts.items():
-        passengers = with_margins(passengers, part, output=name)
-    return passengers.selectExpr("passenger_id", "survived", *(f"{name}[0] AS {name}" for name in parts))
+    columns = (margins(part, F.col("features"))[0].alias(name) for name, part in parts.items())
+    return passengers.select("passenger_id", "survived", *columns)
 
 
 def leaf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression is slow on plans that are built in a loop.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, every small exchange with a Python worker waits for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

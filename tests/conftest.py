@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Over TCP, a small exchange with a Python worker waits 40 ms for a delayed acknowledgement.
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Keep small shuffles in several partitions, as they would be on a cluster.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
