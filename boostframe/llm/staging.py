@@ -1,0 +1,41 @@
+"""Plan shapes that the corpus operators share."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boostframe.functions.columns import named
+from boostframe.plans.lineage import scratch_path
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` to a new table in the shared folder and read it back, so that no lost executor repeats the work."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def text_or_empty(name: str) -> Column:
+    return F.coalesce(named(name).cast("string"), F.lit(""))
+
+
+def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Just doc_id and text, neither of them null."""
+    texts = docs.select(named(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
+    return texts.where(F.col("doc_id").isNotNull())
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Group `rows` for a join back onto them, in which one key may hold a large share of the rows.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Giving the keys out as aggregates
+    makes it shuffle the totals, one row per key, once more, instead of joining them where they were summed.
+    """
+    groups = rows.groupBy(*(F.col(key).alias(f"{key}_group") for key in keys))
+    return groups.agg(*(F.first(key).alias(key) for key in keys), *totals).drop(*(f"{key}_group" for key in keys))
+
+
+def map_groups(rows: DataFrame, key: str, kernel: Callable, schema: str) -> DataFrame:
+    """Stream groups of bounded size through `kernel` in key order, many groups to an Arrow batch."""
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(kernel, schema)
