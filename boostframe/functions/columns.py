@@ -1,6 +1,6 @@
 """Small expressions and checks on single columns."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import add, and_, or_
 
@@ -13,6 +13,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark would recompute it for every element inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def is_missing(number: Column) -> Column:
     """True for null and NaN."""
     return number.isNull() | F.isnan(number)

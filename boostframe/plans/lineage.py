@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import logging
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,21 @@ from boostframe.session import is_single_machine
 
 logger = logging.getLogger(__name__)
 
+SCRATCH_VARIABLE = "BOOSTFRAME_SCRATCH_DIR"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a single-machine session may do without one. It uses the folder in the environment variable
+    BOOSTFRAME_SCRATCH_DIR, or else one in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="boostframe-")
+        folder = os.environ.get(SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/boostframe-scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -35,3 +41,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint; all later reads, and all retries, see the same rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """As `materialize`, but into a new Parquet table, which is compressed and can be read column by column."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
