@@ -1,19 +1,14 @@
 """Array expressions whose cost stays close to linear in the length of the array."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from boostframe.functions.columns import bind
+
 # Appending to an array copies it, so running sums are taken in chunks of this many values.
 _CHUNK = 128
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would recompute it for every element inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def positions(count: Column) -> Column:
     """0, 1, ... below `count`; empty if `count` is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

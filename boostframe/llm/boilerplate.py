@@ -7,10 +7,11 @@ per page divided by the ratio, however many pages it has, so they fit in one row
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boostframe.functions.columns import named
-from boostframe.llm.arrays import bind, sorted_contains
-from boostframe.llm.staging import stage, text_or_empty
+from boostframe.functions.columns import bind, named
+from boostframe.llm.arrays import sorted_contains
+from boostframe.llm.shapes import text_or_empty
 from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
+from boostframe.plans.lineage import stage
 
 
 def host_of(url: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
 from boostframe.functions.columns import all_of, named
-from boostframe.llm.staging import stage
 from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
+from boostframe.plans.lineage import stage
 
 
 @dataclass(frozen=True)

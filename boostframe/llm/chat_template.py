@@ -8,7 +8,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boostframe.llm.arrays import bind, running_sums
+from boostframe.functions.columns import bind
+from boostframe.llm.arrays import running_sums
 
 
 @dataclass(frozen=True)

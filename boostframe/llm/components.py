@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boostframe.llm.staging import stage, summarize
+from boostframe.llm.shapes import summarize
+from boostframe.plans.lineage import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
 from boostframe.llm.arrays import positions
+from boostframe.llm.shapes import identified_texts, summarize, text_or_empty
 from boostframe.llm.simhash import BLOCKS, block_flips, block_keys, window_fingerprints
-from boostframe.llm.staging import identified_texts, stage, summarize, text_or_empty
 from boostframe.plans.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup
+from boostframe.plans.lineage import stage
 
 # Item lengths are rounded down to these window sizes, so that the work per word does not grow with the benchmark.
 # They are odd, which leaves no bit of a fingerprint undecided.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from boostframe.functions.columns import named
 from boostframe.llm.kernels import ngrams
 from boostframe.llm.kernels.ngrams import classify, letter_table
-from boostframe.llm.staging import stage, text_or_empty
+from boostframe.llm.shapes import text_or_empty
+from boostframe.plans.lineage import stage
 
 UNDETERMINED = "und"
 

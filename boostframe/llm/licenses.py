@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boostframe.functions.columns import named
 from boostframe.llm.arrays import positions
 from boostframe.llm.license_texts import NAMES, NOTICES, Template
-from boostframe.llm.staging import text_or_empty
+from boostframe.llm.shapes import text_or_empty
 from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
 from boostframe.sources.tables import small_table
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from boostframe.functions.columns import named
 from boostframe.llm.components import connected_components
 from boostframe.llm.kernels.minhash import SKETCHES, VISITS, MinHash
-from boostframe.llm.staging import identified_texts, map_groups, stage, summarize
+from boostframe.llm.shapes import identified_texts, map_groups, summarize
+from boostframe.plans.lineage import stage
 
 
 def group_near_duplicates(

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from boostframe.functions.columns import is_finite, named
 from boostframe.llm.kernels import voronoi
 from boostframe.llm.kernels.voronoi import best_in_tile, place, route
-from boostframe.llm.staging import stage
 from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
+from boostframe.plans.lineage import stage
 from boostframe.sources.tables import small_table
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from boostframe.functions.columns import named
 from boostframe.llm.kernels.tokens import PIECES, cut_pieces
 from boostframe.llm.packing_patterns import Pattern, choose_patterns
-from boostframe.llm.staging import stage, text_or_empty
+from boostframe.llm.shapes import text_or_empty
 from boostframe.plans.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup
+from boostframe.plans.lineage import stage
 from boostframe.sources.tables import small_table
 
 # The pieces of a frequent length are numbered in several lanes: this many in all, if each then has LANE_PIECES.

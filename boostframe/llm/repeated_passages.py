@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.llm.kernels import segments
-from boostframe.llm.staging import identified_texts, map_groups, stage, summarize
+from boostframe.llm.shapes import identified_texts, map_groups, summarize
+from boostframe.plans.lineage import stage
 
 
 def remove_repeated_passages(

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boostframe.functions.columns import any_of
-from boostframe.llm.arrays import bind, positions, running_sums
-from boostframe.llm.staging import text_or_empty
+from boostframe.functions.columns import any_of, bind
+from boostframe.llm.arrays import positions, running_sums
+from boostframe.llm.shapes import text_or_empty
 
 
 @dataclass(frozen=True)

@@ -6,14 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
-from boostframe.plans.lineage import scratch_path
-
-
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to a new table in the shared folder and read it back, so that no lost executor repeats the work."""
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def text_or_empty(name: str) -> Column:

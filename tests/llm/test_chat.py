@@ -3,7 +3,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from boostframe.llm.chat_layouts import Fields, Layout, canonical_turns, record_shapes
 from boostframe.llm.chat_template import ChatTemplate, format_chats

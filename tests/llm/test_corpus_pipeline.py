@@ -1,5 +1,5 @@
 import corpus_pipeline
-from boostframe.llm.staging import stage
+from boostframe.plans.lineage import stage
 from boostframe.sources.tables import small_table
 from tests.llm.corpus import edited, prose, with_clashes
 
