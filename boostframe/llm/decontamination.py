@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-Every window of every document is fingerprinted at the sizes of the benchmark's items and looked up in a multi-index
-of the items' fingerprints. A hit places the item in the document, and the passage of the item's length at that place
-is then compared with it exactly. The corpus is scanned but never shuffled.
+Windows of the sizes of the benchmark's items slide over every whole document. Their SimHash fingerprints are looked
+up in a multi-index of the items' own. A hit places the item in the document, and the passage of the item's length at
+that place is then compared with it exactly. The corpus is scanned but never shuffled.
 """
 
 import math
@@ -33,6 +33,7 @@ def find_contamination(
     min_similarity: float = 0.75,
     shingle_words: int = 5,
     radius: int = 7,
+    stride: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
     index_bytes: int = BROADCAST_BYTES,
@@ -40,10 +41,11 @@ def find_contamination(
     """For each document and each item of `benchmark` (item_id, text) in it, return the best passage.
 
     The columns are doc_id, item_id, start and end (in words from 0, end exclusive) and similarity; ties go to the
-    earliest passage. Words are lower-cased runs of letters and digits. An item is fingerprinted at its own window size
-    and the next smaller one, from its first word to its last, so a verbatim copy is always found, and so is every
-    passage with a window within `radius` bits. The similarity is the weighted share of the item's distinct shingles
-    that the passage has. A shingle that n different items share weighs 1/n, so common instructions count for little.
+    earliest passage. Words are lower-cased runs of letters and digits. An item is fingerprinted along its whole length,
+    at its own window size and the next smaller one. A document's windows start every `stride` words, or closer where
+    the shortest item needs it, so a verbatim copy is always found wherever it starts, and so is every passage with
+    a window within `radius` bits. The similarity is the weighted share of the item's distinct shingles that the
+    passage has. A shingle that n different items share weighs 1/n, so common instructions count for little.
 
     Items of fewer than five words, or without a whole shingle, match nothing, and neither do null or empty texts and
     documents without an id. Repeated documents and items count once; a null item_id is reported as null. The index
@@ -53,7 +55,7 @@ def find_contamination(
     items = items.where(F.size("words") >= max(shingle_words, WINDOW_SIZES[0]))
     items = stage(items.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
     texts = identified_texts(docs, id_col, text_col).select("doc_id", _words(F.col("text")).alias("words"))
-    passages = _candidate_passages(texts, items, radius, index_bytes)
+    passages = _candidate_passages(texts, items, radius, stride, index_bytes)
     weights = _shingle_weights(items, shingle_words)
     weight_bytes = weights.agg(F.sum(F.octet_length("shingle") + 2 * ROW_OVERHEAD_BYTES)).first()[0] or 0
     shingles = passages.select(
@@ -97,15 +99,19 @@ def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     return stage(weighted.join(totals, "item"), "shingle-weights")
 
 
-def _candidate_passages(texts: DataFrame, items: DataFrame, radius: int, index_bytes: int) -> DataFrame:
+def _candidate_passages(texts: DataFrame, items: DataFrame, radius: int, stride: int, index_bytes: int) -> DataFrame:
     """doc_id, item, start and words of each passage that a fingerprint within `radius` aligns with an item."""
-    own_sizes = F.slice(F.filter(F.lit(sorted(WINDOW_SIZES, reverse=True)), lambda size: size <= F.size("words")), 1, 2)
-    sizes = [size for (size,) in items.select(F.explode(own_sizes)).distinct().collect()] or WINDOW_SIZES[:1]
-    # At least four windows where the item leaves room for them, and always overlapping by half.
-    room = F.size("words") - F.col("size")
-    step = F.greatest(F.lit(1), F.least(F.ceil(room / 3), F.floor(F.col("size") / 2)))
-    chosen = F.array_contains("own_sizes", F.col("size")) & ((F.col("position") % step == 0) | (F.col("position") == room))
-    known = window_fingerprints(items.withColumn("own_sizes", own_sizes), sizes).where(chosen)
+    length = F.size("words")
+    own_sizes = F.slice(F.filter(F.lit(sorted(WINDOW_SIZES, reverse=True)), lambda size: size <= length), 1, 2)
+    items = items.withColumn("own_sizes", own_sizes)
+    each_size = items.select(F.explode("own_sizes").alias("size"), (length - F.array_min("own_sizes")).alias("room"))
+    sizes, least_room = each_size.agg(F.collect_set("size"), F.min("room")).first()
+    sizes = sizes or WINDOW_SIZES[:1]
+    # An item needs a window in each phase of the stride. Odd steps pass through all phases of a power of two.
+    stride = 1 << min(stride, (least_room or 0) + 1).bit_length() - 1
+    step = F.expr(f"least((size(words) - size) DIV 2, size) DIV {stride} | 1")
+    chosen = F.array_contains("own_sizes", F.col("size")) & (F.col("position") % step == 0)
+    known = window_fingerprints(items, sizes).where(chosen)
     known = stage(
         known.selectExpr("item", "size(words) AS item_words", "position AS offset", "size", "fingerprint AS known"),
         "item-fingerprints",
@@ -117,7 +123,8 @@ def _candidate_passages(texts: DataFrame, items: DataFrame, radius: int, index_b
         .withColumn("flip", F.explode(F.lit(flips)))
         .selectExpr("item", "item_words", "offset", "known", "key ^ flip AS key")
     )
-    probes = window_fingerprints(texts, sizes).withColumn("key", F.explode(block_keys(F.col("size"), F.col("fingerprint"))))
+    windows = window_fingerprints(texts, sizes, stride)
+    probes = windows.withColumn("key", F.explode(block_keys(F.col("size"), F.col("fingerprint"))))
     aligned = F.col("position") - F.col("offset")
     start = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", start + 1, aligned + F.col("item_words") - start)

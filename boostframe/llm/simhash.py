@@ -11,21 +11,19 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boostframe.llm.arrays import positions
-
 BLOCKS = 4
 BLOCK_BITS = 16
 
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Give each row once for every window of its `words` with one of the odd `sizes`.
+def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int = 1) -> DataFrame:
+    """Give each row once for each window of its `words` that has one of the odd `sizes`, every `stride` words.
 
     Appends position, size and fingerprint. The rows are meant to be filtered in the same stage, where generated
     code hands `words` along without copying it.
     """
     sizes = sorted(sizes)
     windows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    windows = windows.withColumn("position", F.explode(positions(F.size("hashes") - sizes[0] + 1)))
+    windows = windows.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("hashes"), F.lit(stride))))
     counter = _BitCounter()
     fingerprints = []
     for shorter, size in zip([0, *sizes], sizes):

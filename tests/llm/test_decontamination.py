@@ -53,6 +53,21 @@ def test_copies_of_items_of_any_length_are_found_and_clean_texts_are_not(spark,
     ]
 
 
+def test_a_verbatim_copy_is_found_at_any_length_and_in_any_phase_of_the_stride(spark):
+    items = {length: prose(length, length) for length in (*range(8, 70), 100, 333)}
+    cases = [(length, lead) for length in items for lead in range(4)]
+    texts = [f"{prose(-1, lead)} {items[length]}" for length, lead in cases]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items.items())).collect()
+    assert sorted(map(tuple, found)) == [(n, length, lead, lead + length, 1) for n, (length, lead) in enumerate(cases)]
+
+
+def test_nearly_all_copies_with_a_changed_word_are_found(spark):
+    items = {n: prose(n, 25 + n % 40) for n in range(200)}
+    texts = [f"{prose(-1, n % 4)} {edited(item, 5 + n % 17)} {prose(-2, 9)}" for n, item in items.items()]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items.items()))
+    assert found.where("doc_id = item_id").count() >= 0.97 * len(items)
+
+
 def test_an_instruction_that_many_items_share_does_not_contaminate(spark):
     instruction = prose(1, 50)
     items = [f"{instruction} {prose(10 + n, 6)}" for n in range(20)]
