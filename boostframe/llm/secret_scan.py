@@ -42,12 +42,7 @@ class CharacterClass:
 
     @property
     def pattern(self) -> str:
-        # Java tests a set of ranges much faster than a list of single characters.
-        codes = sorted(set(map(ord, self.alphabet)))
-        firsts = [code for code in codes if code - 1 not in codes]
-        lasts = [code for code in codes if code + 1 not in codes]
-        ranges = "".join(f"{re.escape(chr(first))}-{re.escape(chr(last))}" for first, last in zip(firsts, lasts))
-        return f"[{ranges}]{{{self.window},}}"
+        return f"[{re.escape(self.alphabet)}]{{{self.window},}}"
 
 
 RULES = (
