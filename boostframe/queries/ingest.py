@@ -1,10 +1,11 @@
 """Loading CSV files, and checking and splitting what was loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boostframe.datasets import FLOWER_FIELDS, HELD_OUT_SHARE, PASSENGER_FIELDS, export_csv
 from boostframe.operators.cleaning import incomplete_report
-from boostframe.operators.splitting import split_by_key
+from boostframe.operators.splitting import is_held_out
 from boostframe.sources.csv import field_types, read_csv
 from boostframe.sources.tables import read_table
 from boostframe.workflows.passengers import read_passengers
@@ -33,6 +34,5 @@ def passenger_incomplete_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def passenger_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's side in a repeatable 80/20 split that keeps the copies of a passenger together."""
-    passengers = read_table(spark, data_dir, "passengers")
-    train, test = split_by_key(passengers, ["passenger_id"], (1 - HELD_OUT_SHARE, HELD_OUT_SHARE))
-    return train.selectExpr("passenger_id", "'train' AS side").union(test.selectExpr("passenger_id", "'test' AS side"))
+    side = F.when(is_held_out(["passenger_id"], HELD_OUT_SHARE), "test").otherwise("train")
+    return read_table(spark, data_dir, "passengers").select("passenger_id", side.alias("side"))

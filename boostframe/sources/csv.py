@@ -1,7 +1,8 @@
 """CSV files with one record per line, optional double quotes, and inner quotes doubled.
 
-Fields are read as text and converted afterwards. That keeps a bad number from costing the line its other
-fields, and tells a wrong field count apart from a wrong value. Lines of white space are skipped.
+Lines are read as text and split by one parser, so that no line is lost and none stops a read, whatever it holds.
+Fields are converted afterwards. That keeps a bad number from costing the line its other fields, and tells a wrong
+field count apart from a wrong value. Only lines of nothing but spaces are skipped.
 """
 
 import logging
@@ -10,34 +11,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from boostframe.functions.columns import any_of, named
 from boostframe.functions.text import NUMBER, PLAIN_INTEGER, parse_as
+from boostframe.plans.lineage import stage
 
 logger = logging.getLogger(__name__)
 
-# Holds the whole line when its field count differs from the schema's, and is null otherwise.
-RAGGED_LINE = "ragged_line"
+# What `read_fields` gives besides the fields: the line's file, its whole text, and its number of fields.
+FILE_NAME, LINE, WIDTH = "_file_name", "_line", "_width"
 # From narrowest to widest; a column has the widest type of any of its values.
 TYPE_LADDER = ("empty", "integer", "double", "string")
 
-# A line with more than `maxColumns` fields stops the parser, so that limit is set far above its default.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+# A field and the comma after it. Quotes that do not enclose a whole field are ordinary characters.
+_FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def read_fields(reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str]) -> DataFrame:
-    """Every line's fields as text, named by position, and `ragged_line`. Empty and absent fields are null."""
-    schema = StructType([StructField(name, StringType()) for name in [*names, RAGGED_LINE]])
-    # The parser only counts the fields that it is asked for, so it must always be asked for all.
-    options = {**_DIALECT, "columnNameOfCorruptRecord": RAGGED_LINE, "columnPruning": False}
-    return reader.schema(schema).options(**options).csv(path)
+def split_fields(lines: DataFrame, line: str, names: Sequence[str]) -> DataFrame:
+    """For each non-blank line, append its `WIDTH` and its fields, named by position. Empty and absent ones are null."""
+    text = named(line)
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
+    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+    # A generator keeps the optimizer from repeating the split for every field and every filter.
+    split = lines.where(F.trim(text) != "").withColumn("_fields", F.explode(F.array(fields)))
+    values = (_unquoted(F.get("_fields", position)).alias(name) for position, name in enumerate(names))
+    return split.select(*map(named, lines.columns), F.size("_fields").alias(WIDTH), *values)
 
 
-def line_text(names: Sequence[str]) -> Column:
-    """A row of `read_fields` as a CSV line again."""
-    untrimmed = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return F.coalesce(RAGGED_LINE, F.to_csv(F.struct(*map(named, names)), untrimmed))
+def read_fields(
+    reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str], header: bool = False
+) -> DataFrame:
+    """The fields of every line as text. With `header`, the first line is left out, wherever it is repeated."""
+    lines = reader.text(path).select(F.col("_metadata.file_name").alias(FILE_NAME), F.col("value").alias(LINE))
+    if header and (first := lines.where(F.trim(LINE) != "").first()):
+        lines = lines.where(F.col(LINE) != first[LINE])
+    return split_fields(lines, LINE, names)
 
 
 def typed_fields(types: Mapping[str, str]) -> list[Column]:
@@ -47,9 +55,9 @@ def typed_fields(types: Mapping[str, str]) -> list[Column]:
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], header: bool = False) -> DataFrame:
     """Read files with a declared schema; `malformed` marks a wrong field count or an unreadable number."""
-    fields = read_fields(spark.read.option("header", header), path, list(types))
+    fields = read_fields(spark.read, path, list(types), header)
     unreadable = (named(name).isNotNull() & parse_as(named(name), kind).isNull() for name, kind in types.items())
-    return fields.select(*typed_fields(types), (F.col(RAGGED_LINE).isNotNull() | any_of(unreadable)).alias("malformed"))
+    return fields.select(*typed_fields(types), ((F.col(WIDTH) != len(types)) | any_of(unreadable)).alias("malformed"))
 
 
 def read_csv_inferred(
@@ -61,16 +69,15 @@ def read_csv_inferred(
 ) -> DataFrame:
     """Read files whose column types are inferred from all lines, and name the columns by position.
 
-    The files' width is that of most lines, not of whichever is read first, and must equal the number of names.
+    The files are parsed once, into a table in the shared folder that serves the inference and every later pass.
+    Their width is that of most lines, not of whichever is read first, and must equal the number of names.
     A column in `required` is delivered in that type whatever was inferred, so that one stray word does not turn
     a feature into text and codes such as "007" are not read as numbers.
     """
-    fields = read_fields(spark.read.option("header", header), path, names)
-    unquoted = F.regexp_replace(RAGGED_LINE, '"[^"]*"', "")
-    width = F.coalesce(F.regexp_count(unquoted, F.lit(",")) + 1, F.lit(len(names)))
+    fields = stage(read_fields(spark.read, path, names, header).drop(FILE_NAME, LINE), "csv_fields")
     rungs = F.array(*(F.max(_storable_rung(named(name))) for name in names))
     profile = (
-        fields.groupBy(width.alias("width"))
+        fields.groupBy(F.col(WIDTH).alias("width"))
         .agg(F.count("*").alias("lines"), rungs.alias("rungs"))
         .agg(
             F.max_by("width", F.struct("lines", F.col("width") == len(names), "width")).alias("width"),
@@ -93,12 +100,10 @@ def read_csv_inferred(
 def field_types(lines: DataFrame, line: str, keys: Sequence[str], width: int) -> DataFrame:
     """Per group of CSV lines and field_no below `width`: inferred_type and value_count."""
     names = [f"field_{position}" for position in range(width)]
-    parsed = F.from_csv(named(line), ", ".join(f"{name} string" for name in names), _DIALECT)
-    # A generator keeps the optimizer from repeating the parse for every field.
-    fields = lines.where(F.trim(named(line)) != "").select(*keys, F.inline(F.array(parsed)))
     profiles = (F.struct(F.max(_rung(F.col(name))).alias("rung"), F.count(name).alias("value_count")) for name in names)
     return (
-        fields.groupBy(*keys)
+        split_fields(lines, line, names)
+        .groupBy(*keys)
         .agg(F.array(*profiles).alias("profiles"))
         .select(*keys, F.posexplode("profiles").alias("field_no", "profile"))
         .select(
@@ -110,6 +115,12 @@ def field_types(lines: DataFrame, line: str, keys: Sequence[str], width: int) ->
     )
 
 
+def _unquoted(field: Column) -> Column:
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(enclosed, inner).otherwise(field)
+
+
 def _rung(text: Column) -> Column:
     return F.when(text.isNull(), 0).when(text.rlike(PLAIN_INTEGER), 1).when(text.rlike(NUMBER), 2).otherwise(3)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boostframe.functions.columns import named
 from boostframe.functions.text import parse_as
 from boostframe.operators.routing import Router
-from boostframe.sources.csv import RAGGED_LINE, line_text, typed_fields
+from boostframe.sources.csv import FILE_NAME, LINE, WIDTH, typed_fields
 from boostframe.sources.ensembles import EnsembleStore
 from boostframe.streaming.copies import without_copies
 from boostframe.streaming.runner import run_until_idle
@@ -38,12 +38,12 @@ def score_or_quarantine(
     line go to one table in one commit, in separate partitions, so they can never disagree about a file.
     """
     spark, key = fields.sparkSession, next(iter(types))
-    accepted = F.col(RAGGED_LINE).isNull() & parse_as(named(key), types[key]).isNotNull()
+    accepted = (F.col(WIDTH) == len(types)) & parse_as(named(key), types[key]).isNotNull()
     lines = fields.select(
         *typed_fields(types),
         F.when(accepted, "scored").otherwise("quarantined").alias("outcome"),
-        F.when(~accepted, F.col("_metadata.file_name")).alias("file_name"),
-        F.when(~accepted, line_text(list(types))).alias("line_text"),
+        F.when(~accepted, F.col(FILE_NAME)).alias("file_name"),
+        F.when(~accepted, F.col(LINE)).alias("line_text"),
     )
     is_scored = F.col("outcome") == "scored"
     scores = (F.when(is_scored, F.expr(expression)).alias(name) for name, expression in outputs.items())
