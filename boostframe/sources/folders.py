@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+VERSION_PREFIX = "version="
+
 
 class Folder:
     """A folder for metadata; bulk data is always written and read by Spark's own tasks."""
@@ -14,57 +16,94 @@ class Folder:
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._as_path(self.path)).toUri().toASCIIString()
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def claim(self, attempt: str, name: str) -> bool:
+        """Rename the subfolder `attempt` to `name`. If that name is taken, leave both as they are and return False."""
+        if self.has(name):
+            return False
+        self._rename(attempt, name)
+        # Had another writer been faster, the rename would have put the attempt inside that writer's folder.
+        inside = f"{name}/{attempt.rpartition('/')[2]}"
+        if lost := self.has(inside):
+            self._rename(inside, attempt)
+        return not lost
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the matching entries; none if the folder does not exist."""
-        found = self._files.globStatus(self._as_path(f"{self.path}/{pattern}"))
+        found = self._files.globStatus(self._entry(pattern))
         return sorted(entry.getPath().getName() for entry in found or [])
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file; an existing one is an error."""
-        stream = self._files.create(self._as_path(f"{self.path}/{name}"), False)
+        stream = self._files.create(self._entry(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._as_path(f"{self.path}/{name}"))
+        stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def _entry(self, name: str):
+        return self._as_path(f"{self.path}/{name}")
+
+    def _rename(self, old: str, new: str) -> None:
+        if not self._files.rename(self._entry(old), self._entry(new)):
+            raise OSError(f"cannot rename {old} to {new} in {self.path}")
+
 
 class Versions:
-    """Numbered versions of a model or table under one path.
+    """Numbered versions of a model or table, in the folders `version=<number>` under one path.
 
-    Every attempt writes to a folder of its own and then leaves a marker in `_committed`. Readers follow the
-    markers, so they never see half a version, and a failed replacement leaves the previous version in use.
+    Every attempt writes to a hidden folder of its own, which then takes the version's name in one rename. Readers
+    never see half a version, a failed replacement leaves the previous one in use, and of two writers that want the
+    same number exactly one gets it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._markers = Folder(spark, f"{self.path}/_committed")
+        self._root = Folder(spark, path)
+        self.path = self._root.path
+
+    def folder(self, number: int) -> str:
+        return f"{self.path}/{VERSION_PREFIX}{number}"
 
-    def committed(self) -> dict[int, str]:
-        """The folder of each version, in ascending order."""
-        return {int(name.split("-")[0]): f"{self.path}/{name}" for name in self._markers.names("[0-9]*")}
+    def exists(self, number: int) -> bool:
+        return self._root.has(f"{VERSION_PREFIX}{number}")
+
+    def numbers(self) -> list[int]:
+        """All versions in ascending order. Unlike `exists` and `publish` with a number, this lists the folder."""
+        return sorted(int(name.removeprefix(VERSION_PREFIX)) for name in self._root.names(f"{VERSION_PREFIX}*"))
 
     def latest(self) -> str:
-        versions = self.committed()
-        if not versions:
+        numbers = self.numbers()
+        if not numbers:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return versions[max(versions)]
+        return self.folder(numbers[-1])
 
     def next_number(self) -> int:
-        return max(self.committed(), default=-1) + 1
+        return max(self.numbers(), default=-1) + 1
 
     def publish(self, write: Callable[[str], object], number: int | None = None) -> bool:
-        """Call `write` with a new folder and commit it. Does nothing, and returns False, if `number` exists."""
-        number = self.next_number() if number is None else number
-        if self._markers.names(f"{number:010d}-*"):
+        """Call `write` with a new folder and commit it as `number`, or else as the next that is free.
+
+        Returns False, and commits nothing, if `number` exists or another writer takes it meanwhile.
+        """
+        if number is not None and self.exists(number):
             return False
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        write(f"{self.path}/{name}")
-        self._markers.write_text(name, "")
+        attempt = f"_attempts/{uuid.uuid4().hex}"
+        write(f"{self.path}/{attempt}")
+        if number is not None:
+            return self._root.claim(attempt, f"{VERSION_PREFIX}{number}")
+        while not self._root.claim(attempt, f"{VERSION_PREFIX}{self.next_number()}"):
+            continue
         return True

@@ -28,23 +28,34 @@ class KeyedTable:
 
         Without `newest_by` there is nothing to choose by within a batch, so its keys must be unique.
         """
-        batch_no = self._versions.next_number() if batch_no is None else batch_no
+        if batch_no is not None:
+            return self._commit(rows, batch_no)
+        while not self._commit(rows, self._versions.next_number()):
+            continue
+        return True
+
+    def read(self) -> DataFrame:
+        numbers = self._live_numbers()
+        rows = self._batches(numbers)
+        return (self._newest(rows) if len(numbers) > 1 else rows).drop("batch_no")
+
+    def _commit(self, rows: DataFrame, batch_no: int) -> bool:
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         if batch_no and batch_no % SNAPSHOT_EVERY == 0:
-            rows = self._newest(read_folders(self._spark, self._live_folders(), self._schema).unionByName(rows))
+            recent = list(filter(self._versions.exists, range(batch_no - SNAPSHOT_EVERY, batch_no)))
+            live = recent if batch_no - SNAPSHOT_EVERY in recent else self._live_numbers()
+            rows = self._newest(self._batches(live).unionByName(rows))
         elif self._newest_by:
             rows = self._newest(rows)
         return self._versions.publish(rows.write.parquet, batch_no)
 
-    def read(self) -> DataFrame:
-        folders = self._live_folders()
-        rows = read_folders(self._spark, folders, self._schema)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop("batch_no")
-
-    def _live_folders(self) -> list[str]:
-        folders = self._versions.committed()
-        snapshot = max((number for number in folders if number % SNAPSHOT_EVERY == 0), default=0)
-        return [folder for number, folder in folders.items() if number >= snapshot]
+    def _live_numbers(self) -> list[int]:
+        numbers = self._versions.numbers()
+        snapshot = max((number for number in numbers if number % SNAPSHOT_EVERY == 0), default=0)
+        return [number for number in numbers if number >= snapshot]
+
+    def _batches(self, numbers: Sequence[int]) -> DataFrame:
+        return read_folders(self._spark, [self._versions.folder(number) for number in numbers], self._schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))

@@ -1,23 +1,30 @@
 """Chains that are saved as folder trees, read as the two tables that the store audits take."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boostframe.sources.folders import VERSION_PREFIX
+
 # Splits a metadata file's path into its chain's folder and, for a stage, the stage's folder name.
 _METADATA_FILE = r"\A(.*?)(?:/stages/([^/]+))?/metadata/part-[^/]*\z"
+_VERSION = rf"/{VERSION_PREFIX}([0-9]+)\z"
 
 
 def scan_saved_chains(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """All chains and all stages anywhere below `path`, in Spark ML's layout. Folder paths serve as their ids.
 
-    Only metadata is read, by the executors, so the stages' classes need not be installed.
+    Only metadata is read, by the executors, so the stages' classes need not be installed. Of a published chain, only
+    the newest version is listed.
     """
     files = spark.read.text(path, wholetext=True, pathGlobFilter="part-{?????,*.txt}", recursiveFileLookup=True)
     file_path = F.col("_metadata.file_path")
-    found = files.where(file_path.rlike(_METADATA_FILE)).select(
+    every_version = files.where(file_path.rlike(_METADATA_FILE)).select(
         F.regexp_extract(file_path, _METADATA_FILE, 1).alias("chain_id"),
         F.regexp_extract(file_path, _METADATA_FILE, 2).alias("folder"),
         F.col("value").alias("meta_json"),
     )
+    version = F.regexp_extract("chain_id", _VERSION, 1).try_cast("bigint")
+    newest = F.max(version).over(Window.partitionBy(F.regexp_replace("chain_id", _VERSION, "")))
+    found = every_version.withColumn("live", version.eqNullSafe(newest)).where("live").drop("live")
     stages = found.where("folder != ''").selectExpr("concat(chain_id, '/stages/', folder) AS stage_id", "*")
     return found.where("folder = ''").drop("folder"), stages

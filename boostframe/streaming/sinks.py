@@ -13,7 +13,10 @@ from boostframe.streaming.runner import run_until_idle
 def append_stream(
     stream: DataFrame, path: str, schema: str, process: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
-    """Append what `process` makes of each batch and its number, and return the whole stored table."""
+    """Append what `process` makes of each batch and its number, and return the whole stored table.
+
+    That is a plain Parquet table, partitioned by batch. Storing a batch looks at no other.
+    """
     spark = stream.sparkSession
     versions = Versions(spark, f"{path}/table")
 
@@ -22,7 +25,7 @@ def append_stream(
             _drain(batch)
 
     run_until_idle(spark, stream.writeStream.foreachBatch(append), path)
-    return read_folders(spark, versions.committed().values(), schema)
+    return read_folders(spark, [versions.path] if versions.exists(0) else [], schema).drop("version")
 
 
 def upsert_stream(stream: DataFrame, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,15 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 
 from boostframe.sources import ensembles, keyed_table
-from boostframe.sources.csv import read_csv, read_csv_inferred
+from boostframe.sources.csv import field_types, read_csv, read_csv_inferred
 from boostframe.sources.ensembles import EnsembleStore
 from boostframe.sources.folders import Folder, Versions
 from boostframe.sources.tables import small_table
-from tests.builders import TWO_STUMPS
+from tests.builders import TWO_STUMPS, plan_of
 from tests.comparing import assert_same_rows
 
 
@@ -64,7 +66,7 @@ def test_a_failed_version_is_never_seen(spark, tmp_path):
     assert not versions.publish(fail_halfway, 0)
     assert Folder(spark, versions.latest()).read_text("part") == "first"
     assert versions.publish(lambda folder: Folder(spark, folder).write_text("part", "zweite Größe"))
-    assert Folder(spark, versions.latest()).read_text("part") == "zweite Größe" and list(versions.committed()) == [0, 1]
+    assert Folder(spark, versions.latest()).read_text("part") == "zweite Größe" and versions.numbers() == [0, 1]
 
 
 def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
@@ -85,6 +87,34 @@ def test_ensembles_survive_a_store(spark, tmp_path, monkeypatch):
     assert store.named("whole").load().trees == TWO_STUMPS.trees and len(store.with_id(1).load().trees) == 1
     with pytest.raises(LookupError):
         store.named("other")
-    monkeypatch.setattr(ensembles, "MAX_NODES", 5)
-    with pytest.raises(ValueError, match="too large"):
-        store.named("whole").load()
+    monkeypatch.setattr(ensembles, "PART_NODES", 2)
+    assert store.named("whole").load().trees == TWO_STUMPS.trees
+
+
+def test_no_line_is_lost_and_none_stops_the_read(spark, tmp_path):
+    lines = ["\t", " \t ", "\x01\x1f", "1" + "," * 1_100_000, '2,"' + 'a""' * 100_000 + '"' + ",x" * 1_000_000, "  "]
+    expected = [(line, None, True) for line in lines[:3]] + [("1", None, True), ("2", 'a"' * 100_000, True)]
+    assert_same_rows(read_csv(spark, csv_file(tmp_path, *lines), dict.fromkeys("ab", "string")), expected)
+    profile = field_types(small_table(spark, zip(lines), "line string"), "line", [], 1)
+    assert_same_rows(profile, [(0, "string", len(expected))])
+
+
+def test_inferred_files_are_parsed_once(spark, tmp_path):
+    assert "lines.csv" not in plan_of(read_csv_inferred(spark, csv_file(tmp_path, "1,2"), ["a", "b"]))
+
+
+def test_overlapping_writers_lose_nothing(spark, tmp_path):
+    versions, all_written = Versions(spark, str(tmp_path)), Barrier(6)
+
+    def publish(text, number=None):
+        def write(folder):
+            Folder(spark, folder).write_text("part", text)
+            all_written.wait(60)
+
+        return versions.publish(write, number)
+
+    with ThreadPoolExecutor(6) as pool:
+        assert all(pool.map(publish, "abcdef"))
+        won = dict(zip("uvwxyz", pool.map(publish, "uvwxyz", [9] * 6)))
+    texts = [Folder(spark, versions.folder(number)).read_text("part") for number in versions.numbers()]
+    assert sorted(texts) == [*"abcdef", *filter(won.get, won)] and len(list(tmp_path.glob("version=*/**/part"))) == 7
