@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from boostframe.functions.columns import bind
+
 # Up to this many classes the softmax is spelled out, which keeps it inside generated code.
 UNROLLED_CLASSES = 8
 
@@ -16,10 +18,7 @@ def sigmoid(margin: Column) -> Column:
 def softmax(margins: Column, classes: int) -> Column:
     top = F.array_max(margins)
     if classes > UNROLLED_CLASSES:
-        weights = F.transform(margins, lambda margin: F.exp(margin - top))
-        return F.aggregate(
-            weights, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(weights, lambda weight: weight / total)
-        )
+        return bind(bind(top, lambda most: F.transform(margins, lambda margin: F.exp(margin - most))), _normalized)
     weights = [F.exp(margins[class_no] - top) for class_no in range(classes)]
     total = sum(weights[1:], weights[0])
     return _array_or_null([weight / total for weight in weights], F.array_size(margins))
@@ -51,6 +50,12 @@ def thresholded_class(probabilities: Column, thresholds: Sequence[float], classe
     return argmax(F.array(*(probabilities[class_no] / threshold for class_no, threshold in enumerate(thresholds))))
 
 
+def _normalized(weights: Column) -> Column:
+    return F.aggregate(
+        weights, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(weights, lambda weight: weight / total)
+    )
+
+
 def _array_or_null(elements: Sequence[Column], size: Column) -> Column:
     """Null if `size` is. Under a condition instead, Spark would compute a shared exponential once for every use."""
     return F.slice(F.array(*elements), 1, size)

@@ -1,51 +1,68 @@
-"""Ensembles of any size as columns, computed in Arrow batches. A null vector, or one of another width, gives null."""
+"""Ensembles as columns, computed in Arrow batches. A null vector, or one of another width, gives null."""
 
-import math
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain, pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble
 from boostframe.kernels.matrices import to_lists, to_matrix
 from boostframe.kernels.scorer import Scorer
+from boostframe.sources.ensembles import NodeTable
 
+# The largest measured size of prepared trees that are broadcast together.
+PART_BYTES = 32 << 20
 
-def margins(ensemble: Ensemble, vector: Column, absent: float = math.nan) -> Column:
-    """The margins in class order. `vector` is an array, or a record whose absent slots are read as `absent`."""
-    return per_vector(Scorer(ensemble).margins, "double", ensemble.header.num_features, vector, absent)
 
+def broadcast_kernel(pickled: bytes) -> Callable[[], Any]:
+    """A function that gives tasks the pickled object. It is sent once per executor and unpickled once per worker."""
+    shared = SparkSession.active().sparkContext.broadcast({"pickled": pickled})
 
-def leaf_numbers(ensemble: Ensemble, vector: Column) -> Column:
-    """The node number of the leaf reached in each tree, in the order of `ensemble.trees`."""
-    return per_vector(Scorer(ensemble).leaf_numbers, "int", ensemble.header.num_features, vector)
+    def kernel() -> Any:
+        held = shared.value
+        if "kernel" not in held:
+            held["kernel"] = pickle.loads(held["pickled"])
+        return held["kernel"]
 
+    return kernel
 
-def leaf_values(ensemble: Ensemble, vector: Column) -> Column:
-    """The value of the leaf reached in each tree, in the order of `ensemble.trees`."""
-    return per_vector(Scorer(ensemble).leaf_values, "double", ensemble.header.num_features, vector)
 
+@dataclass(frozen=True)
+class Part:
+    """A run of an ensemble's trees, and the pickled kernel that was prepared from it."""
 
-def staged_margin(ensemble: Ensemble, vector: Column, class_no: int = 0) -> Column:
-    """One class's margin after each round."""
-    scorer = Scorer(ensemble)
+    ensemble: Ensemble
+    pickled: bytes
+    is_last: bool = False
 
-    def stages(matrix: np.ndarray) -> np.ndarray:
-        return np.column_stack([stage[class_no] for stage in scorer.staged_margins(matrix)])
+    def per_vector(self, compute: Callable[[Any, np.ndarray], np.ndarray], element_type: str, vector: Column) -> Column:
+        """Apply a function of the kernel and a matrix, with a result row for each matrix row, to a vector column."""
+        kernel, width = broadcast_kernel(self.pickled), self.ensemble.header.num_features
 
-    return per_vector(stages, "double", ensemble.header.num_features, vector)
+        @F.arrow_udf(f"array<{element_type}>")
+        def apply_trees(vectors: pa.Array) -> pa.Array:
+            matrix, usable = to_matrix(vectors, width)
+            return to_lists(compute(kernel(), matrix), usable)
 
+        return apply_trees(vector)
 
-def per_vector(
-    compute: Callable[[np.ndarray], np.ndarray], element_type: str, width: int, vector: Column, absent: float = math.nan
-) -> Column:
-    """Apply a matrix-to-matrix function to a vector column in Arrow batches."""
 
-    @F.arrow_udf(f"array<{element_type}>")
-    def apply_trees(vectors: pa.Array) -> pa.Array:
-        matrix, usable = to_matrix(vectors, width, absent)
-        return to_lists(compute(matrix), usable)
+def parts_of(trees: Ensemble | NodeTable, prepare: Callable[[Ensemble], Any] = Scorer) -> Iterator[Part]:
+    """The trees in order, in parts whose margins add up, each of one tree or of `PART_BYTES` at most."""
 
-    return apply_trees(vector)
+    def halved(ensemble: Ensemble) -> Iterator[Part]:
+        pickled, half = cloudpickle.dumps(prepare(ensemble)), len(ensemble.trees) // 2
+        if len(pickled) <= PART_BYTES or not half:
+            return iter([Part(ensemble, pickled)])
+        later = Ensemble(replace(ensemble.header, base_margin=0.0), ensemble.trees[half:])
+        return chain.from_iterable(map(halved, (replace(ensemble, trees=ensemble.trees[:half]), later)))
+
+    parts = chain.from_iterable(map(halved, trees.parts() if isinstance(trees, NodeTable) else [trees]))
+    return (replace(part, is_last=following is None) for part, following in pairwise(chain(parts, [None])))

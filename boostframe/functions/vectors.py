@@ -80,6 +80,11 @@ def as_plain_bag(rows: DataFrame, name: str) -> Column:
     return F.transform(named(name), lambda vector: as_record(vector, vector_type))
 
 
+def absent_value(rows: DataFrame, bag: str) -> float:
+    """What an absent sparse slot in a bag column stands for, as in `as_array`: 0 in a Spark ML vector, else missing."""
+    return 0.0 if isinstance(rows.schema[bag].dataType.elementType, VectorUDT) else float("nan")
+
+
 def element(rows: DataFrame, name: str, position: int) -> Column:
     """One element of a vector column, counted from 0; null if the vector is null or too short."""
     return F.get(as_array(rows, name), position)

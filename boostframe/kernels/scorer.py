@@ -51,7 +51,7 @@ class Scorer:
         return margins
 
     def outputs(self, matrix: np.ndarray) -> np.ndarray:
-        return outputs(self.header.task, np.ascontiguousarray(self.margins(matrix).T)).T.astype(np.float32)
+        return self._linked(self.margins(matrix))
 
     def leaf_numbers(self, matrix: np.ndarray) -> np.ndarray:
         return self._per_tree(matrix, [index.node_numbers for _, index in self.indexes], np.int32)
@@ -69,10 +69,16 @@ class Scorer:
                 margins[self.tree_classes[tree_no]] += values[tree_no]
             yield margins
 
-    def bags(self, bags: pa.Array, as_margins: bool, absent: float) -> pa.Array:
-        """Score every vector of every bag, keeping each result at its vector's position."""
+    def bags(self, bags: pa.Array, as_margins: bool, absent: float, earlier: pa.Array | None = None) -> pa.Array:
+        """Score every vector of every bag at that vector's position, on top of the margins of `earlier` trees."""
         matrix, usable = to_matrix(bags.flatten(), self.header.num_features, absent)
-        return to_bags(to_lists(self.margins(matrix) if as_margins else self.outputs(matrix), usable), bags)
+        margins = self.margins(matrix)
+        if earlier is not None:
+            margins += earlier.flatten().flatten().to_numpy().reshape(margins.shape)
+        return to_bags(to_lists(margins if as_margins else self._linked(margins), usable), bags)
+
+    def _linked(self, margins: np.ndarray) -> np.ndarray:
+        return outputs(self.header.task, np.ascontiguousarray(margins.T)).T.astype(np.float32)
 
     def _per_tree(self, matrix: np.ndarray, payloads: list[np.ndarray], dtype: type) -> np.ndarray:
         features = feature_rows(matrix, self.header.missing_value, self.header.double_precision)

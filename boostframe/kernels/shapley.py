@@ -30,6 +30,9 @@ class Explainer:
                 totals[feature_no] += share
         return totals.T
 
+    def bias_and_contributions(self, matrix: np.ndarray) -> np.ndarray:
+        return np.insert(self.contributions(matrix), 0, self.bias, axis=1)
+
 
 class _TreeGame:
     """One tree as a sum over its leaves."""

@@ -1,7 +1,6 @@
 """Bags: rows that each hold an array of vectors."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,10 +9,12 @@ from pyspark.sql import functions as F
 from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import named
 from boostframe.functions.links import argmax
-from boostframe.functions.vectors import as_plain_bag, as_record, narrow
-from boostframe.kernels.scorer import Scorer
+from boostframe.functions.trees import Part, broadcast_kernel, parts_of
+from boostframe.functions.vectors import absent_value, as_plain_bag, as_record, narrow
 from boostframe.operators.scoring import output_columns
+from boostframe.operators.walking import after_part
 from boostframe.plans.running import running_totals
+from boostframe.sources.ensembles import NodeTable
 
 
 def result_type(as_margins: bool) -> str:
@@ -22,24 +23,34 @@ def result_type(as_margins: bool) -> str:
 
 def score_bags(
     rows: DataFrame,
-    ensemble: Ensemble,
+    ensemble: Ensemble | NodeTable,
     bag: str = "array_features",
     output: str = "arrayed_output",
     as_margins: bool = False,
-    absent: float = math.nan,
+    absent: float | None = None,
 ) -> DataFrame:
     """Keep every column and append the outputs, or margins, of each vector at that vector's position.
 
     Bags are scored in place, so there is no shuffle and no result can land on another row. A null bag gives
-    null; a null vector or one of another width gives a null entry. Absent sparse slots are read as `absent`.
+    null; a null vector or one of another width gives a null entry. Absent sparse slots are read as in a single
+    vector, that is as 0 in a Spark ML vector and as missing in a record, unless `absent` is given.
     """
-    scorer = Scorer(ensemble)
+    absent = absent_value(rows, bag) if absent is None else absent
+    inputs = [as_plain_bag(rows, bag)]
+    for part in parts_of(ensemble):
+        results = _bag_scorer(part, as_margins or not part.is_last, absent)(*inputs)
+        rows, inputs = after_part(rows.withColumn(output, results), part), [inputs[0], named(output)]
+    return rows
+
+
+def _bag_scorer(part: Part, as_margins: bool, absent: float) -> Callable[..., Column]:
+    scorer = broadcast_kernel(part.pickled)
 
     @F.arrow_udf(result_type(as_margins))
-    def score_bag(bags: pa.Array) -> pa.Array:
-        return scorer.bags(bags, as_margins, absent)
+    def score_bag(bags: pa.Array, *earlier: pa.Array) -> pa.Array:
+        return scorer().bags(bags, as_margins, absent, *earlier)
 
-    return rows.withColumn(output, score_bag(as_plain_bag(rows, bag)))
+    return score_bag
 
 
 def flatten_bags(rows: DataFrame, owners: Sequence[str], bag: str = "array_features") -> DataFrame:
@@ -49,7 +60,7 @@ def flatten_bags(rows: DataFrame, owners: Sequence[str], bag: str = "array_featu
     return entries.withColumn("vector", narrow(record)).select(*owners, "entry_no", "vector.*")
 
 
-def pool_bags(rows: DataFrame, ensemble: Ensemble, bag: str = "array_features") -> DataFrame:
+def pool_bags(rows: DataFrame, ensemble: Ensemble | NodeTable, bag: str = "array_features") -> DataFrame:
     """Append the number of entries `scored` and `skipped`, their mean class `probability` and its best class."""
 
     def mean(class_no: int) -> Column:

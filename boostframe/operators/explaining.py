@@ -2,19 +2,20 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import named
-from boostframe.functions.trees import margins, per_vector
+from boostframe.functions.trees import parts_of
 from boostframe.functions.vectors import as_array
 from boostframe.kernels.shapley import Explainer
 from boostframe.operators.scoring import score
 from boostframe.operators.splitting import DEFAULT_SEED, fold_of, key_draw
-from boostframe.operators.walking import with_leaf_numbers, with_leaf_values
-from boostframe.sources.ensembles import EnsembleStore
+from boostframe.operators.walking import add_arrays, after_part, with_leaf_numbers, with_leaf_values, with_margins
+from boostframe.sources.ensembles import EnsembleStore, NodeTable
 
 # Rows that exchange their values among themselves in a permutation; each such circle is a random sample.
 CIRCLE_SIZE = 4096
@@ -42,8 +43,15 @@ def split_importance(store: EnsembleStore) -> DataFrame:
     return totals.withColumn("gain_share", F.try_divide("total_gain", ensemble_gain))
 
 
-def reached_leaves(rows: DataFrame, ensemble: Ensemble, keys: Sequence[str], features: str = "features") -> DataFrame:
+def reached_leaves(
+    rows: DataFrame, ensemble: Ensemble | NodeTable, keys: Sequence[str], features: str = "features"
+) -> DataFrame:
     """One row per input row and tree: round_no, class_no, and the node_no and leaf_value of the leaf reached."""
+    per_part = (after_part(_reached_leaves(rows, part.ensemble, keys, features), part) for part in parts_of(ensemble))
+    return reduce(DataFrame.union, per_part)
+
+
+def _reached_leaves(rows: DataFrame, ensemble: Ensemble, keys: Sequence[str], features: str) -> DataFrame:
     walked = with_leaf_values(with_leaf_numbers(rows, ensemble, features, "_numbers"), ensemble, features, "_values")
     rounds = ", ".join(str(tree.round_no) for tree in ensemble.trees)
     classes = ", ".join(str(tree.class_no) for tree in ensemble.trees)
@@ -56,21 +64,24 @@ def reached_leaves(rows: DataFrame, ensemble: Ensemble, keys: Sequence[str], fea
     )
 
 
-def shapley_values(rows: DataFrame, ensemble: Ensemble, features: str = "features", class_no: int = 0) -> DataFrame:
+def shapley_values(
+    rows: DataFrame, ensemble: Ensemble | NodeTable, features: str = "features", class_no: int = 0
+) -> DataFrame:
     """Append one class's `margin`, and the `bias` and per-feature `contributions` that add up to it."""
-    explainer, vector = Explainer(ensemble, class_no), as_array(rows, features)
-    return rows.withColumns(
-        {
-            "bias": F.lit(explainer.bias),
-            "contributions": per_vector(explainer.contributions, "double", ensemble.header.num_features, vector),
-            "margin": margins(ensemble, vector)[class_no],
-        }
-    )
+    for part_no, part in enumerate(parts_of(ensemble, lambda trees: Explainer(trees, class_no))):
+        shares = part.per_vector(Explainer.bias_and_contributions, "double", as_array(rows, features))
+        rows = after_part(rows.withColumn("_shares", add_arrays("_shares", shares) if part_no else shares), part)
+    results = {
+        "bias": F.col("_shares")[0],
+        "contributions": F.slice("_shares", 2, ensemble.header.num_features),
+        "margin": F.col("_margins")[class_no],
+    }
+    return with_margins(rows, ensemble, features, "_margins").withColumns(results).drop("_shares", "_margins")
 
 
 def permutation_importance(
     rows: DataFrame,
-    ensemble: Ensemble,
+    ensemble: Ensemble | NodeTable,
     columns: Sequence[str],
     label: str,
     keys: Sequence[str],
@@ -109,7 +120,7 @@ def permutation_importance(
 
 
 def score_on_grid(
-    rows: DataFrame, ensemble: Ensemble, slot: int, grid: Sequence[float], features: str = "features"
+    rows: DataFrame, ensemble: Ensemble | NodeTable, slot: int, grid: Sequence[float], features: str = "features"
 ) -> DataFrame:
     """Score every row once per `grid_value`, with that value in one slot. Group means give partial dependence."""
     vector = as_array(rows, features)

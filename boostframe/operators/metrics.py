@@ -1,6 +1,7 @@
 """Quality measures that are plain aggregations."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from boostframe.ensemble import MULTICLASS, Ensemble
 from boostframe.functions.columns import named
+from boostframe.functions.trees import Part, broadcast_kernel, parts_of
 from boostframe.functions.vectors import as_array
 from boostframe.kernels.matrices import to_matrix
 from boostframe.kernels.objectives import losses
-from boostframe.kernels.scorer import Scorer
 from boostframe.operators.scoring import output_columns
-from boostframe.operators.walking import with_margins
+from boostframe.operators.walking import add_arrays, after_part, with_margins
+from boostframe.sources.ensembles import NodeTable
 from boostframe.sources.tables import small_table
 
 # Rows times trees whose leaf values a task holds at once while it traces a model's rounds.
@@ -58,26 +60,20 @@ def calibration(scored: DataFrame, keys: Sequence[str] = (), bins: int = 10) ->
     )
 
 
-def loss_by_round(rows: DataFrame, ensemble: Ensemble, label: str, features: str = "features") -> DataFrame:
-    """row_count, log_loss and error_count of a classifier cut to each of its rounds, all from one pass."""
+def loss_by_round(rows: DataFrame, ensemble: Ensemble | NodeTable, label: str, features: str = "features") -> DataFrame:
+    """row_count, log_loss and error_count of a classifier cut to each of its rounds, from one pass per part."""
     if ensemble.header.num_classes is None:
         raise ValueError("log loss and errors need a classifier")
-    scorer, header, round_numbers = Scorer(ensemble), ensemble.header, ensemble.round_numbers
-    step = max(1, TRACED_LEAVES // max(scorer.tree_count, 1))
-
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(round_numbers), 3))
-        for part in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
-            matrix, usable = to_matrix(part[0], header.num_features)
-            labels = part[1].to_numpy()[usable]
-            for totals, stage in zip(sums, scorer.staged_margins(matrix)):
-                predicted = stage.argmax(axis=0) if header.task == MULTICLASS else stage[0] > 0
-                totals += len(labels), losses(header.task, stage, labels).sum(), np.count_nonzero(predicted != labels)
-        yield pa.record_batch([pa.array(round_numbers, pa.int32()), *sums.T], ["round_no", "seen", "loss", "errors"])
-
+    zeros = F.array_repeat(F.lit(0.0), ensemble.header.num_margins)
+    rows = rows.select(as_array(rows, features).alias("features"), named(label).alias("label"), zeros.alias("start"))
+    traces = []
+    for part in parts_of(ensemble):
+        traces.append(after_part(_trace_rounds(rows, part), part))
+        if not part.is_last:
+            added = with_margins(rows, part.ensemble).withColumn("start", add_arrays("start", "margins"))
+            rows = after_part(added.drop("margins"), part)
     return (
-        rows.select(as_array(rows, features), named(label))
-        .mapInArrow(trace, "round_no int, seen double, loss double, errors double")
+        reduce(DataFrame.union, traces)
         .where("seen > 0")
         .groupBy("round_no")
         .agg(
@@ -88,8 +84,29 @@ def loss_by_round(rows: DataFrame, ensemble: Ensemble, label: str, features: str
     )
 
 
+def _trace_rounds(rows: DataFrame, part: Part) -> DataFrame:
+    """Each task's sums after each round that ends in this part, on top of the margins in `start`."""
+    scorer, header, round_numbers = broadcast_kernel(part.pickled), part.ensemble.header, part.ensemble.round_numbers
+    ended = [tree.round_no for tree in part.ensemble.trees if tree.class_no == header.num_margins - 1]
+    step = max(1, TRACED_LEAVES // max(len(part.ensemble.trees), 1))
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(round_numbers), 3))
+        for some in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
+            matrix, usable = to_matrix(some["features"], header.num_features)
+            labels, start = some["label"].to_numpy()[usable], to_matrix(some["start"], header.num_margins)[0][usable].T
+            for totals, added in zip(sums, scorer().staged_margins(matrix)):
+                stage = added + start
+                predicted = stage.argmax(axis=0) if header.task == MULTICLASS else stage[0] > 0
+                totals += len(labels), losses(header.task, stage, labels).sum(), np.count_nonzero(predicted != labels)
+        traced = pa.record_batch([pa.array(round_numbers, pa.int32()), *sums.T], ["round_no", "seen", "loss", "errors"])
+        yield traced.filter(np.isin(round_numbers, ended))
+
+    return rows.mapInArrow(trace, "round_no int, seen double, loss double, errors double")
+
+
 def compare_classifiers(
-    rows: DataFrame, first: Ensemble, second: Ensemble, label: str, features: str = "features"
+    rows: DataFrame, first: Ensemble | NodeTable, second: Ensemble | NodeTable, label: str, features: str = "features"
 ) -> DataFrame:
     """Per pair of predicted classes: its rows, how often each model is right, and their mean probability gap."""
     if first.header.num_classes is None or first.header.num_classes != second.header.num_classes:

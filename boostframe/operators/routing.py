@@ -1,42 +1,28 @@
 """Scoring where each row names its own ensemble."""
 
-import math
-from collections.abc import Mapping
-
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from boostframe.ensemble import Ensemble, Header
-from boostframe.functions.vectors import as_plain_bag
+from boostframe.functions.trees import PART_BYTES, broadcast_kernel
+from boostframe.functions.vectors import absent_value, as_plain_bag
 from boostframe.kernels.scorer import Scorer, route_bags
 from boostframe.operators.bags import result_type
 from boostframe.plans.joins import lookup
 from boostframe.plans.lineage import materialize
 from boostframe.session import fixed_partitions
-from boostframe.sources.ensembles import HEADER_COLUMNS, MAX_NODES, EnsembleStore
+from boostframe.sources.ensembles import HEADER_COLUMNS, PART_NODES, EnsembleStore
 
-# The most ensembles that are sent to every executor, if their nodes are also within MAX_NODES.
+# The most ensembles that are sent to every executor, if they are also within PART_NODES and PART_BYTES.
 MAX_SHIPPED_ENSEMBLES = 4096
 # The vectors that one task holds together with one ensemble when the store is too large for that.
 VECTORS_PER_SHARD = 200_000
 
 
-def routed(ensembles: Mapping[int, Ensemble], ensemble_id: Column, bag: Column, as_margins: bool) -> Column:
-    """Each bag's results under the ensemble with its id; null if that id is null or unknown."""
-    return _by_scorers({key: Scorer(ensemble) for key, ensemble in ensembles.items()}, ensemble_id, bag, as_margins)
-
-
-def _by_scorers(scorers: Mapping[int, Scorer], ensemble_id: Column, bag: Column, as_margins: bool) -> Column:
-    @F.arrow_udf(result_type(as_margins))
-    def score_routed(ids: pa.Array, bags: pa.Array) -> pa.Array:
-        return route_bags(scorers, ids, bags, as_margins, math.nan)
-
-    return score_routed(ensemble_id, bag)
-
-
 class Router:
     """Scores bags with the ensembles of a store, by their `ensemble_id`.
 
@@ -50,13 +36,15 @@ class Router:
         if headers.num_rows > MAX_SHIPPED_ENSEMBLES:
             return
         self._header_bytes = headers.nbytes
-        nodes = store.nodes.limit(MAX_NODES + 1).toArrow()
-        if nodes.num_rows <= MAX_NODES:
-            self._scorers = {}
+        nodes = store.nodes.limit(PART_NODES + 1).toArrow()
+        if nodes.num_rows <= PART_NODES:
+            scorers = {}
             for row in headers.to_pylist():
                 header = Header(*(row[column] for column in HEADER_COLUMNS))
                 own_nodes = nodes.filter(pc.equal(nodes["ensemble_id"], row["ensemble_id"]))
-                self._scorers[row["ensemble_id"]] = Scorer(Ensemble.from_arrow(header, own_nodes))
+                scorers[row["ensemble_id"]] = Scorer(Ensemble.from_arrow(header, own_nodes))
+            if len(pickled := cloudpickle.dumps(scorers)) <= PART_BYTES:
+                self._scorers = broadcast_kernel(pickled)
 
     def attach(self, rows: DataFrame, key: str, column: str) -> DataFrame:
         """Append one column of the store's headers, found by another."""
@@ -66,12 +54,17 @@ class Router:
         self, rows: DataFrame, bag: str = "array_features", output: str = "arrayed_output", as_margins: bool = False
     ) -> DataFrame:
         """Keep every row and column, and append the results as `score_bags` does."""
-        bags = as_plain_bag(rows, bag)
-        if self._scorers is None:
-            return self._score_in_shards(rows.withColumn("_bag", bags), output, as_margins)
-        return rows.withColumn(output, _by_scorers(self._scorers, F.col("ensemble_id"), bags, as_margins))
+        bags, absent, scorers = as_plain_bag(rows, bag), absent_value(rows, bag), self._scorers
+        if scorers is None:
+            return self._score_in_shards(rows.withColumn("_bag", bags), output, as_margins, absent)
+
+        @F.arrow_udf(result_type(as_margins))
+        def score_routed(ids: pa.Array, requests: pa.Array) -> pa.Array:
+            return route_bags(scorers(), ids, requests, as_margins, absent)
+
+        return rows.withColumn(output, score_routed("ensemble_id", bags))
 
-    def _score_in_shards(self, rows: DataFrame, output: str, as_margins: bool) -> DataFrame:
+    def _score_in_shards(self, rows: DataFrame, output: str, as_margins: bool, absent: float) -> DataFrame:
         shard_count = F.ceil(F.sum(F.greatest(F.size("_bag"), F.lit(1))) / VECTORS_PER_SHARD).alias("_shards")
         demand = materialize(rows.groupBy("ensemble_id").agg(shard_count).join(self._store.headers, "ensemble_id"))
         # The nodes are spread first, so that no single task makes all the copies of a popular ensemble.
@@ -88,7 +81,7 @@ class Router:
         def score_shard(bags: pa.Table, nodes: pa.Table) -> pa.Table:
             header = Header(*(nodes[column][0].as_py() for column in HEADER_COLUMNS))
             scorer = Scorer(Ensemble.from_arrow(header, nodes.drop_null()))
-            return bags.append_column(output, scorer.bags(bags["_bag"].combine_chunks(), as_margins, math.nan))
+            return bags.append_column(output, scorer.bags(bags["_bag"].combine_chunks(), as_margins, absent))
 
         shard = (F.col("ensemble_id"), F.col("_shard"))
         schema = StructType([*dealt.schema, StructField(output, DataType.fromDDL(result_type(as_margins)))])

@@ -1,15 +1,19 @@
-"""Walks a vector column through an ensemble, by the means that suits the ensemble's size.
+"""Walks a vector column through an ensemble of any size, part by part.
 
-A small ensemble becomes generated code, a larger one is applied to Arrow batches, and one that is too large to
-send to the executors at once is applied part by part. A null vector, or one of another width, gives null.
+A small part becomes generated code, and a larger one is applied to Arrow batches. Most ensembles are a single part.
+A null vector, or one of another width, gives null.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble
-from boostframe.functions import tree_sql, trees
+from boostframe.functions import tree_sql
+from boostframe.functions.trees import Part, parts_of
 from boostframe.functions.vectors import as_array
+from boostframe.kernels.scorer import Scorer
 from boostframe.plans.lineage import materialize
 from boostframe.sources.ensembles import NodeTable
 
@@ -18,27 +22,52 @@ def with_margins(
     rows: DataFrame, ensemble: Ensemble | NodeTable, features: str = "features", output: str = "margins"
 ) -> DataFrame:
     """Append the margins in class order."""
-    if isinstance(ensemble, NodeTable):
-        return _margins_in_parts(rows, ensemble, features, output)
-    if tree_sql.fits_generated_code(ensemble):
-        return _with_sql(rows, ensemble, features, output, tree_sql.margins_sql(ensemble))
-    return rows.withColumn(output, trees.margins(ensemble, as_array(rows, features)))
+    return _walk(rows, ensemble, features, output, tree_sql.margins_sql, Scorer.margins, "double", add_arrays)
+
+
+def with_leaf_numbers(rows: DataFrame, ensemble: Ensemble | NodeTable, features: str, output: str) -> DataFrame:
+    """Append the node number of the leaf reached in each tree, in the order of the trees."""
+    sql = _each_tree(tree_sql.leaf_number_sql)
+    return _walk(rows, ensemble, features, output, sql, Scorer.leaf_numbers, "int", F.concat)
+
+
+def with_leaf_values(rows: DataFrame, ensemble: Ensemble | NodeTable, features: str, output: str) -> DataFrame:
+    """Append the value of the leaf reached in each tree, in the order of the trees."""
+    sql = _each_tree(tree_sql.leaf_value_sql)
+    return _walk(rows, ensemble, features, output, sql, Scorer.leaf_values, "double", F.concat)
+
 
+def add_arrays(one: Column | str, other: Column | str) -> Column:
+    return F.zip_with(one, other, lambda so_far, more: so_far + more)
 
-def with_leaf_numbers(rows: DataFrame, ensemble: Ensemble, features: str, output: str) -> DataFrame:
-    """Append the node number of the leaf reached in each tree, in the order of `ensemble.trees`."""
-    if tree_sql.fits_generated_code(ensemble):
-        walks = ", ".join(tree_sql.leaf_number_sql(ensemble.header, tree.nodes) for tree in ensemble.trees)
-        return _with_sql(rows, ensemble, features, output, f"array({walks})")
-    return rows.withColumn(output, trees.leaf_numbers(ensemble, as_array(rows, features)))
 
+def after_part(rows: DataFrame, part: Part) -> DataFrame:
+    """Checkpoint the rows between two parts, which lets go of the earlier part. A stream has to keep them all."""
+    return rows if part.is_last or rows.isStreaming else materialize(rows)
 
-def with_leaf_values(rows: DataFrame, ensemble: Ensemble, features: str, output: str) -> DataFrame:
-    """Append the value of the leaf reached in each tree, in the order of `ensemble.trees`."""
-    if tree_sql.fits_generated_code(ensemble):
-        walks = ", ".join(tree_sql.leaf_value_sql(ensemble.header, tree.nodes) for tree in ensemble.trees)
-        return _with_sql(rows, ensemble, features, output, f"array({walks})")
-    return rows.withColumn(output, trees.leaf_values(ensemble, as_array(rows, features)))
+
+def _walk(
+    rows: DataFrame,
+    trees: Ensemble | NodeTable,
+    features: str,
+    output: str,
+    sql: Callable[[Ensemble], str],
+    compute: Callable,
+    element_type: str,
+    combine: Callable[[str, str], Column],
+) -> DataFrame:
+    for part_no, part in enumerate(parts_of(trees)):
+        name = "_part" if part_no else output
+        if tree_sql.fits_generated_code(part.ensemble):
+            rows = _with_sql(rows, part.ensemble, features, name, sql(part.ensemble))
+        else:
+            rows = rows.withColumn(name, part.per_vector(compute, element_type, as_array(rows, features)))
+        rows = after_part(rows.withColumn(output, combine(output, name)).drop(name) if part_no else rows, part)
+    return rows
+
+
+def _each_tree(walk_sql: Callable) -> Callable[[Ensemble], str]:
+    return lambda ensemble: f"array({', '.join(walk_sql(ensemble.header, tree.nodes) for tree in ensemble.trees)})"
 
 
 def _with_sql(rows: DataFrame, ensemble: Ensemble, features: str, output: str, sql: str) -> DataFrame:
@@ -51,13 +80,3 @@ def _with_sql(rows: DataFrame, ensemble: Ensemble, features: str, output: str, s
         .withColumn(output, F.expr(f"IF(_fits, {sql}, NULL)"))
         .drop("_vector", "_fits", *map(tree_sql.slot_name, used))
     )
-
-
-def _margins_in_parts(rows: DataFrame, table: NodeTable, features: str, output: str) -> DataFrame:
-    parts = table.parts()
-    scored = with_margins(rows, next(parts), features, output)
-    for part in parts:
-        # The checkpoint lets go of the earlier parts, so only one is ever in memory.
-        added = with_margins(materialize(scored), part, features, "_part")
-        scored = added.withColumn(output, F.zip_with(output, "_part", lambda so_far, more: so_far + more)).drop("_part")
-    return scored

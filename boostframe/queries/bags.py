@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from boostframe.datasets import CLASS_PROBABILITIES, distinct_bags, flower_vectors
 from boostframe.functions.links import argmax
-from boostframe.functions.trees import margins
+from boostframe.functions.vectors import densify
 from boostframe.operators.bags import flatten_bags, pool_bags, regroup, regroup_in_pages, score_bags
 from boostframe.operators.routing import Router
 from boostframe.operators.scoring import score
-from boostframe.sources.ensembles import EnsembleStore, load_ensemble
+from boostframe.operators.walking import with_margins
+from boostframe.sources.ensembles import EnsembleStore, stored_ensemble
 from boostframe.sources.tables import read_table
 
 _PLOT_DAYS = {
@@ -21,7 +22,7 @@ _PLOT_DAYS = {
 
 def bag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request row with the class probabilities of each of its vectors under flower_main."""
-    scored = score_bags(read_table(spark, data_dir, "feature_bags"), load_ensemble(spark, data_dir, "flower_main"))
+    scored = score_bags(read_table(spark, data_dir, "feature_bags"), stored_ensemble(spark, data_dir, "flower_main"))
     return scored.select("bag_id", "plot_id", "arrayed_output")
 
 
@@ -39,7 +40,7 @@ def bag_margins_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_pooled_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """One class per distinct bag, from the mean class probabilities of its vectors."""
-    pooled = pool_bags(read_table(spark, data_dir, "feature_bags"), load_ensemble(spark, data_dir, "flower_main"))
+    pooled = pool_bags(read_table(spark, data_dir, "feature_bags"), stored_ensemble(spark, data_dir, "flower_main"))
     # Copies are dropped only now, so that the vectors themselves are never shuffled.
     classes = pooled.selectExpr("bag_id", "scored", "skipped", *CLASS_PROBABILITIES, "prediction")
     return classes.dropDuplicates(["bag_id"])
@@ -47,17 +48,21 @@ def bag_pooled_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_zero_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the classes of sparse vectors change when absent slots are read as zeros instead of as missing."""
-    ensemble, vector = load_ensemble(spark, data_dir, "flower_main"), F.col("vector")
-    return (
+    ensemble, vector = stored_ensemble(spark, data_dir, "flower_main"), F.col("vector")
+    sparse = (
         read_table(spark, data_dir, "feature_bags")
         .select("bag_id", F.posexplode("array_features").alias("entry_no", "vector"))
         .where(vector["indices"].isNotNull() & (vector["width"] == ensemble.header.num_features))
+        .withColumn("zeroed", densify(vector, 0.0))
+    )
+    return (
+        with_margins(with_margins(sparse, ensemble, "vector", "if_missing"), ensemble, "zeroed", "if_zero")
         .select(
             "bag_id",
             "entry_no",
             (vector["width"] - F.size(vector["indices"])).alias("absent_slots"),
-            argmax(margins(ensemble, vector)).alias("class_if_missing"),
-            argmax(margins(ensemble, vector, absent=0.0)).alias("class_if_zero"),
+            argmax(F.col("if_missing")).alias("class_if_missing"),
+            argmax(F.col("if_zero")).alias("class_if_zero"),
         )
         .distinct()
         .groupBy("absent_slots", "class_if_missing", "class_if_zero")
@@ -77,7 +82,7 @@ def plot_day_bag_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_plot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = flower_vectors(spark, data_dir).where("plot_id IS NOT NULL AND measured_at IS NOT NULL")
-    return score(placed, load_ensemble(spark, data_dir, "flower_main")).selectExpr(
+    return score(placed, stored_ensemble(spark, data_dir, "flower_main")).selectExpr(
         "plot_id",
         "date(measured_at) AS measured_on",
         "measured_at",

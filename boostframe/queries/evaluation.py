@@ -13,7 +13,7 @@ from boostframe.datasets import (
 from boostframe.functions.columns import is_finite, named
 from boostframe.operators import metrics, ranking
 from boostframe.operators.scoring import score
-from boostframe.sources.ensembles import load_ensemble, stored_ensemble
+from boostframe.sources.ensembles import stored_ensemble
 from boostframe.sources.tables import read_table
 
 
@@ -80,14 +80,14 @@ def fare_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss and errors of flower_main as its trees are added, to see how many are needed."""
-    ensemble = load_ensemble(spark, data_dir, "flower_main")
+    ensemble = stored_ensemble(spark, data_dir, "flower_main")
     trace = metrics.loss_by_round(classed_flowers(spark, data_dir), ensemble, "class_index")
     return trace.withColumnRenamed("row_count", "flower_count")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where flower_main and its successor flower_next disagree, and which is right."""
-    current, candidate = (load_ensemble(spark, data_dir, name) for name in ("flower_main", "flower_next"))
+    current, candidate = (stored_ensemble(spark, data_dir, name) for name in ("flower_main", "flower_next"))
     flowers = classed_flowers(spark, data_dir, unknown="null")
     return metrics.compare_classifiers(flowers, current, candidate, "class_index").toDF(
         "main_class", "next_class", "flower_count", "labelled_count", "main_right", "next_right", "mean_gap"

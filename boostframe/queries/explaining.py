@@ -12,7 +12,7 @@ from boostframe.datasets import (
     passenger_vectors,
 )
 from boostframe.operators import explaining
-from boostframe.sources.ensembles import EnsembleStore, load_ensemble
+from boostframe.sources.ensembles import EnsembleStore, stored_ensemble
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +22,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaf that each passenger reaches in every tree of passenger_small."""
-    ensemble = load_ensemble(spark, data_dir, "passenger_small")
+    ensemble = stored_ensemble(spark, data_dir, "passenger_small")
     passengers = distinct_vectors(passenger_vectors(spark, data_dir))
     return explaining.reached_leaves(passengers, ensemble, ["passenger_id"]).drop("class_no")
 
 
 def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flower's margin under flower_pair, split into a bias and the Shapley value of each measurement."""
-    ensemble = load_ensemble(spark, data_dir, "flower_pair")
+    ensemble = stored_ensemble(spark, data_dir, "flower_pair")
     explained = explaining.shapley_values(flower_vectors(spark, data_dir), ensemble)
     contributions = (f"contributions[{slot}] AS c{slot}" for slot in range(len(MEASUREMENTS)))
     return explained.selectExpr("flower_id", "bias", *contributions, "margin")
@@ -37,14 +37,14 @@ def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that flower_main loses when each measurement is shuffled across all flowers."""
-    flowers, ensemble = classed_flowers(spark, data_dir), load_ensemble(spark, data_dir, "flower_main")
+    flowers, ensemble = classed_flowers(spark, data_dir), stored_ensemble(spark, data_dir, "flower_main")
     return explaining.permutation_importance(flowers, ensemble, MEASUREMENTS, "class_index", ["flower_id"])
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean survival probability under passenger_main per travel class, had everyone been of one age."""
     passengers = distinct_vectors(passenger_vectors(spark, data_dir).where("pclass IS NOT NULL"))
-    ensemble = load_ensemble(spark, data_dir, "passenger_main")
+    ensemble = stored_ensemble(spark, data_dir, "passenger_main")
     scored = explaining.score_on_grid(passengers, ensemble, PASSENGER_SLOTS.index("age"), range(5, 80, 10))
     return scored.groupBy("pclass", F.col("grid_value").alias("set_age")).agg(
         F.count("*").alias("passenger_count"), F.expr("avg(probability[1]) AS mean_probability")

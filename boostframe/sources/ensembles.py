@@ -1,6 +1,6 @@
 """Ensembles as tables: `ensembles` has a row per model and `tree_nodes` a row per node."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostframe.ensemble import NODE_SCHEMA, Ensemble, Header
+from boostframe.ensemble import NODE_SCHEMA, Ensemble, Header, Tree
 from boostframe.sources.tables import SCHEMAS, read_table, small_table, table_path
 
-# The most nodes that are held in memory and sent to every executor.
-MAX_NODES = 1_000_000
+# The nodes that are read into memory at one time.
+PART_NODES = 250_000
 
 HEADER_COLUMNS = ("task", "num_features", "num_margins", "base_margin", "missing_value")
 
@@ -29,26 +29,37 @@ class NodeTable:
         return cls(ensemble.header, spark.createDataFrame(ensemble.to_arrow()).coalesce(1))
 
     def load(self) -> Ensemble:
-        if self._whole is None:
-            raise ValueError(f"an ensemble of more than {MAX_NODES:,} nodes is too large to load at once")
-        return self._whole
+        """All trees in memory at once. Scoring and training need only `parts`."""
+        return Ensemble(self.header, tuple(tree for part in self.parts() for tree in part.trees))
 
     def parts(self) -> Iterator[Ensemble]:
-        """The whole ensemble if it can be loaded, and otherwise runs of its rounds whose margins add up to it."""
+        """Runs of trees, in order, whose margins add up to the whole. Each is one tree or has `PART_NODES` at most."""
         if self._whole is not None:
             yield self._whole
             return
-        first, last = self.nodes.agg(F.min("round_no"), F.max("round_no")).first()
+        place = F.col("round_no").cast("bigint") * self.header.num_margins + F.col("class_no")
+        first, last = self.nodes.agg(F.min(place), F.max(place)).first()
         if first == last:
-            raise ValueError(f"round {first} alone has more than {MAX_NODES:,} nodes")
-        early = F.col("round_no") <= (first + last) // 2
+            yield Ensemble.from_arrow(self.header, self.nodes.toArrow())
+            return
+        early = place <= (first + last) // 2
         yield from NodeTable(self.header, self.nodes.where(early)).parts()
         yield from NodeTable(replace(self.header, base_margin=0.0), self.nodes.where(~early)).parts()
 
+    @cached_property
+    def last_round(self) -> int:
+        return self._whole.last_round if self._whole else self.nodes.agg(F.max("round_no")).first()[0]
+
+    def extended(self, trees: Iterable[Tree]) -> "NodeTable":
+        """This ensemble followed by `trees`, whose round numbers start from 1."""
+        added = NodeTable.of(self.nodes.sparkSession, Ensemble(self.header, tuple(trees))).nodes
+        later = added.withColumn("round_no", F.col("round_no") + self.last_round)
+        return replace(self, nodes=self.nodes.unionByName(later))
+
     @cached_property
     def _whole(self) -> Ensemble | None:
-        nodes = self.nodes.limit(MAX_NODES + 1).toArrow()
-        return Ensemble.from_arrow(self.header, nodes) if nodes.num_rows <= MAX_NODES else None
+        nodes = self.nodes.limit(PART_NODES + 1).toArrow()
+        return Ensemble.from_arrow(self.header, nodes) if nodes.num_rows <= PART_NODES else None
 
 
 @dataclass(frozen=True)

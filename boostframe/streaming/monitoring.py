@@ -8,6 +8,7 @@ from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import any_of, is_missing
 from boostframe.functions.vectors import assemble
 from boostframe.operators.scoring import score
+from boostframe.sources.ensembles import NodeTable
 from boostframe.streaming.copies import without_copies
 from boostframe.streaming.sinks import upsert_stream
 
@@ -15,7 +16,7 @@ from boostframe.streaming.sinks import upsert_stream
 LEAST_PROBABILITY = 1e-15
 
 
-def hourly_classes(flowers: DataFrame, ensemble: Ensemble, path: str) -> DataFrame:
+def hourly_classes(flowers: DataFrame, ensemble: Ensemble | NodeTable, path: str) -> DataFrame:
     """Per hour of measurement and predicted class: the flowers, the incomplete ones, and the mean confidence."""
     scored = score(flowers.where("measured_at IS NOT NULL").select("*", assemble(MEASUREMENTS)), ensemble)
     hour = (F.expr("date(measured_at) AS measured_on"), F.expr("hour(measured_at) AS hour_no"))

@@ -6,11 +6,12 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from boostframe.functions.vectors import wrap
 from boostframe.operators import routing
 from boostframe.operators.bags import flatten_bags, regroup, regroup_in_pages, score_bags
+from boostframe.operators.routing import Router
 from boostframe.operators.scoring import score
 from boostframe.plans.joins import lookup
 from boostframe.queries.bags import bag_margins_routed
 from boostframe.queries.bags_sql import BAG_MARGINS_ROUTED_SQL
-from boostframe.sources.ensembles import load_ensemble
+from boostframe.sources.ensembles import EnsembleStore, load_ensemble
 from boostframe.sources.tables import read_table, small_table
 from tests.builders import NAN, TWO_STUMPS, plan_of
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -33,14 +34,18 @@ def bags(spark):
 
 def test_results_stay_at_their_vectors_positions(bags):
     scored = score_bags(bags, TWO_STUMPS)
-    outputs = [[[0.377541], [0.622459], [0.574443]], [], None, [[0.377541], None], [[0.425557], None], [[0.622459]]]
+    outputs = [[[0.377541], [0.622459], [0.574443]], [], None, [[0.377541], None], [[0.425557], None], [[0.574443]]]
     assert scored.columns == [*bags.columns, "arrayed_output"] and "Exchange" not in plan_of(scored)
     assert_same_rows(scored.drop("array_features"), list(enumerate(outputs)), 1e-5)
 
 
-def test_margins_with_absent_slots_as_zeros(bags):
-    scored = score_bags(bags.where("id = 5"), TWO_STUMPS, as_margins=True, absent=0.0)
-    assert_same_rows(scored.select("arrayed_output"), [([[0.3]],)])
+def test_a_sparse_ml_vector_scores_alike_alone_in_a_bag_and_routed(spark, bags):
+    sparse = bags.where("id = 5").selectExpr("*", "array_features[0] AS features", "1L AS ensemble_id")
+    scored = score_bags(score(sparse, TWO_STUMPS), TWO_STUMPS, as_margins=True)
+    scored = Router(EnsembleStore.of(spark, {"stumps": TWO_STUMPS})).score(scored, output="routed", as_margins=True)
+    scored = score_bags(scored, TWO_STUMPS, output="as_missing", as_margins=True, absent=NAN)
+    found = scored.select("margins", "arrayed_output", "routed", "as_missing")
+    assert_same_rows(found, [([0.3], [[0.3]], [[0.3]], [[0.5]])])
 
 
 def test_flattening_ml_vectors_keeps_sparse_indices(bags):
@@ -74,7 +79,7 @@ def test_pages_continue_each_other(spark):
     assert_same_rows(regroup_in_pages(rows, ["owner"], ["no"], {"numbers": "no"}, page_size=4), expected)
 
 
-@pytest.mark.parametrize("limit", ["MAX_NODES", "MAX_SHIPPED_ENSEMBLES"])
+@pytest.mark.parametrize("limit", ["PART_NODES", "PART_BYTES", "MAX_SHIPPED_ENSEMBLES"])
 def test_a_store_too_large_to_ship_is_met_in_shards(spark, odd_dir, monkeypatch, limit):
     monkeypatch.setattr(routing, limit, 3)
     monkeypatch.setattr(routing, "VECTORS_PER_SHARD", 50)

@@ -76,7 +76,7 @@ def test_generated_code_and_arrow_batches_agree(spark, monkeypatch, header):
 
 
 def test_an_ensemble_too_large_to_load_is_applied_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(ensembles, "MAX_NODES", 45)
+    monkeypatch.setattr(ensembles, "PART_NODES", 45)
     ensemble, rows = random_ensemble(6, HEADERS[1], 5, 2), vectors(spark, *random_vectors(6, 50, 4).tolist(), None)
     table = ensembles.NodeTable.of(spark, ensemble)
     assert len(list(table.parts())) > 2
