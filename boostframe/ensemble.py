@@ -54,6 +54,17 @@ class Tree(NamedTuple):
     def splits(self) -> dict[int, Node]:
         return {node_no: node for node_no, node in self.nodes.items() if not node.is_leaf}
 
+    def storable(self) -> "Tree":
+        """The tree with node numbers that fit a node table: as they are if they do, else consecutive."""
+        if max(self.nodes) < 2**31:
+            return self
+        new_no = {old_no: no for no, old_no in enumerate([-1, *sorted(self.nodes)], -1)}
+        nodes = {
+            new_no[no]: node._replace(left_no=new_no[node.left_no], right_no=new_no[node.right_no])
+            for no, node in self.nodes.items()
+        }
+        return self._replace(nodes=nodes)
+
     def paths(self) -> Iterator[tuple[int, tuple[tuple[int, bool], ...]]]:
         """Yield every node number, left to right, with the (split number, went left) steps that lead to it."""
         waiting = [(0, ())]
@@ -135,11 +146,6 @@ class Ensemble:
         """The ensemble as it was after `round_no`."""
         return replace(self, trees=tuple(tree for tree in self.trees if tree.round_no <= round_no))
 
-    def after_round(self, round_no: int) -> "Ensemble":
-        """What the later rounds add to the margins of `through_round`."""
-        later = tuple(tree for tree in self.trees if tree.round_no > round_no)
-        return Ensemble(replace(self.header, base_margin=0.0), later)
-
     def extended(self, trees: Iterable[Tree]) -> "Ensemble":
         """This ensemble followed by `trees`, whose round numbers start from 1."""
         offset = self.last_round

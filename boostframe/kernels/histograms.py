@@ -56,7 +56,7 @@ class BinReader:
         values, left, right = self._bins[feature_no], self.route(left), self.route(right)
         # Subtracting 1 wraps the missing bin around to the top of the unsigned range.
         goes_left = values <= last_left_bin if missing_left else values - 1 < last_left_bin
-        return right ^ (goes_left.astype(np.uint16) * (left ^ right))
+        return right ^ (goes_left.astype(np.uint32) * (left ^ right))
 
     def joint(self, view: tuple[int, ...]) -> np.ndarray:
         """Each cell's position in a table over the bins of one or two features."""
@@ -83,7 +83,7 @@ def accumulate(segment: int, block: Block, request: dict, sums: np.ndarray) -> N
     reader = BinReader(block["bins"], request["bin_counts"])
     margins = catch_up(segment, block, request, reader)
     class_weights = 1.0 + (request["positive_weight"] - 1.0) * labels if task == BINARY else 1.0
-    trains = segment in request["train_segments"]
+    trains = segment == request["train_segment"]
     if request["measure_loss"]:
         weights = rows * class_weights
         sums[TRAIN_LOSS if trains else VALID_LOSS] += (weights * losses(task, margins, labels)).sum()

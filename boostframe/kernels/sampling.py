@@ -2,35 +2,31 @@
 
 import numpy as np
 
-# Above this expected count, a binomial draw is taken from its normal approximation.
-NORMAL_FROM = 30
-
 
 def draw_rows(hashes: np.ndarray, rows: np.ndarray, chance: float, seed: int) -> np.ndarray:
-    """How many of each cell's rows are drawn when every row has the given chance."""
-    rare = min(chance, 1.0 - chance)
-    uniform, hits = _uniform(hashes, seed), np.zeros_like(rows)
-
-    large = rows * rare > NORMAL_FROM
-    normal = np.sqrt(-2.0 * np.log1p(-uniform[large])) * np.cos(2.0 * np.pi * _uniform(~hashes[large], seed))
-    mean = rows[large] * rare
-    hits[large] = np.clip(np.rint(mean + normal * np.sqrt(mean * (1.0 - rare))), 0, rows[large])
+    """How many of each cell's rows are drawn when every row has the given chance: an exact binomial draw.
 
-    # Invert the distribution function: subtract the probability of 0, 1, 2, ... hits until the draw is used up.
-    cells = np.flatnonzero(~large)
-    rest, mass, count = uniform[cells], (1.0 - rare) ** rows[cells], 0
+    Think of a uniform number per row. The median of an odd count of them has a symmetric beta distribution, which
+    has a closed-form generator (Ulrich, 1984). Comparing it with the chance settles half of the rows at once.
+    """
+    drawn, cells, chances = np.zeros_like(rows), np.arange(len(rows)), np.full(len(rows), chance)
+    state = hashes + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
     while len(cells):
-        further = (rest >= mass) & (rows[cells] > count)
-        cells, rest, mass = cells[further], (rest - mass)[further], mass[further]
-        mass *= (rows[cells] - count) / (count + 1) * rare / (1.0 - rare)
-        count += 1
-        hits[cells] = count
-    return hits if chance <= 0.5 else rows - hits
-
-
-def _uniform(hashes: np.ndarray, seed: int) -> np.ndarray:
-    """A number in [0, 1) per hash; the shifts and multipliers are those of the SplitMix64 generator."""
-    mixed = hashes + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
+        single, radius, angle = [((state := _mix(state)) >> 11) / 2.0**53 for _ in range(3)]
+        even = rows % 2 == 0
+        odd = rows - even
+        median = (1.0 + np.sqrt(-np.expm1(np.log1p(-radius) * 2.0 / odd)) * np.cos(np.pi * angle)) / 2.0
+        below = median < chances
+        drawn[cells] += (even & (single < chances)) + below * (odd + 1.0) / 2.0
+        chances = (chances - below * median) / np.where(below, 1.0 - median, median)
+        further = odd > 1
+        cells, rows, chances, state = cells[further], (odd[further] - 1.0) / 2.0, chances[further], state[further]
+    return drawn
+
+
+def _mix(state: np.ndarray) -> np.ndarray:
+    """The next random bits; the increment, shifts and multipliers are those of the SplitMix64 generator."""
+    mixed = state + np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return ((mixed ^ (mixed >> 31)) >> 11) / 2.0**53
+    return mixed ^ (mixed >> 31)

@@ -18,8 +18,6 @@ from boostframe.training.settings import Settings
 
 # The last cut of every feature. Splitting there separates missing values from all others.
 LARGEST_CUT = float(np.finfo(np.float32).max)
-# Bins are 16-bit numbers, with room for missing values, the last cut and values above it.
-MOST_CUTS = (1 << 16) - 4
 
 
 def to_branch(nodes: Mapping[int, Node], cuts: Cuts, exits: Mapping[int, int], node_no: int = 0) -> tuple | int:
@@ -36,7 +34,8 @@ def to_branch(nodes: Mapping[int, Node], cuts: Cuts, exits: Mapping[int, int], n
 def find_cuts(examples: DataFrame, header: Header, settings: Settings, segments: Collection[int]) -> dict[int, Cuts]:
     """The distinct quantiles of every feature, for each segment from that segment's rows alone."""
     values = [F.expr(slot_sql(header, slot)) for slot in range(header.num_features)]
-    points = cut_points(examples, values, settings.max_bin, settings.sketch_eps, ["segment"])
+    training = examples.where(F.col("segment").isin(*segments))
+    points = cut_points(training, values, settings.max_bin, settings.sketch_eps, ["segment"])
     found = defaultdict(set)
     for segment, feature_no, value in points.select("segment", "feature_no", "cut_value").collect():
         found[segment, feature_no].add(value)
@@ -46,17 +45,6 @@ def find_cuts(examples: DataFrame, header: Header, settings: Settings, segments:
     }
 
 
-def every_value(examples: DataFrame, header: Header) -> Cuts | None:
-    """Each feature's distinct values as its cuts; None if together they are more than `MOST_CUTS`."""
-    slots = ", ".join(slot_sql(header, slot) for slot in range(header.num_features))
-    values = examples.selectExpr(f"posexplode(array({slots})) AS (slot, value)").where("value IS NOT NULL")
-    found = values.distinct().limit(MOST_CUTS + 1).toArrow()
-    if found.num_rows > MOST_CUTS:
-        return None
-    owners, numbers = found["slot"].to_numpy(), found["value"].to_numpy()
-    return [sorted({*numbers[owners == slot].tolist(), LARGEST_CUT}) for slot in range(header.num_features)]
-
-
 def to_cells(examples: DataFrame, header: Header, cuts: Mapping[int, Cuts]) -> DataFrame:
     """Replace the features by their bins and count equal rows. `bins` is null for a vector of another width.
 

@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 import numpy as np
@@ -47,15 +47,17 @@ class Blocks:
         self._tasks = settings.num_workers or _task_count(cell_count, margin_count, header.num_features, cores)
         self._storage = StorageLevel.DISK_ONLY if settings.use_external_memory else StorageLevel.MEMORY_AND_DISK_DESER
 
-        # Hashing whole cells spreads even the largest segment evenly; sorting fixes the order of every sum.
-        spread = cells.repartition(self._tasks, "hash").sortWithinPartitions("segment", "hash")
-        packed = spread.mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA)
-        self._blocks = materialize(packed).persist(self._storage)
+        # Counting has already spread even the largest segment evenly, so the cells are packed where they lie unless
+        # that is too few partitions. Sorting fixes the order of every sum.
+        enough = cells.rdd.getNumPartitions() >= self._tasks
+        spread = cells.coalesce(self._tasks) if enough else cells.repartition(self._tasks, "hash")
+        packed = spread.sortWithinPartitions("segment", "hash").mapInArrow(_task(to_blocks, base_margins), BLOCK_SCHEMA)
+        self._blocks = packed.persist(self._storage)
         self.cells_per_task = cell_count / self._tasks
         self.data_hash = sum(part.data_hash for part in self._census)
 
-    def row_count(self, segments: Collection[int]) -> int:
-        return sum(part.rows for part in self._census if part.segment in segments)
+    def row_count(self, segment: int | None) -> int:
+        return sum(part.rows for part in self._census if part.segment == segment)
 
     def sums(self, requests: Sequence[dict]) -> list[np.ndarray]:
         """One pass over all blocks that answers every model's request with its losses and histograms."""

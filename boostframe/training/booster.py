@@ -1,7 +1,7 @@
 """One model's side of the training loop: what it needs from the next pass, and what it makes of the answer."""
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +16,15 @@ from boostframe.training.settings import Settings
 
 @dataclass(frozen=True)
 class Candidate:
-    """A model to train: it learns from some segments of the rows and may be validated on others."""
+    """A model to train: it learns from one segment of the rows and may be validated on another."""
 
     settings: Settings
-    train_segments: Collection[int] = (0,)
-    valid_segments: Collection[int] = ()
+    train_segment: int = 0
+    valid_segment: int | None = None
 
     @property
     def segments(self) -> list[int]:
-        return sorted({*self.train_segments, *self.valid_segments})
+        return [no for no in (self.train_segment, self.valid_segment) if no is not None]
 
 
 class Booster:
@@ -46,13 +46,14 @@ class Booster:
         self._checkpoints = checkpoints
         self._run_no = progress.history[-1].run_no + 1 if progress.history else 1
         self._growing: list[GrowingTree] = []
+        self._probed: list[GrowingTree] = []
         self._starts_round = True
         self._description = {
             "task": self.settings.task,
             "num_margins": self.settings.num_margins,
             "positive_weight": self.settings.scale_pos_weight,
             "subsample": self.settings.subsample,
-            "train_segments": frozenset(candidate.train_segments),
+            "train_segment": candidate.train_segment,
             "first_margin": first_margin,
             "bin_counts": [bin_count(cuts) for cuts in progress.cuts],
         }
@@ -67,7 +68,8 @@ class Booster:
 
         `first_margin` locates the model's margins in each segment that it uses, and `new_tables` and
         `new_trees` are its backlog. Each of `probes` names a class, a partial tree that routes cells to its open
-        nodes, the number of these, and the features or feature pairs to sum by.
+        nodes, the number of these, and the features or feature pairs to sum by. Classes that the budget leaves no
+        room for wait for a later pass.
         """
         settings, round_no = self.settings, len(self.progress.history) + 1
         self._starts_round = not self._growing
@@ -76,11 +78,16 @@ class Booster:
                 GrowingTree(round_no, no, self.progress.cuts, settings) for no in range(settings.num_margins)
             ]
         unfinished = self._unfinished()
-        probes = [tree.probe(budget // len(unfinished)) for tree in unfinished]
+        self._probed, probes, size = [], [], 0
+        for tree in unfinished:
+            probes.append(tree.probe(budget // len(unfinished)))
+            self._probed.append(tree)
+            if (size := size + tree.probe_size) >= budget:
+                break
         return {
             **self._margin_request(),
             "probes": probes,
-            "size": histograms.FIRST_HISTOGRAM + sum(tree.probe_size for tree in unfinished),
+            "size": histograms.FIRST_HISTOGRAM + size,
             "measure_loss": self._starts_round,
             "draw_seed": (settings.seed << 32) + round_no,
         }
@@ -93,7 +100,7 @@ class Booster:
                 self.finished = True
                 return
         position = histograms.FIRST_HISTOGRAM
-        for tree in self._unfinished():
+        for tree in self._probed:
             tree.grow(sums[position : position + tree.probe_size])
             position += tree.probe_size
         if not self._unfinished():
@@ -130,7 +137,7 @@ class Booster:
         offered = sorted({feature_no for tree in self._growing for feature_no in tree.offered})
         progress.history.append(RoundReport(round_no, self._run_no, sampled_rows, offered))
         for grown in self._growing:
-            progress.trees.append(grown.tree)
+            progress.trees.append(grown.tree.storable())
             self.backlog.add(grown.tree)
         self._growing = []
         interval = self.settings.checkpoint_interval

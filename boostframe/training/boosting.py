@@ -13,6 +13,7 @@ from boostframe.functions.columns import named
 from boostframe.functions.vectors import as_array
 from boostframe.kernels.pairs import Cuts
 from boostframe.operators.walking import with_margins
+from boostframe.sources.ensembles import NodeTable
 from boostframe.training.binning import find_cuts, to_cells
 from boostframe.training.blocks import Blocks
 from boostframe.training.booster import Booster, Candidate
@@ -31,9 +32,14 @@ SHARED_SETTINGS = ("objective", "num_class", "max_bin", "sketch_eps", "missing",
 
 @dataclass(frozen=True)
 class Trained:
-    """A trained ensemble and how it came about. The history also lists rounds that early stopping cut off."""
+    """A trained ensemble and how it came about. The history also lists rounds that early stopping cut off.
 
-    ensemble: Ensemble
+    `added` holds just this run's trees. An ensemble that was continued as a `NodeTable` stays one.
+    """
+
+    ensemble: Ensemble | NodeTable
+    added: Ensemble
+    settings: Settings
     history: list[RoundReport]
     kept_rounds: int
     train_rows: int
@@ -47,21 +53,20 @@ def train(
     label: str = "label",
     *,
     validation: Column | None = None,
-    start_from: Ensemble | None = None,
+    start_from: Ensemble | NodeTable | None = None,
     stop_after: int | None = None,
-    cuts: Cuts | None = None,
 ) -> Trained:
     """Train one ensemble from settings or a parameter map.
 
     Rows for which `validation` is true only measure the loss. With `start_from`, the new trees continue that
     ensemble and the result holds both. `stop_after` ends this run at that round; with a `checkpoint_path`,
-    the next run goes on from the newest checkpoint. `cuts` replaces the quantiles as candidate thresholds.
+    the next run goes on from the newest checkpoint.
     """
     settings = settings if isinstance(settings, Settings) else Settings.from_params(settings)
-    candidate = Candidate(settings, valid_segments=() if validation is None else (1,))
+    candidate = Candidate(settings, valid_segment=None if validation is None else 1)
     segment = F.lit(0) if validation is None else F.when(validation, 1).otherwise(0)
     (trained,) = train_together(
-        rows, [candidate], segment, features, label, start_from=start_from, stop_after=stop_after, cuts=cuts
+        rows, [candidate], segment, features, label, start_from=start_from, stop_after=stop_after
     )
     return trained
 
@@ -73,14 +78,12 @@ def train_together(
     features: str = "features",
     label: str = "label",
     *,
-    start_from: Ensemble | None = None,
+    start_from: Ensemble | NodeTable | None = None,
     stop_after: int | None = None,
-    cuts: Cuts | None = None,
 ) -> list[Trained]:
     """Train several models for the number of Spark jobs that one takes. `segment` numbers each row's part."""
     settings = _shared_settings(candidates)
-    known_width = start_from.header.num_features if start_from else len(cuts or ())
-    header = settings.header(known_width or feature_count(rows, features))
+    header = settings.header(start_from.header.num_features if start_from else feature_count(rows, features))
     if start_from and repr(replace(start_from.header, base_margin=header.base_margin)) != repr(header):
         raise ValueError(f"settings that give {header} cannot continue an ensemble with {start_from.header}")
     base_margins, first_margins = _margin_layout(candidates, continued=start_from is not None)
@@ -92,8 +95,7 @@ def train_together(
 
     checkpoints = Checkpoints(rows.sparkSession, settings, header) if settings.checkpoint_path else None
     resumed = checkpoints.newest(settings.num_round) if checkpoints else None
-    cuts = resumed.cuts if resumed else cuts
-    segment_cuts = dict.fromkeys(base_margins, cuts) if cuts else _segment_cuts(examples, header, candidates)
+    segment_cuts = dict.fromkeys(base_margins, resumed.cuts) if resumed else _segment_cuts(examples, header, candidates)
     if start_from:
         examples = with_margins(examples, start_from, output="start")
 
@@ -128,20 +130,18 @@ def _shared_settings(candidates: Sequence[Candidate]) -> Settings:
     for candidate in candidates:
         if candidate.settings.checkpoint_path and len(candidates) > 1:
             raise ValueError("checkpoints are for one model at a time")
-        if candidate.settings.early_stopping_rounds and not candidate.valid_segments:
+        if candidate.settings.early_stopping_rounds and candidate.valid_segment is None:
             raise ValueError("early stopping needs validation rows")
     return candidates[0].settings
 
 
 def _segment_cuts(examples: DataFrame, header: Header, candidates: Sequence[Candidate]) -> dict[int, Cuts]:
-    """Bin edges from training rows only: each model's own if no two models meet, otherwise common ones."""
-    settings = candidates[0].settings
-    training = sorted({no for candidate in candidates for no in candidate.train_segments})
-    if all(len(candidate.segments) == 1 for candidate in candidates):
-        return find_cuts(examples, header, settings, training)
-    pooled = examples.where(F.col("segment").isin(training)).withColumn("segment", F.lit(0))
-    common = find_cuts(pooled, header, settings, [0])[0]
-    return {no: common for candidate in candidates for no in candidate.segments}
+    """Bin edges from each model's training rows alone. Its validation rows are binned with the same edges."""
+    sources = {no: candidate.train_segment for candidate in candidates for no in candidate.segments}
+    if any(sources[no] != candidate.train_segment for candidate in candidates for no in candidate.segments):
+        raise ValueError("models that share rows must train on the same ones")
+    cuts = find_cuts(examples, header, candidates[0].settings, set(sources.values()))
+    return {no: cuts[source] for no, source in sources.items()}
 
 
 def _margin_layout(
@@ -156,12 +156,15 @@ def _margin_layout(
     return dict(base_margins), first_margins
 
 
-def _result(candidate: Candidate, booster: Booster, start: Ensemble, blocks: Blocks) -> Trained:
+def _result(candidate: Candidate, booster: Booster, start: Ensemble | NodeTable, blocks: Blocks) -> Trained:
     kept = booster.kept_rounds()
+    trees = tuple(tree for tree in booster.progress.trees if tree.round_no <= kept)
     return Trained(
-        ensemble=start.extended(tree for tree in booster.progress.trees if tree.round_no <= kept),
+        ensemble=start.extended(trees),
+        added=Ensemble(replace(start.header, base_margin=0.0), trees),
+        settings=candidate.settings,
         history=booster.progress.history,
         kept_rounds=kept,
-        train_rows=blocks.row_count(candidate.train_segments),
-        valid_rows=blocks.row_count(candidate.valid_segments),
+        train_rows=blocks.row_count(candidate.train_segment),
+        valid_rows=blocks.row_count(candidate.valid_segment),
     )

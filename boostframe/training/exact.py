@@ -13,8 +13,6 @@ from boostframe.functions.tree_sql import double_sql, leaf_number_sql, leaf_valu
 from boostframe.functions.vectors import as_array
 from boostframe.plans.lineage import materialize
 from boostframe.plans.running import SLICE, running_totals
-from boostframe.training.binning import every_value
-from boostframe.training.boosting import train
 from boostframe.training.settings import TIE_TOLERANCE, Settings
 from boostframe.training.validation import check_cells, feature_count
 
@@ -75,11 +73,7 @@ def best_splits(cells: DataFrame, slots: Sequence[Column], settings: Settings, p
 
 
 def train_exact(rows: DataFrame, settings: Settings, features: str = "features", label: str = "label") -> Ensemble:
-    """Train a binary or regression ensemble on unrounded doubles.
-
-    While the features have few enough distinct values, each value is a bin of `train`. Beyond that, every tree
-    level is a search by `best_splits`, which has no limit but is slower.
-    """
+    """Train a binary or regression ensemble on unrounded doubles; every tree level is a search by `best_splits`."""
     unsupported = ("subsample", "colsample_bytree", "colsample_bylevel", "early_stopping_rounds", "checkpoint_path")
     if changed := [name for name in unsupported if getattr(settings, name) != getattr(Settings, name)]:
         raise ValueError(f"exact training does not support {changed}")
@@ -88,12 +82,6 @@ def train_exact(rows: DataFrame, settings: Settings, features: str = "features",
     settings = replace(settings, double_precision=True)
     header = settings.header(feature_count(rows, features))
     examples = rows.select(as_array(rows, features).alias("features"), named(label).cast("double").alias("label"))
-    if cuts := every_value(examples, header):
-        return train(examples, settings, cuts=cuts).ensemble
-    return _train_unbinned(examples, header, settings)
-
-
-def _train_unbinned(examples: DataFrame, header: Header, settings: Settings) -> Ensemble:
     slots = [F.expr(slot_sql(header, slot)).alias(slot_name(slot)) for slot in range(header.num_features)]
     counted = examples.groupBy("label", F.size("features").alias("width"), *slots).agg(F.count("*").alias("rows"))
     cells = materialize(counted.withColumn("margin", F.lit(header.base_margin)))
@@ -106,7 +94,7 @@ def _train_unbinned(examples: DataFrame, header: Header, settings: Settings) ->
         tree = Tree(round_no, 0, _grow(cells, header, settings))
         cells = cells.withColumn("margin", F.expr(f"margin + {leaf_value_sql(header, tree.nodes)}"))
         splits_in_plan += max(len(tree.splits), 1)
-        trees.append(tree)
+        trees.append(tree.storable())
     return Ensemble(header, tuple(trees))
 
 

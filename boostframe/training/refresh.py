@@ -1,15 +1,20 @@
 """Refits leaf values on new data and keeps every split."""
 
 from dataclasses import replace
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import named
 from boostframe.functions.tree_sql import double_sql
-from boostframe.operators.walking import with_leaf_numbers
+from boostframe.functions.trees import parts_of
+from boostframe.functions.vectors import as_array
+from boostframe.operators.walking import after_part, with_leaf_numbers, with_margins
 from boostframe.plans.lineage import materialize
+from boostframe.sources.ensembles import NodeTable
 from boostframe.training.exact import derivatives
 from boostframe.training.settings import Settings
 from boostframe.training.validation import check_cells
@@ -19,21 +24,41 @@ TREES_PER_PLAN = 16
 
 
 def refresh_leaves(
-    rows: DataFrame, ensemble: Ensemble, settings: Settings, features: str = "features", label: str = "label"
-) -> tuple[Ensemble, dict[tuple[int, int], int]]:
-    """Return the ensemble with new leaf values and covers, and the rows that reach each (round_no, node_no).
+    rows: DataFrame,
+    ensemble: Ensemble | NodeTable,
+    settings: Settings,
+    features: str = "features",
+    label: str = "label",
+) -> NodeTable:
+    """The ensemble with new leaf values and covers. Its nodes also have `row_count`, the rows that reach a leaf.
 
-    The rows are read once and counted by the leaves they reach. Each round is then one aggregation of those
-    counts, at the margins that the new values of the earlier rounds give. Splits keep their original gains, and
-    a leaf that no row reaches becomes 0.
+    The rows are read once per part of the ensemble and counted by the leaves they reach. Each round is then one
+    aggregation of those counts, at the margins that the new values of the earlier rounds give. Splits keep their
+    original gains, and a leaf that no row reaches becomes 0.
     """
-    header = ensemble.header
+    header, tables = ensemble.header, []
     if settings.task != header.task:
         raise ValueError(f"{settings.objective} cannot refresh a {header.task} ensemble")
-    reached = with_leaf_numbers(rows, ensemble, features, "leaves")
-    counted = reached.groupBy("leaves", named(label).cast("double").alias("label")).agg(F.count("*").alias("rows"))
-    cells = materialize(counted.withColumn("margin", F.lit(header.base_margin)))
-    check_cells(cells, header, has_vector=F.col("leaves").isNotNull(), allow_none=True)
+    vector, target = as_array(rows, features).alias("features"), named(label).cast("double").alias("label")
+    rows = rows.select(vector, target, F.lit(0.0).alias("margin"))
+    for part in parts_of(ensemble):
+        refreshed, row_counts = _refresh_part(rows, part.ensemble, settings)
+        nodes = refreshed.to_arrow()
+        keys = zip(nodes["round_no"].to_pylist(), nodes["node_no"].to_pylist())
+        counts = pa.array(map(row_counts.get, keys), pa.int64())
+        tables.append(after_part(rows.sparkSession.createDataFrame(nodes.append_column("row_count", counts)), part))
+        added = with_margins(rows, refreshed).selectExpr("features", "label", "margin + margins[0] AS margin")
+        rows = after_part(added, part)
+    return NodeTable(header, reduce(DataFrame.union, tables))
+
+
+def _refresh_part(
+    rows: DataFrame, ensemble: Ensemble, settings: Settings
+) -> tuple[Ensemble, dict[tuple[int, int], int]]:
+    reached = with_leaf_numbers(rows, ensemble, "features", "leaves")
+    counted = reached.groupBy("leaves", "label", "margin").agg(F.count("*").alias("rows"))
+    cells = materialize(counted.withColumn("margin", F.col("margin") + ensemble.header.base_margin))
+    check_cells(cells, ensemble.header, has_vector=F.col("leaves").isNotNull(), allow_none=True)
 
     trees, row_counts = [], {}
     amounts = [*derivatives(settings, F.col("margin"), F.col("label"), F.col("rows")).values(), F.col("rows")]

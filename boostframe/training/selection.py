@@ -15,6 +15,7 @@ from boostframe.sources.tables import small_table
 from boostframe.training.booster import Candidate
 from boostframe.training.boosting import Trained, train_together
 from boostframe.training.settings import Settings
+from boostframe.training.validation import NoUsableRows
 
 # Groups whose models are in memory, and share passes, at one time.
 GROUPS_PER_WAVE = 512
@@ -23,19 +24,22 @@ GROUPS_PER_WAVE = 512
 def cross_validate(
     rows: DataFrame, settings: Settings, fold: Column, folds: int, features: str = "features", label: str = "label"
 ) -> list[Trained]:
-    """Model k learns from the labels of every fold but k, and is validated on fold k. Bin edges are common."""
-    candidates = [Candidate(settings, set(range(folds)) - {held_out}, {held_out}) for held_out in range(folds)]
-    return train_together(rows, candidates, fold, features, label)
+    """Model k is validated on fold k. Its bin edges and its trees come from the other folds alone."""
+    folded = rows.select(named(features), named(label), fold.alias("_fold")).where(F.col("_fold").between(0, folds - 1))
+    # Each model bins the rows in its own way, so each gets its own view of them.
+    views = folded.withColumn("_model", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    candidates = [Candidate(settings, 2 * model, 2 * model + 1) for model in range(folds)]
+    return train_together(views, candidates, F.expr("2 * _model + int(_fold = _model)"), features, label)
 
 
 def search(
     rows: DataFrame, grid: Sequence[Settings], validation: Column, features: str = "features", label: str = "label"
 ) -> tuple[list[Trained], int]:
     """Train each of `grid`; also return the position of the lowest validation loss, the first on ties."""
-    candidates = [Candidate(settings, {0}, {1}) for settings in grid]
+    candidates = [Candidate(settings, 0, 1) for settings in grid]
     results = train_together(rows, candidates, F.when(validation, 1).otherwise(0), features, label)
     if not results[0].valid_rows:
-        raise ValueError("there are no validation rows")
+        raise NoUsableRows("there are no validation rows")
     losses = [result.history[result.kept_rounds - 1].valid_loss for result in results]
     return results, losses.index(min(losses))
 
@@ -68,7 +72,7 @@ def train_per_group(
             segments = small_table(spark, enumerate(names), "group_no int, group_name string")
             in_range = rows.where(F.col("group_name").between(names[0], names[-1]))
             wave = lookup(in_range, segments, ["group_name"], page.nbytes)
-            candidates = [Candidate(settings, {group_no}) for group_no in range(len(names))]
+            candidates = [Candidate(settings, group_no) for group_no in range(len(names))]
             results = train_together(wave, candidates, F.col("group_no"), features, label)
             ensembles = {name: result.ensemble for name, result in zip(names, results)}
             EnsembleStore.of(spark, ensembles, next_id).append_to(folder)

@@ -40,7 +40,6 @@ _RANGES = {
     "above 0": lambda value: 0 < value < math.inf,
     "above 0 and at most 1": lambda value: 0 < value <= 1,
     "at least 0 and below 1": lambda value: 0 <= value < 1,
-    "from 1 to 16": lambda value: 1 <= value <= 16,
     "from 2 to 4096": lambda value: 2 <= value <= 4096,
     "a known objective": lambda value: value in OBJECTIVES,
 }
@@ -58,7 +57,7 @@ class Settings:
     num_class: int = _setting(0, "at least 0", "number of classes, for multi:softprob")
     num_round: int = _setting(100, "above 0", "number of boosting rounds")
     eta: float = _setting(0.1, "above 0 and at most 1", "learning rate")
-    max_depth: int = _setting(2, "from 1 to 16", "depth of each tree")
+    max_depth: int = _setting(2, "above 0", "depth of each tree")
     reg_lambda: float = _setting(1.0, "at least 0", "L2 penalty on leaf values")
     reg_alpha: float = _setting(0.0, "at least 0", "L1 penalty on leaf values")
     gamma: float = _setting(0.0, "at least 0", "gain that a split must exceed")
@@ -99,6 +98,10 @@ class Settings:
         """Read a parameter map as models save it: numbers may be quoted, and a null means the default."""
         return cls(**{**training_params(params), **overrides})
 
+    def as_params(self) -> dict[str, str]:
+        """Every setting as text, which `from_params` reads back exactly."""
+        return {setting.name: str(getattr(self, setting.name)) for setting in fields(self)}
+
     @property
     def task(self) -> str:
         return OBJECTIVES[self.objective]
@@ -151,8 +154,8 @@ def _convert(name: str, value: object, kind: type) -> object:
             return {"true": True, "false": False}[str(value).lower()]
         if kind is float:
             return float(value)
-        if isinstance(value, int) or float(value).is_integer():
-            return int(value if isinstance(value, int) else float(value))
+        if float(value).is_integer():
+            return int(value if str(value).isdigit() else float(value))
     except (KeyError, TypeError, ValueError):
         pass
     raise ValueError(f"{name} must be of type {kind.__name__}, not {value!r}")

@@ -10,13 +10,17 @@ from boostframe.functions.columns import is_finite, named
 from boostframe.functions.vectors import as_array, declared_width
 
 
+class NoUsableRows(ValueError):
+    """There is nothing to train or to validate on."""
+
+
 def feature_count(rows: DataFrame, features: str) -> int:
     """The width of a vector column, from its metadata or else from any one vector."""
     if width := declared_width(rows, features):
         return width
     found = rows.where(named(features).isNotNull()).select(F.size(as_array(rows, features))).first()
     if found is None or not found[0]:
-        raise ValueError(f"there are no training rows with features in {features!r}")
+        raise NoUsableRows(f"there are no training rows with features in {features!r}")
     return found[0]
 
 
@@ -43,7 +47,7 @@ def check_cells(
     )
     groups = [group for group in counts.collect() if group.rows]
     if not groups and not allow_none:
-        raise ValueError("there are no training rows")
+        raise NoUsableRows("there are no training rows")
     if bad_vectors := sum(group.bad_vectors for group in groups):
         raise ValueError(f"{bad_vectors} rows lack a vector of width {header.num_features}")
     if bad_labels := sum(group.bad_labels for group in groups):

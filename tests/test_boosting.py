@@ -1,3 +1,4 @@
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from boostframe import Settings, train
 from boostframe.kernels.sampling import draw_rows
 from boostframe.kernels.scorer import Scorer
 from boostframe.sources.tables import small_table
-from boostframe.training import binning, blocks, boosting, exact, growth, selection
+from boostframe.training import blocks, boosting, exact, growth, selection
 from boostframe.training.binning import LARGEST_CUT
 from boostframe.training.exact import train_exact
 from boostframe.training.refresh import refresh_leaves
@@ -84,9 +85,7 @@ def test_training_equals_brute_force(spark, classes, width, changes):
 
 
 @pytest.mark.parametrize("classes, changes", [(2, PENALTIES), (None, {}), (2, {"gamma": 1e9})])
-@pytest.mark.parametrize("most_cuts", [binning.MOST_CUTS, 10])
-def test_exact_training_equals_brute_force(spark, monkeypatch, most_cuts, classes, changes):
-    monkeypatch.setattr(binning, "MOST_CUTS", most_cuts)
+def test_exact_training_equals_brute_force(spark, monkeypatch, classes, changes):
     monkeypatch.setattr(exact, "SPLITS_PER_PLAN", 1)
     (x, y), settings = learning_problem(classes), replace(OBJECTIVES[classes], num_round=2, **changes)
     assert_equals_brute_force(train_exact(examples(spark, x, y), settings).trees, x, y, settings, classes, binned=False)
@@ -167,6 +166,24 @@ def test_the_rows_drawn_from_a_cell_are_binomial(rows, chance):
     assert drawn.var() == pytest.approx(variance, rel=0.1)
 
 
+@pytest.mark.parametrize("rows, chance", [(2, 0.3), (9, 0.5), (640, 0.05)])
+def test_the_draw_has_the_exact_binomial_distribution_at_any_size(rows, chance):
+    cells = 400_000
+    drawn = draw_rows(np.arange(cells, dtype=np.uint64), np.full(cells, float(rows)), chance, seed=5)
+    exact_shares = [math.comb(rows, hits) * chance**hits * (1 - chance) ** (rows - hits) for hits in range(rows + 1)]
+    shares = np.bincount(drawn.astype(int), minlength=rows + 1) / cells
+    assert np.abs(np.cumsum(shares - exact_shares)).max() < 2 / cells**0.5
+
+
+def test_trees_may_be_deeper_than_their_node_numbers_reach(spark):
+    x = np.eye(36)
+    y = 3.0 ** np.arange(36)
+    settings = replace(OBJECTIVES[None], num_round=1, max_depth=40, eta=1, reg_lambda=0)
+    ensemble = train(examples(spark, x, y), settings).ensemble
+    assert max(len(steps) for _, steps in ensemble.trees[0].paths()) == 35 and ensemble.to_arrow().num_rows == 71
+    assert Scorer(ensemble).margins(x)[:, 0] == pytest.approx(y)
+
+
 def test_a_sentinel_is_missing_in_training_and_in_scoring(spark):
     x, y = learning_problem(2)
     marked = np.where(np.isnan(x), -99.0, x)
@@ -243,9 +260,9 @@ def test_training_needs_rows(spark):
 def test_refreshing_on_the_training_rows_changes_nothing(spark):
     rows, settings = examples(spark, *learning_problem(None)), OBJECTIVES[None]
     ensemble = train(rows, settings).ensemble
-    refreshed, row_counts = refresh_leaves(rows, ensemble, settings)
-    assert_same_trees(refreshed, ensemble)
-    assert sum(row_counts.values()) == 400 * settings.num_round
+    refreshed = refresh_leaves(rows, ensemble, settings)
+    assert_same_trees(refreshed.load(), ensemble)
+    assert refreshed.nodes.agg(F.sum("row_count")).first()[0] == 400 * settings.num_round
 
 
 def test_models_of_a_search_equal_those_trained_alone(spark):
@@ -259,14 +276,13 @@ def test_models_of_a_search_equal_those_trained_alone(spark):
         selection.search(examples(spark, x, y), [SMALL, replace(SMALL, max_bin=9)], F.col("id") >= 300)
 
 
-def test_a_folds_labels_do_not_reach_its_model(spark):
+def test_each_folds_model_is_what_the_other_folds_alone_give(spark):
     x, y = learning_problem(2)
-    flipped = np.where(np.arange(len(y)) % 3 == 0, 1 - y, y)
-    one, other = (
-        selection.cross_validate(examples(spark, x, labels), SMALL, F.col("id") % 3, 3) for labels in (y, flipped)
-    )
-    assert_same_trees(one[0].ensemble, other[0].ensemble)
-    assert one[1].ensemble != other[1].ensemble and sum(result.valid_rows for result in one) == len(y)
+    folds = np.arange(len(y)) % 3
+    x[folds == 0] += 0.75
+    for fold, result in enumerate(selection.cross_validate(examples(spark, x, y), SMALL, F.col("id") % 3, 3)):
+        assert_equals_brute_force(result.ensemble.trees, x[folds != fold], y[folds != fold], SMALL, 2)
+        assert result.valid_rows == (folds == fold).sum()
 
 
 def test_each_groups_model_is_what_its_rows_alone_give(spark, tmp_path, monkeypatch):
