@@ -9,6 +9,7 @@ from boostframe.stages.encoders import CategoryIndexer, CategoryIndexerModel, Fe
 from boostframe.stages.estimators import BoostedClassifier, BoostedRegressor
 from boostframe.stages.models import BoostedClassificationModel, BoostedRegressionModel, model_from
 from boostframe.stages.registry import load, publish
+from boostframe.stages.retraining import unfitted
 from boostframe.training.boosting import train
 from boostframe.training.settings import Settings
 
@@ -30,4 +31,5 @@ __all__ = [
     "score",
     "score_bags",
     "train",
+    "unfitted",
 ]

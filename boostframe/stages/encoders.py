@@ -1,6 +1,6 @@
 """Stages that turn raw columns into a feature vector."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Self
 
@@ -16,10 +16,25 @@ from boostframe.stages.saving import SavedStage
 
 
 class _IndexerParams(HasInputCols, HasOutputCols, HasHandleInvalid, SavedStage):
-    def __init__(self, **params: object):
+    def __init__(self, inputCol: str | None = None, outputCol: str | None = None, **params: object):
         super().__init__()
         self._setDefault(handleInvalid="error")
-        self._configure(params)
+        self._configure({"inputCols": inputCol and [inputCol], "outputCols": outputCol and [outputCol], **params})
+
+    def setInputCol(self, value: str) -> Self:
+        return self.setInputCols([value])
+
+    def setInputCols(self, value: Sequence[str]) -> Self:
+        return self._set(inputCols=value)
+
+    def setOutputCol(self, value: str) -> Self:
+        return self.setOutputCols([value])
+
+    def setOutputCols(self, value: Sequence[str]) -> Self:
+        return self._set(outputCols=value)
+
+    def setHandleInvalid(self, value: str) -> Self:
+        return self._set(handleInvalid=value)
 
 
 class CategoryIndexer(_IndexerParams, Estimator):
@@ -70,6 +85,12 @@ class FeatureAssembler(HasInputCols, HasOutputCol, SavedStage, Transformer):
         self._setDefault(outputCol="features")
         self._configure(params)
 
+    def setInputCols(self, value: Sequence[str]) -> Self:
+        return self._set(inputCols=value)
+
+    def setOutputCol(self, value: str) -> Self:
+        return self._set(outputCol=value)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         check_columns(dataset, self.getInputCols(), [self.getOutputCol()])
         return dataset.select("*", assemble(self.getInputCols(), self.getOutputCol()))

@@ -22,8 +22,6 @@ from boostframe.training.boosting import train
 from boostframe.training.settings import Settings, training_params
 
 SETTING_NAMES = tuple(setting.name for setting in fields(Settings))
-# A larger label is more likely an id or an amount than a class, so the count must then be stated.
-MAX_INFERRED_CLASSES = 1000
 
 
 class _BoostedEstimator(PredictorColumns, HasValidationIndicatorCol, Estimator):
@@ -58,7 +56,7 @@ class _BoostedEstimator(PredictorColumns, HasValidationIndicatorCol, Estimator):
         indicator = columns.pop("validationIndicatorCol", None)
         validation = named(indicator) if indicator else None
         trained = train(dataset, settings, self.getFeaturesCol(), self.getLabelCol(), validation=validation)
-        return self.model_class(trained.ensemble, **columns)
+        return self.model_class(trained.ensemble, training_params=settings.as_params(), **columns)
 
 
 for _setting in fields(Settings):
@@ -83,6 +81,4 @@ class BoostedClassifier(_BoostedEstimator, ClassifierColumns):
         if classes is None:
             label = named(self.getLabelCol()).cast("double")
             classes = max(int(dataset.where(is_finite(label)).agg(F.max(label)).first()[0] or 0) + 1, 2)
-            if classes > MAX_INFERRED_CLASSES:
-                raise ValueError(f"the labels imply {classes} classes; set num_class if that is intended")
         return {"objective": "multi:softprob" if float(classes) > 2 else "binary:logistic", "num_class": classes}

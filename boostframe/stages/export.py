@@ -1,60 +1,46 @@
-"""Turns a whole ensemble store into separately saved models."""
+"""Turns a whole ensemble store into separately saved models, with one write however many there are.
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+A model's folder is a Parquet table of its nodes that also carries its header and its column names, so it can be
+copied and loaded alone. Parquet stores such constant columns in a few bytes.
+"""
+
+import json
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from boostframe.ensemble import trees_from_arrow
-from boostframe.plans.lineage import scratch_path
-from boostframe.plans.paging import pages
-from boostframe.sources.ensembles import EnsembleStore
-from boostframe.sources.tables import read_folders
-from boostframe.stages.models import model_from
-from boostframe.stages.registry import load, publish
+from boostframe.ensemble import NODE_SCHEMA, Header, trees_from_arrow
+from boostframe.sources.ensembles import HEADER_COLUMNS, EnsembleStore, NodeTable
+from boostframe.sources.folders import Versions
+from boostframe.stages.models import BoostedModel, model_from
 
-MODELS_PER_WAVE = 256
-# Saving a model is one small job, so several are submitted at a time.
-CONCURRENT_SAVES = 8
 # Routes are worked out for the trees of this many rounds at a time.
 ROUNDS_PER_GROUP = 64
 
-LISTING_SCHEMA = """
-    ensemble_id bigint, ensemble_name string, task string, base_margin double, round_no int, class_no int,
-    node_no int, feature_no int, threshold double, missing_left boolean, left_no int, right_no int,
-    leaf_value double, gain double, cover double"""
-
 
 def export_store(store: EnsembleStore, path: str, **columns: str) -> DataFrame:
-    """Publish each ensemble at `<path>/<ensemble_id>` as a model bound to `columns`.
+    """Publish a folder `ensemble_id=<id>` for each ensemble, as a model bound to `columns`.
 
-    Returns the nodes of all models as loaded back from their folders, each with its `route` from the root.
+    Returns the nodes of all models as read back from their folders, each with its `route` from the root.
     """
     spark = store.headers.sparkSession
-
-    @inheritable_thread_target(spark)
-    def save_and_list(header: dict) -> DataFrame:
-        folder = f"{path}/{header['ensemble_id']}"
-        publish(spark, model_from(store.table_of(header), **columns), folder)
-        loaded = load(spark, folder)
-        return loaded.node_table(spark).nodes.select(
-            F.lit(header["ensemble_id"]).cast("bigint").alias("ensemble_id"),
-            F.lit(header["ensemble_name"]).alias("ensemble_name"),
-            F.lit(loaded.header.task).alias("task"),
-            F.lit(loaded.header.base_margin).alias("base_margin"),
-            "*",
-        )
-
-    listings = []
-    with ThreadPoolExecutor(CONCURRENT_SAVES) as pool:
-        for page in pages(store.headers, "ensemble_id", MODELS_PER_WAVE):
-            listings.append(scratch_path(spark, "listing"))
-            reduce(DataFrame.union, pool.map(save_and_list, page.to_pylist())).write.parquet(listings[-1])
-    return with_routes(read_folders(spark, listings, LISTING_SCHEMA))
+    models = store.headers.join(store.nodes, "ensemble_id", "left").withColumns(
+        {"threshold": F.col("threshold").cast("double"), "column_params": F.lit(json.dumps(columns))}
+    )
+    versions = Versions(spark, path)
+    versions.publish(models.hint("rebalance", "ensemble_id").write.partitionBy("ensemble_id").parquet)
+    saved = spark.read.schema(models.schema).parquet(versions.latest())
+    return with_routes(saved.where("node_no IS NOT NULL").drop("column_params"))
+
+
+def load_exported(spark: SparkSession, folder: str) -> BoostedModel:
+    """The classifier or regressor in one of the folders that `export_store` wrote."""
+    saved = spark.read.parquet(folder)
+    *header, column_params = saved.select(*HEADER_COLUMNS, "column_params").first()
+    nodes = saved.where("node_no IS NOT NULL").select(NODE_SCHEMA.names)
+    return model_from(NodeTable(Header(*header), nodes), **json.loads(column_params))
 
 
 def with_routes(nodes: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from boostframe.operators.scoring import output_columns
 from boostframe.operators.walking import with_margins
 from boostframe.sources.ensembles import NodeTable
 from boostframe.stages.saving import SavedStage
+from boostframe.training.boosting import Trained
+from boostframe.training.settings import Settings
 
 
 class PredictorColumns(HasFeaturesCol, HasLabelCol, HasPredictionCol, SavedStage):
@@ -55,21 +57,30 @@ class ClassifierColumns(HasRawPredictionCol, HasProbabilityCol, HasThresholds):
 
 
 class BoostedModel(PredictorColumns, Model):
-    """Trees that are given as a `NodeTable` stay one until they are needed for scoring."""
+    """Trees that are given as a `NodeTable` stay one until they are needed for scoring.
+
+    `training_params` records, where it is known, how the trees were trained. It is saved with them.
+    """
 
     tasks: tuple[str, ...] = ()
 
-    def __init__(self, trees: Ensemble | NodeTable, **params: object):
+    def __init__(self, trees: Ensemble | NodeTable, training_params: Mapping[str, str] | None = None, **params: object):
         super().__init__()
         if trees.header.task not in self.tasks:
             raise ValueError(f"a {trees.header.task} ensemble cannot be a {type(self).__name__}")
-        self.header, self._trees = trees.header, trees
+        self.header, self._trees, self.training_params = trees.header, trees, training_params
         self._configure(params)
 
     @property
     def ensemble(self) -> Ensemble:
         return self._trees if isinstance(self._trees, Ensemble) else self._trees.load()
 
+    @property
+    def settings(self) -> Settings:
+        if self.training_params is None:
+            raise ValueError(f"the training settings of {self.uid} are not known")
+        return Settings.from_params(self.training_params)
+
     def node_table(self, spark: SparkSession) -> NodeTable:
         return self._trees if isinstance(self._trees, NodeTable) else NodeTable.of(spark, self._trees)
 
@@ -86,12 +97,15 @@ class BoostedModel(PredictorColumns, Model):
     def save_data(self, spark: SparkSession, path: str) -> dict:
         self.node_table(spark).nodes.write.parquet(path)
         # JSON has no NaN, the usual missing value.
-        return {**asdict(self.header), "missing_value": repr(self.header.missing_value)}
+        header = {**asdict(self.header), "missing_value": repr(self.header.missing_value)}
+        return {**header, "training_params": self.training_params}
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, params: Mapping, details: Mapping) -> Self:
-        header = Header(**{**details, "missing_value": float(details["missing_value"])})
-        return cls(NodeTable(header, spark.read.schema(from_arrow_schema(NODE_SCHEMA)).parquet(path)), **params)
+        header = {**details, "missing_value": float(details["missing_value"])}
+        training_params = header.pop("training_params", None)
+        nodes = spark.read.schema(from_arrow_schema(NODE_SCHEMA)).parquet(path)
+        return cls(NodeTable(Header(**header), nodes), training_params=training_params, **params)
 
 
 class BoostedRegressionModel(BoostedModel):
@@ -131,6 +145,8 @@ class BoostedClassificationModel(BoostedModel, ClassifierColumns):
         ]
 
 
-def model_from(trees: Ensemble | NodeTable, **params: object) -> BoostedModel:
-    """A classifier or a regressor, as the ensemble's task says."""
+def model_from(trees: Ensemble | NodeTable | Trained, **params: object) -> BoostedModel:
+    """A classifier or a regressor, as the ensemble's task says. That of a training result keeps its settings."""
+    if isinstance(trees, Trained):
+        return model_from(trees.ensemble, training_params=trees.settings.as_params(), **params)
     return (BoostedRegressionModel if trees.header.task == REGRESSION else BoostedClassificationModel)(trees, **params)

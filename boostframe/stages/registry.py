@@ -1,66 +1,80 @@
 """Publishing, loading and listing saved models and chains."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer, feature
+from pyspark.ml.wrapper import JavaParams
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostframe.sources.folders import Versions
+from boostframe.sources.folders import Folder, Versions
+from boostframe.stages.columns import BandCounter, GapFiller, IndexLabeller
 from boostframe.stages.encoders import CategoryIndexerModel, FeatureAssembler
 from boostframe.stages.models import BoostedClassificationModel, BoostedModel, BoostedRegressionModel
 from boostframe.stages.saving import class_name, read_metadata, write_metadata
 
+# Only these classes, and those that a caller adds, are ever loaded, so that a saved folder cannot name code to run.
 STAGE_KINDS = {
     CategoryIndexerModel: "indexer",
+    GapFiller: "imputer",
+    BandCounter: "bucketizer",
     FeatureAssembler: "assembler",
     BoostedClassificationModel: "classifier",
     BoostedRegressionModel: "regressor",
-}
-# Only these classes are ever loaded, so that a saved folder cannot name code to run.
-LOADABLE = {
-    **{class_name(stage_class): stage_class for stage_class in STAGE_KINDS},
-    "org.apache.spark.ml.feature.StringIndexerModel": StringIndexerModel,
-    "org.apache.spark.ml.feature.VectorAssembler": VectorAssembler,
+    IndexLabeller: "labeller",
+    feature.StringIndexerModel: "indexer",
+    feature.ImputerModel: "imputer",
+    feature.Bucketizer: "bucketizer",
+    feature.OneHotEncoderModel: "one_hot_encoder",
+    feature.StandardScalerModel: "scaler",
+    feature.VectorAssembler: "assembler",
+    feature.IndexToString: "labeller",
 }
 CHAIN_CLASSES = (class_name(PipelineModel), "org.apache.spark.ml.PipelineModel")
 
 
-def publish(spark: SparkSession, model: Transformer, path: str) -> None:
-    """Save a stage or a chain so that it replaces whatever `load` found at `path` before, all at once."""
+def publish(spark: SparkSession, model: Transformer, path: str, also: Collection[type] = ()) -> None:
+    """Save a stage or a chain so that it replaces whatever `load` found at `path` before, all at once.
+
+    Two things are refused before anything is written: a stage that `load` would not accept with the same `also`, and
+    a path that holds a plain Spark ML save, which Spark's own readers would go on finding there.
+    """
+    if unknown := {type(stage) for stage in _leaves(model)} - {*STAGE_KINDS, *also}:
+        raise ValueError(f"stages of unknown kind could not be loaded again: {sorted(map(class_name, unknown))}")
+    if Folder(spark, path).has("metadata"):
+        raise FileExistsError(f"{path} holds a plain Spark ML save; publish to a new folder")
     Versions(spark, path).publish(lambda folder: _save(spark, model, folder))
 
 
-def load(spark: SparkSession, path: str) -> Transformer:
-    """The stage or chain last published at `path`, or saved there with Spark ML's `save`."""
-    versions = Versions(spark, path).committed()
-    return _load(spark, versions[max(versions)] if versions else str(path))
-
-
-def describe_chain(spark: SparkSession, chain: PipelineModel) -> DataFrame:
-    """One row per stage, and per column of an indexer: its kind, uid, columns, labels and number of trees."""
-    rows = []
-    for stage_no, stage in enumerate(chain.stages):
-        if type(stage) not in STAGE_KINDS:
-            raise ValueError(f"cannot describe a {type(stage).__name__}")
-        rows += [
-            facts.select(
-                F.lit(stage_no).alias("stage_no"),
-                F.lit(STAGE_KINDS[type(stage)]).alias("kind"),
-                F.lit(stage.uid).alias("uid"),
-                F.lit(list(inputs)).alias("input_cols"),
-                F.lit(output).alias("output_col"),
-                F.col("label_list").cast("array<string>"),
-                F.col("tree_count").cast("int"),
-            )
-            for inputs, output, facts in _stage_facts(spark, stage)
-        ]
+def load(spark: SparkSession, path: str, also: Collection[type] = ()) -> Transformer:
+    """The stage or chain last published at `path`, or saved there by Spark ML. `also` allows further classes."""
+    folder = str(path) if Folder(spark, path).has("metadata") else Versions(spark, path).latest()
+    return _load(spark, folder, {_saved_name(stage_class): stage_class for stage_class in (*STAGE_KINDS, *also)})
+
+
+def describe_chain(spark: SparkSession, chain: PipelineModel, with_labels: bool = False) -> DataFrame:
+    """One row per stage and output column: its kind, uid, columns, labels and number of trees.
+
+    `with_labels` puts each of a `CategoryIndexerModel`'s dictionaries into one row, so it is for small ones.
+    """
+    rows = (
+        facts.select(
+            F.lit(stage_no).alias("stage_no"),
+            F.lit(STAGE_KINDS.get(type(stage), type(stage).__name__)).alias("kind"),
+            F.lit(stage.uid).alias("uid"),
+            F.lit(list(inputs)).cast("array<string>").alias("input_cols"),
+            F.lit(output).cast("string").alias("output_col"),
+            (F.col("label_list") if with_labels else F.lit(None)).cast("array<string>").alias("label_list"),
+            F.col("tree_count").cast("int"),
+        )
+        for stage_no, stage in enumerate(chain.stages)
+        for inputs, output, facts in _stage_facts(spark, stage)
+    )
     return reduce(DataFrame.union, rows)
 
 
-def _stage_facts(spark: SparkSession, stage: Transformer) -> list[tuple[Sequence[str], str, DataFrame]]:
+def _stage_facts(spark: SparkSession, stage: Transformer) -> list[tuple[Sequence[str], str | None, DataFrame]]:
     if isinstance(stage, CategoryIndexerModel):
         labels = "sort_array(collect_list(struct(label_index, label_text))).label_text AS label_list"
         return [
@@ -70,7 +84,29 @@ def _stage_facts(spark: SparkSession, stage: Transformer) -> list[tuple[Sequence
     if isinstance(stage, BoostedModel):
         facts = stage.node_table(spark).nodes.selectExpr("NULL AS label_list", "count_if(node_no = 0) AS tree_count")
         return [([stage.getFeaturesCol()], stage.getPredictionCol(), facts)]
-    return [(stage.getInputCols(), stage.getOutputCol(), spark.sql("SELECT NULL AS label_list, NULL AS tree_count"))]
+    inputs, outputs = _column_names(stage, "inputCol"), _column_names(stage, "outputCol") or [None]
+    sources = [[name] for name in inputs] if len(outputs) > 1 else [inputs]
+    facts = spark.sql("SELECT NULL AS label_list, NULL AS tree_count")
+    return [(names, output, facts) for names, output in zip(sources, outputs)]
+
+
+def _column_names(stage: Transformer, param: str) -> list[str]:
+    if stage.hasParam(f"{param}s") and stage.isSet(f"{param}s"):
+        return stage.getOrDefault(f"{param}s")
+    return [stage.getOrDefault(param)] if stage.hasParam(param) and stage.isDefined(param) else []
+
+
+def _leaves(model: Transformer) -> Iterator[Transformer]:
+    if isinstance(model, PipelineModel):
+        for stage in model.stages:
+            yield from _leaves(stage)
+    else:
+        yield model
+
+
+def _saved_name(stage_class: type) -> str:
+    name = class_name(stage_class)
+    return name.replace("pyspark", "org.apache.spark", 1) if issubclass(stage_class, JavaParams) else name
 
 
 def _stage_folders(path: str, uids: Sequence[str]) -> list[str]:
@@ -88,11 +124,11 @@ def _save(spark: SparkSession, model: Transformer, path: str) -> None:
     write_metadata(spark, path, model, {"stageUids": uids, "language": "Python"})
 
 
-def _load(spark: SparkSession, path: str) -> Transformer:
+def _load(spark: SparkSession, path: str, loadable: dict[str, type]) -> Transformer:
     metadata = read_metadata(spark, path)
     if metadata["class"] in CHAIN_CLASSES:
         folders = _stage_folders(path, metadata["paramMap"]["stageUids"])
-        return PipelineModel([_load(spark, folder) for folder in folders])._resetUid(metadata["uid"])
-    if metadata["class"] not in LOADABLE:
+        return PipelineModel([_load(spark, folder, loadable) for folder in folders])._resetUid(metadata["uid"])
+    if metadata["class"] not in loadable:
         raise ValueError(f"{path} holds a stage of unknown kind {metadata['class']!r}")
-    return LOADABLE[metadata["class"]].read().session(spark).load(path)
+    return loadable[metadata["class"]].read().session(spark).load(path)

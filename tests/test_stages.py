@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import Binarizer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from boostframe import (
@@ -16,12 +16,15 @@ from boostframe import (
     load,
     model_from,
     publish,
+    unfitted,
 )
 from boostframe.ensemble import MULTICLASS, REGRESSION, Header
 from boostframe.legacy.audit import reconcile_stages
 from boostframe.sources.folders import Versions
 from boostframe.sources.saved_chains import scan_saved_chains
 from boostframe.sources.tables import small_table
+from boostframe.stages.registry import describe_chain
+from boostframe.stages.retraining import same_trees
 from tests.builders import TWO_STUMPS, examples, learning_problem, random_ensemble
 from tests.comparing import assert_same_rows
 
@@ -121,3 +124,36 @@ def test_a_saved_folder_cannot_name_other_code(spark, tmp_path):
     (tmp_path / "metadata" / "part-00000").write_text(json.dumps({"class": "example.Other"}))
     with pytest.raises(ValueError, match="unknown kind"):
         load(spark, str(tmp_path))
+
+
+def test_a_stage_that_could_not_be_loaded_is_refused_unless_its_class_is_allowed(spark, tmp_path):
+    path, labeller = str(tmp_path), IndexToString(inputCol="a", outputCol="b", labels=["no", "yes"])
+    publish(spark, PipelineModel([labeller]), path)
+    chain = PipelineModel([Binarizer(inputCol="x", outputCol="a"), labeller])
+    with pytest.raises(ValueError, match="Binarizer"):
+        publish(spark, chain, path)
+    assert [stage.uid for stage in load(spark, path).stages] == [labeller.uid]
+    publish(spark, chain, path, also=[Binarizer])
+    described = describe_chain(spark, load(spark, path, also=[Binarizer])).select("kind", "input_cols", "output_col")
+    assert_same_rows(described, [("Binarizer", ["x"], "a"), ("labeller", ["a"], "b")])
+
+
+def test_publishing_beside_a_plain_save_is_refused(spark, tmp_path):
+    path = str(tmp_path / "chain")
+    PipelineModel([model_from(TWO_STUMPS)]).save(path)
+    with pytest.raises(FileExistsError):
+        publish(spark, model_from(TWO_STUMPS), path)
+
+
+def test_a_loaded_chain_is_retrained_from_its_own_settings(spark, plants, tmp_path):
+    indexer = CategoryIndexer().setInputCol("class").setOutputCol("target").setHandleInvalid("keep")
+    assembler = FeatureAssembler().setInputCols(INPUTS).setOutputCol("vector")
+    params = {"num_round": 2, "subsample": 0.7, "seed": 2**60 + 1, "sketch_eps": 0, "missing": -1}
+    chain = Pipeline(stages=[indexer, assembler, BoostedClassifier(params, featuresCol="vector", labelCol="target")])
+    publish(spark, chain.fit(plants), str(tmp_path))
+    loaded = load(spark, str(tmp_path))
+    assert {name: getattr(loaded.stages[-1].settings, name) for name in params} == params
+    saved, again, other = (
+        one.stages[-1].node_table(spark) for one in (loaded, *map(unfitted(loaded).fit, (plants, plants.limit(300))))
+    )
+    assert same_trees(saved, again) and not same_trees(saved, other)
