@@ -11,9 +11,17 @@ from boostframe.functions.vectors import assemble
 from boostframe.operators.dictionaries import encode
 from boostframe.operators.scoring import score
 from boostframe.plans.lineage import scratch_path
-from boostframe.sources.ensembles import EnsembleStore, load_ensemble
+from boostframe.sources.ensembles import EnsembleStore, stored_ensemble
+from boostframe.sources.tables import read_table
 from boostframe.streaming import monitoring
-from boostframe.streaming.inputs import csv_stream, table_stream
+from boostframe.streaming.inputs import (
+    BACKFILL_BATCHES,
+    FILES_PER_BATCH,
+    csv_stream,
+    deliveries,
+    inbox_stream,
+    table_stream,
+)
 from boostframe.streaming.learning import score_and_learn
 from boostframe.streaming.serving import answer_requests, score_or_quarantine
 from boostframe.training.settings import Settings
@@ -33,7 +41,7 @@ def stream_csv_scores(
 ) -> DataFrame:
     """The well-formed lines of arriving passenger files, scored by passenger_main; the others are quarantined."""
     path = work_path or scratch_path(spark, "csv_scores")
-    encoder, ensemble = passenger_encoder(spark, data_dir), load_ensemble(spark, data_dir, "passenger_main")
+    encoder, ensemble = passenger_encoder(spark, data_dir), stored_ensemble(spark, data_dir, "passenger_main")
     scored, _ = score_or_quarantine(
         csv_stream(spark, data_dir, "passenger_lines", list(PASSENGER_FIELDS), path, inbox),
         types={**PASSENGER_FIELDS, "pclass": "double", "sib_sp": "double", "par_ch": "double"},
@@ -50,7 +58,7 @@ def stream_hourly_classes(
     """The mix of classes that flower_main predicts, per hour of measurement."""
     path = work_path or scratch_path(spark, "hourly_classes")
     flowers = table_stream(spark, data_dir, "flowers", path, inbox)
-    return monitoring.hourly_classes(flowers, load_ensemble(spark, data_dir, "flower_main"), path)
+    return monitoring.hourly_classes(flowers, stored_ensemble(spark, data_dir, "flower_main"), path)
 
 
 def stream_daily_quality(
@@ -70,19 +78,28 @@ def stream_latest_scores(
 
 
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, work_path: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_path: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    backfill_batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
-    """Every flower scored by the model version current at its arrival; each batch then adds three rounds."""
+    """Every flower scored by the model version current at its arrival; each batch then adds three rounds.
+
+    A batch is up to `files_per_batch` files of the inbox or, without one, one of `backfill_batches` runs of ids.
+    """
     path = work_path or scratch_path(spark, "refreshed_model")
-    flowers = table_stream(spark, data_dir, "flowers", path, inbox)
-    classed = encode(flowers, "species", saved_species(spark, data_dir), "class_index", invalid="null")
-    scored = score_and_learn(
-        classed.select("flower_id", "class_index", assemble(MEASUREMENTS)),
-        load_ensemble(spark, data_dir, "flower_main"),
-        Settings("multi:softprob", FLOWER_CLASSES, num_round=3),
-        path,
-        label="class_index",
-    )
+    species, initial = saved_species(spark, data_dir), stored_ensemble(spark, data_dir, "flower_main")
+    settings = Settings("multi:softprob", FLOWER_CLASSES, num_round=3, sketch_eps=0)
+    if inbox:
+        arrivals = [inbox_stream(spark, inbox, "flowers", files_per_batch)]
+    else:
+        arrivals = deliveries(read_table(spark, data_dir, "flowers"), "flower_id", backfill_batches, path)
+    for flowers in arrivals:
+        classed = encode(flowers, "species", species, "class_index", invalid="null")
+        examples = classed.select("flower_id", "class_index", assemble(MEASUREMENTS))
+        scored = score_and_learn(examples, initial, settings, path, label="class_index")
     return scored.selectExpr(
         "flower_id",
         "int(class_index) AS class_index",

@@ -1,29 +1,37 @@
 """Streams of files that arrive in an inbox, or of a stored table for a backfill."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from boostframe.functions.columns import count_true
+from boostframe.plans.quantiles import cut_points
 from boostframe.sources.csv import read_fields
 from boostframe.sources.folders import Versions
 from boostframe.sources.tables import SCHEMAS, read_table, table_path
 
-# A backfill takes at least this many batches, and no batch more files than this, so that a failure repeats little.
+# A backfill takes at least this many batches, so that a failure repeats little.
 BACKFILL_BATCHES = 3
-MOST_FILES_PER_BATCH = 10_000
+FILES_PER_BATCH = 10_000
+
+
+def inbox_stream(spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that arrive in `inbox`, with the declared schema of table `name`."""
+    return _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(inbox)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, work_path: str, inbox: str | None = None) -> DataFrame:
-    """The Parquet files of `inbox`, or else the table's own rows, with the table's declared schema."""
+    """The files of `inbox`, or else the table's own, for a job whose result does not depend on batch boundaries."""
     if inbox:
-        return _reader(spark).schema(SCHEMAS[name]).parquet(inbox)
+        return inbox_stream(spark, inbox, name)
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     # A batch is made of whole files, so a table with too few is first copied into enough of them.
     if len(table.inputFiles()) < BACKFILL_BATCHES:
         path = _copy_once(table, "parquet", work_path)
-    return _reader(spark, backfill=path).schema(SCHEMAS[name]).parquet(path)
+    return inbox_stream(spark, path, name, _backfill_files(spark, path))
 
 
 def csv_stream(
@@ -31,14 +39,31 @@ def csv_stream(
 ) -> DataFrame:
     """The text fields of the CSV files in `inbox`, or else of the lines that the table has archived."""
     if inbox:
-        return read_fields(_reader(spark), inbox, fields)
+        return read_fields(_reader(spark, FILES_PER_BATCH), inbox, fields)
     path = _copy_once(read_table(spark, data_dir, name).select("line_text"), "text", work_path)
-    return read_fields(_reader(spark, backfill=path), path, fields)
+    return read_fields(_reader(spark, _backfill_files(spark, path)), path, fields)
+
+
+def deliveries(table: DataFrame, order: str, batches: int, work_path: str) -> Iterator[DataFrame]:
+    """Deliver a table in equal runs along `order`, and after each yield the stream, which then has that one batch.
+
+    The batches follow from the rows alone, so a job that depends on them gives the same result for any file layout.
+    """
+    spark = table.sparkSession
+    inbox = Versions(spark, f"{work_path}/deliveries")
+    bounds = cut_points(table, [F.col(order)], batches, rank_error=0).collect()
+    batch_no = count_true(F.col(order) > bound.cut_value for bound in bounds)
+    for number in range(max(inbox.next_number() - 1, 0), batches):
+        inbox.publish(table.where(batch_no == number).write.parquet, number)
+        yield spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
+
+
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
-def _reader(spark: SparkSession, backfill: str | None = None) -> DataStreamReader:
-    files = len(spark.read.text(backfill).inputFiles()) // BACKFILL_BATCHES if backfill else MOST_FILES_PER_BATCH
-    return spark.readStream.option("maxFilesPerTrigger", min(max(files, 1), MOST_FILES_PER_BATCH))
+def _backfill_files(spark: SparkSession, path: str) -> int:
+    return min(max(len(spark.read.text(path).inputFiles()) // BACKFILL_BATCHES, 1), FILES_PER_BATCH)
 
 
 def _copy_once(rows: DataFrame, file_format: str, work_path: str) -> str:

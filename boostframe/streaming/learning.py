@@ -1,12 +1,13 @@
 """A model that keeps learning from the stream it scores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import named
 from boostframe.operators.scoring import score
 from boostframe.plans.lineage import materialize
+from boostframe.sources.ensembles import NodeTable
 from boostframe.sources.folders import Versions
 from boostframe.stages.models import model_from
 from boostframe.stages.registry import load
@@ -17,7 +18,7 @@ from boostframe.training.settings import Settings
 
 def score_and_learn(
     stream: DataFrame,
-    initial: Ensemble,
+    initial: Ensemble | NodeTable,
     settings: Settings,
     path: str,
     features: str = "features",
@@ -25,28 +26,42 @@ def score_and_learn(
 ) -> DataFrame:
     """Score batch n with model version n, then add `settings.num_round` rounds from its labelled rows.
 
-    The result is published as version n + 1 under `<path>/model`, where `load` finds the newest. A row is thus
+    Only the new trees are published, as version n + 1; `learned_trees` puts any version together. A row is thus
     always scored before its label is learned, and a replayed batch meets the same version again and trains
     nothing twice. Returns all scored rows, each with its `model_version` and `model_rounds`.
     """
     spark = stream.sparkSession
-    versions = Versions(spark, f"{path}/model")
-    versions.publish(model_from(initial, featuresCol=features).write().session(spark).save, 0)
+    Versions(spark, f"{path}/initial").publish(model_from(initial).write().session(spark).save, 0)
+    versions, untrained = Versions(spark, f"{path}/model"), Ensemble(initial.header)
+    # The stored versions are listed when a run starts. The trees that the run adds are then kept beside them.
+    stored, recent = None, untrained
 
-    def scored(rows: DataFrame, ensemble: Ensemble, version: int) -> DataFrame:
+    def scored(rows: DataFrame, ensemble: Ensemble | NodeTable, version: int) -> DataFrame:
         stamps = {"model_version": F.lit(version).cast("bigint"), "model_rounds": F.lit(ensemble.last_round)}
         return score(rows, ensemble, features).drop(features, "margins", "raw_prediction").withColumns(stamps)
 
     def process(batch: DataFrame, batch_no: int) -> DataFrame:
-        current, rows = load(spark, versions.committed()[batch_no]).ensemble, materialize(batch)
+        nonlocal stored, recent
+        if versions.exists(batch_no + 1):
+            return scored(batch, learned_trees(spark, path, batch_no), batch_no)
+        stored, rows = stored or learned_trees(spark, path, batch_no), materialize(batch)
+        current, labelled = stored.extended(recent.trees), rows.where(named(label).isNotNull())
+        added = untrained
+        if not labelled.isEmpty():
+            added = train(labelled, settings, features, label, start_from=current).added
+        nodes = NodeTable.of(spark, added).nodes.withColumn("round_no", F.col("round_no") + current.last_round)
+        versions.publish(nodes.write.parquet, batch_no + 1)
+        recent = recent.extended(added.trees)
+        return scored(rows, current, batch_no)
 
-        def save_next(folder: str) -> None:
-            labelled, ensemble = rows.where(named(label).isNotNull()), current
-            if not labelled.isEmpty():
-                ensemble = train(labelled, settings, features, label, start_from=current).ensemble
-            model_from(ensemble, featuresCol=features).write().session(spark).save(folder)
+    return append_stream(stream, path, scored(stream, untrained, 0).schema.toNullable().toDDL(), process)
 
-        versions.publish(save_next, batch_no + 1)
-        return scored(rows, current, batch_no)
 
-    return append_stream(stream, path, scored(stream, initial, 0).schema.toNullable().toDDL(), process)
+def learned_trees(spark: SparkSession, path: str, version: int | None = None) -> NodeTable:
+    """The newest model that `score_and_learn` has published under `path`, or an earlier version."""
+    initial, versions = load(spark, f"{path}/initial").node_table(spark), Versions(spark, f"{path}/model")
+    if not versions.exists(1):
+        return initial
+    added = spark.read.schema(initial.nodes.schema).parquet(versions.path)
+    wanted = added if version is None else added.where(F.col("version") <= version)
+    return NodeTable(initial.header, initial.nodes.unionByName(wanted.drop("version")))

@@ -4,18 +4,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from boostframe import EnsembleStore, FeatureAssembler, Settings, load, score, train
+from boostframe import EnsembleStore, FeatureAssembler, Settings, score, train
 from boostframe.queries import streams_sql
 from boostframe.queries.streams import stream_model_refresh
 from boostframe.sources.csv import read_fields
 from boostframe.sources.ensembles import load_ensemble
 from boostframe.sources.folders import Versions
-from boostframe.sources.tables import SCHEMAS, table_path
+from boostframe.sources.tables import SCHEMAS, read_table, table_path
 from boostframe.streaming import monitoring
-from boostframe.streaming.learning import score_and_learn
+from boostframe.streaming.learning import learned_trees, score_and_learn
 from boostframe.streaming.serving import answer_requests, score_or_quarantine
 from tests.builders import TWO_STUMPS, examples, learning_problem
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.result_columns import assert_promised_columns
 
 
 def bag_answers(stream, data_dir, path):
@@ -121,11 +122,17 @@ def test_a_restarted_learner_learns_each_batch_once(spark, tmp_path, monkeypatch
         for row in score(batch, model).collect()
     ]
     assert_same_rows(result.select("id", "model_version", "probability"), expected)
-    assert_same_rows(load(spark, f"{path}/model").ensemble.to_arrow(), models[-1].to_arrow())
+    assert_same_rows(learned_trees(spark, path).nodes, models[-1].to_arrow())
+    assert set(pq.read_table(Versions(spark, f"{path}/model").folder(2))["round_no"].to_pylist()) == {5, 6}
 
 
-def test_the_refreshed_flower_model_scores_every_flower_well(spark, odd_dir):
-    result = stream_model_refresh(spark, odd_dir).toPandas()
+def test_the_refreshed_flower_model_scores_every_flower_well_in_any_file_layout(spark, odd_dir, tmp_path):
+    for name in ("saved_labels", "ensembles", "tree_nodes"):
+        (tmp_path / f"{name}.parquet").symlink_to(table_path(odd_dir, name))
+    read_table(spark, odd_dir, "flowers").repartition(7).write.parquet(table_path(tmp_path, "flowers"))
+    scored = assert_promised_columns("stream_model_refresh", stream_model_refresh(spark, odd_dir))
+    assert_same_rows(stream_model_refresh(spark, str(tmp_path)), scored)
+    result = scored.toPandas()
     assert sorted(result.flower_id) == sorted(run_sql(odd_dir, "FROM flowers")[0].to_pylist())
     assert result.model_version.nunique() >= 3 and (result.model_rounds == 100 + 3 * result.model_version).all()
     assert (result.prediction == result.class_index)[result.class_index.notna()].mean() >= 0.85
