@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boostframe.legacy.audit import reconcile_stages
-from boostframe.legacy.migration import migrate_store
+from boostframe.legacy.audit import catalog
+from boostframe.legacy.folders import read_folder_store
+from boostframe.legacy.migration import migrate_folder_store, migrate_store
 from boostframe.queries import (
     bags,
     end_to_end,
@@ -24,6 +25,7 @@ from boostframe.queries import (
     training,
 )
 from boostframe.session import build_session
+from boostframe.sources.ensembles import EnsembleStore
 from boostframe.sources.saved_chains import scan_saved_chains
 from boostframe.workflows import chains, flowers, passengers
 
@@ -66,19 +68,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     action(SparkSession.getActiveSession() or build_session(f"boostframe {command}"), **options)
 
 
-def _migrate_chain(spark: SparkSession, old_chain: str, output_path: str, csv_path: str) -> None:
-    """Migrate the old-format chain <store folder>/<chain name> and apply it to CSV files of flowers."""
-    chains.migrate_flower_chain(spark, old_chain, output_path, csv_path).show()
+def _migrate_chain(
+    spark: SparkSession, old_chain: str, output_path: str, csv_path: str, trees: str | None, data: str
+) -> None:
+    """Migrate an old-format chain folder, or the chain <table store>/<chain name>, and apply it to CSV files."""
+    rows = chains.CSV_READERS[data](spark, csv_path)
+    chains.migrate_chain(rows, chains.open_chain(spark, old_chain, trees), output_path).transform(rows).show()
 
 
-def _migrate_store(spark: SparkSession, old_store: str, new_store: str) -> None:
-    """Migrate every sound chain of an old-format store and count the outcomes."""
-    migrate_store(spark, old_store, new_store).groupBy("status").count().orderBy("status").show()
+def _migrate_store(spark: SparkSession, old_store: str, new_store: str, trees: str | None) -> None:
+    """Migrate every sound chain of an old-format store of tables or, with --trees, of folders."""
+    if trees:
+        migrated = migrate_folder_store(spark, old_store, EnsembleStore.read(spark, trees), new_store)
+    else:
+        migrated = migrate_store(spark, old_store, new_store)
+    migrated.report.groupBy("status").count().orderBy("status").show()
 
 
-def _catalog(spark: SparkSession, folder: str, output_path: str | None) -> None:
+def _catalog(spark: SparkSession, folder: str, old_format: bool, output_path: str | None) -> None:
     """List the stages of all chains that are saved below a folder, and those that are lost or out of place."""
-    _deliver(reconcile_stages(*scan_saved_chains(spark, folder)), output_path)
+    _deliver(catalog(*(read_folder_store if old_format else scan_saved_chains)(spark, folder)), output_path)
 
 
 def _examples(spark: SparkSession, data_dir: str, strict: bool, output_path: str | None) -> None:
@@ -126,9 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     add_training("score-chain", "output_path")
     add_training("score-bags")
     add_training("evaluate")
-    add("migrate-chain", _migrate_chain, "old_chain", "output_path", "csv_path")
-    add("migrate-store", _migrate_store, "old_store", "new_store")
-    add_report("catalog", _catalog, "folder")
+    migrate_one = add("migrate-chain", _migrate_chain, "old_chain", "output_path", "csv_path")
+    migrate_one.add_argument("--data", choices=chains.CSV_READERS, default="flowers", help="what the CSV files hold")
+    for command in (migrate_one, add("migrate-store", _migrate_store, "old_store", "new_store")):
+        command.add_argument("--trees", help="the folder with the ensemble tables that chain folders refer to")
+    listing = add_report("catalog", _catalog, "folder")
+    listing.add_argument("--old-format", action="store_true", help="the folder is the root of old-format chain folders")
     examples = add_report("examples", _examples, "data_dir")
     examples.add_argument("--strict", action="store_true", help="fail on a refused row instead of leaving it out")
     run = add_report("run", _run_job, "job", "data_dir")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from boostframe.functions.vectors import assemble, element
 from boostframe.operators.dictionaries import Dictionary, dictionaries_in, encode
 from boostframe.plans.lineage import materialize, scratch_path
+from boostframe.sources.file_trees import write_files
 from boostframe.sources.tables import read_table
 from boostframe.stages.encoders import CategoryIndexerModel, FeatureAssembler
 
@@ -45,6 +46,13 @@ def export_csv(spark: SparkSession, data_dir: str, table: str) -> str:
     return path
 
 
+def export_files(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived files of the folder store, unchanged, to the shared folder and return their root."""
+    root = scratch_path(spark, "saved_files")
+    write_files(read_table(spark, data_dir, "saved_files"), root)
+    return root
+
+
 def flower_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flowers, with their measurements also in `features`."""
     return read_table(spark, data_dir, "flowers").select("*", assemble(MEASUREMENTS))

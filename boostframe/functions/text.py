@@ -3,11 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from boostframe.functions.columns import bind
+
 # Spark's own casts also accept forms such as "1d", "0x1p3" and "inf", which are not numbers in a data file.
 PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 PADDED_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 NUMBER = r"\A *(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN) *\z"
 
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
 
 def parse_as(text: Column, type_name: str) -> Column:
     """Read text as a string, a double, or an integer type; numbers may have spaces around them."""
@@ -18,13 +22,30 @@ def parse_as(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(NUMBER if type_name == "double" else PADDED_INTEGER), text.try_cast(type_name))
 
 
-def parse_json(text: Column) -> Column:
-    """A variant holding the JSON document, or null unless the whole text is one valid document."""
-    # The parser stops at the end of the first value. Inside an array, anything that trails it is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return F.try_variant_get(wrapped, "$[0].document", "variant")
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value. Keys may repeat, and NaN counts as a number."""
+    # The parser stops at the end of the first value, so the text is read as the first of two elements. The second is
+    # its own digest, which it cannot contain, so no suffix can close the array in its place.
+    seal = F.sha2(text, 256)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _JSON_OPTIONS)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+
+
+def json_object(text: Column) -> Column:
+    """A JSON object as a map to strings or JSON texts, with the last of a repeated key; null for any other value."""
+
+    def last_of_each_key(fields: Column) -> Column:
+        keys = F.map_keys(fields)
+        last = F.filter(F.map_entries(fields), lambda one, no: ~F.array_contains(_after(keys, no), one.key))
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(fields)
+
+    return bind(F.from_json(text, "map<string, string>", _JSON_OPTIONS), last_of_each_key)
+
+
+def json_strings(text: Column) -> Column:
+    """The elements of a JSON array as strings; null for any other value."""
+    return F.from_json(text, "array<string>", _JSON_OPTIONS)
 
 
-def json_field(document: Column, path: str, type_name: str = "string") -> Column:
-    """The value at a dotted path; null if it is absent, a JSON null, or not of the type."""
-    return F.try_variant_get(document, f"$.{path}", type_name)
+def _after(values: Column, position: Column) -> Column:
+    return F.slice(values, position + 2, F.size(values))

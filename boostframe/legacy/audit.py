@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boostframe.functions.text import json_field, parse_as, parse_json
-from boostframe.legacy.format import param, with_identity
+from boostframe.functions.text import parse_as
+from boostframe.legacy.format import list_param, param, with_identity, with_metadata
 from boostframe.plans.joins import lookup
 from boostframe.plans.lineage import materialize
 from boostframe.training.settings import FIXED_PARAMS
@@ -22,29 +22,35 @@ AUDITED_NUMBERS = {
 
 
 def reconcile_stages(chains: DataFrame, stages: DataFrame) -> DataFrame:
-    """Match each chain's own stage list with its folders by uid: ok, moved, unlisted or no_folder."""
-    listed = chains.withColumn("metadata", parse_json(F.col("meta_json"))).select(
-        "chain_id", F.posexplode(param("stageUids", "array<string>")).alias("listed_position", "uid")
-    )
-    folders = with_identity(stages).where("uid IS NOT NULL").select(
-        "chain_id",
-        "uid",
-        F.col("position").try_cast("int").alias("folder_position"),
-        json_field(F.col("metadata"), "class").alias("stage_class"),
-        F.lit(True).alias("has_folder"),
-    )
+    """Match each chain's own stage list with its folders by uid: ok, moved, unlisted or no_folder.
+
+    A folder whose name does not start with a position is 'stray'.
+    """
+    uids = F.posexplode(list_param("stageUids")).alias("listed_position", "uid")
+    listed = with_metadata(chains).select("chain_id", uids)
+    position = F.col("position").try_cast("int").alias("folder_position")
+    folders = with_identity(stages).select("chain_id", "uid", position, "stage_class", "folder")
     status = (
-        F.when(F.col("has_folder").isNull(), "no_folder")
+        F.when(F.col("folder").isNull(), "no_folder")
+        .when(F.col("uid").isNull(), "stray")
         .when(F.col("listed_position").isNull(), "unlisted")
         .when(F.col("listed_position") == F.col("folder_position"), "ok")
         .otherwise("moved")
     )
-    return listed.join(folders, ["chain_id", "uid"], "full").withColumn("status", status).drop("has_folder")
+    return listed.join(folders, ["chain_id", "uid"], "full").select(
+        "chain_id", "folder", "uid", "listed_position", "folder_position", "stage_class", status.alias("status")
+    )
+
+
+def catalog(chains: DataFrame, stages: DataFrame) -> DataFrame:
+    """`reconcile_stages`, and a row with the status 'empty' for each chain with neither folders nor listed stages."""
+    every_chain = chains.select("chain_id").join(reconcile_stages(chains, stages), "chain_id", "full")
+    return every_chain.fillna({"status": "empty"})
 
 
 def unsupported_settings(stages: DataFrame) -> DataFrame:
     """One row per boosted stage and setting that rules out retraining it; unreadable metadata is 'meta_json'."""
-    failures = [F.when(F.col("metadata").isNull(), "meta_json")]
+    failures = [F.when(~F.col("has_metadata"), "meta_json")]
     failures += [F.when(param(name) != FIXED_PARAMS[name], name) for name in AUDITED_TEXTS]
     for name, is_allowed in AUDITED_NUMBERS.items():
         number = F.nanvl(parse_as(param(name), "double"), F.lit(None))
@@ -56,9 +62,7 @@ def unsupported_settings(stages: DataFrame) -> DataFrame:
 
 def column_problems(stages: DataFrame, data_columns: Collection[str]) -> DataFrame:
     """The inputs that neither the data nor an earlier stage provides, and the outputs that one of them does."""
-    inputs = F.concat(
-        F.array(param("inputCol"), param("featuresCol")), F.coalesce(param("inputCols", "array<string>"), F.array())
-    )
+    inputs = F.concat(F.array(param("inputCol"), param("featuresCol")), F.coalesce(list_param("inputCols"), F.array()))
     outputs = F.array(param("outputCol"), param("predictionCol"), param("rawPredictionCol"))
     sides = F.create_map(F.lit(False), F.array_distinct(inputs), F.lit(True), F.array_distinct(outputs))
     uses = materialize(

@@ -9,45 +9,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.functions.binary import double_from_bits, read_int32, read_int64, read_text, read_unsigned
-from boostframe.functions.text import json_field, parse_json
+from boostframe.functions.columns import bind
+from boostframe.functions.text import is_json, json_object, json_strings, parse_as
 
 # The old format stores no class count, and only two-class models were saved in it.
 LEGACY_CLASS_COUNT = 2
 PAYLOAD_TEXTS = ("model_type", "features_col", "label_col", "prediction_col", "raw_prediction_col")
 PAYLOAD_COLUMNS = (*PAYLOAD_TEXTS[1:], "thresholds", "num_classes")
 # What can be wrong with a single stage, from the most to the least basic.
-STAGE_FAULTS = ("bad_folder", "unknown_kind", "bad_metadata", "bad_payload")
+STAGE_FAULTS = ("bad_folder", "unknown_kind", "bad_files", "bad_metadata", "bad_payload")
+SOUND_FOLDER = r"\A[0-9]+_[^_]+_[^_]+\z"
+# The kinds of unboosted stages, each with the ending of its class name in lower case.
+CLASS_ENDINGS = {
+    "indexer": "indexer(model)?",
+    "imputer": "imputer(model)?",
+    "bucketizer": "bucketizer",
+    "assembler": "assembler",
+    "labeller": "(labeller|indextostring)",
+}
 
 
-def param(name: str, type_name: str = "string") -> Column:
-    """An entry of the parameter map in the `metadata` column."""
-    return json_field(F.col("metadata"), f"paramMap.{name}", type_name)
+def param(name: str) -> Column:
+    """An entry of the `params` column as text; null if it is absent or a JSON null."""
+    return F.col("params")[name]
+
+
+def list_param(name: str) -> Column:
+    return json_strings(param(name))
+
+
+def with_metadata(rows: DataFrame) -> DataFrame:
+    """Append, from `meta_json`: `has_metadata` if it is valid, and then its `stage_class` and its `params`."""
+    checked = rows.withColumn("has_metadata", is_json(F.col("meta_json")))
+    parsed = checked.withColumn("_fields", json_object(F.when(F.col("has_metadata"), F.col("meta_json"))))
+    fields = F.col("_fields")
+    described = parsed.withColumns({"stage_class": fields["class"], "params": json_object(fields["paramMap"])})
+    return described.drop("_fields")
 
 
 def with_identity(stages: DataFrame) -> DataFrame:
-    """Append `position` and `uid` (null for an unnumbered folder), `boosted`, `kind` and the parsed `metadata`."""
+    """Append `position` and `uid` (null for an unnumbered folder), `boosted`, `kind`, and as `with_metadata` does."""
     folder = F.col("folder")
     numbered, boosted = folder.rlike(r"\A[0-9]+_"), folder.contains("Boosted")
-    parsed = stages.withColumns(
+    parsed = with_metadata(stages).withColumns(
         {
             "position": F.when(numbered, F.substring_index(folder, "_", 1).try_cast("bigint")),
             "uid": F.when(numbered, F.substr(folder, F.instr(folder, "_") + 1)),
             "boosted": boosted,
-            "metadata": parse_json(F.col("meta_json")),
         }
     )
-    declared = F.lower(F.coalesce(json_field(F.col("metadata"), "class"), F.substring_index("uid", "_", 1)))
+
+    def kind_of(declared: Column) -> Column:
+        return F.coalesce(*(F.when(declared.rlike(rf"{ending}\z"), kind) for kind, ending in CLASS_ENDINGS.items()))
+
     kind = (
-        F.when(boosted & folder.contains("Classification"), "classifier")
-        .when(boosted & folder.contains("Regression"), "regressor")
-        .when(~boosted & declared.rlike(r"indexer(model)?\z"), "indexer")
-        .when(~boosted & declared.endswith("assembler"), "assembler")
+        F.when(~boosted, bind(F.lower(F.coalesce("stage_class", F.substring_index("uid", "_", 1))), kind_of))
+        .when(folder.contains("Classification"), "classifier")
+        .when(folder.contains("Regression"), "regressor")
     )
     return parsed.withColumn("kind", kind)
 
 
 def with_payload(stages: DataFrame) -> DataFrame:
-    """Append `readable` and, where it is true, the payload's column names, `thresholds` and `num_classes`."""
+    """Append `readable` and, where it is true, the `PAYLOAD_COLUMNS` and the offset after them, `payload_end`."""
     payload, count, classifier = F.col("payload"), F.col("threshold_count"), F.col("kind") == "classifier"
     # Text k lies between offset_k and offset_k+1, after its 2-byte length.
     offsets = [F.col(f"offset_{no}") for no in range(len(PAYLOAD_TEXTS) + 1)]
@@ -73,6 +97,7 @@ def with_payload(stages: DataFrame) -> DataFrame:
     return checked.select(
         *stages.columns,
         readable,
+        F.when(readable, end.try_cast("int")).alias("payload_end"),
         *(F.when(readable, text(name)).alias(name) for name in ("features_col", "label_col", "prediction_col")),
         F.when(readable & classifier, text("raw_prediction_col")).alias("raw_prediction_col"),
         F.when(readable & classifier & (count >= 0), thresholds).alias("thresholds"),
@@ -81,26 +106,35 @@ def with_payload(stages: DataFrame) -> DataFrame:
 
 
 def decode_stages(stages: DataFrame) -> DataFrame:
-    """Stages in the current format, with the first of `STAGE_FAULTS` that applies in `fault`."""
+    """The rows of a stage table in the current format, with the first of `STAGE_FAULTS` that applies in `fault`."""
     boosted = F.col("boosted")
     fault = (
-        F.when(~F.col("folder").rlike(r"\A[0-9]+_[^_]+_[^_]+\z"), "bad_folder")
+        F.when(~F.col("folder").rlike(SOUND_FOLDER), "bad_folder")
         .when(boosted & F.col("kind").isNull(), "unknown_kind")
-        .when(~boosted & F.col("metadata").isNull(), "bad_metadata")
+        .when(~boosted & ~F.col("has_metadata"), "bad_metadata")
         .when(boosted & ~F.col("readable"), "bad_payload")
     )
-    one_input, many_inputs = F.array(param("inputCol")), param("inputCols", "array<string>")
-    return with_payload(with_identity(stages)).select(
+    return current_format(with_payload(with_identity(stages)).withColumns({"surrogate": F.lit(None), "fault": fault}))
+
+
+def current_format(stages: DataFrame) -> DataFrame:
+    """The columns that describe a stage of any kind, from either kind of old store."""
+    boosted, kind = F.col("boosted"), F.col("kind")
+    inputs = F.when(kind.isNull() | boosted | (kind == "assembler"), list_param("inputCols"))
+    limits = F.array_compact(F.transform(list_param("splits"), lambda split: parse_as(split, "double")))
+    return stages.select(
         "chain_id",
         "position",
         "uid",
         "kind",
-        F.when(F.col("kind") == "indexer", one_input).otherwise(many_inputs).alias("input_cols"),
+        inputs.otherwise(F.array(param("inputCol"))).alias("input_cols"),
         param("outputCol").alias("output_col"),
         param("handleInvalid").alias("handle_invalid"),
         "label_list",
+        F.col("surrogate").cast("double"),
+        limits.alias("limits"),
         *PAYLOAD_COLUMNS,
         F.when(boosted, F.col("ensemble_id")).alias("ensemble_id"),
-        F.when(boosted, json_field(F.col("metadata"), "paramMap", "map<string,string>")).alias("training_params"),
-        fault.alias("fault"),
+        F.when(boosted, F.col("params")).alias("training_params"),
+        "fault",
     )

@@ -2,32 +2,30 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from boostframe.legacy.format import STAGE_FAULTS, decode_stages
+from boostframe.legacy.folders import decode_stage_folders, read_folder_store
+from boostframe.legacy.format import CLASS_ENDINGS, STAGE_FAULTS, decode_stages
 from boostframe.operators.dictionaries import INLINE_LABEL_BYTES, INLINE_LABELS, Dictionary
 from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import materialize
 from boostframe.sources.ensembles import EnsembleStore
 from boostframe.sources.folders import Versions
 from boostframe.sources.tables import read_table, table_path
+from boostframe.stages.columns import BandCounter, GapFiller, IndexLabeller
 from boostframe.stages.encoders import CategoryIndexerModel, FeatureAssembler
 from boostframe.stages.models import BoostedClassificationModel, BoostedRegressionModel
 
 logger = logging.getLogger(__name__)
 
-ENCODER_KINDS = ("indexer", "assembler")
+ENCODER_KINDS = ("indexer", "imputer", "bucketizer", "assembler")
 MODEL_KINDS = ("classifier", "regressor")
 # Why a chain is rejected; the first that applies is reported.
-REJECTIONS = ("no_stages", "bad_folder", "bad_positions", "unknown_kind", "bad_metadata", "bad_payload", "no_trees")
-# The longest chain that is rebuilt as stage objects.
-MAX_STAGES = 1000
-
-REPORT_SCHEMA = "chain_id bigint, chain_name string, status string, stage_count int, stage_uids array<string>"
+REJECTIONS = ("no_stages", STAGE_FAULTS[0], "bad_positions", *STAGE_FAULTS[1:], "no_trees")
 
 
 class BrokenChain(ValueError):
@@ -49,18 +47,25 @@ class StoredChain:
         stages = read_table(spark, folder, "saved_stages").where(F.col("chain_id") == chain.chain_id)
         return cls._checked(name, decode_stages(stages), EnsembleStore.read(spark, folder))
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, ensembles: EnsembleStore) -> "StoredChain":
+        """The chain that is saved as a folder tree; its boosted stages name trees in `ensembles`."""
+        root, _, name = str(folder).rstrip("/").rpartition("/")
+        _, stages = read_folder_store(spark, root or ".", only=name)
+        return cls._checked(name, decode_stage_folders(stages, ensembles), ensembles)
+
     @classmethod
     def from_migrated_store(cls, spark: SparkSession, path: str, name: str) -> "StoredChain":
-        folder = Versions(spark, path).latest()
-        chain = _only_chain(_read_report(spark, folder).select("chain_id", "chain_name", "status"), name)
+        store = MigratedStore.read(spark, path)
+        chain = _only_chain(store.report.select("chain_id", "chain_name", "status"), name)
         if chain.status != "migrated":
             raise BrokenChain(f"chain {name}: {chain.status}")
-        stages = spark.read.parquet(table_path(folder, "stages")).where(F.col("chain_id") == chain.chain_id)
-        return cls._checked(name, stages.withColumn("fault", F.lit(None)), EnsembleStore.read(spark, folder))
+        stages = store.stages.where(F.col("chain_id") == chain.chain_id)
+        return cls._checked(name, stages.withColumn("fault", F.lit(None)), store.ensembles)
 
     @classmethod
     def _checked(cls, name: str, stages: DataFrame, ensembles: EnsembleStore) -> "StoredChain":
-        stages = materialize(stages.orderBy("position").limit(MAX_STAGES + 1)).coalesce(1)
+        stages = materialize(stages.hint("rebalance")).coalesce(1)
         measured = stages.selectExpr(
             "* EXCEPT (label_list)",
             "array_size(label_list) AS label_count",
@@ -75,8 +80,6 @@ class StoredChain:
             faults.add("bad_positions")
         if faults:
             raise BrokenChain(f"chain {name}: {min(faults, key=REJECTIONS.index)}")
-        if len(descriptions) > MAX_STAGES:
-            raise BrokenChain(f"chain {name} has more than {MAX_STAGES} stages")
         return cls(name, descriptions, stages, ensembles)
 
     def training_params(self) -> dict[str, str]:
@@ -87,7 +90,7 @@ class StoredChain:
         return found[-1]
 
     def rebuild(
-        self, kinds: Collection[str] = (*ENCODER_KINDS, *MODEL_KINDS), allow_lost_labels: bool = False
+        self, kinds: Collection[str] = (*CLASS_ENDINGS, *MODEL_KINDS), allow_lost_labels: bool = False
     ) -> PipelineModel:
         """The stages of the given kinds as a fitted chain, under their saved uids.
 
@@ -107,18 +110,24 @@ class StoredChain:
             raise BrokenChain(f"chain {self.name}: {stage.uid} does not name its columns")
         if stage.kind == "assembler":
             return FeatureAssembler(inputCols=stage.input_cols, outputCol=stage.output_col)
-        entries = (
-            self.stages.where(F.col("position") == stage.position)
-            .select(F.posexplode("label_list").alias("label_index", "label_text"))
-            .groupBy("label_text")
-            .agg(F.min("label_index").alias("label_index"))
-        )
-        return CategoryIndexerModel(
-            {stage.input_cols[0]: Dictionary(entries, stage.label_count or 0, stage.label_bytes, stage.labels)},
-            inputCols=stage.input_cols,
-            outputCols=[stage.output_col],
-            handleInvalid=stage.handle_invalid,
-        )
+        columns = {"inputCol": stage.input_cols[0], "outputCol": stage.output_col}
+        if stage.kind == "indexer":
+            labels = self._dictionary(stage)
+            first_places = labels.entries.groupBy("label_text").agg(F.min("label_index").alias("label_index"))
+            dictionaries = {stage.input_cols[0]: replace(labels, entries=first_places)}
+            return CategoryIndexerModel(dictionaries, **columns, handleInvalid=stage.handle_invalid)
+        if stage.kind == "imputer" and stage.surrogate is not None:
+            return GapFiller(**columns, surrogate=stage.surrogate)
+        if stage.kind == "bucketizer" and stage.limits is not None:
+            return BandCounter(**columns, limits=stage.limits)
+        if stage.kind == "labeller" and stage.label_count is not None:
+            return IndexLabeller(self._dictionary(stage), **columns)
+        raise BrokenChain(f"chain {self.name}: the fitted values of {stage.uid} are lost")
+
+    def _dictionary(self, stage: Row) -> Dictionary:
+        own = self.stages.where(F.col("position") == stage.position)
+        entries = own.select(F.posexplode("label_list").alias("label_index", "label_text"))
+        return Dictionary(entries, stage.label_count or 0, stage.label_bytes, stage.labels)
 
     def _build_model(self, stage: Row) -> Transformer:
         try:
@@ -127,15 +136,16 @@ class StoredChain:
             raise BrokenChain(f"chain {self.name}: no_trees") from error
         if trees.header.num_classes != stage.num_classes:
             raise BrokenChain(f"chain {self.name}: the {trees.header.task} ensemble does not fit {stage.uid}")
-        columns = {
+        params = {
+            "training_params": stage.training_params,
             "featuresCol": stage.features_col,
             "labelCol": stage.label_col,
             "predictionCol": stage.prediction_col,
         }
         if stage.kind == "regressor":
-            return BoostedRegressionModel(trees, **columns)
+            return BoostedRegressionModel(trees, **params)
         return BoostedClassificationModel(
-            trees, **columns, rawPredictionCol=stage.raw_prediction_col, thresholds=stage.thresholds
+            trees, **params, rawPredictionCol=stage.raw_prediction_col, thresholds=stage.thresholds
         )
 
 
@@ -162,20 +172,60 @@ def assess_chains(chains: DataFrame, decoded: DataFrame, ensembles: EnsembleStor
     )
 
 
-def migrate_store(spark: SparkSession, old_folder: str, new_path: str) -> DataFrame:
-    """Publish every sound chain of an old store, with the trees it uses, and return the report on all chains.
+@dataclass(frozen=True)
+class MigratedStore:
+    """A store in the current format. `report` has every old chain's status; the rest holds only migrated ones."""
+
+    report: DataFrame
+    stages: DataFrame
+    ensembles: EnsembleStore
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "MigratedStore":
+        folder = Versions(spark, path).latest()
+        report, stages = (spark.read.parquet(table_path(folder, name)) for name in ("report", "stages"))
+        return cls(report, stages, EnsembleStore.read(spark, folder))
+
+    def listing(self) -> DataFrame:
+        """One row per migrated stage with its columns, fitted values and `node_count`, and one per rejected chain."""
+        sizes = self.ensembles.nodes.groupBy("ensemble_id").agg(F.count("*").alias("nodes"))
+        sized = lookup(self.stages, sizes, ["ensemble_id"], self.ensembles.headers.count() * ROW_OVERHEAD_BYTES)
+        boosted = F.col("kind").isin(*MODEL_KINDS)
+        return self.report.join(sized, "chain_id", "left").select(
+            "chain_name",
+            "status",
+            F.col("position").cast("int").alias("stage_no"),
+            "uid",
+            F.when(boosted, F.array("features_col")).otherwise(F.col("input_cols")).alias("input_cols"),
+            F.when(boosted, F.col("prediction_col")).otherwise(F.col("output_col")).alias("output_col"),
+            *("label_list", "surrogate", "thresholds", "num_classes"),
+            F.when(boosted, F.zeroifnull("nodes")).alias("node_count"),
+        )
+
+
+def migrate_store(spark: SparkSession, old_folder: str, new_path: str) -> MigratedStore:
+    """Publish every sound chain of an old store of tables, with the trees it uses.
 
     The new store appears as one version, so neither a stop nor a rerun can leave a chain out or in twice.
     """
+    chains, stages = (read_table(spark, old_folder, name) for name in ("saved_chains", "saved_stages"))
+    return _publish_store(chains, decode_stages(stages), EnsembleStore.read(spark, old_folder), new_path)
 
-    def write(folder: str) -> None:
-        ensembles = EnsembleStore.read(spark, old_folder)
-        decoded = materialize(decode_stages(read_table(spark, old_folder, "saved_stages")))
-        statuses = materialize(assess_chains(read_table(spark, old_folder, "saved_chains"), decoded, ensembles))
 
-        with_status = lookup(decoded, statuses.select("chain_id", "status"), ["chain_id"])
-        sound = with_status.where("status = 'migrated'").drop("fault", "status")
-        sound.write.parquet(table_path(folder, "stages"))
+def migrate_folder_store(spark: SparkSession, root: str, ensembles: EnsembleStore, new_path: str) -> MigratedStore:
+    """As `migrate_store`, for the chain folders under `root`, whose boosted stages name trees in `ensembles`."""
+    chains, stages = read_folder_store(spark, root)
+    named_chains = chains.selectExpr("chain_id", "chain_id AS chain_name")
+    return _publish_store(named_chains, decode_stage_folders(stages, ensembles), ensembles, new_path)
+
+
+def _publish_store(chains: DataFrame, decoded: DataFrame, ensembles: EnsembleStore, path: str) -> MigratedStore:
+    spark, decoded = chains.sparkSession, materialize(decoded)
+    statuses = materialize(assess_chains(chains, decoded, ensembles))
+
+    def write(folder: str) -> None:
+        sound = decoded.where("fault IS NULL").join(statuses.where("status = 'migrated'"), "chain_id", "semi")
+        sound.drop("fault").write.parquet(table_path(folder, "stages"))
         stages = spark.read.schema(sound.schema).parquet(table_path(folder, "stages"))
 
         used = stages.select("ensemble_id").distinct()
@@ -186,13 +236,8 @@ def migrate_store(spark: SparkSession, old_folder: str, new_path: str) -> DataFr
         report = statuses.join(stages.groupBy("chain_id").agg(in_order), "chain_id", "left")
         report.write.parquet(table_path(folder, "report"))
 
-    versions = Versions(spark, new_path)
-    versions.publish(write)
-    return _read_report(spark, versions.latest())
-
-
-def _read_report(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).parquet(table_path(folder, "report"))
+    Versions(spark, path).publish(write)
+    return MigratedStore.read(spark, path)
 
 
 def _only_chain(chains: DataFrame, name: str) -> Row:

@@ -17,6 +17,7 @@ from boostframe.datasets import (
 from boostframe.functions.columns import named
 from boostframe.functions.links import argmax
 from boostframe.functions.vectors import element, wrap
+from boostframe.legacy.migration import StoredChain
 from boostframe.operators.bags import score_bags
 from boostframe.operators.dictionaries import decode
 from boostframe.operators.rollout import PredictionTable
@@ -47,8 +48,7 @@ def passenger_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = model_from(stored_ensemble(spark, data_dir, "passenger_main"))
     assembler = VectorAssembler(inputCols=list(PASSENGER_SLOTS), outputCol="features", handleInvalid="keep")
     scored = PipelineModel([assembler, model]).transform(indexed).withColumn("array_features", wrap(F.col("features")))
-    # The assembler leaves zeros out of its sparse vectors, so here an absent slot is 0.
-    bagged = score_bags(scored, model.ensemble, absent=0.0)
+    bagged = score_bags(scored, model.node_table(spark))
     return bagged.select(
         "passenger_id",
         element(bagged, "rawPrediction", 0).alias("raw"),
@@ -67,7 +67,8 @@ def flower_threshold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_scores(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Every passenger row's fare as predicted by the old-format chain fare_legacy, after migrating it."""
     passengers, path = read_table(spark, data_dir, "passengers"), work_path or scratch_path(spark, "fare_chain")
-    chain = migrate_chain(passengers, data_dir, "fare_legacy", path, allow_lost_labels=True)
+    old = StoredChain.from_old_store(spark, data_dir, "fare_legacy")
+    chain = migrate_chain(passengers, old, path, allow_lost_labels=True)
     prediction = named(chain.stages[-1].getPredictionCol())
     return chain.transform(passengers).select("passenger_id", prediction.alias("prediction"))
 

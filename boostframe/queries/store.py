@@ -1,24 +1,26 @@
 """Auditing, migrating and re-saving stored models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boostframe.datasets import MEASUREMENTS, export_csv
+from boostframe.datasets import MEASUREMENTS, export_csv, export_files
 from boostframe.functions.columns import named
 from boostframe.legacy import audit
+from boostframe.legacy.folders import read_folder_store
 from boostframe.legacy.format import PAYLOAD_COLUMNS, with_identity, with_payload
-from boostframe.legacy.migration import MODEL_KINDS, migrate_store
+from boostframe.legacy.migration import MODEL_KINDS, StoredChain, migrate_folder_store, migrate_store
 from boostframe.plans.lineage import scratch_path
 from boostframe.sources.ensembles import EnsembleStore
-from boostframe.sources.tables import read_table
+from boostframe.sources.tables import read_table, table_path
 from boostframe.stages.export import export_store
-from boostframe.stages.registry import load
-from boostframe.workflows.chains import migrate_flower_chain
+from boostframe.stages.registry import STAGE_KINDS
+from boostframe.workflows.chains import identified_passengers, measured_flowers, migrate_chain
 
 
 def stage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage of the old store, with its folder reconciled against its chain's own list."""
     chains, stages = read_table(spark, data_dir, "saved_chains"), read_table(spark, data_dir, "saved_stages")
-    return audit.reconcile_stages(chains, stages)
+    return audit.reconcile_stages(chains, stages).where("status != 'stray'").drop("folder")
 
 
 def legacy_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def unsupported_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages whose inputs are missing from the flower and passenger columns, or whose outputs are taken."""
-    columns = {name for table in ("flowers", "passengers") for name in read_table(spark, data_dir, table).columns}
+    tables = (spark.read.parquet(table_path(data_dir, name)) for name in ("flowers", "passengers"))
+    columns = {name for table in tables for name in table.columns}
     return audit.column_problems(read_table(spark, data_dir, "saved_stages"), sorted(columns))
 
 
@@ -57,10 +60,11 @@ def ensemble_save_reload(spark: SparkSession, data_dir: str, work_path: str | No
 
 def legacy_chain_migrate(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The flower lines scored by chain flower_legacy, after it was migrated, saved and loaded."""
-    csv_path, output_path = export_csv(spark, data_dir, "flower_lines"), work_path or scratch_path(spark, "chain")
-    scored = migrate_flower_chain(spark, f"{data_dir}/flower_legacy", output_path, csv_path)
-    indexer, *_, classifier = load(spark, output_path).stages
-    return scored.select(
+    flowers = measured_flowers(spark, export_csv(spark, data_dir, "flower_lines"))
+    old = StoredChain.from_old_store(spark, data_dir, "flower_legacy")
+    chain = migrate_chain(flowers, old, work_path or scratch_path(spark, "chain"))
+    indexer, *_, classifier = chain.stages
+    return chain.transform(flowers).select(
         *MEASUREMENTS,
         "species",
         named(indexer.getOutputCols()[0]).cast("int").alias("species_index"),
@@ -72,4 +76,34 @@ def legacy_chain_migrate(spark: SparkSession, data_dir: str, work_path: str | No
 
 def model_store_migrate(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The outcome for every chain of migrating the whole old store to a new one."""
-    return migrate_store(spark, data_dir, work_path or scratch_path(spark, "model_store")).drop("chain_name")
+    return migrate_store(spark, data_dir, work_path or scratch_path(spark, "model_store")).report.drop("chain_name")
+
+
+def saved_folder_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage folder of the folder store, reconciled against its chain's own list; strays and empty chains too."""
+    chains, stages = read_folder_store(spark, export_files(spark, data_dir))
+    return audit.catalog(chains, stages).withColumnRenamed("chain_id", "chain_name")
+
+
+def saved_folder_migrate(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    """What each stage holds after the folder store was migrated, and why the other chains were rejected."""
+    root, path = export_files(spark, data_dir), work_path or scratch_path(spark, "model_store")
+    return migrate_folder_store(spark, root, EnsembleStore.read(spark, data_dir), path).listing()
+
+
+def mixed_chain_migrate(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    """The passenger lines passed through all stages of chain folder passenger_mixed, once migrated and loaded."""
+    passengers = identified_passengers(spark, export_csv(spark, data_dir, "passenger_lines"))
+    folder = f"{export_files(spark, data_dir)}/passenger_mixed"
+    old = StoredChain.from_folder(spark, folder, EnsembleStore.read(spark, data_dir))
+    chain = migrate_chain(passengers, old, work_path or scratch_path(spark, "chain"))
+    stages = {STAGE_KINDS[type(stage)]: stage for stage in chain.stages}
+    vector, width = named(stages["assembler"].getOutputCol()), len(stages["assembler"].getInputCols())
+    return chain.transform(passengers).select(
+        "passenger_id",
+        named(stages["bucketizer"].getOutputCol()).alias("age_band"),
+        F.array(*(F.nanvl(vector[slot], F.lit(None)) for slot in range(width))).alias("features"),
+        named(stages["classifier"].getProbabilityCol())[1].alias("probability"),
+        named(stages["classifier"].getPredictionCol()).cast("int").alias("prediction"),
+        named(stages["labeller"].getOutputCol()).alias("outcome"),
+    )

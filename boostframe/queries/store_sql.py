@@ -1,14 +1,14 @@
 """The results of the model-store jobs, stated in DuckDB SQL."""
 
-from boostframe.datasets import MEASUREMENTS, PASSENGER_FIELDS
-
 _STAGES = """(
     SELECT *, if(json_valid(meta_json), meta_json, NULL)::json AS meta,
         try_cast(regexp_extract(folder, '^([0-9]+)_', 1) AS int) AS place,
         regexp_extract(folder, '^[0-9]+_(.*)', 1) AS uid
     FROM saved_stages
 )"""
-_DATA_COLUMNS = ("flower_id", "plot_id", "measured_at", *MEASUREMENTS, "species", *PASSENGER_FIELDS)
+_DATA_COLUMNS = """(
+    SELECT column_name FROM (DESCRIBE flowers) UNION SELECT column_name FROM (DESCRIBE passengers)
+)"""
 
 STAGE_CATALOG_SQL = f"""
 WITH listed AS (

@@ -34,6 +34,7 @@ SCHEMAS = {
     "saved_stages": """
         stage_id bigint, chain_id bigint, folder string, meta_json string, label_list array<string>,
         payload binary, ensemble_id bigint""",
+    "saved_files": "file_id bigint, file_path string, content binary",
 }
 
 

@@ -4,29 +4,50 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostframe.datasets import FLOWER_FIELDS, MEASUREMENTS
+from boostframe.datasets import FLOWER_FIELDS, MEASUREMENTS, PASSENGER_FIELDS
 from boostframe.functions.columns import all_of, is_finite
+from boostframe.functions.text import PLAIN_INTEGER
 from boostframe.legacy.migration import StoredChain
-from boostframe.sources.csv import read_csv
+from boostframe.sources.csv import WIDTH, read_csv, read_fields, typed_fields
+from boostframe.sources.ensembles import EnsembleStore
+from boostframe.sources.folders import Folder
 from boostframe.stages.registry import load, publish
 
 
+def open_chain(spark: SparkSession, old_chain: str, trees: str | None = None) -> StoredChain:
+    """The chain in the folder `old_chain` or, if there is no such folder, the chain `<table store>/<chain name>`.
+
+    A chain folder's ensembles are the tables in `trees`, by default those beside it.
+    """
+    store, _, name = str(old_chain).rstrip("/").rpartition("/")
+    if Folder(spark, old_chain).has("."):
+        return StoredChain.from_folder(spark, old_chain, EnsembleStore.read(spark, trees or store or "."))
+    return StoredChain.from_old_store(spark, store or ".", name)
+
+
 def migrate_chain(
-    rows: DataFrame, store_folder: str, chain_name: str, output_path: str, allow_lost_labels: bool = False
+    rows: DataFrame, old: StoredChain, output_path: str, allow_lost_labels: bool = False
 ) -> PipelineModel:
     """Rebuild a chain that is to score `rows`, save it over any earlier version, and return the loaded copy."""
-    spark = rows.sparkSession
-    chain = StoredChain.from_old_store(spark, store_folder, chain_name).rebuild(allow_lost_labels=allow_lost_labels)
+    chain = old.rebuild(allow_lost_labels=allow_lost_labels)
     # Planning the transform checks every stage against the columns, before anything is replaced.
-    chain.transform(rows)
-    publish(spark, chain, output_path)
-    return load(spark, output_path)
+    chain.transform(rows.limit(0))
+    publish(rows.sparkSession, chain, output_path)
+    return load(rows.sparkSession, output_path)
 
 
-def migrate_flower_chain(spark: SparkSession, old_chain: str, output_path: str, csv_path: str) -> DataFrame:
-    """Migrate the chain `<store folder>/<chain name>` and apply it to CSV files of flowers."""
-    store_folder, _, chain_name = old_chain.rpartition("/")
+def measured_flowers(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The well-formed flower lines with four finite measurements."""
     lines = read_csv(spark, csv_path, FLOWER_FIELDS)
-    is_measured = all_of(is_finite(F.col(name)) for name in MEASUREMENTS)
-    flowers = lines.where(~F.col("malformed") & is_measured).drop("malformed")
-    return migrate_chain(flowers, store_folder or ".", chain_name, output_path).transform(flowers)
+    return lines.where(~F.col("malformed") & all_of(is_finite(F.col(name)) for name in MEASUREMENTS)).drop("malformed")
+
+
+def identified_passengers(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The passenger lines with all fields and a plain id. All other numbers are read as doubles."""
+    types = {name: "string" if kind == "string" else "double" for name, kind in PASSENGER_FIELDS.items()}
+    fields = read_fields(spark.read, csv_path, list(types))
+    whole = fields.where((F.col(WIDTH) == len(types)) & F.col("passenger_id").rlike(PLAIN_INTEGER))
+    return whole.select(*typed_fields({**types, "passenger_id": "bigint"})).where("passenger_id IS NOT NULL")
+
+
+CSV_READERS = {"flowers": measured_flowers, "passengers": identified_passengers}

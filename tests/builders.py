@@ -83,6 +83,7 @@ def _dense(*values):
 def _odd_rows(flower_main):
     noon, midnight = datetime(2025, 3, 25, 12), datetime(2025, 4, 1)
     flower_lines = [
+        *("\t", " \t\x01 ", '1,2,3,"4,x', '"1"2,a"b,"",""""," '),
         *("", "   ", ",,,,", ",,,,,", "1,2,3,4", "1,2,3,4,x,", "#1,2,3,4,x", '"1","2",3,4,"a ""b"", c"', '1,2,3,4,""'),
         *(
             " 1 ,+2.,-.5,4E-1, x ",
@@ -95,6 +96,7 @@ def _odd_rows(flower_main):
     passenger_lines = [
         *(
             "7",
+            "\t\t",
             "x,1,1,n,male,1,0,0,007,1,C,VK",
             ' 8 ,1.0,2.5,"A, ""B""",male, 3 ,x,,007,1e2,, ',
             "9,0,1,n,,,,,,,,,extra",
@@ -140,7 +142,25 @@ def _odd_rows(flower_main):
         (11, "0_scaler_a", metadata("example.ml.Scaler"), None, None, None),
         (13, "0_indexer_a", metadata(inputCol="sex", outputCol="index", handleInvalid="keep"), None, None, None),
     ]
+    labeller = metadata("example.ml.IndexToString", inputCol="absent", outputCol="text", labels=["a", "a"]).encode()
+    files = {
+        "bare/notes.txt": b"",
+        "_hidden one/stages/_temporary/_SUCCESS": b"",
+        "only markers/stages/0_assembler_a/metadata/_SUCCESS": b"",
+        "only markers/metadata/part-00000.bak": metadata(stageUids=["assembler_a"]).encode(),
+        "not text/stages/0_labeller_a/metadata/part-00000": labeller.replace(b"text", b"\xff"),
+        "no object/stages/0_labeller_a/metadata/part-00000": b"[" + labeller + b"]",
+        "trailing/stages/0_labeller_a/metadata/part-00000": labeller + b',"z":1',
+        "padded/stages/00_labeller_a/metadata/part-00000": b" \n" + labeller + b"\r\n",
+        "padded/metadata/part-00000": metadata(stageUids=["labeller_a", "gone_b", "labeller_a"]).encode(),
+        "gap/stages/1_labeller_a/metadata/part-00000": labeller,
+        "other kind/stages/0_Labeller_a/metadata/part-00000": labeller,
+        "cut name/stages/0_BoostedRegressionModel_a/data.json": payload("_reg_", "f", "l", "p", "flower_main")[:-1],
+        "no trees/stages/0_BoostedRegressionModel_a/data.json": payload("_reg_", "f", "l", "p", "Flower_main"),
+        "sole/stages/0_BoostedClassificationModel_a/data.json": payload(*classifier, count=-1) + payload("flower_pair"),
+    }
     return {
+        "saved_files": [(no, *file) for no, file in enumerate(files.items())],
         "flower_lines": [(no, "odd.csv", line) for no, line in enumerate(flower_lines)],
         "passenger_lines": [
             (no, "odd.csv", line) for no, line in enumerate(passenger_lines)

@@ -65,7 +65,7 @@ def test_each_saved_chain_replaces_the_one_before(spark, odd_dir, flower_csv, tm
     main(["migrate-chain", f"{odd_dir}/flower_legacy", str(tmp_path), flower_csv])
     assert load(spark, tmp_path).stages[-1].numClasses == 2
     main(["catalog", str(tmp_path)])
-    assert capsys.readouterr().out.count("ok|") == 9
+    assert capsys.readouterr().out.count("ok|") == 3
 
 
 def test_another_process_scores_alike_without_the_package_on_its_workers(spark, odd_dir, flower_csv, tmp_path):

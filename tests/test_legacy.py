@@ -9,16 +9,19 @@ from collections import defaultdict
 import pytest
 
 from boostframe import load
+from boostframe.legacy.format import param, with_metadata
 from boostframe.legacy.migration import BrokenChain, StoredChain, migrate_store
 from boostframe.queries import store
 from boostframe.queries.ingest_sql import FLOWER_CSV_LOAD_SQL
 from boostframe.queries.shared_sql import chain_stages
 from boostframe.sources.ensembles import EnsembleStore
 from boostframe.sources.folders import Versions
-from boostframe.sources.tables import read_table
+from boostframe.sources.tables import SCHEMAS, read_table, small_table, table_path
 from boostframe.workflows.chains import migrate_chain
 from tests import brute_force
+from tests.builders import metadata
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.result_columns import assert_promised_columns
 
 
 def kind_of(folder):
@@ -95,11 +98,13 @@ def expected_report(data_dir):
 
 
 def test_payloads_are_decoded_bit_for_bit(spark, odd_dir):
-    assert_same_rows(store.legacy_model_settings(spark, odd_dir), expected_settings(odd_dir), tolerance=0)
+    decoded = assert_promised_columns("legacy_model_settings", store.legacy_model_settings(spark, odd_dir))
+    assert_same_rows(decoded, expected_settings(odd_dir), tolerance=0)
 
 
 def test_every_chain_gets_its_first_fault(spark, odd_dir):
-    assert_same_rows(store.model_store_migrate(spark, odd_dir), expected_report(odd_dir))
+    report = assert_promised_columns("model_store_migrate", store.model_store_migrate(spark, odd_dir))
+    assert_same_rows(report, expected_report(odd_dir))
 
 
 def test_a_rerun_after_a_stop_leaves_each_sound_chain_once(spark, odd_dir, tmp_path, monkeypatch):
@@ -137,7 +142,8 @@ def test_the_migrated_flower_chain_scores_as_its_parts_say(spark, odd_dir):
         (margin,), index = brute_force.margins(ensemble, vector), [*labels, species].index(species)
         chance = brute_force.sigmoid(margin)
         expected.append((*vector, species, index, margin, chance, int(chance / second > (1 - chance) / first)))
-    assert_same_rows(store.legacy_chain_migrate(spark, odd_dir), expected)
+    scored = assert_promised_columns("legacy_chain_migrate", store.legacy_chain_migrate(spark, odd_dir))
+    assert_same_rows(scored, expected)
 
 
 @pytest.mark.parametrize(
@@ -166,9 +172,40 @@ def test_lost_labels_can_be_allowed(spark, odd_dir):
 
 
 def test_a_chain_that_does_not_fit_the_data_is_not_saved(spark, odd_dir, tmp_path):
+    old = StoredChain.from_old_store(spark, odd_dir, "flower_legacy")
     with pytest.raises(ValueError, match="petal_width"):
-        migrate_chain(
-            read_table(spark, odd_dir, "flowers").drop("petal_width"), odd_dir, "flower_legacy", str(tmp_path)
-        )
+        migrate_chain(read_table(spark, odd_dir, "flowers").drop("petal_width"), old, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         load(spark, str(tmp_path))
+
+
+def test_metadata_is_judged_and_read_as_pythons_json_does(spark):
+    # Broken and ambiguous metadata, made up for the test.
+    sound = '{"class":"a","class":"b\\"","paramMap":{"eta":"x"},"paramMap":{"eta":"1","n":[{}],"eta":"2"}}'
+    suffixes = [',"z":1', "}] junk", "]", ',"x"]', ",", " {}", " \n", "//", '"']
+    texts = [sound[:cut] for cut in range(len(sound))] + [sound + suffix for suffix in suffixes]
+    texts += [None, "null", "7", '"text"', "[1,]", "{'a':1}", '{"a":01}', '{"a":NaN}', '{"a":"\t"}', '{"class":null}']
+    found = with_metadata(small_table(spark, zip(texts), "meta_json string")).withColumn("eta", param("eta"))
+    for row in found.collect():
+        parsed = json.loads(row.meta_json) if is_json(row.meta_json) and row.meta_json.startswith("{") else {}
+        expected = is_json(row.meta_json), parsed.get("class"), parsed.get("paramMap", {}).get("eta")
+        assert (row.has_metadata, row.stage_class, row.eta) == expected, row.meta_json
+
+
+def test_a_column_that_only_the_files_have_is_available(spark, tmp_path):
+    inputs = enumerate(["hue", "sex"])
+    stages = [(no, no, "0_indexer_a", metadata(inputCol=name), None, None, None) for no, name in inputs]
+    small_table(spark, stages, SCHEMAS["saved_stages"]).write.parquet(table_path(tmp_path, "saved_stages"))
+    for name in ("flowers", "passengers"):
+        spark.range(1).toDF("hue").write.parquet(table_path(tmp_path, name))
+    assert_same_rows(store.chain_column_check(spark, str(tmp_path)), [(1, "sex", "missing_input", 1)])
+
+
+def test_a_chain_of_any_length_is_rebuilt(spark, tmp_path):
+    described = metadata("example.ml.Assembler", inputCols=["age"], outputCol="vector")
+    stages = [(no, 1, f"{no}_assembler_{no}", described, None, None, None) for no in range(1001)]
+    tables = {"saved_chains": [(1, "long", None)], "saved_stages": stages, "ensembles": [], "tree_nodes": []}
+    for name, rows in tables.items():
+        small_table(spark, rows, SCHEMAS[name]).write.parquet(table_path(tmp_path, name))
+    chain = StoredChain.from_old_store(spark, str(tmp_path), "long").rebuild()
+    assert [stage.uid for stage in chain.stages] == [f"assembler_{no}" for no in range(1001)]
