@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boostframe.datasets import CLASS_PROBABILITIES, MEASUREMENTS, export_csv
 from boostframe.plans.lineage import scratch_path
+from boostframe.queries.results import empty_without_rows
 from boostframe.sources.tables import small_table
 from boostframe.stages.models import model_from
 from boostframe.stages.registry import describe_chain, load, publish
@@ -13,13 +14,27 @@ _CLASS_INDEX = f"int({flowers.CLASS_INDEX}) AS class_index"
 _PREDICTION = "int(prediction) AS prediction"
 _MEASURED = tuple(f"nanvl(features[{slot}], NULL) AS {name}" for slot, name in enumerate(MEASUREMENTS))
 
+_MEASUREMENT_TYPES = ", ".join(f"{name} double" for name in MEASUREMENTS)
+_SCORED_LINES = f"{_MEASUREMENT_TYPES}, class_index int, p0 double, p1 double, p2 double, prediction int"
+_LOSS_CURVE = "round_no int, run_no int, row_count bigint, log_loss double"
+_STAGES = """stage_no int, kind string, uid string, input_cols array<string>, output_col string,
+    label_list array<string>, tree_count int"""
+_RELOADED = """species string, class_index int, features array<double>, probabilities array<double>, prediction int,
+    reload_gap double"""
+_BAGS = f"""{_MEASUREMENT_TYPES}, species string, class_index int, held_out boolean,
+    array_features array<array<double>>, arrayed_output array<array<float>>"""
+_EVALUATED = """passenger_id bigint, survived double, held_out boolean, raw double, probability double, prediction int,
+    auc double"""
 
+
+@empty_without_rows(_SCORED_LINES)
 def flower_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable flower lines, scored by a three-class model that was trained on them."""
     scored = flowers.train_and_score(spark, export_csv(spark, data_dir, "flower_lines"))
     return scored.selectExpr(*_MEASURED, _CLASS_INDEX, *CLASS_PROBABILITIES, _PREDICTION)
 
 
+@empty_without_rows(_SCORED_LINES)
 def flower_train_checkpoint_save(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The flower lines, NaN included, scored by a model that was trained with checkpoints, saved and loaded."""
     csv_path = export_csv(spark, data_dir, "flower_lines")
@@ -27,24 +42,27 @@ def flower_train_checkpoint_save(spark: SparkSession, data_dir: str, work_path:
     return scored.selectExpr(*_MEASURED, _CLASS_INDEX, *CLASS_PROBABILITIES, _PREDICTION)
 
 
+@empty_without_rows(_LOSS_CURVE)
 def flower_train_resume(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The loss curve of a model whose first run stopped after round 41 and whose second resumed from a checkpoint."""
     examples = flowers.read_examples(spark, export_csv(spark, data_dir, "flower_lines"))
     path = work_path or scratch_path(spark, "flower_model")
     flowers.train_with_checkpoints(examples, f"{path}/checkpoints", stop_after=41)
     trained = flowers.train_with_checkpoints(examples, f"{path}/checkpoints")
-    publish(spark, model_from(trained.ensemble, labelCol=flowers.CLASS_INDEX), path)
+    publish(spark, model_from(trained, labelCol=flowers.CLASS_INDEX), path)
     rows = [(report.round_no, report.run_no, trained.train_rows, report.train_loss) for report in trained.history]
-    return small_table(spark, rows, "round_no int, run_no int, row_count bigint, log_loss double")
+    return small_table(spark, rows, _LOSS_CURVE)
 
 
+@empty_without_rows(_STAGES)
 def flower_chain_fit_save(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The stages of a chain that was fitted as one unit and saved, as read back from its folder."""
     path = work_path or scratch_path(spark, "flower_chain")
     flowers.fit_and_save_chain(spark, export_csv(spark, data_dir, "flower_lines"), path)
-    return describe_chain(spark, load(spark, path))
+    return describe_chain(spark, load(spark, path), with_labels=True)
 
 
+@empty_without_rows(_RELOADED)
 def flower_chain_score_reload(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The flower lines passed through a saved and loaded chain, with what saving changed in their scores."""
     csv_path = export_csv(spark, data_dir, "flower_lines")
@@ -54,12 +72,14 @@ def flower_chain_score_reload(spark: SparkSession, data_dir: str, work_path: str
     )
 
 
+@empty_without_rows(_BAGS)
 def flower_holdout_bag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flower lines split 80/20, with each held-out one wrapped in a bag and scored by the others' model."""
     scored = flowers.score_held_out_bags(spark, export_csv(spark, data_dir, "flower_lines"))
     return scored.selectExpr(*MEASUREMENTS, "species", _CLASS_INDEX, "held_out", "array_features", "arrayed_output")
 
 
+@empty_without_rows(_EVALUATED)
 def passenger_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete passenger lines scored by a survival model, with its AUC on the held-out fifth."""
     scored = passengers.train_and_evaluate(spark, export_csv(spark, data_dir, "passenger_lines"))

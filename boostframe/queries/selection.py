@@ -9,10 +9,12 @@ from boostframe.datasets import FLOWER_CLASSES, HELD_OUT_SHARE, classed_flowers,
 from boostframe.functions.links import sigmoid
 from boostframe.functions.vectors import wrap
 from boostframe.operators.ranking import roc_auc
-from boostframe.operators.routing import Router, routed
+from boostframe.operators.routing import Router
 from boostframe.operators.splitting import fold_of, is_held_out
 from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import scratch_path
+from boostframe.queries.results import empty_without_rows
+from boostframe.sources.ensembles import EnsembleStore
 from boostframe.sources.tables import small_table
 from boostframe.stages.models import model_from
 from boostframe.stages.registry import publish
@@ -20,34 +22,42 @@ from boostframe.training.boosting import train
 from boostframe.training.selection import cross_validate, search, train_per_group
 from boostframe.training.settings import Settings
 
+_LOSSES = "round_no int, passenger_count bigint, train_loss double, valid_loss double, kept boolean"
+_SEARCHED = """max_depth int, rate_percent int, flower_count bigint, valid_count bigint, train_loss double,
+    valid_loss double, best boolean"""
 
+
+@empty_without_rows(_LOSSES)
 def train_early_stopping(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """The losses of a run that stops when validation no longer improves; the model is saved cut to its best."""
     settings = Settings(num_round=100, max_depth=3, eta=0.3, early_stopping_rounds=5, min_improvement=0.001)
     validation = is_held_out(["passenger_id"], HELD_OUT_SHARE)
     trained = train(labelled_passengers(spark, data_dir), settings, label="survived", validation=validation)
-    publish(spark, model_from(trained.ensemble, labelCol="survived"), work_path or scratch_path(spark, "stopped_model"))
+    publish(spark, model_from(trained, labelCol="survived"), work_path or scratch_path(spark, "stopped_model"))
     passenger_count = trained.train_rows + trained.valid_rows
     rows = [
         (report.round_no, passenger_count, report.train_loss, report.valid_loss, report.round_no <= trained.kept_rounds)
         for report in trained.history
     ]
-    schema = "round_no int, passenger_count bigint, train_loss double, valid_loss double, kept boolean"
-    return small_table(spark, rows, schema)
+    return small_table(spark, rows, _LOSSES)
 
 
+@empty_without_rows("passenger_id bigint, survived double, fold_no int, probability double, fold_auc double")
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger's out-of-fold probability from five-fold cross-validation, and the AUC of that fold."""
     folds = 5
     passengers = labelled_passengers(spark, data_dir).withColumn("fold_no", fold_of(["passenger_id"], folds))
     results = cross_validate(passengers, Settings(num_round=10, eta=0.3), F.col("fold_no"), folds, label="survived")
-    models = {fold_no: result.ensemble for fold_no, result in enumerate(results)}
-    margin = routed(models, F.col("fold_no"), wrap(F.col("features")), as_margins=True)[0][0]
-    scored = passengers.select("passenger_id", "survived", "fold_no", sigmoid(margin).alias("probability"))
+    models = EnsembleStore.of(spark, {f"fold {no}": result.ensemble for no, result in enumerate(results)}, first_id=0)
+    request = {"ensemble_id": F.col("fold_no").cast("bigint"), "array_features": wrap(F.col("features"))}
+    requests = passengers.withColumns(request)
+    scored = Router(models).score(requests, output="margins", as_margins=True)
+    scored = scored.select("passenger_id", "survived", "fold_no", sigmoid(F.col("margins")[0][0]).alias("probability"))
     areas = roc_auc(scored.selectExpr("fold_no", "survived AS label", "probability AS score"), ["fold_no"])
     return lookup(scored, areas.selectExpr("fold_no", "auc AS fold_auc"), ["fold_no"], folds * ROW_OVERHEAD_BYTES)
 
 
+@empty_without_rows(_SEARCHED)
 def parameter_search(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Two depths and two rates compared on one validation set; the best setting's model is saved."""
     choices = list(product((2, 4), (10, 30)))
@@ -57,15 +67,13 @@ def parameter_search(spark: SparkSession, data_dir: str, work_path: str | None =
     ]
     validation = is_held_out(["flower_id"], HELD_OUT_SHARE)
     results, best = search(classed_flowers(spark, data_dir), grid, validation, label="class_index")
-    best_model = model_from(results[best].ensemble, labelCol="class_index")
+    best_model = model_from(results[best], labelCol="class_index")
     publish(spark, best_model, work_path or scratch_path(spark, "best_model"))
     rows = []
     for position, (choice, result) in enumerate(zip(choices, results)):
         last, flower_count = result.history[-1], result.train_rows + result.valid_rows
         rows.append((*choice, flower_count, result.valid_rows, last.train_loss, last.valid_loss, position == best))
-    schema = """max_depth int, rate_percent int, flower_count bigint, valid_count bigint, train_loss double,
-        valid_loss double, best boolean"""
-    return small_table(spark, rows, schema)
+    return small_table(spark, rows, _SEARCHED)
 
 
 def train_per_port(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Training on the flower, passenger and embedding tables."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,27 +18,43 @@ from boostframe.datasets import (
     labelled_rows,
     passenger_vectors,
 )
+from boostframe.ensemble import Ensemble
 from boostframe.functions.columns import all_of, count_true, is_finite, is_missing
-from boostframe.functions.trees import margins, staged_margin
+from boostframe.functions.links import argmax
 from boostframe.functions.vectors import assemble
 from boostframe.legacy.migration import StoredChain
 from boostframe.operators.ranking import roc_auc
 from boostframe.operators.scoring import score
 from boostframe.operators.splitting import is_held_out
+from boostframe.operators.walking import with_leaf_values, with_margins
+from boostframe.plans.joins import ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import materialize, scratch_path
-from boostframe.sources.ensembles import NodeTable, load_ensemble
+from boostframe.plans.running import running_totals
+from boostframe.queries.results import empty_without_rows
+from boostframe.sources.ensembles import NodeTable, stored_ensemble
 from boostframe.sources.tables import read_table, small_table
-from boostframe.stages.estimators import MAX_INFERRED_CLASSES, BoostedClassifier, BoostedRegressor
-from boostframe.stages.models import model_from
-from boostframe.stages.registry import publish
+from boostframe.stages.estimators import BoostedClassifier
+from boostframe.stages.models import BoostedModel, model_from
+from boostframe.stages.registry import load, publish
 from boostframe.training.boosting import train
 from boostframe.training.exact import best_splits, derivatives, train_exact
 from boostframe.training.refresh import refresh_leaves
 from boostframe.training.settings import Settings
+from boostframe.training.validation import NoUsableRows, feature_count
+from boostframe.workflows.passengers import reproduce_chain, survival_chain
 
 _NUMERIC_FEATURES = ("pclass", "age", "sib_sp", "par_ch", "fare")
+_STUMPS = """round_no int, feature_no int, threshold double, missing_left boolean, gain double, left_value double,
+    right_value double"""
+_NODES = """round_no int, node_no int, feature_no int, threshold float, missing_left boolean, left_no int,
+    right_no int, leaf_value double, gain double, cover double"""
+_SAMPLED_ROUNDS = """round_no int, row_count bigint, sampled_rows bigint, offered_slots array<int>,
+    used_slots array<int>, auc double"""
+_RETRAINED = """passenger_id bigint, survived double, num_round int, max_depth int, eta double, l2_penalty double,
+    min_child_weight double, subsample double, saved_probability double, retrained_probability double"""
 
 
+@empty_without_rows(_STUMPS)
 def boosted_stumps_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten boosted stumps for survival, each the best exact split with its own side for missing values."""
     passengers = read_table(spark, data_dir, "passengers").where(IS_LABELLED)
@@ -48,11 +66,10 @@ def boosted_stumps_binary(spark: SparkSession, data_dir: str) -> DataFrame:
             break
         left, right = nodes[root.left_no].leaf_value, nodes[root.right_no].leaf_value
         stumps.append((round_no, root.feature_no, root.threshold, root.missing_left, root.gain, left, right))
-    schema = """round_no int, feature_no int, threshold double, missing_left boolean, gain double,
-        left_value double, right_value double"""
-    return small_table(spark, stumps, schema)
+    return small_table(spark, stumps, _STUMPS)
 
 
+@empty_without_rows("flower_id bigint, class_index int, p0 double, p1 double, p2 double")
 def boosted_trees_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flower probabilities from a model on 16 exact quantile bins, which no layout of the data can change."""
     flowers = classed_flowers(spark, data_dir).where(all_of(is_finite(F.col(name)) for name in MEASUREMENTS))
@@ -63,6 +80,7 @@ def boosted_trees_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("flower_id", "int(class_index) AS class_index", *CLASS_PROBABILITIES)
 
 
+@empty_without_rows("node_no int, feature_no int, threshold double, gain double, cover double, leaf_value double")
 def regularized_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact tree under L1, L2, least gain, least child weight, leaf clipping and a positive-class weight."""
     passengers = read_table(spark, data_dir, "passengers").where(IS_LABELLED)
@@ -92,10 +110,8 @@ def regularized_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_missing_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flower scored by a model that treats -1, like null and NaN, as not measured."""
     sentinel, flowers = -1.0, classed_flowers(spark, data_dir, unknown="null")
-    classifier = BoostedClassifier(
-        num_class=FLOWER_CLASSES, num_round=20, eta=0.3, missing=sentinel, labelCol="class_index"
-    )
-    scored = classifier.fit(flowers.where("class_index IS NOT NULL")).transform(flowers)
+    settings = Settings("multi:softprob", FLOWER_CLASSES, num_round=20, eta=0.3, missing=sentinel)
+    scored = _model_or_prior(flowers.where("class_index IS NOT NULL"), settings, "class_index").transform(flowers)
     missing_count = count_true(is_missing(F.col(name)) | (F.col(name) == sentinel) for name in MEASUREMENTS)
     return scored.withColumn("missing_count", missing_count).selectExpr(
         "flower_id",
@@ -106,6 +122,7 @@ def train_missing_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_rows(_NODES)
 def train_from_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table of a model retrained on current passengers with the settings of chain passenger_legacy."""
     params = StoredChain.from_old_store(spark, data_dir, "passenger_legacy").training_params()
@@ -115,6 +132,7 @@ def train_from_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.drop("class_no").withColumn("threshold", F.col("threshold").cast("float"))
 
 
+@empty_without_rows(_SAMPLED_ROUNDS)
 def train_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each tree of a model with row and feature sampling was offered and used, and the AUC after it."""
     passengers = materialize(labelled_rows(spark, data_dir))
@@ -122,19 +140,20 @@ def train_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
         num_round=20, max_depth=3, eta=0.3, subsample=0.5, colsample_bytree=7 / 9, colsample_bylevel=5 / 7, sketch_eps=0
     )
     trained = train(passengers, settings, label="survived")
-    after_each_round = F.posexplode(staged_margin(trained.ensemble, F.col("features"))).alias("stage", "score")
-    stages = passengers.select(F.col("survived").alias("label"), after_each_round)
+    margins = F.array(*accumulate(F.col("leaves")[tree_no] for tree_no in range(settings.num_round)))
+    stages = with_leaf_values(passengers, trained.ensemble, "features", "leaves").select(
+        F.col("survived").alias("label"), F.posexplode(margins).alias("stage", "score")
+    )
     aucs = [row.auc for row in sorted(roc_auc(stages, ["stage"]).collect())]
     used = [sorted({split.feature_no for split in tree.splits.values()}) for tree in trained.ensemble.trees]
     rows = [
         (report.round_no, trained.train_rows, report.sampled_rows, report.offered_features, used_features, auc)
         for report, used_features, auc in zip(trained.history, used, aucs, strict=True)
     ]
-    schema = """round_no int, row_count bigint, sampled_rows bigint, offered_slots array<int>,
-        used_slots array<int>, auc double"""
-    return small_table(spark, rows, schema)
+    return small_table(spark, rows, _SAMPLED_ROUNDS)
 
 
+@empty_without_rows("passenger_id bigint, survived double, probability double, prediction int")
 def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers scored by a model in which survivors weigh four times as much, so that it misses few."""
     passengers = labelled_passengers(spark, data_dir)
@@ -151,31 +170,32 @@ def train_fare_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = is_held_out(["passenger_id"], HELD_OUT_SHARE).alias("held_out")
     examples = materialize(priced.select("passenger_id", "fare", held_out, features))
     # A leaf needs 20 passengers, so that one huge fare cannot get a leaf of its own.
-    regressor = BoostedRegressor(num_round=20, eta=0.3, min_child_weight=20, sketch_eps=0, labelCol="fare")
-    return regressor.fit(examples.where(~F.col("held_out"))).transform(examples).drop("features")
+    settings = Settings("reg:squarederror", num_round=20, eta=0.3, min_child_weight=20, sketch_eps=0)
+    return _model_or_prior(examples.where(~F.col("held_out")), settings, "fare").transform(examples).drop("features")
 
 
+@empty_without_rows("vec_id bigint, label int, probabilities array<double>, prediction int")
 def train_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings scored by a many-class model that was trained directly on their 64 slots."""
     usable = read_table(spark, data_dir, "embeddings").where("label IS NOT NULL AND size(embedding) = 64")
-    labels = sorted(row.label for row in usable.select("label").distinct().take(MAX_INFERRED_CLASSES + 1))
-    if len(labels) > MAX_INFERRED_CLASSES:
-        raise ValueError(f"there are more than {MAX_INFERRED_CLASSES} distinct labels")
-    if len(labels) < 2:
-        return small_table(spark, [], "vec_id bigint, label int, probabilities array<double>, prediction int")
-    examples = usable.withColumn("class_no", F.array_position(F.lit(labels), F.col("label")) - 1)
-    trained = train(examples, Settings("multi:softprob", len(labels), num_round=10), "embedding", "class_no")
-    return score(usable, trained.ensemble, "embedding").select(
-        "vec_id",
-        "label",
-        F.col("probability").alias("probabilities"),
-        F.lit(labels)[F.col("prediction")].alias("prediction"),
+    labels = usable.select("label").distinct().withColumn("labels", F.lit(1))
+    ranked = running_totals(labels, [], [F.col("label")], ["labels"])
+    classes = materialize(ranked.selectExpr("label", "int(labels_upto - 1) AS class_no"))
+    class_count = classes.count()
+    if class_count < 2:
+        raise NoUsableRows("there are fewer than two classes")
+    class_bytes = class_count * ROW_OVERHEAD_BYTES
+    examples = lookup(usable, classes, ["label"], class_bytes)
+    trained = train(examples, Settings("multi:softprob", class_count, num_round=10), "embedding", "class_no")
+    scored = score(usable, trained.ensemble, "embedding").withColumn("prediction", argmax(F.col("probability")))
+    return lookup(scored, classes.toDF("best_label", "prediction"), ["prediction"], class_bytes).selectExpr(
+        "vec_id", "label", "probability AS probabilities", "best_label AS prediction"
     )
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal that passenger_small still misses: the best exact split of its residuals on each feature."""
-    scored = score(labelled_rows(spark, data_dir), load_ensemble(spark, data_dir, "passenger_small"))
+    scored = score(labelled_rows(spark, data_dir), stored_ensemble(spark, data_dir, "passenger_small"))
     residuals = derivatives(Settings(), F.col("margins")[0], F.col("survived"), F.lit(1))
     slots = [F.expr(f"nanvl(features[{slot}], NULL)") for slot in range(len(PASSENGER_SLOTS))]
     cells = scored.withColumns({"node_no": F.lit(0), "rows": F.lit(1), **residuals})
@@ -183,24 +203,51 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.select("feature_no", "threshold", "missing_left", "gain", "left_rows")
 
 
+@empty_without_rows("passenger_id bigint, survived double, old_margin double, added_margin double, new_margin double")
 def train_continued(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Passenger margins before and after passenger_small was extended on current data and saved as one model."""
-    passengers, stored = labelled_passengers(spark, data_dir), load_ensemble(spark, data_dir, "passenger_small")
-    extended = train(passengers, Settings(num_round=20), label="survived", start_from=stored).ensemble
-    publish(spark, model_from(extended, labelCol="survived"), work_path or scratch_path(spark, "extended_model"))
-    parts = {"old_margin": stored, "added_margin": extended.after_round(stored.last_round), "new_margin": extended}
-    columns = (margins(part, F.col("features"))[0].alias(name) for name, part in parts.items())
-    return passengers.select("passenger_id", "survived", *columns)
+    passengers, stored = labelled_passengers(spark, data_dir), stored_ensemble(spark, data_dir, "passenger_small")
+    trained = train(passengers, Settings(num_round=20), label="survived", start_from=stored)
+    publish(spark, model_from(trained, labelCol="survived"), work_path or scratch_path(spark, "extended_model"))
+    models = {"old_margin": stored, "added_margin": trained.added, "new_margin": trained.ensemble}
+    for name, trees in models.items():
+        passengers = with_margins(passengers, trees, output=name)
+    return passengers.select("passenger_id", "survived", *(F.col(name)[0].alias(name) for name in models))
 
 
 def leaf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves of passenger_small with values refitted on current passengers; all splits stay."""
-    stored = load_ensemble(spark, data_dir, "passenger_small")
-    refreshed, row_counts = refresh_leaves(labelled_rows(spark, data_dir), stored, Settings(), label="survived")
-    leaves = [
-        (tree.round_no, node_no, row_counts[tree.round_no, node_no], node.cover, node.leaf_value)
-        for tree in refreshed.trees
-        for node_no, node in tree.nodes.items()
-        if node.is_leaf
-    ]
-    return small_table(spark, leaves, "round_no int, node_no int, row_count bigint, cover double, leaf_value double")
+    stored = stored_ensemble(spark, data_dir, "passenger_small")
+    refreshed = refresh_leaves(labelled_rows(spark, data_dir), stored, Settings(), label="survived")
+    return refreshed.nodes.where("feature_no < 0").select("round_no", "node_no", "row_count", "cover", "leaf_value")
+
+
+@empty_without_rows(_RETRAINED)
+def saved_chain_retrain(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    """Passengers scored by a saved chain and by one retrained from its folder alone, with the settings read there."""
+    passengers = read_table(spark, data_dir, "passengers").where(IS_LABELLED)
+    # Exact bin edges do not depend on the order of the rows, so a second run finds the same ones.
+    params = {"num_round": 20, "max_depth": 3, "eta": 0.3, "lambda": 2, "min_child_weight": 4, "subsample": 0.8}
+    path = work_path or scratch_path(spark, "survival_chain")
+    publish(spark, survival_chain({**params, "sketch_eps": 0}).fit(passengers), path)
+
+    saved, retrained = load(spark, path), reproduce_chain(passengers, path)
+    for name, chain in {"saved_probability": saved, "retrained_probability": retrained}.items():
+        passengers = chain.transform(passengers).select(*passengers.columns, F.col("probability")[1].alias(name))
+    settings = saved.stages[-1].settings
+    audited = ("num_round", "max_depth", "eta", "reg_lambda", "min_child_weight", "subsample")
+    return passengers.select(
+        "passenger_id",
+        "survived",
+        *(F.lit(getattr(settings, name)).alias(name) for name in audited),
+        "saved_probability",
+        "retrained_probability",
+    ).withColumnRenamed("reg_lambda", "l2_penalty")
+
+
+def _model_or_prior(rows: DataFrame, settings: Settings, label: str) -> BoostedModel:
+    """The trained model or, if there are no rows, one without trees, so that other rows can still be scored."""
+    try:
+        return model_from(train(rows, settings, label=label))
+    except NoUsableRows:
+        return model_from(Ensemble(settings.header(feature_count(rows, "features"))))

@@ -79,7 +79,7 @@ def train_and_save(
     print(f"Checkpoints go to {checkpoint_path}")
     examples = read_examples(spark, csv_path, allow_nan=True)
     trained = train_with_checkpoints(examples, checkpoint_path, params)
-    publish(spark, model_from(trained.ensemble, labelCol=CLASS_INDEX), model_path)
+    publish(spark, model_from(trained, labelCol=CLASS_INDEX), model_path)
     scored = load(spark, model_path).transform(examples)
     scored.show()
     return scored

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ from boostframe.operators.cleaning import drop_incomplete
 from boostframe.operators.ranking import roc_auc
 from boostframe.operators.splitting import hold_out_rows
 from boostframe.sources.csv import read_csv_inferred
-from boostframe.stages.encoders import CategoryIndexer
+from boostframe.stages.encoders import CategoryIndexer, FeatureAssembler
 from boostframe.stages.estimators import BoostedClassifier
+from boostframe.stages.registry import load
+from boostframe.stages.retraining import same_trees, unfitted
 
 PARAMS = {"objective": "binary:logistic", "num_round": 100, "max_depth": 2, "eta": 0.1}
 
@@ -47,3 +50,20 @@ def train_and_evaluate(spark: SparkSession, csv_path: str, params: Mapping = PAR
     auc = roc_auc(held_out.withColumnRenamed("survived", "label")).first().auc
     print(f"Held-out AUC: {auc}")
     return scored.withColumn("auc", F.lit(auc).cast("double"))
+
+
+def survival_chain(params: Mapping = PARAMS) -> Pipeline:
+    """Indexer, assembler and survival classifier for raw passenger rows; gaps are left to the trees."""
+    indexer = CategoryIndexer().setInputCols(PASSENGER_TEXTS).setOutputCols(PASSENGER_INDEXES).setHandleInvalid("keep")
+    classifier = BoostedClassifier(params).setObjective("binary:logistic").setLabelCol("survived")
+    return Pipeline(stages=[indexer, FeatureAssembler().setInputCols(PASSENGER_SLOTS), classifier])
+
+
+def reproduce_chain(rows: DataFrame, path: str) -> PipelineModel:
+    """Fit the chain saved at `path` anew on `rows`, and fail unless that gives the saved trees."""
+    spark = rows.sparkSession
+    saved = load(spark, path)
+    retrained = unfitted(saved).fit(rows)
+    if not same_trees(saved.stages[-1].node_table(spark), retrained.stages[-1].node_table(spark)):
+        raise ValueError(f"these rows do not reproduce the trees saved at {path}")
+    return retrained

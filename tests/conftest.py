@@ -4,6 +4,7 @@ import pytest
 
 from boostframe import build_session
 from tests.builders import write_odd_tables
+from tests.result_columns import assert_promised_columns
 
 
 @pytest.fixture(scope="session")
@@ -43,5 +44,9 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def run(spark, data_dir):
-    """Runs a ready-made job on `data_dir` and returns its result as a pandas frame."""
-    return lambda job: job(spark, data_dir).toArrow().to_pandas()
+    """Runs a ready-made job on `data_dir`, checks its columns, and returns its result as a pandas frame."""
+
+    def run_job(job, **options):
+        return assert_promised_columns(job.__name__, job(spark, data_dir, **options)).toArrow().to_pandas()
+
+    return run_job

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from boostframe import load
 from boostframe.datasets import MEASUREMENTS
+from boostframe.kernels.scorer import Scorer
 from boostframe.queries import end_to_end
 from boostframe.queries.ingest_sql import FLOWER_CSV_LOAD_SQL, PASSENGER_CSV_LOAD_SQL
 from tests import brute_force
@@ -49,8 +51,11 @@ def test_checkpointed_model_also_scores_lines_with_nan(run, data_dir):
     assert_good_classifier(result[["p0", "p1", "p2"]].to_numpy(), result)
 
 
-def test_second_run_takes_over_after_the_last_checkpoint(run, data_dir):
-    result = run(end_to_end.flower_train_resume).sort_values("round_no")
+def test_second_run_takes_over_after_the_last_checkpoint(spark, run, data_dir, tmp_path):
+    result = run(end_to_end.flower_train_resume, work_path=str(tmp_path)).sort_values("round_no")
+    lines = kept_lines(data_dir)
+    saved = brute_force.softmax(Scorer(load(spark, tmp_path).ensemble).margins(lines[list(MEASUREMENTS)].to_numpy()))
+    assert brute_force.log_loss(saved, lines.class_index) == pytest.approx(result.log_loss.iloc[-1])
     assert list(result.round_no) == list(range(1, 101)) and list(result.run_no) == [1] * 40 + [2] * 60
     assert set(result.row_count) == {len(kept_lines(data_dir))}
     assert result.log_loss.is_monotonic_decreasing and result.log_loss.max() < np.log(

@@ -8,6 +8,7 @@ import pytest
 from boostframe.cli import jobs
 from tests.builders import plan_of
 from tests.comparing import assert_matches_sql
+from tests.result_columns import RESULT_COLUMNS, assert_promised_columns
 
 STATEMENTS = {
     name: sql
@@ -19,7 +20,11 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, odd_dir, name):
-    result = jobs()[name](spark, odd_dir)
+    result = assert_promised_columns(name, jobs()[name](spark, odd_dir))
     plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
     assert_matches_sql(result, odd_dir, STATEMENTS[name])
+
+
+def test_every_job_has_its_columns_on_record():
+    assert set(RESULT_COLUMNS) == set(jobs())

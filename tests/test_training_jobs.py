@@ -4,6 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from boostframe import load, train
+from boostframe.datasets import HELD_OUT_SHARE, classed_flowers, labelled_passengers
+from boostframe.kernels.scorer import Scorer
+from boostframe.operators.splitting import is_held_out
 from boostframe.queries import selection, training
 from boostframe.queries.shared_sql import FLOWER_VECTORS, passenger_vectors, scored
 from tests import brute_force
@@ -39,6 +43,11 @@ def labelled_ids(data_dir, condition="true"):
     return run_sql(data_dir, sql)[0].to_pylist()
 
 
+def held_out_loss(model, rows, key):
+    held_out = model.transform(rows.where(is_held_out([key], HELD_OUT_SHARE))).toPandas()
+    return brute_force.log_loss(np.stack(held_out.probability), held_out[model.getLabelCol()].astype(int))
+
+
 def test_stumps_equal_brute_force(run, data_dir):
     rows, x = fetch(data_dir, f"SELECT {NUMBERS} AS x, survived FROM passengers WHERE survived IN (0, 1)")
     trees, _ = brute_force.boost(x, rows.survived.to_numpy(), rounds=10, depth=1)
@@ -140,8 +149,19 @@ def test_sentinel_model_is_accurate_on_incomplete_flowers_too(run, data_dir):
     assert right.mean() >= 0.9 and right[labelled.missing_count > 0].mean() >= 0.77
 
 
-def test_subsampled_trees_draw_anew_but_repeatably(run):
-    result = run(training.train_subsampled).sort_values("round_no")
+def test_subsampled_trees_draw_anew_but_repeatably(run, data_dir, monkeypatch):
+    runs = []
+
+    def train_and_keep(*arguments, **options):
+        runs.append(train(*arguments, **options))
+        return runs[-1]
+
+    monkeypatch.setattr(training, "train", train_and_keep)
+    result, again = (run(training.train_subsampled).sort_values("round_no") for _ in range(2))
+    pd.testing.assert_frame_equal(result, again)
+    passengers, x = labelled_rows(data_dir)
+    stages = Scorer(runs[0].ensemble).staged_margins(x)
+    assert list(result.auc) == pytest.approx([brute_force.auc(margins[0], passengers.survived) for margins in stages])
     rows = result.row_count[0]
     assert list(result.round_no) == list(range(1, 21))
     assert (abs(result.sampled_rows - rows / 2) <= 2.5 * rows**0.5).all() and result.sampled_rows.nunique() > 10
@@ -177,8 +197,11 @@ def test_wide_model_lowers_the_loss(run):
     assert brute_force.log_loss(probabilities, np.searchsorted(labels, result.label)) < np.log(len(labels))
 
 
-def test_continued_model_keeps_the_old_margins_and_improves_on_them(run, data_dir):
-    result = run(training.train_continued)
+def test_continued_model_keeps_the_old_margins_and_improves_on_them(spark, run, data_dir, tmp_path):
+    result = run(training.train_continued, work_path=str(tmp_path))
+    saved = load(spark, tmp_path).transform(labelled_passengers(spark, data_dir))
+    margins = saved.selectExpr("passenger_id", "rawPrediction[1]")
+    assert_same_rows(margins, records(result[["passenger_id", "new_margin"]]))
     stored = f"{scored(passenger_vectors(), 'passenger_small')} SELECT id, m[1] FROM scored WHERE survived IN (0, 1)"
     assert_same_rows(records(result[["passenger_id", "old_margin"]]), run_sql(data_dir, stored))
     assert np.allclose(result.old_margin + result.added_margin, result.new_margin)
@@ -188,8 +211,8 @@ def test_continued_model_keeps_the_old_margins_and_improves_on_them(run, data_di
     assert new <= 0.92 * old
 
 
-def test_early_stopping_ends_five_rounds_after_the_last_improvement(run, data_dir):
-    result = run(selection.train_early_stopping).sort_values("round_no")
+def test_early_stopping_ends_five_rounds_after_the_last_improvement(spark, run, data_dir, tmp_path):
+    result = run(selection.train_early_stopping, work_path=str(tmp_path)).sort_values("round_no")
     best_round, best_loss = 0, np.inf
     for report in result.itertuples():
         assert report.round_no - best_round <= 5
@@ -198,6 +221,9 @@ def test_early_stopping_ends_five_rounds_after_the_last_improvement(run, data_di
     assert len(result) == min(best_round + 5, 100) and (result.kept == (result.round_no <= best_round)).all()
     assert result.train_loss.is_monotonic_decreasing and best_loss <= 0.5
     assert set(result.passenger_count) == {len(labelled_ids(data_dir))}
+    saved = load(spark, tmp_path)
+    assert saved.ensemble.last_round == best_round
+    assert held_out_loss(saved, labelled_passengers(spark, data_dir), "passenger_id") == pytest.approx(best_loss)
 
 
 def test_every_fold_is_ranked_well_by_the_model_that_did_not_see_it(run, data_dir):
@@ -210,8 +236,11 @@ def test_every_fold_is_ranked_well_by_the_model_that_did_not_see_it(run, data_di
         ) and fold.fold_auc.min() >= 0.78
 
 
-def test_search_picks_the_lowest_validation_loss(run):
-    result = run(selection.parameter_search).set_index(["max_depth", "rate_percent"])
+def test_search_picks_the_lowest_validation_loss(spark, run, data_dir, tmp_path):
+    result = run(selection.parameter_search, work_path=str(tmp_path)).set_index(["max_depth", "rate_percent"])
+    saved = load(spark, tmp_path)
+    assert (saved.settings.max_depth, round(100 * saved.settings.eta)) == result.valid_loss.idxmin()
+    assert held_out_loss(saved, classed_flowers(spark, data_dir), "flower_id") == pytest.approx(result.valid_loss.min())
     loss = result.train_loss
     assert loss[2, 10] > loss[2, 30] > loss[4, 30] and loss[2, 10] > loss[4, 10] > loss[4, 30]
     assert list(result.index[result.best]) == [result.valid_loss.idxmin()]
@@ -227,3 +256,11 @@ def test_each_large_port_gets_a_calibrated_model(run, data_dir):
         if len(port) >= 500:
             assert brute_force.auc(port.probability, port.survived) >= 0.8
             assert abs(port.probability.mean() - port.survived.mean()) <= 0.03
+
+
+def test_a_saved_chain_is_reproduced_from_its_folder(run, data_dir):
+    result = run(training.saved_chain_retrain)
+    assert len(result) == len(labelled_rows(data_dir)[0])
+    assert set(records(result.loc[:, "num_round":"subsample"])) == {(20, 3, 0.3, 2, 4, 0.8)}
+    assert np.allclose(result.saved_probability, result.retrained_probability, rtol=0, atol=1e-9)
+    assert brute_force.auc(result.saved_probability, result.survived) >= 0.83
