@@ -18,7 +18,10 @@ def running_sums(values: Column) -> Column:
     """For each value, the sum of all values up to and including it."""
 
     def scan(items: Column, first: Column) -> Column:
-        return F.aggregate(items, F.array(first), lambda sums, item: F.array_append(sums, F.element_at(sums, -1) + item))
+        def extend(sums: Column, item: Column) -> Column:
+            return F.array_append(sums, F.element_at(sums, -1) + item)
+
+        return F.aggregate(items, F.array(first), extend)
 
     def across(chunks: Column) -> Column:
         zero = F.lit(0).cast("long")

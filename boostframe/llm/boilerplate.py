@@ -58,7 +58,7 @@ def drop_boilerplate_lines(
     columns = {name: F.col("page")[name] for name in pages.columns} | {text_col: F.col("outcome.text")}
     if dropped_col:
         columns[dropped_col] = F.col("outcome.dropped")
-    return joined.select("page", outcome.alias("outcome")).select(*(value.alias(name) for name, value in columns.items()))
+    return joined.withColumn("outcome", outcome).select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _line_key(line: Column) -> Column:

@@ -57,6 +57,13 @@ class Layout:
 
 
 _SYSTEM = Fields("system", ("system",))
+
+
+def _exchange(asking: tuple[str, ...], answering: tuple[str, ...]) -> Layout:
+    """A single request and its answer, in records that have, and are named after, the first of the `asking` fields."""
+    return Layout(asking[0], asking[:1], (_SYSTEM, Fields("user", asking), Fields("assistant", answering)))
+
+
 # Common layouts of public chat and instruction data. The first one that fits a fingerprint is taken.
 LAYOUTS = (
     Layout("messages", ("messages[].role", "messages[].content"), (_SYSTEM, Messages("messages", "role", "content"))),
@@ -65,13 +72,9 @@ LAYOUTS = (
         ("conversations[].from", "conversations[].value"),
         (_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
     ),
-    Layout(
-        "instruction",
-        ("instruction",),
-        (_SYSTEM, Fields("user", ("instruction", "input", "context")), Fields("assistant", ("output", "response"))),
-    ),
-    Layout("prompt", ("prompt",), (_SYSTEM, Fields("user", ("prompt",)), Fields("assistant", ("completion", "response")))),
-    Layout("question", ("question",), (_SYSTEM, Fields("user", ("question",)), Fields("assistant", ("answer", "response")))),
+    _exchange(("instruction", "input", "context"), ("output", "response")),
+    _exchange(("prompt",), ("completion", "response")),
+    _exchange(("question",), ("answer", "response")),
     Layout("authored", ("author.role", "content.text"), (Messages(None, "author.role", "content.text"),)),
     Layout("turn", ("role", "text"), (Messages(None, "role", "text"),)),
 )
@@ -106,7 +109,8 @@ def canonical_turns(
     shapes = stage(record_shapes(records, record_col, layouts).select("fingerprint", "layout"), "record-shapes")
     shape_bytes = shapes.count() * (ROW_OVERHEAD_BYTES + max(len(layout.name.encode()) for layout in layouts))
     position = named(position_col) if position_col else F.lit(0)
-    parsed = records.select(named(id_col).alias("conv_id"), position.alias("position"), _as_variant(records, record_col))
+    record = _as_variant(records, record_col)
+    parsed = records.select(named(id_col).alias("conv_id"), position.alias("position"), record)
 
     def read(layout: Layout) -> Column:
         parts = F.array_compact(F.array(*(source.turns(F.col("record")) for source in layout.sources)))
@@ -136,7 +140,7 @@ def _field_paths(value: Column, prefix: Column, depth: int) -> Column:
         if depth == 1:
             return F.array(path)
         elements = F.coalesce(F.try_variant_get(entry.value, "$", "array<variant>"), F.array())
-        in_elements = F.transform(elements, lambda element: _field_paths(element, F.concat(path, F.lit("[].")), depth - 1))
+        in_elements = F.transform(elements, lambda one: _field_paths(one, F.concat(path, F.lit("[].")), depth - 1))
         in_object = _field_paths(entry.value, F.concat(path, F.lit(".")), depth - 1)
         return F.concat(F.array(path), in_object, F.flatten(in_elements))
 

@@ -58,7 +58,8 @@ class ChatTemplate:
 
         def cut(code_points: Column, span: Column) -> Column:
             # The character before the span is decoded too, or a text's leading byte order mark would be swallowed.
-            encoded = F.substring(code_points, (4 * span.start - 3).cast("int"), (4 * (span.end - span.start + 1)).cast("int"))
+            start, length = span.start.cast("int") - 1, (span.end - span.start).cast("int") + 1
+            encoded = F.substring(code_points, 4 * start + 1, 4 * length)
             return self.unescape(F.substr(F.decode(encoded, "UTF-32"), F.lit(2)))
 
         # In UTF-8, finding each span would mean walking the text from its beginning.

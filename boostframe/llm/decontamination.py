@@ -73,7 +73,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The unchanged rows in which `find_contamination` finds no item. Rows without an id go, as they are not checked."""
+    """The unchanged rows in which `find_contamination` finds no item. Rows without an id go, being unchecked."""
     found = find_contamination(docs, benchmark, id_col=id_col, **options)
     leaked = stage(found.select(F.col("doc_id").alias(id_col)).distinct(), "contaminated-documents")
     clean = docs.where(named(id_col).isNotNull()).join(leaked, id_col, "left_anti")

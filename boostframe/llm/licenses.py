@@ -93,7 +93,9 @@ def _grams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
 
 
-def _template_index(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> tuple[DataFrame, list[int], int]:
+def _template_index(
+    docs: DataFrame, templates: Sequence[Template], gram_words: int
+) -> tuple[DataFrame, list[int], int]:
     """Every gram of every template, the gram sizes in use, and a bound on the index's bytes.
 
     A template with fewer than `gram_words` words is a single, shorter gram.

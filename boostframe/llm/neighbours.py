@@ -70,7 +70,7 @@ def top_k_join(
     routed = stage(candidates.mapInArrow(lambda rows: route(rows, *routing.value), voronoi.ROUTED), "routed-vectors")
     groups = small_table(spark, zip(numbers, first_group, group_count), "cell long, first_group long, group_count long")
     scores = _solve(
-        queries.join(F.broadcast(groups), "cell").withColumn("group", F.expr("first_group + pmod(hash(id), group_count)")),
+        queries.join(F.broadcast(groups), "cell").selectExpr("*", "first_group + pmod(hash(id), group_count) AS group"),
         routed.select("id", "vector", F.explode("groups").alias("group")),
         tile_candidates,
         lambda asked, offered: best_in_tile(asked, offered, k, width, skip_own_id),

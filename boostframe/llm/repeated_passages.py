@@ -42,8 +42,9 @@ def remove_repeated_passages(
         anchors = summarize(distinct, ["anchor"], F.count("*").alias("variants"), F.min("copies").alias("fewest"))
         shared = stage(anchors.where("variants > 1 AND fewest = 1"), "shared-anchors")
         unrivalled = distinct.where("copies = 1").join(shared, "anchor", "left_anti")
+        start = F.col("offset") + F.col("start")
         unique_runs.append(
-            unrivalled.selectExpr("doc_id", "offset + start AS start", f"offset + start + length - {min_bytes - 1} AS stop")
+            unrivalled.select("doc_id", start.alias("start"), (start + F.col("length") - min_bytes + 1).alias("stop"))
         )
         crowded = (F.col("variants") > anchor_segments) & F.lit(gram < min_bytes)
         rivals = _fetch(pieces, distinct.join(shared, "anchor").withColumn("crowded", crowded))

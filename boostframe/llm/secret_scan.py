@@ -92,7 +92,8 @@ def scan_secrets(
         return F.transform(spans, lambda span: F.struct(span.start.alias("start"), *tags, span.alias("span")))
 
     def public(entry: Column) -> Column:
-        return F.struct(entry.kind.alias("kind"), *(entry.span[name].alias(name) for name in ("start", "end", "entropy")))
+        measures = (entry.span[name].alias(name) for name in ("start", "end", "entropy"))
+        return F.struct(entry.kind.alias("kind"), *measures)
 
     kinds = [finder.kind for finder in (*rules, *classes)]
     ordered = F.sort_array(F.concat(*(tagged(spans, order, kinds[order]) for order, spans in enumerate(found))))
@@ -121,7 +122,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
             left = F.when(at >= window, recount(state, F.get(slots, at - window), -1)).otherwise(state)
             entered = bind(left, lambda rest: recount(rest, F.get(slots, at), 1))
             full = at >= window - 1
-            return bind(entered, lambda now: state_of(now.counts, now.total, F.least(now.least, F.when(full, now.total))))
+            noted = bind(entered, lambda now: state_of(now.counts, now.total, F.least(now.least, now.total)))
+            return F.when(full, noted).otherwise(entered)
 
         empty = state_of(F.repeat(F.char(F.lit(0)), len(alphabet)), term[0], term[window])
         return F.aggregate(positions(F.size(slots)), empty, step).least

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boostframe.sources.tables import small_table, table_path
 
-ODD_TEXTS = [None, "", " \t\n", "!!!", "x", "naïve 𝒳 İstanbul ΣΑΣ \x00 ﻿", "tie tie", "tie tie"]
+ODD_TEXTS = [None, "", " \t\n", "!!!", "x", "naïve 𝒳 İstanbul\u00a0ΣΑΣ \x00 \ufeff", "tie tie", "tie tie"]
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ["words", "position", "label", "row", "page", "site", "outcome", "key", "count", "size", "a.b"]
 

@@ -39,11 +39,13 @@ def test_every_layout_gives_the_same_turns_and_unknown_records_stay_unmapped(spa
 def test_a_fingerprint_depends_on_the_paths_alone(spark):
     given = [{"a": 1, "b": [{"c": 2}, {"d": 3}]}, {"b": [{"d": None, "c": "x"}], "a": "y"}, {"a": 1, "b": {"c": 2}}]
     shapes = record_shapes(records(spark, [(0, 0, record) for record in given])).collect()
-    assert sorted((row.paths, row.n_records) for row in shapes) == [(["a", "b", "b.c"], 1), (["a", "b", "b[].c", "b[].d"], 2)]
+    expected = [(["a", "b", "b.c"], 1), (["a", "b", "b[].c", "b[].d"], 2)]
+    assert sorted((row.paths, row.n_records) for row in shapes) == expected
 
 
 def test_a_declared_layout_reads_nested_structs(spark):
-    nested = spark.sql("SELECT 1 AS conv_id, struct(struct(struct('Hi' AS body) AS ask, 'Yes' AS reply) AS qa) AS record")
+    record = "struct(struct(struct('Hi' AS body) AS ask, 'Yes' AS reply) AS qa)"
+    nested = spark.sql(f"SELECT 1 AS conv_id, {record} AS record")
     layout = Layout("own", ("qa.ask.body",), (Fields("user", ("qa.ask.body",)), Fields("assistant", ("qa.reply",))))
     assert canonical_turns(nested, layouts=[layout]).first().turns == EXCHANGE
 
@@ -57,7 +59,7 @@ def test_formatted_text_and_loss_mask_by_hand(spark):
 
 def test_any_text_survives_the_round_trip(spark):
     rng = random.Random(2)
-    pieces = [*ChatTemplate().controls, "\\", "<", "/s>", "<\\", "$1", "\n", "﻿", "𝒳", "\0", "ok"]
+    pieces = [*ChatTemplate().controls, "\\", "<", "/s>", "<\\", "$1", "\n", "\ufeff", "𝒳", "\0", "ok"]
     noise = ["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(200)] + [None] * 9
     roles = ["user", "assistant", "assistant", "system", None, "</s>\\"]
     rows = [(rng.choice([*range(30), None]), rng.choice([*range(9), None]), rng.choice(roles), text) for text in noise]

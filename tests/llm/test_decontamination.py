@@ -40,7 +40,8 @@ def test_copies_of_items_of_any_length_are_found_and_clean_texts_are_not(spark,
     items = [prose(n, n) for n in (5, 14, 45, 200)]
     words = items[2].split()
     texts = [f"{prose(-1, 9)} {item} {prose(-2, 9)}" for item in items]
-    texts += [items[1].upper().replace(" ", ",\n"), edited(items[2], 22), " ".join(words[8:]), prose(-3, 40_000) + " " + items[0]]
+    texts += [items[1].upper().replace(" ", ",\n"), edited(items[2], 22), " ".join(words[8:])]
+    texts.append(f"{prose(-3, 40_000)} {items[0]}")
     texts += [" ".join(words[:25]), " ".join(reversed(words)), "too short", *ODD_TEXTS]
     listed = benchmark(spark, [*enumerate(items), (0, items[0]), (8, None), (9, "too short")])
     found = find_contamination(documents(spark, texts), listed, **options)
