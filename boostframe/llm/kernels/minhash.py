@@ -106,13 +106,16 @@ class MinHash:
         differing = sum(np.bitwise_count(np.bitwise_or.reduce(a ^ b)).astype(np.int32) for a, b in zip(one, other))
         return 1 - differing / (self.minima * (1 - 0.5**self.bits))
 
-    def may_link(self, one: np.ndarray, size: np.ndarray, other: np.ndarray, other_size: np.ndarray) -> np.ndarray:
-        """False where the set sizes rule a link out, or the estimate is far below the threshold."""
+    def may_link(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """False where the estimate from unpacked signatures is far below the threshold."""
         threshold, chance = self.min_percent / 100, 0.5**self.bits
         agreeing = chance + (1 - chance) * threshold
         error = math.sqrt(agreeing * (1 - agreeing) / self.minima) / (1 - chance)
-        alike_in_size = 100 * np.minimum(size, other_size) >= self.min_percent * np.maximum(size, other_size)
-        return alike_in_size & (self.estimate(one, other) >= threshold - self.margin * error)
+        return self.estimate(one, other) >= threshold - self.margin * error
+
+    def links(self, common: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes are linked if they have `common` shingles in common."""
+        return 100 * common >= self.min_percent * (size + other_size - common)
 
     def screen_tiles(self, tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the signatures of each tile's left and right side, where the labels differ.
@@ -121,15 +124,17 @@ class MinHash:
         """
         for batch in whole_groups(tiles, "tile", "signature", BATCH_BYTES):
             signatures = self.unpack(batch["signature"])
-            sizes, labels, parts = (batch[name].to_numpy() for name in ("n_shingles", "label", "part"))
+            sizes, shared = batch["n_shingles"].to_numpy(), batch["n_shared"].to_numpy()
+            labels, parts = batch["label"].to_numpy(), batch["part"].to_numpy()
             on_left, on_right = (batch[name].to_numpy(zero_copy_only=False) for name in ("on_left", "on_right"))
             homes, home = np.unique(np.c_[batch["weight"].to_numpy(), labels, parts], axis=0, return_inverse=True)
             edges, visits = group_edges(batch["tile"].to_numpy()), []
             for start, stop in zip(edges, edges[1:]):
                 left = start + np.flatnonzero(on_left[start:stop])[:, None]
                 right = start + np.flatnonzero(on_right[start:stop])[None, :]
-                likely = self.may_link(signatures[..., left], sizes[left], signatures[..., right], sizes[right])
-                rows, columns = np.nonzero(likely & (labels[left] != labels[right]))
+                possible = self.links(np.minimum(shared[left], shared[right]), sizes[left], sizes[right])
+                likely = self.may_link(signatures[..., left], signatures[..., right])
+                rows, columns = np.nonzero(possible & likely & (labels[left] != labels[right]))
                 one, other = left[rows, 0], right[0, columns]
                 visitor = np.where(home[one] < home[other], one, other)
                 visits.append(np.unique(visitor * len(homes) + np.maximum(home[one], home[other])))
@@ -153,7 +158,7 @@ class MinHash:
                     first = np.searchsorted(pooled, sets[row])
                     found = ranges(first, np.searchsorted(pooled, sets[row], "right") - first)
                     common = np.bincount(owners[found], minlength=len(residents))
-                    linked = 100 * common >= self.min_percent * (sizes[residents] + sizes[row] - common)
+                    linked = self.links(common, sizes[residents], sizes[row])
                     links.update((label, labels[row]) for label in set(labels[residents[linked]].tolist()))
             yield pa.record_batch(list(np.array(sorted(links), np.int64).reshape(-1, 2).T), ["host", "label"])
 
@@ -161,7 +166,8 @@ class MinHash:
         """Replace each row's text with the list of its shingles."""
         for batch in small_batches(docs, "text", BATCH_BYTES):
             sets = self.shingle_sets(batch["text"])
-            lists = pa.ListArray.from_arrays(offsets_of([len(one) for one in sets]), np.concatenate(sets).view(np.int64))
+            offsets = offsets_of([len(one) for one in sets])
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
             yield batch.drop_columns("text").append_column("shingles", lists)
 
 

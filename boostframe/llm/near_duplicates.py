@@ -2,7 +2,8 @@
 
 1. Documents with equal sets are reduced to one, and the others are bucketed by the bands of their minima.
 2. Every member of a bucket is compared with the bucket's first. This joins a family of any size in linear work.
-3. Buckets whose members still lie in different groups are compared across those groups, in tiles of bounded size.
+3. Buckets whose members still lie in different groups are compared across those groups, in tiles of bounded size,
+   after an exact bound has removed the members that share too little with any other group.
 
 A comparison first estimates the similarity from the packed signatures; texts move only for the pairs that pass.
 No candidate is dropped, and no step lists the pairs within a group.
@@ -16,6 +17,7 @@ from boostframe.functions.columns import named
 from boostframe.llm.components import connected_components
 from boostframe.llm.kernels.minhash import SKETCHES, VISITS, MinHash
 from boostframe.llm.shapes import identified_texts, map_groups, summarize
+from boostframe.operators.splitting import key_draw
 from boostframe.plans.lineage import stage
 
 
@@ -37,7 +39,8 @@ def group_near_duplicates(
     texts = identified_texts(docs, id_col, text_col)
     sketches = stage(texts.mapInArrow(minhash.sketch, SKETCHES), "sketches")
     same_in_copies = (F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets"))
-    originals = sketches.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"), *same_in_copies)
+    copies = sketches.where("n_shingles > 0").groupBy("high", "low")
+    originals = copies.agg(F.min("doc_id").alias("doc_id"), *same_in_copies)
     originals = stage(originals, "distinct-sketches")
 
     banded = originals.select("doc_id", F.explode("buckets").alias("bucket"))
@@ -91,9 +94,8 @@ class _Linker:
         minhash = self.minhash
 
         @F.arrow_udf("boolean")
-        def may_link(one: pa.Array, size: pa.Array, other: pa.Array, other_size: pa.Array) -> pa.Array:
-            unpack = minhash.unpack
-            return pa.array(minhash.may_link(unpack(one), size.to_numpy(), unpack(other), other_size.to_numpy()))
+        def may_link(one: pa.Array, other: pa.Array) -> pa.Array:
+            return pa.array(minhash.may_link(minhash.unpack(one), minhash.unpack(other)))
 
         alone = {"label": F.col("doc_id"), "part": F.lit(0).cast("long")}
         visits = (
@@ -103,7 +105,7 @@ class _Linker:
             .join(self.signatures, "doc_id")
             .withColumn("host", F.explode("hosts"))
             .join(self.signatures.toDF("host", "host_shingles", "host_signature"), "host")
-            .where(may_link("signature", "n_shingles", "host_signature", "host_shingles"))
+            .where(may_link("signature", "host_signature"))
             .select("host", "doc_id", "n_shingles")
         )
         return self._confirm(visits.withColumns(alone), self.signatures.withColumns(alone))
@@ -112,56 +114,60 @@ class _Linker:
         """The links between the roots of `families`, from all candidate pairs that `link_with_first` left open."""
         labelled = _relabel(self.signatures.withColumn("label", F.col("doc_id")), families)
         weights = summarize(labelled, ["label"], F.sum("n_shingles").alias("weight"))
-        placed = labelled.join(weights, "label").withColumn("part", _deal("part", F.col("weight"), self.meeting_shingles))
+        placed = labelled.join(weights, "label").withColumn("part", _deal(F.col("weight"), self.meeting_shingles))
         placed = stage(placed, "labelled-suspects")
         others = members.where("members > 2 AND doc_id != host").select("bucket", "doc_id").join(placed, "doc_id")
         unsettled = self._unsettled(others)
-        crowded = F.col("minority") > self.tile_rows
-        if not unsettled.where(crowded).isEmpty():
-            hopeful = self._without_hopeless(unsettled.where(crowded)).unionByName(unsettled.where(~crowded))
-            unsettled = self._unsettled(stage(hopeful.select(*others.columns), "hopeful-members"))
-        visits = map_groups(self._tiles(unsettled), "tile", self.minhash.screen_tiles, VISITS)
+        if unsettled.isEmpty():
+            return families.limit(0)
+        hopeful = stage(self._hopeful(unsettled).select(*others.columns, "n_shared"), "hopeful-members")
+        visits = map_groups(self._tiles(self._unsettled(hopeful)), "tile", self.minhash.screen_tiles, VISITS)
         return self._confirm(visits.distinct(), placed)
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
-        """The members of buckets with several labels, with the most frequent label and how many do and don't have it."""
-        shares = members.groupBy("bucket", "label").agg(F.count("*").alias("share"))
+        """The members of buckets with several labels.
+
+        Appends the bucket's most frequent label, how many members do and don't have it, and its smallest set size.
+        """
+        shares = members.groupBy("bucket", "label").agg(F.count("*").alias("share"), F.min("n_shingles").alias("size"))
         buckets = summarize(
             shares,
             ["bucket"],
             F.max(F.struct("share", "label")).label.alias("main_label"),
             F.max("share").alias("majority"),
             (F.sum("share") - F.max("share")).alias("minority"),
+            F.min("size").alias("smallest"),
         )
         return stage(members.join(buckets.where("minority > 0"), "bucket"), "unsettled-members")
 
-    def _without_hopeless(self, members: DataFrame) -> DataFrame:
-        """Leave out the documents that share too few shingles with all other labels together to link with any.
+    def _hopeful(self, members: DataFrame) -> DataFrame:
+        """Append n_shared, the shingles that some other label has too, and keep those for whom that may be enough.
 
-        This exact test empties the buckets that only a common passage has filled, before they cost quadratic work.
+        No intersection across labels exceeds it. This exact bound removes the documents that merely share a passage
+        with a crowd, or lie just outside a large family, before they cost quadratic work.
         """
-        docs = members.select("doc_id", "label", "n_shingles").distinct().join(self.texts, "doc_id")
-        sets = docs.mapInArrow(self.minhash.list_shingles, "doc_id long, label long, n_shingles long, shingles array<long>")
-        shingles = stage(sets, "shingle-sets").withColumn("shingle", F.explode("shingles")).drop("shingles")
+        docs = members.select("doc_id", "label").distinct().join(self.texts, "doc_id")
+        sets = docs.mapInArrow(self.minhash.list_shingles, "doc_id long, label long, shingles array<long>")
+        shingles = stage(sets, "shingle-sets").select("doc_id", "label", F.explode("shingles").alias("shingle"))
         spread = summarize(shingles, ["shingle"], (F.min("label") < F.max("label")).alias("shared")).where("shared")
-        counted = shingles.join(spread, "shingle", "left_semi").groupBy("doc_id", "n_shingles").count()
-        hopeful = counted.where(100 * F.col("count") >= self.minhash.min_percent * F.col("n_shingles"))
-        return members.join(hopeful, "doc_id", "left_semi")
+        shared = shingles.join(spread, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
+        least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("n_shared"), F.lit(0))
+        return members.join(shared, "doc_id").where(100 * F.col("n_shared") >= self.minhash.min_percent * least_union)
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Deal a bucket's minority, then its majority, into blocks, and pair all blocks but two of the majority."""
         in_majority = F.col("label") == F.col("main_label")
         minor_blocks = F.ceil(F.col("minority") / self.tile_rows)
-        block = F.when(in_majority, minor_blocks + _deal("block", F.col("majority"), self.tile_rows))
+        block = F.when(in_majority, minor_blocks + _deal(F.col("majority"), self.tile_rows))
         partners = minor_blocks + F.when(in_majority, 0).otherwise(F.ceil(F.col("majority") / self.tile_rows))
         return (
-            members.withColumn("block", block.otherwise(_deal("block", F.col("minority"), self.tile_rows)))
+            members.withColumn("block", block.otherwise(_deal(F.col("minority"), self.tile_rows)))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .selectExpr(
                 "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
                 "block <= partner AS on_left",
                 "block >= partner AS on_right",
-                *("doc_id", "label", "part", "weight", "n_shingles", "signature"),
+                *("doc_id", "label", "part", "weight", "n_shingles", "n_shared", "signature"),
             )
         )
 
@@ -170,7 +176,7 @@ class _Linker:
         visits = stage(visits, "visits")
         load = summarize(visits, ["host", "part"], F.sum("n_shingles").alias("load"))
         visitors = visits.join(load, ["host", "part"]).withColumns(
-            {"shift": _deal("shift", F.col("load"), self.meeting_shingles), "visiting": F.lit(True)}
+            {"shift": _deal(F.col("load"), self.meeting_shingles), "visiting": F.lit(True)}
         )
         residents = (
             placed.withColumns({"host": F.col("label"), "visiting": F.lit(False)})
@@ -182,9 +188,12 @@ class _Linker:
         return map_groups(meetings, "meeting", self.minhash.confirm, "host long, label long")
 
 
-def _deal(purpose: str, total: Column, limit: int) -> Column:
-    """The document's share, from 0, of as many as it takes to cut `total` into shares of about `limit`."""
-    return F.pmod(F.xxhash64(F.lit(purpose), "doc_id"), F.ceil(total / limit))
+def _deal(total: Column, limit: int) -> Column:
+    """The document's share, from 0, of as many as it takes to cut `total` into shares of about `limit`.
+
+    Shares are ranges of one draw per document, so a block of a large label holds few of that label's parts.
+    """
+    return F.floor(key_draw(["doc_id"]) * F.ceil(total / limit))
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
