@@ -23,6 +23,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def file_bytes(self, name: str) -> int:
+        """The size of a file; 0 for a folder."""
+        status = self._files.getFileStatus(self._entry(name))
+        return status.getLen() if status.isFile() else 0
+
     def claim(self, attempt: str, name: str) -> bool:
         """Rename the subfolder `attempt` to `name`. If that name is taken, leave both as they are and return False."""
         if self.has(name):

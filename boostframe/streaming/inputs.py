@@ -53,7 +53,7 @@ def deliveries(table: DataFrame, order: str, batches: int, work_path: str) -> It
     inbox = Versions(spark, f"{work_path}/deliveries")
     bounds = cut_points(table, [F.col(order)], batches, rank_error=0).collect()
     batch_no = count_true(F.col(order) > bound.cut_value for bound in bounds)
-    for number in range(max(inbox.next_number() - 1, 0), batches):
+    for number in range(batches):
         inbox.publish(table.where(batch_no == number).write.parquet, number)
         yield spark.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from boostframe.sources.folders import Versions
 from boostframe.sources.keyed_table import KeyedTable
-from boostframe.sources.tables import read_folders
+from boostframe.sources.tables import small_table
 from boostframe.streaming.runner import run_until_idle
 
 
@@ -25,7 +25,9 @@ def append_stream(
             _drain(batch)
 
     run_until_idle(spark, stream.writeStream.foreachBatch(append), path)
-    return read_folders(spark, [versions.path] if versions.exists(0) else [], schema).drop("version")
+    if not versions.exists(0):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(versions.path, recursiveFileLookup=True)
 
 
 def upsert_stream(stream: DataFrame, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
