@@ -14,15 +14,25 @@ from boostframe.llm.neighbours import quantize, top_k_join
 from boostframe.llm.packing import pack_pieces, tokenize_pieces
 from boostframe.llm.repeated_passages import remove_repeated_passages
 from boostframe.llm.secret_scan import RULES, scan_secrets
+from boostframe.sources.folders import Folder
 from boostframe.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 
+# A Parquet file below this size is usually one row group, which only one task can read.
+SMALL_FILE_BYTES = 128 << 20
+LEAST_TASK_BYTES = 1 << 20
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of the folder. If it is a single small file, its rows are dealt out to the cores."""
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    size = Folder(spark, data_dir).file_bytes(path.rpartition("/")[2])
+    tasks = min(spark.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
+    return table.repartition(tasks) if tasks > 1 and size < SMALL_FILE_BYTES else table
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
