@@ -1,5 +1,6 @@
 """Token ids of whole texts, cut into pieces."""
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,44 +13,83 @@ from boostframe.llm.kernels.batches import as_bytes, small_batches, split_words
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_BYTES = 4
 BATCH_BYTES = 4 << 20
-# The remembered words are forgotten once they take about this much memory.
+# The newest words are forgotten once the remembered ones take more memory than about this.
 MEMORY_BYTES = 128 << 20
 WORD_OVERHEAD_BYTES = 130
+WORDS_PER_CALL = 128
 
 
 class Encoder:
     """Encodes texts as little-endian 32-bit ids. With `by_word`, each distinct word is tokenized only once."""
 
     def __init__(self, definition: str, by_word: bool):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        vocabulary, mark = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return [self._ids(text) for text in as_bytes(texts)]
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
+            return [self._ids(text).tobytes() for text in as_bytes(texts)]
+        # The words that were met first are mostly the frequent ones.
+        while self._known_bytes > MEMORY_BYTES:
+            word, ids = self._known.popitem()
+            self._known_bytes -= WORD_OVERHEAD_BYTES + len(word) + len(ids)
         words, numbers, offsets = split_words(texts)
-        known = self._known.get
-        word_ids = pa.array([known(word) or self._learn(word) for word in words], pa.binary())
+        word_ids = pa.array(self._word_ids(words), pa.binary())
         return as_bytes(pc.binary_join(pa.ListArray.from_arrays(offsets, word_ids.take(numbers)), b""))
 
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Letters and the punctuation after them are remembered apart, which leaves far fewer new words."""
+        known = self._known
+        ids, pending = list(map(known.get, words)), []
+        for place in [place for place, found in enumerate(ids) if found is None]:
+            # Only an ASCII letter is sure to stay one: normalizing may end another in a mark that joins what follows.
+            stem = words[place].rstrip(b".,;:!?")
+            letters = stem if stem[-1:].isalpha() else words[place]
+            if letters.decode(errors="replace").isalpha():
+                pending.append((place, letters, words[place][len(letters) :]))
+            else:
+                ids[place] = self._learn(words[place])
+        new = list({letters for _, letters, _ in pending if letters not in known})
+        for start in range(0, len(new), WORDS_PER_CALL):
+            self._learn_together(new[start : start + WORDS_PER_CALL])
+        for place, letters, punctuation in pending:
+            ids[place] = known[letters] + (known[punctuation] if punctuation in known else self._learn(punctuation))
+        return ids
+
+    def _learn_together(self, words: list[bytes]) -> None:
+        """Tokenize many words in one call, if the tokenizer's marks show exactly where each of them ends."""
+        ids = self._ids(b" ".join(words))
+        ends, packed = (ID_BYTES * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist(), ids.tobytes()
+        if len(ends) != len(words):
+            for word in words:
+                self._learn(word)
+            return
+        self._known.update(zip(words, [packed[start:end] for start, end in zip([0, *ends], ends)]))
+        self._known_bytes += WORD_OVERHEAD_BYTES * len(words) + sum(map(len, words)) + len(packed)
+
     def _learn(self, word: bytes) -> bytes:
-        ids = self._known[word] = self._ids(word)
+        ids = self._known[word] = self._ids(word).tobytes()
         self._known_bytes += WORD_OVERHEAD_BYTES + len(word) + len(ids)
         return ids
 
-    def _ids(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
 
-def cut_pieces(docs: Iterable[pa.RecordBatch], shared: dict, end_id: int, piece_tokens: int) -> Iterator[pa.RecordBatch]:
-    """`shared` is a broadcast value with the encoder's arguments. A worker keeps it, and so the encoder, across tasks."""
+def cut_pieces(
+    docs: Iterable[pa.RecordBatch], shared: dict, end_id: int, piece_tokens: int
+) -> Iterator[pa.RecordBatch]:
+    """`shared` is a broadcast value with the encoder's arguments. A worker keeps it, and the encoder, across tasks."""
     if "encoder" not in shared:
         shared["encoder"] = Encoder(shared["definition"], shared["by_word"])
     ending, piece_bytes = end_id.to_bytes(ID_BYTES, "little"), piece_tokens * ID_BYTES

@@ -42,7 +42,7 @@ def tokenize_pieces(
     A document is its tokens and then `end_id`, so a null or empty text is that one token. Only longer documents than
     `piece_tokens` are cut. Repeated rows and null ids are kept. `tokenizer_file` is a JSON file of the `tokenizers`
     library, relative to TOKENIZER_DIR if that is set; executors need no copy of it. `by_word` is many times faster,
-    and gives the same ids for tokenizers that drop white space.
+    and gives the same ids for tokenizers that drop white space and end a run of letters at punctuation.
     """
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "by_word": by_word})
@@ -72,7 +72,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, keys: Sequence[str] = (
     slots = small_table(spark, entries, _SLOTS)
     if len(entries) * 2 * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES:
         slots = F.broadcast(slots)
-    placed = _ranked(rows, histogram).join(slots, F.expr("length = slot_length AND first_rank <= rank AND rank < stop_rank"))
+    own_slot = F.expr("length = slot_length AND first_rank <= rank AND rank < stop_rank")
+    placed = _ranked(rows, histogram).join(slots, own_slot)
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -110,4 +111,5 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("lane_start"))
     numbered = laned.withColumn("in_lane", F.row_number().over(Window.partitionBy("length", "lane").orderBy("key")))
-    return lookup(numbered, starts, ["length", "lane"], table_bytes).withColumn("rank", F.expr("lane_start + in_lane - 1"))
+    continued = lookup(numbered, starts, ["length", "lane"], table_bytes)
+    return continued.withColumn("rank", F.expr("lane_start + in_lane - 1"))

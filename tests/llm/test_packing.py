@@ -1,15 +1,19 @@
 import os
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from boostframe.llm.kernels import tokens
 from boostframe.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from boostframe.llm.packing_patterns import best_fit, choose_patterns
 from boostframe.llm.queries import TOKENIZER_FILE, packing_report
@@ -70,15 +74,26 @@ def test_exact_complements_beat_best_fit_and_handle_billions_of_pieces():
 
 @pytest.mark.parametrize("tokenizer_file, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer_file, by_word):
-    texts = [*ODD_TEXTS, "it 's it's a<|endoftext|>b e ́é ΟΔΟΣ x\x1cy\x0b\x85z   ", "a " * 63, "a " * 64]
-    texts.append(prose(1, 20_000))
+    texts = [*ODD_TEXTS, "it 's it's a<|endoftext|>b e \u0301e\u0301 ΟΔΟΣ x\x1cy\x0b\x85z \u00a0 "]
+    texts += ["a " * 63, "a " * 64, prose(1, 20_000)]
     found = tokenize_pieces(documents(spark, texts), tokenizer_file, 1, 64, by_word).collect()
     assert sorted(map(tuple, found)) == list(pieces_of_whole_texts(enumerate(texts), tokenizer_file, 64))
 
 
+def test_encoding_by_word_gives_the_same_ids_however_little_is_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 50_000)
+    definition = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text("utf-8")
+    whole, by_word = tokens.Encoder(definition, False), tokens.Encoder(definition, True)
+    rng, pieces = random.Random(1), [*"abEé \n.,!?'1ßİΣ猫\u0301\u00a0\u1100\u1161", " ", "'s", "</w>", "<|endoftext|>"]
+    for alphabet in (pieces, pieces[:10], pieces):
+        texts = pa.array(["".join(rng.choices(alphabet, k=rng.randint(0, 40))) for _ in range(1000)])
+        assert by_word.encode(texts) == whole.encode(texts)
+
+
 def test_a_hot_length_repeated_rows_and_null_ids_are_all_placed_alike_in_any_layout(spark):
     rows = [(n, 0, 30 if n % 2 else n % 97 + 1) for n in range(3000)] + [(7, 0, 30), (None, 0, 100)]
-    pieces = with_clashes(small_table(spark, rows, "doc_id long, piece int, length int")).withColumn("offset", F.lit("x"))
+    pieces = with_clashes(small_table(spark, rows, "doc_id long, piece int, length int"))
+    pieces = pieces.withColumn("offset", F.lit("clash"))
     packed = pack_pieces(pieces.repartition(5), 100).collect()
     assert Counter(row[:3] for row in packed) == Counter(rows)
     assert gapless_sequences(packed, 100) <= 1.05 * sum(row[2] for row in rows) / 100
