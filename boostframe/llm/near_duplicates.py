@@ -47,7 +47,7 @@ def group_near_duplicates(
     buckets = summarize(banded, ["bucket"], F.min("doc_id").alias("host"), F.count("*").alias("members"))
     members = stage(banded.join(buckets.where("members > 1").hint("shuffle_hash"), "bucket"), "bucket-members")
     suspects = originals.select("doc_id", "n_shingles", "signature").join(members, "doc_id", "left_semi")
-    suspects = stage(texts.join(suspects.hint("shuffle_hash"), "doc_id"), "suspects")
+    suspects = stage(texts.join(suspects.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]), "suspects")
 
     linker = _Linker(minhash, suspects, tile_rows, meeting_shingles)
     families = connected_components(linker.link_with_first(members))

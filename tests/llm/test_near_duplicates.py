@@ -74,6 +74,11 @@ def test_one_unchanged_row_stays_of_repeated_rows_and_none_without_an_id(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_many_repeats_of_near_copies_count_as_one_document_each(spark):
+    docs = documents(spark, [prose(1, 100), edited(prose(1, 100), 50)] * 2000, [1, 2] * 2000)
+    assert sorted(map(tuple, group_near_duplicates(docs).collect())) == [(1, 96, 1, True), (2, 96, 1, False)]
+
+
 def test_report_equals_comparing_all_pairs(spark, data_dir):
     found = sorted(map(tuple, near_duplicate_report(spark, data_dir).collect()))
     assert found == by_comparing_all_pairs(stored_texts(data_dir))
