@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from boostframe.functions.columns import named
 from boostframe.llm.arrays import positions
 from boostframe.llm.shapes import identified_texts, summarize, text_or_empty
-from boostframe.llm.simhash import BLOCKS, block_flips, block_keys, window_fingerprints
+from boostframe.llm.simhash import BLOCKS, block_flips, block_keys, first_hit, window_fingerprints
 from boostframe.plans.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import stage
 
 # Item lengths are rounded down to these window sizes, so that the work per word does not grow with the benchmark.
 # They are odd, which leaves no bit of a fingerprint undecided.
 WINDOW_SIZES = (5, 7, 11, 15, 23, 31, 47, 63)
+# A long item is indexed by this many windows of each size and phase, spread evenly over it.
+WINDOWS_PER_PHASE = 4
 WORD = r"[\p{L}\p{N}]+"
 
 # The weight of a shingle that only one item has. Integer weights add up alike in any order.
@@ -58,11 +60,11 @@ def find_contamination(
     passages = _candidate_passages(texts, items, radius, stride, index_bytes)
     weights = _shingle_weights(items, shingle_words)
     weight_bytes = weights.agg(F.sum(F.octet_length("shingle") + 2 * ROW_OVERHEAD_BYTES)).first()[0] or 0
-    shingles = passages.select(
-        "doc_id", "item", "start", (F.col("start") + F.size("words")).alias("end"), _shingles(shingle_words)
-    )
+    shingles = _shingles(passages.withColumn("end", F.col("start") + F.size("words")), shingle_words)
     return (
         lookup(shingles, weights, ["item", "shingle"], weight_bytes)
+        .where(F.col("weight").isNotNull())
+        .distinct()
         .groupBy("doc_id", "item", "item_id", "item_weight", "start", "end")
         .agg((F.sum("weight") / F.col("item_weight")).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
@@ -84,15 +86,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
-def _shingles(length: int) -> Column:
-    starts = positions(F.size("words") - length + 1)
-    shingles = F.transform(starts, lambda start: F.concat_ws(" ", *(F.get("words", start + i) for i in range(length))))
-    return F.explode(F.array_distinct(shingles)).alias("shingle")
+def _shingles(rows: DataFrame, length: int) -> DataFrame:
+    """Each row once for every shingle of its `words`, which the `shingle` replaces."""
+    placed = rows.withColumn("first", F.explode(positions(F.size("words") - length + 1)))
+    shingle = F.concat_ws(" ", *(F.get("words", F.col("first") + offset) for offset in range(length)))
+    return placed.withColumn("shingle", shingle).drop("words", "first")
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """item, item_id, shingle, weight and the item's total weight."""
-    shingles = items.select("item", "item_id", F.xxhash64("words").alias("wording"), _shingles(shingle_words))
+    shingles = _shingles(items.withColumn("wording", F.xxhash64("words")), shingle_words).distinct()
     rarity = summarize(shingles, ["shingle"], F.ceil(_FULL_WEIGHT / F.count_distinct("wording")).alias("weight"))
     weighted = shingles.drop("wording").join(rarity, "shingle")
     totals = weighted.groupBy("item").agg(F.sum("weight").alias("item_weight"))
@@ -100,16 +103,16 @@ def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _candidate_passages(texts: DataFrame, items: DataFrame, radius: int, stride: int, index_bytes: int) -> DataFrame:
-    """doc_id, item, start and words of each passage that a fingerprint within `radius` aligns with an item."""
+    """doc_id, item, start and words of the passage that each pair of windows within `radius` points to."""
     length = F.size("words")
     own_sizes = F.slice(F.filter(F.lit(sorted(WINDOW_SIZES, reverse=True)), lambda size: size <= length), 1, 2)
     items = items.withColumn("own_sizes", own_sizes)
     each_size = items.select(F.explode("own_sizes").alias("size"), (length - F.array_min("own_sizes")).alias("room"))
     sizes, least_room = each_size.agg(F.collect_set("size"), F.min("room")).first()
     sizes = sizes or WINDOW_SIZES[:1]
-    # An item needs a window in each phase of the stride. Odd steps pass through all phases of a power of two.
+    # An item needs windows in each phase of the stride. Odd steps pass through all phases of a power of two.
     stride = 1 << min(stride, (least_room or 0) + 1).bit_length() - 1
-    step = F.expr(f"least((size(words) - size) DIV 2, size) DIV {stride} | 1")
+    step = F.expr(f"(size(words) - size) DIV {WINDOWS_PER_PHASE * stride} | 1")
     chosen = F.array_contains("own_sizes", F.col("size")) & (F.col("position") % step == 0)
     known = window_fingerprints(items, sizes).where(chosen)
     known = stage(
@@ -128,10 +131,11 @@ def _candidate_passages(texts: DataFrame, items: DataFrame, radius: int, stride:
     aligned = F.col("position") - F.col("offset")
     start = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", start + 1, aligned + F.col("item_words") - start)
+    is_hit = first_hit(F.col("key"), F.expr("fingerprint ^ known"), radius)
 
     def hits(part: int) -> DataFrame:
         entries = index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-        near = probes.join(F.broadcast(entries), "key").where(F.expr(f"bit_count(fingerprint ^ known) <= {radius:d}"))
+        near = probes.join(F.broadcast(entries), "key").where(is_hit)
         return stage(near.select("doc_id", "item", start.alias("start"), passage.alias("words")), "candidate-passages")
 
-    return reduce(DataFrame.unionByName, map(hits, range(parts))).distinct()
+    return reduce(DataFrame.unionByName, map(hits, range(parts)))

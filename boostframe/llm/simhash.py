@@ -11,6 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boostframe.functions.columns import all_of
+
 BLOCKS = 4
 BLOCK_BITS = 16
 
@@ -42,7 +44,7 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int = 1)
 
 def block_keys(size: Column, fingerprint: Column) -> Column:
     """One join key per block of the fingerprint: the window's size, the block's number and the block's bits."""
-    bits = [F.shiftright(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1) for block in range(BLOCKS)]
+    bits = _blocks(fingerprint)
     return F.array(*(F.shiftleft(size * BLOCKS + block, BLOCK_BITS).bitwiseOR(bits[block]) for block in range(BLOCKS)))
 
 
@@ -55,6 +57,17 @@ def block_flips(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in choices]
 
 
+def first_hit(key: Column, difference: Column, radius: int) -> Column:
+    """Whether two fingerprints that met under `key` are within `radius` bits, and met under no earlier block's key."""
+    block = F.shiftright(key, BLOCK_BITS) % BLOCKS
+    far = (F.bit_count(bits) > radius // BLOCKS for bits in _blocks(difference)[:-1])
+    return (F.bit_count(difference) <= radius) & all_of((block <= earlier) | apart for earlier, apart in enumerate(far))
+
+
+def _blocks(bits: Column) -> list[Column]:
+    return [F.shiftright(bits, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1) for block in range(BLOCKS)]
+
+
 class _BitCounter:
     """Writes the SQL that counts, for each of the 64 bit positions, how many of some longs have it set."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boostframe.llm.decontamination import WINDOW_SIZES, drop_contaminated, find_contamination
 from boostframe.llm.queries import contamination_report
-from boostframe.llm.simhash import block_flips, block_keys, window_fingerprints
+from boostframe.llm.simhash import block_flips, block_keys, first_hit, window_fingerprints
 from boostframe.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, assert_built_in_only, documents, edited, prose, stored_rows, stored_texts
 
@@ -27,12 +27,13 @@ def test_fingerprints_equal_the_majority_of_each_bit(spark):
 
 
 @pytest.mark.parametrize("radius", [3, 7, 9])
-def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
+def test_fingerprints_within_the_radius_are_reported_exactly_once(spark, radius):
     rng = random.Random(radius)
     rows = [(rng.getrandbits(63), sum(1 << bit for bit in rng.sample(range(63), radius))) for _ in range(2000)]
-    keys = (block_keys(F.lit(15), F.expr(value)) for value in ("~one", "~one ^ flips"))
-    for probes, indexed in small_table(spark, rows, "one long, flips long").select(*keys).collect():
-        assert set(probes) & {key ^ flip for key in indexed for flip in block_flips(radius)}
+    asked, known = (block_keys(F.lit(15), F.expr(value)) for value in ("~one", "~one ^ flips"))
+    accepted = F.filter(asked, lambda key: first_hit(key, F.col("flips"), radius))
+    for probes, indexed in small_table(spark, rows, "one long, flips long").select(accepted, known).collect():
+        assert len(set(probes) & {key ^ flip for key in indexed for flip in block_flips(radius)}) == 1
 
 
 @pytest.mark.parametrize("options", [{}, {"index_bytes": 100_000}])
