@@ -133,27 +133,27 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
 
 def _rule_spans(text: Column, rule: Rule) -> Column:
-    def verdicts(matches: Column) -> Column:
+    def rulings(matches: Column) -> Column:
         groups = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
-        return F.transform(groups, lambda group: _verdict(F.length(group) >= rule.min_length, F.lit(None)))
+        return F.transform(groups, lambda group: _ruling(F.length(group) >= rule.min_length, F.lit(None)))
 
-    return _spans(text, rule.pattern, verdicts)
+    return _spans(text, rule.pattern, rulings)
 
 
 def _entropy_spans(text: Column, kind: CharacterClass, allow_list: Sequence[str]) -> Column:
     def judge(candidate: Column) -> Column:
         allowed = any_of(candidate.rlike(pattern) for pattern in allow_list)
         entropy = F.when(~allowed, peak_entropy(candidate, kind.alphabet, kind.window))
-        return bind(entropy, lambda bits: _verdict(bits >= kind.min_bits, bits))
+        return bind(entropy, lambda bits: _ruling(bits >= kind.min_bits, bits))
 
     return _spans(text, kind.pattern, lambda candidates: F.transform(candidates, judge))
 
 
-def _verdict(reported: Column, entropy: Column) -> Column:
+def _ruling(reported: Column, entropy: Column) -> Column:
     return F.struct(reported.alias("reported"), entropy.cast("double").alias("entropy"))
 
 
-def _spans(text: Column, pattern: str, verdicts: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, pattern: str, rulings: Callable[[Column], Column]) -> Column:
     """The reported matches of `pattern`. A match ends where all matches so far and the gaps before them end."""
 
     def locate(matches: Column) -> Column:
@@ -164,8 +164,8 @@ def _spans(text: Column, pattern: str, verdicts: Callable[[Column], Column]) ->
         )
         judged = F.zip_with(
             places,
-            verdicts(matches),
-            lambda place, verdict: F.when(verdict.reported, place.withField("entropy", verdict.entropy)),
+            rulings(matches),
+            lambda place, ruling: F.when(ruling.reported, place.withField("entropy", ruling.entropy)),
         )
         return F.when(F.size(matches) > 0, F.array_compact(judged)).otherwise(F.array())
 
