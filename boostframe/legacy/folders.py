@@ -36,9 +36,9 @@ def decode_stage_folders(stages: DataFrame, ensembles: EnsembleStore) -> DataFra
     """The stages in the current format, each with its first `fault`. An unknown ensemble leaves a null id."""
     name, end = F.split_part("folder", F.lit("_"), F.lit(2)), F.col("payload_end")
     ensemble_name = read_text(F.col("payload"), end + 2, read_unsigned(F.col("payload"), end, 2))
-    parsed = with_payload(with_identity(stages)).withColumns(
-        {"ensemble_name": ensemble_name, "data": json_object(F.col("data_json"))}
-    )
+    # A generator keeps the optimizer from tracing the join key back through all the payload's offsets.
+    named = with_payload(with_identity(stages)).withColumn("ensemble_name", F.explode(F.array(ensemble_name)))
+    parsed = named.withColumn("data", json_object(F.col("data_json")))
     ids = ensembles.headers.groupBy("ensemble_name").agg(F.min("ensemble_id").alias("ensemble_id"))
     id_bytes = ensembles.headers.agg(F.sum(F.octet_length("ensemble_name") + ROW_OVERHEAD_BYTES)).first()[0] or 0
     has_files = F.col("has_metadata") & (F.col("data").isNotNull() | ~name.isin(*FITTED_NAMES))
