@@ -29,6 +29,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) ->
     for batch in batches:
         for start, stop in spans_of_size(row_bytes(batch[column]), limit):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and Arrow's allocator would hold on to its peak through all later jobs.
+        pa.default_memory_pool().release_unused()
 
 
 def group_edges(keys: np.ndarray) -> np.ndarray:
