@@ -98,7 +98,7 @@ def format_chats(
     ends = running_sums(F.transform("texts", lambda text: F.length(text)))
     return (
         records.select("conv_id", part.alias("part"), "position", "layout", "turns")
-        .repartition("conv_id", "part")
+        .repartition("conv_id", *["part"] if part_positions else [])
         .groupBy("conv_id", "part")
         .agg(in_order.alias("records"), F.count_if(F.isnull("layout")).alias("n_unmapped"))
         .withColumn("turns", F.transform(F.flatten("records.turns"), rendered))

@@ -8,7 +8,7 @@ from boostframe.llm.chat_layouts import Fields, Layout, canonical_turns, record_
 from boostframe.llm.chat_template import ChatTemplate, format_chats
 from boostframe.llm.queries import chat_report
 from boostframe.sources.tables import small_table
-from tests.llm.corpus import assert_built_in_only, with_clashes
+from tests.llm.corpus import assert_built_in_only, plan_of, with_clashes
 
 # All chat turns in this file are made up for the tests.
 EXCHANGE = [("user", "Hi"), ("assistant", "Yes")]
@@ -83,6 +83,12 @@ def test_parts_concatenate_to_the_whole_and_no_rows_give_none(spark):
     assert chat_report(records(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("part_positions", [None, 4])
+def test_turns_are_shuffled_once(spark, part_positions):
+    turns = canonical_turns(turn_records(spark, [(1, 0, "user", "Hi")]), position_col="turn")
+    assert plan_of(format_chats(turns, part_positions=part_positions)).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("reserved", ["#", "a\\b", "s>x", "<s>>", "##"])
 def test_control_strings_that_could_not_be_escaped_are_refused(reserved):
     with pytest.raises(ValueError, match="control string"):
