@@ -43,8 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """As `materialize`, but into a new Parquet table, which is compressed and can be read column by column."""
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """As `materialize`, but into a new Parquet table, which is compressed and can be read column by column.
+
+    `partition_by` may name the last column; a filter on it then opens only the files that it needs.
+    """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

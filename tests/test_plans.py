@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boostframe.datasets import MEASUREMENTS
 from boostframe.plans.joins import BROADCAST_BYTES, lookup
-from boostframe.plans.lineage import scratch_path, shared_folder
+from boostframe.plans.lineage import scratch_path, shared_folder, stage
 from boostframe.plans.paging import pages
 from boostframe.plans.quantiles import cut_points
 from boostframe.plans.running import SLICE, running_totals
@@ -86,6 +86,14 @@ def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+@pytest.mark.parametrize("count", [0, 9])
+def test_a_table_staged_in_partitions_keeps_its_rows_and_types(spark, count):
+    rows = spark.range(count).withColumn("part", F.col("id") % 3)
+    staged = stage(rows, "numbers", partition_by="part")
+    assert staged.dtypes == rows.dtypes and all("/part=" in path for path in staged.inputFiles())
+    assert sorted(staged.where("part = 1").collect()) == rows.where("part = 1").collect()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
