@@ -2,13 +2,17 @@
 
 Windows of the sizes of the benchmark's items slide over every whole document. Their SimHash fingerprints are looked
 up in a multi-index of the items' own. A hit places the item in the document, and the passage of the item's length at
-that place is then compared with it exactly. The corpus is scanned but never shuffled.
+that place is then compared with it exactly.
+
+The index is broadcast, so the corpus is scanned once and not shuffled. An index beyond the broadcast bound is cut into
+parts, and two scans deal the documents out to the parts that concern them, however many parts there are.
 """
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boostframe.functions.columns import named
@@ -51,14 +55,15 @@ def find_contamination(
 
     Items of fewer than five words, or without a whole shingle, match nothing, and neither do null or empty texts and
     documents without an id. Repeated documents and items count once; a null item_id is reported as null. The index
-    is broadcast in parts of about `index_bytes`, with one scan of the documents for each part.
+    is broadcast in parts of about `index_bytes`, which never changes the result.
     """
     items = benchmark.select("item_id", _words(text_or_empty("text")).alias("words")).distinct()
     items = items.where(F.size("words") >= max(shingle_words, WINDOW_SIZES[0]))
     items = stage(items.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
-    texts = identified_texts(docs, id_col, text_col).select("doc_id", _words(F.col("text")).alias("words"))
-    passages = _candidate_passages(texts, items, radius, stride, index_bytes)
     weights = _shingle_weights(items, shingle_words)
+    index = _WindowIndex.of(items, radius, stride, index_bytes)
+    shares = _deal(identified_texts(docs, id_col, text_col), index.parts, weights, shingle_words, min_similarity)
+    passages = reduce(DataFrame.unionByName, (index.passages(texts, part) for part, texts in enumerate(shares)))
     weight_bytes = weights.agg(F.sum(F.octet_length("shingle") + 2 * ROW_OVERHEAD_BYTES)).first()[0] or 0
     shingles = _shingles(passages.withColumn("end", F.col("start") + F.size("words")), shingle_words)
     return (
@@ -86,6 +91,10 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
+def _worded(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", _words(F.col("text")).alias("words"))
+
+
 def _shingles(rows: DataFrame, length: int) -> DataFrame:
     """Each row once for every shingle of its `words`, which the `shingle` replaces."""
     placed = rows.withColumn("first", F.explode(positions(F.size("words") - length + 1)))
@@ -102,40 +111,85 @@ def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     return stage(weighted.join(totals, "item"), "shingle-weights")
 
 
-def _candidate_passages(texts: DataFrame, items: DataFrame, radius: int, stride: int, index_bytes: int) -> DataFrame:
-    """doc_id, item, start and words of the passage that each pair of windows within `radius` points to."""
-    length = F.size("words")
-    own_sizes = F.slice(F.filter(F.lit(sorted(WINDOW_SIZES, reverse=True)), lambda size: size <= length), 1, 2)
-    items = items.withColumn("own_sizes", own_sizes)
-    each_size = items.select(F.explode("own_sizes").alias("size"), (length - F.array_min("own_sizes")).alias("room"))
-    sizes, least_room = each_size.agg(F.collect_set("size"), F.min("room")).first()
-    sizes = sizes or WINDOW_SIZES[:1]
-    # An item needs windows in each phase of the stride. Odd steps pass through all phases of a power of two.
-    stride = 1 << min(stride, (least_room or 0) + 1).bit_length() - 1
-    step = F.expr(f"(size(words) - size) DIV {WINDOWS_PER_PHASE * stride} | 1")
-    chosen = F.array_contains("own_sizes", F.col("size")) & (F.col("position") % step == 0)
-    known = window_fingerprints(items, sizes).where(chosen)
-    known = stage(
-        known.selectExpr("item", "size(words) AS item_words", "position AS offset", "size", "fingerprint AS known"),
-        "item-fingerprints",
-    )
-    flips = block_flips(radius)
-    parts = max(1, math.ceil(known.count() * BLOCKS * len(flips) * ROW_OVERHEAD_BYTES / index_bytes))
-    index = (
-        known.withColumn("key", F.explode(block_keys(F.col("size"), F.col("known"))))
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .selectExpr("item", "item_words", "offset", "known", "key ^ flip AS key")
+def _part_of_item(parts: int) -> Column:
+    return F.pmod("item", F.lit(parts))
+
+
+def _deal(
+    texts: DataFrame, parts: int, weights: DataFrame, shingle_words: int, min_similarity: float
+) -> list[DataFrame]:
+    """For each part of the index, the texts in which one of its items could reach `min_similarity`.
+
+    An item's shingles are taken, heaviest first, until the rest weigh too little to reach it. Every match holds one
+    of those taken, so no match is lost, and wording that many items share draws no document.
+    """
+    if parts == 1:
+        return [texts]
+    lightest_first = Window.partitionBy("item").orderBy("weight", F.xxhash64("shingle"))
+    routes = (
+        weights.withColumn("reachable", F.sum("weight").over(lightest_first) / F.col("item_weight"))
+        .where(F.col("reachable") >= min_similarity)
+        .groupBy(F.xxhash64("shingle").alias("gram"))
+        .agg(F.collect_set(_part_of_item(parts)).alias("parts"))
     )
-    windows = window_fingerprints(texts, sizes, stride)
-    probes = windows.withColumn("key", F.explode(block_keys(F.col("size"), F.col("fingerprint"))))
-    aligned = F.col("position") - F.col("offset")
-    start = F.greatest(aligned, F.lit(0))
-    passage = F.slice("words", start + 1, aligned + F.col("item_words") - start)
-    is_hit = first_hit(F.col("key"), F.expr("fingerprint ^ known"), radius)
-
-    def hits(part: int) -> DataFrame:
-        entries = index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-        near = probes.join(F.broadcast(entries), "key").where(is_hit)
-        return stage(near.select("doc_id", "item", start.alias("start"), passage.alias("words")), "candidate-passages")
-
-    return reduce(DataFrame.unionByName, map(hits, range(parts)))
+    grams = _shingles(_worded(texts), shingle_words).select("doc_id", F.xxhash64("shingle").alias("gram"))
+    wanted = _once_per_part(grams, routes, "gram").groupBy("doc_id").agg(F.collect_set("part").alias("parts"))
+    dealt = stage(_once_per_part(texts, wanted, "doc_id").hint("rebalance", "part"), "dealt-documents", "part")
+    return [dealt.where(F.col("part") == part) for part in range(parts)]
+
+
+def _once_per_part(rows: DataFrame, routes: DataFrame, key: str) -> DataFrame:
+    """Each row once for every `part` among the `parts` that `routes` lists for its key."""
+    routes = stage(routes, "routes")
+    route_bytes = routes.agg(F.sum(ROW_OVERHEAD_BYTES + 8 * F.size("parts"))).first()[0] or 0
+    return lookup(rows, routes, [key], route_bytes).select(*rows.columns, F.explode("parts").alias("part"))
+
+
+@dataclass(frozen=True)
+class _WindowIndex:
+    """The fingerprints of the items' windows, and the `sizes` and `stride` at which documents must be probed."""
+
+    known: DataFrame
+    sizes: tuple[int, ...]
+    stride: int
+    radius: int
+    parts: int
+
+    @classmethod
+    def of(cls, items: DataFrame, radius: int, stride: int, part_bytes: int) -> "_WindowIndex":
+        length = F.size("words")
+        own_sizes = F.slice(F.filter(F.lit(sorted(WINDOW_SIZES, reverse=True)), lambda size: size <= length), 1, 2)
+        items = items.withColumn("own_sizes", own_sizes)
+        rooms = items.select(F.explode("own_sizes").alias("size"), (length - F.array_min("own_sizes")).alias("room"))
+        sizes, least_room = rooms.agg(F.collect_set("size"), F.min("room")).first()
+        sizes = tuple(sizes) or WINDOW_SIZES[:1]
+        # An item needs windows in each phase of the stride. Odd steps pass through all phases of a power of two.
+        stride = 1 << min(stride, (least_room or 0) + 1).bit_length() - 1
+        step = F.expr(f"(size(words) - size) DIV {WINDOWS_PER_PHASE * stride} | 1")
+        known = (
+            window_fingerprints(items, sizes)
+            .where(F.array_contains("own_sizes", F.col("size")) & (F.col("position") % step == 0))
+            .selectExpr("item", "size(words) AS item_words", "position AS offset", "size", "fingerprint AS known")
+        )
+        known = stage(known, "item-fingerprints")
+        index_bytes = known.count() * BLOCKS * len(block_flips(radius)) * ROW_OVERHEAD_BYTES
+        return cls(known, sizes, stride, radius, max(1, math.ceil(index_bytes / part_bytes)))
+
+    def passages(self, texts: DataFrame, part: int) -> DataFrame:
+        """doc_id, item, start and words of the passage that each pair of windows within the radius points to."""
+        entries = (
+            self.known.where(_part_of_item(self.parts) == part)
+            .withColumn("key", F.explode(block_keys(F.col("size"), F.col("known"))))
+            .withColumn("flip", F.explode(F.lit(block_flips(self.radius))))
+            .selectExpr("item", "item_words", "offset", "known", "key ^ flip AS key")
+        )
+        aligned = F.col("position") - F.col("offset")
+        start = F.greatest(aligned, F.lit(0))
+        passage = F.slice("words", start + 1, aligned + F.col("item_words") - start)
+        hits = (
+            window_fingerprints(_worded(texts), self.sizes, self.stride)
+            .withColumn("key", F.explode(block_keys(F.col("size"), F.col("fingerprint"))))
+            .join(F.broadcast(entries), "key")
+            .where(first_hit(F.col("key"), F.expr("fingerprint ^ known"), self.radius))
+        )
+        return stage(hits.select("doc_id", "item", start.alias("start"), passage.alias("words")), "candidate-passages")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from boostframe.llm.decontamination import WINDOW_SIZES, drop_contaminated, find_contamination
 from boostframe.llm.queries import contamination_report
 from boostframe.llm.simhash import block_flips, block_keys, first_hit, window_fingerprints
+from boostframe.plans import joins
 from boostframe.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, assert_built_in_only, documents, edited, prose, stored_rows, stored_texts
 
@@ -77,6 +78,34 @@ def test_an_instruction_that_many_items_share_does_not_contaminate(spark):
     assert [row[:2] for row in found.collect()] == [(1, 3)]
 
 
+@pytest.mark.parametrize("broadcast_bytes, scans", [(joins.BROADCAST_BYTES, 2), (-1, 4)])
+def test_an_index_in_many_parts_finds_the_same_in_a_fixed_number_of_scans(spark, monkeypatch, broadcast_bytes, scans):
+    items = [f"{prose(-9, 8 * (n % 2))} {prose(n, 24)}".split() for n in range(24)]
+    # Cut-off copies lie above, at and below the threshold, and lack either end of their item.
+    texts = [" ".join(words) for item in items for cut in (4, 5, 6) for words in (item[cut:], item[:-cut])]
+    texts += [" ".join(sum(items, [])), prose(-1, 500), *ODD_TEXTS]
+    docs, listed = documents(spark, texts), benchmark(spark, enumerate(map(" ".join, items)))
+    expected = sorted(find_contamination(docs, listed).collect())
+    assert min(row.similarity for row in expected) == 0.75
+
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    counted = docs.select("doc_id", "text").mapInArrow(count_rows, "doc_id long, text string")
+    assert sorted(find_contamination(counted, listed, index_bytes=220_000).collect()) == expected
+    assert rows_read.value == scans * len(texts)
+
+
+def test_an_index_in_parts_that_concern_no_document(spark):
+    listed = benchmark(spark, [(n, prose(n, 24)) for n in range(2)])
+    assert find_contamination(documents(spark, ODD_TEXTS), listed, index_bytes=60_000).collect() == []
+
+
 def test_the_filter_on_repeated_rows_null_ids_and_empty_tables(spark):
     item = prose(1, 20)
     docs, listed = documents(spark, [item, item, "a", "a", "b"], [1, 1, 2, 2, None]), benchmark(spark, [(None, item)])
