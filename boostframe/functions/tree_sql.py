@@ -1,6 +1,6 @@
 """Small trees as Spark SQL expressions, which run as generated code inside the JVM."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 
@@ -36,6 +36,12 @@ def leaf_number_sql(header: Header, nodes: Mapping[int, Node]) -> str:
     return _walk_sql(header, nodes, str)
 
 
+def leaf_place_sql(header: Header, nodes: Mapping[int, Node], leaves: Sequence[int]) -> str:
+    """The position in `leaves` of the leaf that a row reaches, or -1. Unlike a node number, it fits at any depth."""
+    places = {node_no: str(place) for place, node_no in enumerate(leaves)}
+    return _walk_sql(header, nodes, lambda node_no: places.get(node_no, "-1"))
+
+
 def leaf_value_sql(header: Header, nodes: Mapping[int, Node]) -> str:
     return _walk_sql(header, nodes, lambda node_no: double_sql(nodes[node_no].leaf_value))
 

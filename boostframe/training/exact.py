@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boostframe.ensemble import BINARY, MULTICLASS, Ensemble, Header, Node, Tree
 from boostframe.functions.columns import named
 from boostframe.functions.links import sigmoid
-from boostframe.functions.tree_sql import double_sql, leaf_number_sql, leaf_value_sql, slot_name, slot_sql
+from boostframe.functions.tree_sql import double_sql, leaf_place_sql, leaf_value_sql, slot_name, slot_sql
 from boostframe.functions.vectors import as_array
 from boostframe.plans.lineage import materialize
 from boostframe.plans.running import SLICE, running_totals
@@ -106,15 +106,16 @@ def _grow(cells: DataFrame, header: Header, settings: Settings) -> dict[int, Nod
     slots = [F.col(slot_name(slot)) for slot in range(header.num_features)]
     nodes, open_nodes = {0: Node()}, [0]
     for _ in range(settings.max_depth):
-        placed = cells.withColumn("node_no", F.expr(leaf_number_sql(header, nodes)))
-        splits = best_splits(placed.where(F.col("node_no").isin(open_nodes)), slots, settings, ["node_no"])
-        open_nodes = []
+        level, open_nodes = open_nodes, []
+        placed = cells.withColumn("node_no", F.expr(leaf_place_sql(header, nodes, level)))
+        splits = best_splits(placed.where("node_no >= 0"), slots, settings, ["node_no"])
         for split in splits.where(F.col("gain") > settings.gamma).collect():
-            left_no, right_no = 2 * split.node_no + 1, 2 * split.node_no + 2
+            node_no = level[split.node_no]
+            left_no, right_no = 2 * node_no + 1, 2 * node_no + 2
             nodes[left_no] = leaf(split.left_gradient, split.left_hessian)
             nodes[right_no] = leaf(split.right_gradient, split.right_hessian)
             cover = split.left_hessian + split.right_hessian
-            nodes[split.node_no] = Node(
+            nodes[node_no] = Node(
                 split.feature_no, split.threshold, split.missing_left, left_no, right_no, gain=split.gain, cover=cover
             )
             open_nodes += [left_no, right_no]

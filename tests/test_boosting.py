@@ -7,6 +7,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from boostframe import Settings, train
+from boostframe.ensemble import Node
+from boostframe.functions.tree_sql import leaf_place_sql, slot_name
 from boostframe.kernels.sampling import draw_rows
 from boostframe.kernels.scorer import Scorer
 from boostframe.sources.tables import small_table
@@ -184,6 +186,16 @@ def test_trees_may_be_deeper_than_their_node_numbers_reach(spark):
     assert Scorer(ensemble).margins(x)[:, 0] == pytest.approx(y)
 
 
+def test_rows_find_their_open_node_below_any_depth(spark):
+    nodes, node_no = {}, 0
+    for depth in range(70):
+        left_no, right_no = 2 * node_no + 1, 2 * node_no + 2
+        nodes |= {node_no: Node(0, depth, True, left_no, right_no), left_no: Node(), right_no: Node()}
+        node_no = right_no
+    place = leaf_place_sql(SMALL.header(1), nodes, [left_no, right_no])
+    assert [row[0] for row in spark.range(68, 71).toDF(slot_name(0)).selectExpr(place).collect()] == [-1, 0, 1]
+
+
 def test_a_sentinel_is_missing_in_training_and_in_scoring(spark):
     x, y = learning_problem(2)
     marked = np.where(np.isnan(x), -99.0, x)
