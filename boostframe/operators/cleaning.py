@@ -1,4 +1,4 @@
-"""Incomplete rows: dropping them, and reporting what that costs."""
+"""Dropping copies and incomplete rows, and reporting what the latter costs."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostframe.functions.columns import any_of, count_true, is_missing, named
+from boostframe.plans.sieve import frequent_keys, sift
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, for wide rows of which few are copies: those with a key of their own are not shuffled."""
+    maybe_copied, single = sift(rows, key, frequent_keys(rows, key))
+    return single.unionByName(maybe_copied.dropDuplicates([key]))
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Setting aside, before a shuffle, the rows that it cannot concern."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boostframe.functions.columns import named
+from boostframe.plans.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES
+from boostframe.plans.lineage import stage
+
+# The most rows of a sieve, each a word of 64 bits. That many fit in a broadcast, whatever the number of keys.
+SIEVE_WORDS = BROADCAST_BYTES // ROW_OVERHEAD_BYTES
+# A sieve with a larger share of its bits set would spare too few rows to pay for reading them twice.
+MAX_FILL = 0.5
+
+
+def sift(rows: DataFrame, key: str, wanted: DataFrame, words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `key` may stand in `wanted` and those whose key does not.
+
+    Each wanted key sets one bit of a bitmap of fixed size. So the first part has every row of a wanted key, and those
+    of some other keys too; rows with equal keys, or with null keys, stay together. Keys too many for the bitmap put
+    all rows into the first part.
+    """
+    digest = F.xxhash64(named(key))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    alike = wanted.select(named(key).try_cast(rows.schema[key].dataType).alias(key))
+    sieve = stage(alike.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits")), "sieve")
+    bits_set = sieve.agg(F.sum(F.bit_count("_sieve_bits"))).first()[0]
+    if not bits_set:
+        return rows.limit(0), rows
+    if bits_set > MAX_FILL * 64 * words:
+        return rows, rows.limit(0)
+    caught = (word == F.col("_sieve_word")) & (bit.bitwiseAND(F.col("_sieve_bits")) != 0)
+    return rows.join(F.broadcast(sieve), caught, "left_semi"), rows.join(F.broadcast(sieve), caught, "left_anti")
+
+
+def frequent_keys(rows: DataFrame, key: str, more_than: int = 1) -> DataFrame:
+    """The values of `key`, null included, that `more_than` rows have. Only that column is read and shuffled."""
+    counts = rows.groupBy(named(key).alias("value")).count()
+    return counts.where(F.col("count") > more_than).select(F.col("value").alias(key))
