@@ -14,12 +14,14 @@ from boostframe.llm.neighbours import quantize, top_k_join
 from boostframe.llm.packing import pack_pieces, tokenize_pieces
 from boostframe.llm.repeated_passages import remove_repeated_passages
 from boostframe.llm.secret_scan import RULES, scan_secrets
+from boostframe.plans.sieve import frequent_keys, sift
 from boostframe.sources.folders import Folder
 from boostframe.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
+CHAT_PART_TURNS = 1024
 
 # A Parquet file below this size is usually one row group, which only one task can read.
 SMALL_FILE_BYTES = 128 << 20
@@ -106,27 +108,46 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k_join(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
-def chat_report(records: DataFrame) -> DataFrame:
-    """Format chat records (conv_id, turn, record), and digest the turns and the loss text as read back from that."""
+def chat_report(records: DataFrame, part_turns: int = CHAT_PART_TURNS) -> DataFrame:
+    """Format chat records (conv_id, turn, record), and digest the turns and the loss text as read back from that.
+
+    A conversation of more than `part_turns` records is formatted and read back in parts, on many tasks. Only the two
+    texts to be digested are then joined end to end, since SHA-256 cannot be put together from the digests of parts.
+    """
     template = ChatTemplate()
-    chats = format_chats(canonical_turns(records, position_col="turn"), template)
-    read_back = chats.select(
-        "conv_id",
-        template.parse(F.col("formatted")).alias("turns"),
-        template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss_text"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    turns = canonical_turns(records, position_col="turn")
+    maybe_long, short = sift(turns, "conv_id", frequent_keys(records, "conv_id", part_turns))
+    whole = _read_back(format_chats(short, template), template).drop("part")
+    parts = _read_back(format_chats(maybe_long, template, part_positions=part_turns), template)
+    joined = parts.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.expr("listagg(listing) WITHIN GROUP (ORDER BY part NULLS LAST) AS listing"),
+        F.expr("listagg(loss_text) WITHIN GROUP (ORDER BY part NULLS LAST) AS loss_text"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
+    return whole.unionByName(joined).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("listing", 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _read_back(chats: DataFrame, template: ChatTemplate) -> DataFrame:
+    """From each formatted text: its turns, counted and listed line by line, and the text under its loss mask."""
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return chats.withColumn("turns", template.parse(F.col("formatted"))).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("listing"),
+        template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss_text"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and the highest similarity to one."""
     docs = read(spark, sf_dir, "documents")

@@ -1,12 +1,13 @@
 import hashlib
 import json
 import random
+import re
 
 import pytest
 
 from boostframe.llm.chat_layouts import Fields, Layout, canonical_turns, record_shapes
 from boostframe.llm.chat_template import ChatTemplate, format_chats
-from boostframe.llm.queries import chat_report
+from boostframe.llm.queries import CHAT_PART_TURNS, chat_report
 from boostframe.sources.tables import small_table
 from tests.llm.corpus import assert_built_in_only, plan_of, with_clashes
 
@@ -57,14 +58,15 @@ def test_formatted_text_and_loss_mask_by_hand(spark):
     assert [chat.formatted[start:end] for start, end in chat.loss_spans] == [r"<\/s>𝒳"]
 
 
-def test_any_text_survives_the_round_trip(spark):
+@pytest.mark.parametrize("part_turns", [4, CHAT_PART_TURNS])
+def test_any_text_survives_the_round_trip(spark, part_turns):
     rng = random.Random(2)
     pieces = [*ChatTemplate().controls, "\\", "<", "/s>", "<\\", "$1", "\n", "\ufeff", "𝒳", "\0", "ok"]
     noise = ["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(200)] + [None] * 9
     roles = ["user", "assistant", "assistant", "system", None, "</s>\\"]
     rows = [(rng.choice([*range(30), None]), rng.choice([*range(9), None]), rng.choice(roles), text) for text in noise]
     rows += [*rows[:5], (40, 0, "assistant", "long </s> " * 100_000), *((41, n, "assistant", "é") for n in range(3000))]
-    report = chat_report(turn_records(spark, rows))
+    report = chat_report(turn_records(spark, rows), part_turns)
     assert_built_in_only(report)
     found = {row.conv_id: row[1:5] for row in report.collect()}
     assert set(found) == {row[0] for row in rows}
@@ -89,6 +91,13 @@ def test_turns_are_shuffled_once(spark, part_positions):
     assert plan_of(format_chats(turns, part_positions=part_positions)).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("length, is_split", [(4, False), (5, True)])
+def test_the_report_spreads_only_long_conversations_over_tasks(spark, length, is_split):
+    report = chat_report(turn_records(spark, [(1, n, "user", "Hi") for n in range(length)]), part_turns=4)
+    assert bool(re.search(r"hashpartitioning\(conv_id#\w+, part#", plan_of(report))) == is_split
+    assert [row.n_turns for row in report.collect()] == [length]
+
+
 @pytest.mark.parametrize("reserved", ["#", "a\\b", "s>x", "<s>>", "##"])
 def test_control_strings_that_could_not_be_escaped_are_refused(reserved):
     with pytest.raises(ValueError, match="control string"):
