@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boostframe.functions.vectors import assemble, element
+from boostframe.operators.cleaning import drop_copies
 from boostframe.operators.dictionaries import Dictionary, dictionaries_in, encode
 from boostframe.plans.lineage import materialize, scratch_path
 from boostframe.sources.file_trees import write_files
@@ -68,7 +69,7 @@ def classed_flowers(spark: SparkSession, data_dir: str, unknown: str = "skip") -
 
 
 def distinct_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feature_bags").dropDuplicates(["bag_id"])
+    return drop_copies(read_table(spark, data_dir, "feature_bags"), "bag_id")
 
 
 def passenger_encoder(spark: SparkSession, data_dir: str) -> PipelineModel:
