@@ -19,6 +19,7 @@ from boostframe.llm.kernels.minhash import SKETCHES, VISITS, MinHash
 from boostframe.llm.shapes import identified_texts, map_groups, summarize
 from boostframe.operators.splitting import key_draw
 from boostframe.plans.lineage import stage
+from boostframe.plans.sieve import sift
 
 
 def group_near_duplicates(
@@ -47,7 +48,8 @@ def group_near_duplicates(
     buckets = summarize(banded, ["bucket"], F.min("doc_id").alias("host"), F.count("*").alias("members"))
     members = stage(banded.join(buckets.where("members > 1").hint("shuffle_hash"), "bucket"), "bucket-members")
     suspects = originals.select("doc_id", "n_shingles", "signature").join(members, "doc_id", "left_semi")
-    suspects = stage(texts.join(suspects.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]), "suspects")
+    needed, _ = sift(texts, "doc_id", members)
+    suspects = stage(needed.join(suspects.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]), "suspects")
 
     linker = _Linker(minhash, suspects, tile_rows, meeting_shingles)
     families = connected_components(linker.link_with_first(members))
