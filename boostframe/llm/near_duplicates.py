@@ -19,7 +19,7 @@ from boostframe.llm.kernels.minhash import SKETCHES, VISITS, MinHash
 from boostframe.llm.shapes import identified_texts, map_groups, summarize
 from boostframe.operators.splitting import key_draw
 from boostframe.plans.lineage import stage
-from boostframe.plans.sieve import sift
+from boostframe.plans.sieve import frequent_keys, sift
 
 
 def group_near_duplicates(
@@ -65,16 +65,21 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """One unchanged row for each group of `group_near_duplicates`: that with the smallest id."""
-    kept = group_near_duplicates(docs, id_col=id_col, **options).where("kept").select("doc_id")
-    return (
-        docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
-        .repartition("doc_id")
-        .join(kept, "doc_id", "left_semi")
+    """One unchanged row for each group of `group_near_duplicates`: that with the smallest id.
+
+    Rows without an id go. Those that surely stay, having an id that is neither dropped nor repeated, are not shuffled.
+    """
+    groups = group_near_duplicates(docs, id_col=id_col, **options)
+    dropped = stage(groups.where("NOT kept").select("doc_id"), "dropped-documents")
+    rows = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row")).dropna(subset="doc_id")
+    doubtful, certain = sift(rows, "doc_id", dropped.unionByName(frequent_keys(rows, "doc_id")))
+    cleared = (
+        doubtful.repartition("doc_id")
+        .join(dropped, "doc_id", "left_anti")
         .withColumn("copy_no", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
         .where("copy_no = 1")
-        .select("row.*")
     )
+    return certain.unionByName(cleared.drop("copy_no")).select("row.*")
 
 
 class _Linker:
