@@ -17,9 +17,9 @@ from boostframe.functions.columns import named
 from boostframe.llm.components import connected_components
 from boostframe.llm.kernels.minhash import SKETCHES, VISITS, MinHash
 from boostframe.llm.shapes import identified_texts, map_groups, summarize
+from boostframe.llm.sieve import frequent_keys, sift
 from boostframe.operators.splitting import key_draw
 from boostframe.plans.lineage import stage
-from boostframe.plans.sieve import frequent_keys, sift
 
 
 def group_near_duplicates(

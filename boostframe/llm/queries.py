@@ -14,7 +14,7 @@ from boostframe.llm.neighbours import quantize, top_k_join
 from boostframe.llm.packing import pack_pieces, tokenize_pieces
 from boostframe.llm.repeated_passages import remove_repeated_passages
 from boostframe.llm.secret_scan import RULES, scan_secrets
-from boostframe.plans.sieve import frequent_keys, sift
+from boostframe.llm.sieve import frequent_keys, sift
 from boostframe.sources.folders import Folder
 from boostframe.sources.tables import table_path
 
