@@ -1,11 +1,12 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
 Windows of the sizes of the benchmark's items slide over every whole document. Their SimHash fingerprints are looked
-up in a multi-index of the items' own. A hit places the item in the document, and the passage of the item's length at
-that place is then compared with it exactly.
+up in a multi-index of the items' own. A hit makes the document a candidate, and all its shingles are then compared
+with the items' exactly.
 
-The index is broadcast, so the corpus is scanned once and not shuffled. An index beyond the broadcast bound is cut into
-parts, and two scans deal the documents out to the parts that concern them, however many parts there are.
+The index is broadcast, so the corpus is not shuffled: one scan searches it and another picks out the candidates. An
+index beyond the broadcast bound is cut into parts, and two scans deal the documents out to the parts that concern
+them, however many parts there are.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from boostframe.functions.columns import named
 from boostframe.llm.arrays import positions
 from boostframe.llm.shapes import identified_texts, summarize, text_or_empty
+from boostframe.llm.sieve import sift
 from boostframe.llm.simhash import BLOCKS, block_flips, block_keys, first_hit, window_fingerprints
 from boostframe.plans.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import stage
@@ -46,12 +48,14 @@ def find_contamination(
 ) -> DataFrame:
     """For each document and each item of `benchmark` (item_id, text) in it, return the best passage.
 
-    The columns are doc_id, item_id, start and end (in words from 0, end exclusive) and similarity; ties go to the
-    earliest passage. Words are lower-cased runs of letters and digits. An item is fingerprinted along its whole length,
-    at its own window size and the next smaller one. A document's windows start every `stride` words, or closer where
-    the shortest item needs it, so a verbatim copy is always found wherever it starts, and so is every passage with
-    a window within `radius` bits. The similarity is the weighted share of the item's distinct shingles that the
-    passage has. A shingle that n different items share weighs 1/n, so common instructions count for little.
+    The columns are doc_id, item_id, start and end (in words from 0, end exclusive) and similarity. Words are
+    lower-cased runs of letters and digits. The similarity is the weighted share of the item's distinct shingles that
+    the document has, however far apart. A shingle that n different items share weighs 1/n, so common instructions
+    count for little. The passage is the shortest that holds all the shingles found; ties go to the earliest.
+
+    An item is fingerprinted along its whole length, at its own window size and the next smaller one. A document's
+    windows start every `stride` words, or closer where the shortest item needs it, so a verbatim copy is always found
+    wherever it starts, and so is every passage with a window within `radius` bits.
 
     Items of fewer than five words, or without a whole shingle, match nothing, and neither do null or empty texts and
     documents without an id. Repeated documents and items count once; a null item_id is reported as null. The index
@@ -61,20 +65,19 @@ def find_contamination(
     items = items.where(F.size("words") >= max(shingle_words, WINDOW_SIZES[0]))
     items = stage(items.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
     weights = _shingle_weights(items, shingle_words)
-    index = _WindowIndex.of(items, radius, stride, index_bytes)
-    shares = _deal(identified_texts(docs, id_col, text_col), index.parts, weights, shingle_words, min_similarity)
-    passages = reduce(DataFrame.unionByName, (index.passages(texts, part) for part, texts in enumerate(shares)))
     weight_bytes = weights.agg(F.sum(F.octet_length("shingle") + 2 * ROW_OVERHEAD_BYTES)).first()[0] or 0
-    shingles = _shingles(passages.withColumn("end", F.col("start") + F.size("words")), shingle_words)
+    index = _WindowIndex.of(items, radius, stride, weight_bytes, index_bytes)
+    shares = _deal(identified_texts(docs, id_col, text_col), index.parts, weights, shingle_words, min_similarity)
+    matches = (
+        _matches(index.candidates(texts, part), weights.where(_part_of_item(index.parts) == part), shingle_words)
+        for part, texts in enumerate(shares)
+    )
+    length = F.col("end") - F.col("start")
     return (
-        lookup(shingles, weights, ["item", "shingle"], weight_bytes)
-        .where(F.col("weight").isNotNull())
-        .distinct()
-        .groupBy("doc_id", "item", "item_id", "item_weight", "start", "end")
-        .agg((F.sum("weight") / F.col("item_weight")).alias("similarity"))
+        _passages(reduce(DataFrame.unionByName, matches), shingle_words)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "item_id")
-        .agg(F.min(F.struct(-F.col("similarity"), "start", "end", "similarity")).alias("best"))
+        .agg(F.min(F.struct(-F.col("similarity"), length, "start", "end", "similarity")).alias("best"))
         .select("doc_id", "item_id", "best.start", "best.end", "best.similarity")
     )
 
@@ -96,21 +99,48 @@ def _worded(texts: DataFrame) -> DataFrame:
 
 
 def _shingles(rows: DataFrame, length: int) -> DataFrame:
-    """Each row once for every shingle of its `words`, which the `shingle` replaces."""
-    placed = rows.withColumn("first", F.explode(positions(F.size("words") - length + 1)))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("first") + offset) for offset in range(length)))
-    return placed.withColumn("shingle", shingle).drop("words", "first")
+    """Each row once for every shingle of its `words`, which the `shingle` and its `start` replace."""
+    placed = rows.withColumn("start", F.explode(positions(F.size("words") - length + 1)))
+    shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + offset) for offset in range(length)))
+    return placed.withColumn("shingle", shingle).drop("words")
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """item, item_id, shingle, weight and the item's total weight."""
-    shingles = _shingles(items.withColumn("wording", F.xxhash64("words")), shingle_words).distinct()
+    shingles = _shingles(items.withColumn("wording", F.xxhash64("words")), shingle_words).drop("start").distinct()
     rarity = summarize(shingles, ["shingle"], F.ceil(_FULL_WEIGHT / F.count_distinct("wording")).alias("weight"))
     weighted = shingles.drop("wording").join(rarity, "shingle")
     totals = weighted.groupBy("item").agg(F.sum("weight").alias("item_weight"))
     return stage(weighted.join(totals, "item"), "shingle-weights")
 
 
+def _matches(texts: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row of `weights` once for every place in `texts` that has its shingle. A `version` is one text of an id."""
+    worded = texts.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
+    return stage(_shingles(worded, shingle_words).join(F.broadcast(weights), "shingle"), "matched-shingles")
+
+
+def _passages(matches: DataFrame, shingle_words: int) -> DataFrame:
+    """The passages that hold all that a text shares with an item, each as short as its start allows.
+
+    A passage must reach every shingle's first occurrence, and the next occurrence of each that lies before its start.
+    So it cannot start after the last occurrence of any.
+    """
+    pair = ["doc_id", "version", "item"]
+    whole = Window.partitionBy(*pair)
+    before = whole.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    alike = Window.partitionBy(*pair, "shingle").orderBy("start")
+    neighbours = {"is_first": F.lag("start").over(alike).isNull(), "next_start": F.lead("start").over(alike)}
+    reach = F.greatest(F.max(F.when(F.col("is_first"), F.col("start"))).over(whole), F.max("next_start").over(before))
+    totals = {
+        "end": reach + shingle_words,
+        "latest_start": F.min(F.when(F.col("next_start").isNull(), F.col("start"))).over(whole),
+        "similarity": F.sum(F.when(F.col("is_first"), F.col("weight"))).over(whole) / F.col("item_weight"),
+    }
+    passages = matches.distinct().repartition(*pair).withColumns(neighbours).withColumns(totals)
+    return passages.where("start <= latest_start").select("doc_id", "item_id", "start", "end", "similarity")
+
+
 def _part_of_item(parts: int) -> Column:
     return F.pmod("item", F.lit(parts))
 
@@ -156,7 +186,7 @@ class _WindowIndex:
     parts: int
 
     @classmethod
-    def of(cls, items: DataFrame, radius: int, stride: int, part_bytes: int) -> "_WindowIndex":
+    def of(cls, items: DataFrame, radius: int, stride: int, weight_bytes: int, part_bytes: int) -> "_WindowIndex":
         length = F.size("words")
         own_sizes = F.slice(F.filter(F.lit(sorted(WINDOW_SIZES, reverse=True)), lambda size: size <= length), 1, 2)
         items = items.withColumn("own_sizes", own_sizes)
@@ -169,27 +199,24 @@ class _WindowIndex:
         known = (
             window_fingerprints(items, sizes)
             .where(F.array_contains("own_sizes", F.col("size")) & (F.col("position") % step == 0))
-            .selectExpr("item", "size(words) AS item_words", "position AS offset", "size", "fingerprint AS known")
+            .selectExpr("item", "size", "fingerprint AS known")
         )
         known = stage(known, "item-fingerprints")
         index_bytes = known.count() * BLOCKS * len(block_flips(radius)) * ROW_OVERHEAD_BYTES
-        return cls(known, sizes, stride, radius, max(1, math.ceil(index_bytes / part_bytes)))
+        return cls(known, sizes, stride, radius, max(1, math.ceil(max(index_bytes, weight_bytes) / part_bytes)))
 
-    def passages(self, texts: DataFrame, part: int) -> DataFrame:
-        """doc_id, item, start and words of the passage that each pair of windows within the radius points to."""
+    def candidates(self, texts: DataFrame, part: int) -> DataFrame:
+        """The texts with a window within the radius of one of the part's, and a few others that the sieve lets by."""
         entries = (
             self.known.where(_part_of_item(self.parts) == part)
             .withColumn("key", F.explode(block_keys(F.col("size"), F.col("known"))))
             .withColumn("flip", F.explode(F.lit(block_flips(self.radius))))
-            .selectExpr("item", "item_words", "offset", "known", "key ^ flip AS key")
+            .selectExpr("known", "key ^ flip AS key")
         )
-        aligned = F.col("position") - F.col("offset")
-        start = F.greatest(aligned, F.lit(0))
-        passage = F.slice("words", start + 1, aligned + F.col("item_words") - start)
         hits = (
             window_fingerprints(_worded(texts), self.sizes, self.stride)
             .withColumn("key", F.explode(block_keys(F.col("size"), F.col("fingerprint"))))
             .join(F.broadcast(entries), "key")
             .where(first_hit(F.col("key"), F.expr("fingerprint ^ known"), self.radius))
         )
-        return stage(hits.select("doc_id", "item", start.alias("start"), passage.alias("words")), "candidate-passages")
+        return sift(texts, "doc_id", hits)[0]

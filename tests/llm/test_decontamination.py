@@ -16,6 +16,28 @@ def benchmark(spark, rows):
     return small_table(spark, rows, "item_id long, text string").withColumn("words", F.lit("clash"))
 
 
+def brute_force(texts, items, length=5):
+    """The rows of `find_contamination`, for items that share no shingle with each other."""
+
+    def shingles(text):
+        words = text.split()
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    rows, wanted = [], [set(shingles(item)) for item in items]
+    for doc_id, own in enumerate(map(shingles, texts)):
+        for item_id, item in enumerate(wanted):
+            if len(shared := item.intersection(own)) >= 0.75 * len(item):
+                places = [at for at, shingle in enumerate(own) if shingle in shared]
+                span, start = min((b - a, a) for a in places for b in places if shared <= set(own[a : b + 1]))
+                rows.append((doc_id, item_id, start, start + span + length, len(shared) / len(item)))
+    return rows
+
+
+def spliced(text, start, end, filler):
+    words = text.split()
+    return " ".join([*words[:start], filler, *words[end:]])
+
+
 def test_fingerprints_equal_the_majority_of_each_bit(spark):
     rows = small_table(spark, [(prose(1, 70).split(),)], "words array<string>")
     hashes = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
@@ -71,6 +93,24 @@ def test_nearly_all_copies_with_a_changed_word_are_found(spark):
     assert found.where("doc_id = item_id").count() >= 0.97 * len(items)
 
 
+def test_copies_with_inserted_words_equal_brute_force(spark):
+    # The items and their damaged copies are made up for the test.
+    items = [prose(n, 40) for n in range(4)]
+    texts = [spliced(item, at, at, prose(-9, gap)) for item in items for at in (10, 30) for gap in (3, 6, 10, 300)]
+    texts += [f"{items[0]} {items[0]}", f"{texts[0]} {items[0]}", f"{edited(items[0], 5)} {edited(items[0], 34)}"]
+    expected = brute_force(texts, items)
+    assert len(expected) == len(texts)
+    found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_shingles_add_up_neither_by_repetition_nor_over_the_texts_of_one_id(spark):
+    words = prose(1, 40).split()
+    head, tail = " ".join(words[:28]), " ".join(words[12:])
+    docs = documents(spark, [head, tail, f"{head} {head}"], [1, 1, 2])
+    assert find_contamination(docs, benchmark(spark, [(0, " ".join(words))])).collect() == []
+
+
 def test_an_instruction_that_many_items_share_does_not_contaminate(spark):
     instruction = prose(1, 50)
     items = [f"{instruction} {prose(10 + n, 6)}" for n in range(20)]
