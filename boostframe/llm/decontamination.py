@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-Windows of the sizes of the benchmark's items slide over every whole document. Their SimHash fingerprints are looked
-up in a multi-index of the items' own. A hit makes the document a candidate, and all its shingles are then compared
-with the items' exactly.
+A window that fits in a shingle slides over every whole document, word by word. Its SimHash fingerprints are looked up
+in a multi-index of enough of each item's shingles that no match can lack them all. A hit makes the document a
+candidate, and all its shingles are then compared with the items' exactly.
 
 The index is broadcast, so the corpus is not shuffled: one scan searches it and another picks out the candidates. An
 index beyond the broadcast bound is cut into parts, and two scans deal the documents out to the parts that concern
@@ -24,11 +24,9 @@ from boostframe.llm.simhash import BLOCKS, block_flips, block_keys, first_hit, w
 from boostframe.plans.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup
 from boostframe.plans.lineage import stage
 
-# Item lengths are rounded down to these window sizes, so that the work per word does not grow with the benchmark.
+# The shingle length is rounded down to one of these window sizes, as a match may have no longer unedited stretch.
 # They are odd, which leaves no bit of a fingerprint undecided.
-WINDOW_SIZES = (5, 7, 11, 15, 23, 31, 47, 63)
-# A long item is indexed by this many windows of each size and phase, spread evenly over it.
-WINDOWS_PER_PHASE = 4
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 WORD = r"[\p{L}\p{N}]+"
 
 # The weight of a shingle that only one item has. Integer weights add up alike in any order.
@@ -41,7 +39,6 @@ def find_contamination(
     min_similarity: float = 0.75,
     shingle_words: int = 5,
     radius: int = 7,
-    stride: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
     index_bytes: int = BROADCAST_BYTES,
@@ -53,21 +50,21 @@ def find_contamination(
     the document has, however far apart. A shingle that n different items share weighs 1/n, so common instructions
     count for little. The passage is the shortest that holds all the shingles found; ties go to the earliest.
 
-    An item is fingerprinted along its whole length, at its own window size and the next smaller one. A document's
-    windows start every `stride` words, or closer where the shortest item needs it, so a verbatim copy is always found
-    wherever it starts, and so is every passage with a window within `radius` bits.
+    No match is missed, wherever and however it was edited. A window within `radius` bits of an item's only makes its
+    document a candidate, and the index is broadcast in parts of whole items, of about `index_bytes` each; neither
+    setting changes the result.
 
-    Items of fewer than five words, or without a whole shingle, match nothing, and neither do null or empty texts and
-    documents without an id. Repeated documents and items count once; a null item_id is reported as null. The index
-    is broadcast in parts of about `index_bytes`, which never changes the result.
+    Items without a whole shingle match nothing, and neither do null or empty texts and documents without an id.
+    Repeated documents and items count once; a null item_id is reported as null.
     """
     items = benchmark.select("item_id", _words(text_or_empty("text")).alias("words")).distinct()
-    items = items.where(F.size("words") >= max(shingle_words, WINDOW_SIZES[0]))
+    items = items.where(F.size("words") >= shingle_words)
     items = stage(items.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
     weights = _shingle_weights(items, shingle_words)
     weight_bytes = weights.agg(F.sum(F.octet_length("shingle") + 2 * ROW_OVERHEAD_BYTES)).first()[0] or 0
-    index = _WindowIndex.of(items, radius, stride, weight_bytes, index_bytes)
-    shares = _deal(identified_texts(docs, id_col, text_col), index.parts, weights, shingle_words, min_similarity)
+    telling = _telling_shingles(weights, min_similarity)
+    index = _WindowIndex.of(telling, shingle_words, radius, weight_bytes, index_bytes)
+    shares = _deal(identified_texts(docs, id_col, text_col), index.parts, telling, shingle_words)
     matches = (
         _matches(index.candidates(texts, part), weights.where(_part_of_item(index.parts) == part), shingle_words)
         for part, texts in enumerate(shares)
@@ -114,6 +111,18 @@ def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     return stage(weighted.join(totals, "item"), "shingle-weights")
 
 
+def _telling_shingles(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """item and shingle, such that every text that reaches `min_similarity` with an item holds one of its rows.
+
+    An item's shingles are taken, heaviest first, until the rest weigh too little to reach it. So wording that many
+    items share draws no document. Of equal weights the longest go first, since their words tend to be rarer.
+    """
+    lightest_first = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "shingle")
+    reachable = F.sum("weight").over(lightest_first) / F.col("item_weight")
+    taken = weights.withColumn("reachable", reachable).where(F.col("reachable") >= min_similarity)
+    return taken.select("item", "shingle")
+
+
 def _matches(texts: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
     """Each row of `weights` once for every place in `texts` that has its shingle. A `version` is one text of an id."""
     worded = texts.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
@@ -145,24 +154,13 @@ def _part_of_item(parts: int) -> Column:
     return F.pmod("item", F.lit(parts))
 
 
-def _deal(
-    texts: DataFrame, parts: int, weights: DataFrame, shingle_words: int, min_similarity: float
-) -> list[DataFrame]:
-    """For each part of the index, the texts in which one of its items could reach `min_similarity`.
-
-    An item's shingles are taken, heaviest first, until the rest weigh too little to reach it. Every match holds one
-    of those taken, so no match is lost, and wording that many items share draws no document.
-    """
+def _deal(texts: DataFrame, parts: int, telling: DataFrame, shingle_words: int) -> list[DataFrame]:
+    """For each part of the index, the texts that could match one of its items, as they hold a `telling` shingle."""
     if parts == 1:
         return [texts]
-    lightest_first = Window.partitionBy("item").orderBy("weight", F.xxhash64("shingle"))
-    routes = (
-        weights.withColumn("reachable", F.sum("weight").over(lightest_first) / F.col("item_weight"))
-        .where(F.col("reachable") >= min_similarity)
-        .groupBy(F.xxhash64("shingle").alias("gram"))
-        .agg(F.collect_set(_part_of_item(parts)).alias("parts"))
-    )
-    grams = _shingles(_worded(texts), shingle_words).select("doc_id", F.xxhash64("shingle").alias("gram"))
+    gram = F.xxhash64("shingle").alias("gram")
+    routes = telling.groupBy(gram).agg(F.collect_set(_part_of_item(parts)).alias("parts"))
+    grams = _shingles(_worded(texts), shingle_words).select("doc_id", gram)
     wanted = _once_per_part(grams, routes, "gram").groupBy("doc_id").agg(F.collect_set("part").alias("parts"))
     dealt = stage(_once_per_part(texts, wanted, "doc_id").hint("rebalance", "part"), "dealt-documents", "part")
     return [dealt.where(F.col("part") == part) for part in range(parts)]
@@ -177,33 +175,23 @@ def _once_per_part(rows: DataFrame, routes: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _WindowIndex:
-    """The fingerprints of the items' windows, and the `sizes` and `stride` at which documents must be probed."""
+    """The fingerprints of the first `size` words of the items' telling shingles."""
 
     known: DataFrame
-    sizes: tuple[int, ...]
-    stride: int
+    size: int
     radius: int
     parts: int
 
     @classmethod
-    def of(cls, items: DataFrame, radius: int, stride: int, weight_bytes: int, part_bytes: int) -> "_WindowIndex":
-        length = F.size("words")
-        own_sizes = F.slice(F.filter(F.lit(sorted(WINDOW_SIZES, reverse=True)), lambda size: size <= length), 1, 2)
-        items = items.withColumn("own_sizes", own_sizes)
-        rooms = items.select(F.explode("own_sizes").alias("size"), (length - F.array_min("own_sizes")).alias("room"))
-        sizes, least_room = rooms.agg(F.collect_set("size"), F.min("room")).first()
-        sizes = tuple(sizes) or WINDOW_SIZES[:1]
-        # An item needs windows in each phase of the stride. Odd steps pass through all phases of a power of two.
-        stride = 1 << min(stride, (least_room or 0) + 1).bit_length() - 1
-        step = F.expr(f"(size(words) - size) DIV {WINDOWS_PER_PHASE * stride} | 1")
-        known = (
-            window_fingerprints(items, sizes)
-            .where(F.array_contains("own_sizes", F.col("size")) & (F.col("position") % step == 0))
-            .selectExpr("item", "size", "fingerprint AS known")
-        )
+    def of(
+        cls, telling: DataFrame, shingle_words: int, radius: int, weight_bytes: int, part_bytes: int
+    ) -> "_WindowIndex":
+        size = max(size for size in WINDOW_SIZES if size <= shingle_words)
+        windows = telling.select("item", F.slice(F.split("shingle", " "), 1, size).alias("words"))
+        known = window_fingerprints(windows, [size]).selectExpr("item", "size", "fingerprint AS known")
         known = stage(known, "item-fingerprints")
         index_bytes = known.count() * BLOCKS * len(block_flips(radius)) * ROW_OVERHEAD_BYTES
-        return cls(known, sizes, stride, radius, max(1, math.ceil(max(index_bytes, weight_bytes) / part_bytes)))
+        return cls(known, size, radius, max(1, math.ceil(max(index_bytes, weight_bytes) / part_bytes)))
 
     def candidates(self, texts: DataFrame, part: int) -> DataFrame:
         """The texts with a window within the radius of one of the part's, and a few others that the sieve lets by."""
@@ -214,7 +202,7 @@ class _WindowIndex:
             .selectExpr("known", "key ^ flip AS key")
         )
         hits = (
-            window_fingerprints(_worded(texts), self.sizes, self.stride)
+            window_fingerprints(_worded(texts), [self.size])
             .withColumn("key", F.explode(block_keys(F.col("size"), F.col("fingerprint"))))
             .join(F.broadcast(entries), "key")
             .where(first_hit(F.col("key"), F.expr("fingerprint ^ known"), self.radius))

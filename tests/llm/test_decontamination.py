@@ -104,6 +104,23 @@ def test_copies_with_inserted_words_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("length, options", [(5, {}), (4, {"index_bytes": 1_000_000})])
+def test_copies_with_several_edits_equal_brute_force(spark, length, options):
+    # The items and their damaged copies are made up for the test.
+    items = [prose(n, n) for n in range(30, 60)]
+    texts = []
+    for n, item in enumerate(items):
+        words = item.split()
+        middle, third = len(words) // 2, len(words) // 3
+        copies = [spliced(item, middle - 1, middle - 1 + count, prose(-9, count)) for count in (2, 3, 5)]
+        scattered = " gap ".join(" ".join(words[at : at + length]) for at in range(len(words) - length + 1))
+        texts += [f"{prose(-1, n % 4)} {copy}" for copy in (*copies, edited(item, third, 2 * third), scattered)]
+    expected = brute_force(texts, items, length)
+    assert len(expected) < len(texts) and min(row[-1] for row in expected) == 0.75
+    docs, listed = documents(spark, texts), benchmark(spark, enumerate(items))
+    assert sorted(map(tuple, find_contamination(docs, listed, shingle_words=length, **options).collect())) == expected
+
+
 def test_shingles_add_up_neither_by_repetition_nor_over_the_texts_of_one_id(spark):
     words = prose(1, 40).split()
     head, tail = " ".join(words[:28]), " ".join(words[12:])
@@ -144,6 +161,7 @@ def test_an_index_in_many_parts_finds_the_same_in_a_fixed_number_of_scans(spark,
 def test_an_index_in_parts_that_concern_no_document(spark):
     listed = benchmark(spark, [(n, prose(n, 24)) for n in range(2)])
     assert find_contamination(documents(spark, ODD_TEXTS), listed, index_bytes=60_000).collect() == []
+    assert find_contamination(documents(spark, ODD_TEXTS), listed, index_bytes=20_000).collect() == []
 
 
 def test_the_filter_on_repeated_rows_null_ids_and_empty_tables(spark):
