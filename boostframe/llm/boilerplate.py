@@ -23,7 +23,7 @@ def drop_boilerplate_lines(
     pages: DataFrame,
     host_col: str = "source",
     text_col: str = "text",
-    max_ratio: float = 0.1,
+    max_ratio: float = 0.01,
     min_pages: int = 3,
     count_copies_once: bool = False,
     dropped_col: str | None = "n_dropped",

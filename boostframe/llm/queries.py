@@ -98,7 +98,7 @@ def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that stand in over a tenth of its source's documents."""
+    """Every document without the lines that stand in over a hundredth of its source's documents."""
     return drop_boilerplate_lines(read(spark, sf_dir, "documents").select("doc_id", "source", "text"))
 
 

@@ -12,7 +12,7 @@ WITH lines AS (
     FROM (SELECT source, wording, count(DISTINCT doc_id) AS pages FROM lines WHERE wording != '' GROUP BY ALL) counted
     JOIN (SELECT source, count(*) AS site_pages FROM documents GROUP BY ALL) sites
         ON counted.source IS NOT DISTINCT FROM sites.source
-    WHERE pages >= 3 AND 10 * pages > site_pages
+    WHERE pages >= 3 AND 100 * pages > site_pages
 ), rewritten AS (
     SELECT doc_id, count(boilerplate.wording) AS n_dropped,
         coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (boilerplate.wording IS NULL), '') AS text

@@ -34,6 +34,13 @@ def test_a_line_is_judged_within_its_own_site(spark, monkeypatch, broadcast_byte
     assert_same_rows(result.select("source", "text", "n_dropped"), [(case[0], *case[2:]) for case in cases])
 
 
+def test_a_line_on_a_few_percent_of_a_large_site_goes_and_one_on_a_hundredth_stays(spark):
+    lines = ["footer"] * 15 + ["banner"] * 6 + ["quote"] * 5 + [""] * 474
+    result = drop_boilerplate_lines(pages(spark, [("site", f"{n}\n{line}") for n, line in enumerate(lines)]))
+    expected = [(str(n), 1) if line in ("footer", "banner") else (f"{n}\n{line}", 0) for n, line in enumerate(lines)]
+    assert_same_rows(result.select("text", "n_dropped"), expected)
+
+
 def test_very_long_copies_are_boilerplate_unless_they_count_once(spark):
     text = "\n".join(f"line {n}" for n in range(50_000))
     copies = pages(spark, [("site", text)] * 3)
