auc_by_segment: shuffle passengers, not their segments

Symptom: auc_by_segment wrote 107 MB of shuffle and read 154 MB for 0.02 GB of passengers.
Evidence: Each passenger became four segment rows, which were shuffled three times: to count per score (47 MB, read twice), into ranges (20 MB) and into the window (21 MB).
Fix: Range the passengers by score once, counting frequent scores first; make and rank the segment rows in that task, then combine one row per segment and range. No broadcast is added.
Effect: at 1 GB of input CPU 363 -> 363 s, shuffle 0.79 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 997 -> 986 s, shuffle 3.52 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1174 -> 403 MB; with hot keys, at 1 GB of input CPU 332 -> 377 s, shuffle 0.81 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -1,13 +1,18 @@
 """Running totals over groups of any size."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boostframe.functions.columns import is_missing, named
 from boostframe.plans.lineage import materialize
+from boostframe.session import fixed_partitions
 
 SLICE = "slice_no"
+COPIES = "copies"
 # A group that is known to have at most this many rows is not worth slicing.
 SMALL_GROUP_ROWS = 250_000
 
@@ -24,7 +29,12 @@ def running_totals(
     on every group, the rows are instead range-partitioned into slices of similar size, and each slice continues
     from the totals of those before it. The slice number stays in the result for further per-slice work.
     `order` must be unique within a group.
+
+    With the slice number of `slice_by` among the keys, no group outgrows its slice and the rows are summed where
+    they lie. They may then tie in `order`; the sum up to a row includes all that tie with it.
     """
+    if SLICE in keys:
+        return _within_slices(rows, [key for key in keys if key != SLICE], order, amounts, ties=True)
     if group_rows is not None and group_rows <= SMALL_GROUP_ROWS:
         return _within_slices(rows.withColumn(SLICE, F.lit(0)), keys, order, amounts)
     # Range bounds come from a sample, so the slices are fixed on storage before they are read twice.
@@ -36,11 +46,52 @@ def running_totals(
     return _across_slices(sliced, slices, keys, order, amounts)
 
 
+def slice_by(rows: DataFrame, column: str, fan_out: int = 1) -> tuple[DataFrame, int]:
+    """Partition rows into ranges of a numeric column; return them and a bound on the number of slices.
+
+    The appended slice number rises with the value, from null to NaN, and equal values share it. Unlike after
+    `repartitionByRange`, groups and windows that include it need no further shuffle. `fan_out` is the number of
+    rows that the caller will make of each row; the slices are that much smaller.
+
+    Equal rows come back as one, with their number in `copies`. Those of frequent values are counted before they
+    move and so fill no task, provided that `rows` has no column, such as an id, that tells them all apart.
+    """
+    stored = materialize(rows)
+    row_count, counted_rows = _sizes(stored)
+    # Counting all rows first takes a second shuffle, which pays only if it halves them.
+    count_all = 2 * counted_rows <= row_count
+    wanted = math.ceil(fan_out * row_count / SMALL_GROUP_ROWS)
+    tasks = max(2, min(wanted, fan_out * fixed_partitions(rows.sparkSession)))
+
+    # Adding zero turns -0.0 into 0.0, which a bound would otherwise separate from it.
+    valued = stored.withColumn("_value", named(column).cast("double") + 0.0)
+    quantiles = valued.approxQuantile("_value", [no / tasks for no in range(1, tasks + 1)], 0.1 / tasks)
+    # A value that is frequent enough to overfill a slice is always one of the quantiles.
+    count_first = F.lit(count_all) | is_missing(F.col("_value")) | F.col("_value").isin(quantiles)
+    counted = valued.where(count_first).groupBy(*map(named, valued.columns)).agg(F.count("*").alias(COPIES))
+    weighted = valued.where(~count_first).withColumn(COPIES, F.lit(1)).unionByName(counted)
+
+    # Bucketizer needs one bound at least, and any bound gives the same order.
+    bounds = sorted(set(filter(math.isfinite, quantiles[:-1]))) or [0.0]
+    ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_value", outputCol=SLICE, handleInvalid="keep")
+    numbered = ranges.transform(weighted).withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), -1)")).drop("_value")
+    equal_rows = numbered.repartitionById(tasks, SLICE).groupBy(*map(named, rows.columns), SLICE)
+    # Null and NaN each have a slice of their own beside the ranges.
+    return equal_rows.agg(F.sum(COPIES).alias(COPIES)), len(bounds) + 3
+
+
+def _sizes(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many would be left if each task counted its equal rows into one."""
+    hashes = rows.select(F.xxhash64(F.spark_partition_id(), *map(named, rows.columns)).alias("row_hash"))
+    return tuple(hashes.agg(F.count("*"), F.approx_count_distinct("row_hash")).first())
+
+
 def _within_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str], ties: bool = False
 ) -> DataFrame:
     group = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    frames = {"upto": group.rowsBetween(*_SO_FAR), "total": group.rowsBetween(*_WHOLE)}
+    so_far = group.rangeBetween(*_SO_FAR) if ties else group.rowsBetween(*_SO_FAR)
+    frames = {"upto": so_far, "total": group.rowsBetween(*_WHOLE)}
     return sliced.withColumns(
         {f"{amount}_{suffix}": F.sum(amount).over(frame) for suffix, frame in frames.items() for amount in amounts}
     )

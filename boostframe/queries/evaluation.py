@@ -13,6 +13,7 @@ from boostframe.datasets import (
 from boostframe.functions.columns import is_finite, named
 from boostframe.operators import metrics, ranking
 from boostframe.operators.scoring import score
+from boostframe.plans.running import slice_by
 from boostframe.sources.ensembles import stored_ensemble
 from boostframe.sources.tables import read_table
 
@@ -58,8 +59,10 @@ def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score(labelled, stored_ensemble(spark, data_dir, "passenger_main"))
     segments = "map('all', 'all', 'pclass', string(pclass), 'sex', sex, 'embarked', embarked)"
     passengers = once_per_passenger(scored, "pclass", "sex", "embarked", "margins[0] AS score", "survived AS label")
-    entries = passengers.selectExpr("score", "label", f"explode({segments}) AS (field_name, segment)")
-    return ranking.roc_auc(entries.where("segment IS NOT NULL"), ["field_name", "segment"])
+    # A passenger has one score in all four segments, so one shuffled row serves them all.
+    by_score, slices = slice_by(passengers.drop("passenger_id"), "score", fan_out=4)
+    entries = by_score.selectExpr("*", f"explode({segments}) AS (field_name, segment)")
+    return ranking.roc_auc(entries.where("segment IS NOT NULL"), ["field_name", "segment"], slices)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

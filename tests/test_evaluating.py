@@ -1,5 +1,7 @@
 """Ranking measures and explanations."""
 
+from math import inf, nan
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,13 +12,14 @@ from boostframe.kernels import shapley
 from boostframe.kernels.scorer import Scorer
 from boostframe.operators import ranking
 from boostframe.operators.metrics import loss_by_round
-from boostframe.queries.evaluation import roc_auc_approx
+from boostframe.plans.running import slice_by
+from boostframe.queries.evaluation import auc_by_segment, roc_auc_approx
 from boostframe.queries.explaining import permutation_importance, shapley_contributions
 from boostframe.queries.shared_sql import FLOWER_VECTORS, HAS_PROBABILITY
 from boostframe.sources.ensembles import load_ensemble
 from boostframe.sources.tables import small_table
 from tests import brute_force
-from tests.builders import TWO_STUMPS, examples, random_ensemble, random_vectors
+from tests.builders import TWO_STUMPS, examples, plan_of, random_ensemble, random_vectors
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -24,6 +27,11 @@ def scored(spark, pairs):
     return small_table(spark, pairs, "score double, label double")
 
 
+def sliced_auc(rows, keys=()):
+    by_score, slices = slice_by(rows, "score", fan_out=3)
+    return ranking.roc_auc(by_score, keys, slices)
+
+
 @pytest.mark.parametrize(
     "pairs, expected",
     [
@@ -34,6 +42,7 @@ def scored(spark, pairs):
 )
 def test_areas_worked_by_hand(spark, pairs, expected):
     assert_same_rows(ranking.roc_auc(scored(spark, pairs)), [expected])
+    assert_same_rows(sliced_auc(scored(spark, pairs)), [expected])
     assert_same_rows(ranking.roc_auc_estimate(scored(spark, pairs)), [expected], 1e-3)
 
 
@@ -49,9 +58,38 @@ def test_areas_hold_for_crowded_and_heavily_tied_scores(spark):
     rows, exact = scored(spark, zip(scores.tolist(), labels.tolist())), brute_force.auc(scores, labels)
     assert BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(rows) == pytest.approx(exact)
     assert ranking.roc_auc(rows).first().auc == pytest.approx(exact, abs=1e-12)
+    assert sliced_auc(rows).first().auc == pytest.approx(exact, abs=1e-12)
     assert ranking.roc_auc_estimate(rows).first().auc == pytest.approx(exact, abs=0.001)
 
 
+@pytest.mark.parametrize(
+    "scores",
+    [
+        [None, nan, inf, -inf, 0.0, -0.0] * 30 + [no / 7 for no in range(-300, 300)],
+        [None, nan, inf, -inf, 0.0, -0.0, 1.5, -2.5] * 200,
+        [None, nan] * 20,
+        [inf, -inf] * 20,
+        [0.5] * 40,
+        [],
+    ],
+    ids=["mostly distinct", "mostly repeated", "no numbers", "none finite", "all equal", "no rows"],
+)
+def test_slicing_changes_no_area_on_odd_scores_keys_and_labels(spark, monkeypatch, scores):
+    monkeypatch.setattr("boostframe.plans.running.SMALL_GROUP_ROWS", 100)
+    random = np.random.default_rng(0)
+    entries = [(random.choice(["a", "", None]), score, random.choice([0.0, 1.0, 0.0, 1.0, None])) for score in scores]
+    one_class = [("positive", score, 1.0) for score in scores[:3]]
+    rows = small_table(spark, entries + one_class, "key string, score double, label double")
+    found, expected = sliced_auc(rows, ["key"]), ranking.roc_auc(rows, ["key"])
+    assert found.schema == expected.schema
+    assert_same_rows(found, expected, 1e-12)
+
+
+def test_segments_are_ranked_in_the_task_that_makes_them(spark, odd_dir):
+    above_explode = plan_of(auc_by_segment(spark, odd_dir)).partition("Generate explode")[0]
+    assert "Window" in above_explode.rpartition("Exchange")[2]
+
+
 def test_estimated_area_of_the_whole_log(spark, odd_dir):
     log = run_sql(odd_dir, f"SELECT probability[2] AS p, survived FROM score_log WHERE {HAS_PROBABILITY}").to_pandas()
     log, found = log[log.survived.isin([0, 1])], roc_auc_approx(spark, odd_dir).first()

@@ -121,6 +121,32 @@ def test_job_gives_the_result_worked_by_hand(spark, tiny_dir, name):
     assert_same_rows(jobs()[name](spark, tiny_dir), EXPECTED[name])
 
 
+def test_auc_by_segment_with_copies_shared_ids_and_nulls(spark, tmp_path):
+    fields = ("passenger_id", "survived", "pclass", "sex", "embarked", "age")
+    passengers = [
+        *[(1, 1.0, 1, "female", None, 50.0)] * 3,
+        (2, 0.0, 1, "female", None, 30.0),
+        (2, 0.0, None, "female", "", 50.0),
+        (3, 0.0, 1, "female", None, 30.0),
+        (4, 1.0, None, None, None, None),
+        (5, None, 2, "male", "VK", 50.0),
+    ]
+    EnsembleStore.of(spark, ENSEMBLES).append_to(str(tmp_path))
+    write_table(tmp_path, "saved_labels", TABLES["saved_labels"])
+    write_table(tmp_path, "passengers", [dict(zip(fields, row)) for row in passengers])
+    expected = [
+        ("all", "all", 2, 3, 3.5 / 6),
+        ("pclass", "1", 1, 2, 1.0),
+        ("sex", "female", 1, 3, 2.5 / 3),
+        ("embarked", "", 0, 1, None),
+    ]
+    assert_same_rows(jobs()["auc_by_segment"](spark, str(tmp_path)), expected)
+
+
+def test_no_passengers_make_no_segments(spark, empty_dir):
+    assert assert_promised_columns("auc_by_segment", jobs()["auc_by_segment"](spark, empty_dir)).isEmpty()
+
+
 @pytest.mark.parametrize("name", TRAINING_JOBS)
 def test_training_on_no_rows_gives_no_rows_in_the_usual_columns(spark, empty_dir, name):
     result = assert_promised_columns(name, jobs()[name](spark, empty_dir))

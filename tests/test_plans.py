@@ -10,7 +10,7 @@ from boostframe.plans.joins import BROADCAST_BYTES, lookup
 from boostframe.plans.lineage import scratch_path, shared_folder, stage
 from boostframe.plans.paging import pages
 from boostframe.plans.quantiles import cut_points
-from boostframe.plans.running import SLICE, running_totals
+from boostframe.plans.running import COPIES, SLICE, running_totals, slice_by
 from boostframe.queries.features import feature_cut_points
 from boostframe.sources.tables import small_table
 from tests import brute_force
@@ -40,6 +40,25 @@ def test_running_totals_without_keys_and_of_few_rows(spark, count):
     assert_same_rows(result.select("n_upto"), [(upto,) for upto in accumulate(range(count))])
 
 
+@pytest.mark.parametrize("hot", ["2500.5D", "-1D", "double('inf')", "double('nan')", "NULL"])
+def test_slices_follow_the_values_and_no_hot_value_fills_a_task(spark, monkeypatch, hot):
+    monkeypatch.setattr("boostframe.plans.running.SMALL_GROUP_ROWS", 2400)
+    rows = spark.range(0, 6000, 1, 4).selectExpr(f"IF(id % 5 = 0, {hot}, double(id)) AS value")
+    sliced, slices = slice_by(rows, "value", fan_out=4)
+    found = sliced.withColumn("task", F.spark_partition_id()).orderBy("value").collect()
+    assert_same_rows([(row.value,) for row in found for _ in range(row[COPIES])], rows)
+    numbers = [row[SLICE] for row in found]
+    assert numbers == sorted(numbers) and len(set(numbers)) <= slices
+    assert np.bincount([row.task for row in found]).max() < 750
+
+
+@pytest.mark.parametrize("values, all_counted_first", [(100, True), (1500, False)])
+def test_slicing_counts_equal_rows_and_does_so_first_where_that_halves_them(spark, values, all_counted_first):
+    sliced, _ = slice_by(spark.range(0, 6000, 1, 4).selectExpr(f"id % {values} AS value"), "value")
+    assert ("Union" not in plan_of(sliced)) == all_counted_first
+    assert_same_rows(sliced.select("value", COPIES), [(value, 6000 // values) for value in range(values)])
+
+
 @pytest.mark.usefixtures("no_automatic_broadcast")
 @pytest.mark.parametrize("table_bytes", [100, BROADCAST_BYTES + 1, None])
 def test_lookup_is_exact_and_spreads_hot_keys(spark, table_bytes):
